@@ -1,0 +1,102 @@
+"""Activity over time as polls stream in: sliding hours per feed and play sessions per server."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lobbylens.functions import clock
+from lobbylens.operators import intervals
+from lobbylens.operators.polls import entries
+from lobbylens.plans.rollup import PollRollup
+from lobbylens.rules import CONTINUITY_SECONDS, DEFAULT_RULE, AlertRule
+from lobbylens.sources.stores import Snapshot
+
+_WINDOWS = (
+    "feed string, window_start timestamp_ntz, polls bigint, busy_polls bigint, peak bigint, "
+    "top_sum double, day date"
+)
+_SESSIONS = (
+    "feed string, name string, start_ts timestamp_ntz, end_ts timestamp_ntz, sightings bigint, "
+    "peak bigint, day date"
+)
+
+
+class SlidingPeaks(PollRollup):
+    """``<output_dir>/sliding_peaks``: each feed's polls and peak per window of ``length``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        rule: AlertRule = DEFAULT_RULE,
+        length: str = "1 hour",
+        slide: str = "15 minutes",
+    ) -> None:
+        table = Snapshot(spark, f"{output_dir}/sliding_peaks", _WINDOWS, "day")
+        super().__init__(spark, f"{output_dir}/sliding_polls", "top_players bigint", table)
+        self._rule = rule
+        self._window = F.window("poll_ts", length, slide)
+
+    def fold(self, polls: DataFrame) -> DataFrame:
+        """Add new polls to their windows, however long ago those ended."""
+        top = F.col("top_players")
+        shares = polls.select(
+            "feed",
+            self._window["start"].alias("window_start"),
+            F.lit(1).cast("long").alias("polls"),
+            self._rule.busy().cast("long").alias("busy_polls"),
+            top.alias("peak"),
+            top.cast("double").alias("top_sum"),
+        ).withColumn("day", clock.day("window_start"))
+        sums = [F.sum(name).alias(name) for name in ("polls", "busy_polls", "top_sum")]
+        return (
+            shares.unionByName(self.table.read(dates_of=shares))
+            .groupBy("feed", "window_start", "day")
+            .agg(*sums, F.max("peak").alias("peak"))
+        )
+
+    def read(self) -> DataFrame:
+        """One row per feed and window with a poll, those still open included."""
+        mean = F.col("top_sum") / F.col("polls")
+        return self.table.read().withColumn("mean_top", mean).drop("top_sum", "day")
+
+
+def _session_totals() -> list[Column]:
+    return [F.sum("sightings").alias("sightings"), F.max("peak").alias("peak")]
+
+
+class ServerSessions(PollRollup):
+    """``<output_dir>/sessions``: the stretches in which a server had players.
+
+    Sessions are stored cut at midnight, so that a late poll rewrites only its own day, even when it
+    closes the gap between two sessions.
+    """
+
+    def __init__(
+        self, spark: SparkSession, output_dir: str, max_gap: int = CONTINUITY_SECONDS
+    ) -> None:
+        super().__init__(
+            spark,
+            f"{output_dir}/session_polls",
+            "names array<string>, players array<bigint>",
+            Snapshot(spark, f"{output_dir}/sessions", _SESSIONS, "day"),
+        )
+        self._max_gap = max_gap
+
+    def fold(self, polls: DataFrame) -> DataFrame:
+        """Open, extend and join the sessions of the new polls' days."""
+        keys = ["feed", "name", "day"]
+        spans = intervals.spans(
+            entries(polls).where(F.col("players") > 0),
+            keys,
+            "poll_ts",
+            self._max_gap,
+            F.count("*").alias("sightings"),
+            F.max("players").alias("peak"),
+        )
+        known = spans.unionByName(self.table.read(dates_of=polls))
+        return intervals.merge_spans(known, keys, self._max_gap, *_session_totals())
+
+    def read(self) -> DataFrame:
+        """One row per session, joined up across midnight, those still open included."""
+        stored = self.table.read()
+        return intervals.merge_spans(stored, ["feed", "name"], self._max_gap, *_session_totals())
