@@ -3,3 +3,20 @@
 ``data_dir`` holds the four Parquet tables of :mod:`lobbylens.sources.tables`. The folder ``sql``
 states the same results in plain DuckDB SQL, for the tests to compare with.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lobbylens.queries import alerts, jobs, logs, models, polls, servers, streams, trends
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name."""
+    return {
+        name: function
+        for module in (jobs, streams, polls, alerts, logs, trends, servers, models)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
