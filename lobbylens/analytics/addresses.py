@@ -1,6 +1,7 @@
 """Servers followed by address, across renames and from map to map.
 
-The functions take polls decoded with ``details=["addrs"]``. A *sighting* is an entry with an address.
+The functions take polls decoded with ``details=["addrs"]``. A *sighting* is an entry with an
+address.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,7 @@ def _sightings(polls: DataFrame, *arrays: str) -> Timeline:
 
 def _moves(sightings: Timeline, *columns: str) -> DataFrame:
     """The sightings in another feed than their ``previous`` one."""
-    followed = sightings.with_previous("feed", *columns)
-    moved = followed.where(F.col("previous.feed") != F.col("feed"))
+    moved = sightings.with_previous("feed", *columns, where=F.col("previous.feed") != F.col("feed"))
     return moved.withColumns({"from_feed": F.col("previous.feed"), "to_feed": F.col("feed")})
 
 

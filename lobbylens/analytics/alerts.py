@@ -105,8 +105,8 @@ def alert_follow_through(
 ) -> DataFrame:
     """What a recipient would have found on joining the named server ``wait`` seconds later.
 
-    The feed's first poll in the following ``patience`` seconds tells. Alerts and polls are joined on
-    slots of that length, so a poll meets only a handful of alerts.
+    The feed's first poll in the following ``patience`` seconds tells. Alerts and polls are joined
+    on slots of that length, so a poll meets only a handful of alerts.
     """
     summaries = materialize(summarise(polls).drop("landed_ts", "active"))
     alert = ["poll_id", "feed", "poll_ts", "top_server", "top_players"]
@@ -131,7 +131,8 @@ def alert_follow_through(
     players = server_list.players_of(F.col("names"), F.col("players"), F.col("top_server"))
     finding = F.struct("later_ts", "later_poll_id", players.alias("later_players"))
     followed = (
-        alerts.join(later, in_time, "left")
+        alerts.hint("shuffle_hash")
+        .join(later, in_time, "left")
         .groupBy(*alert)
         .agg(F.min(F.when(F.col("later_ts").isNotNull(), finding)).alias("first"))
         .select(*alert, "first.later_poll_id", "first.later_players")
@@ -170,7 +171,7 @@ def recipient_daily_digest(
 
 def reconcile_late_polls(polls: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """The alerts that a live monitor ``missed`` because polls were late, and the ``extra`` ones."""
-    arrivals = quota.flag_late(_tops(polls, "landed_ts"))
+    arrivals = quota.flag_late(materialize(_tops(polls, "landed_ts")))
     eligible = filter_over_threshold(arrivals, rule).withColumn("day", clock.day("poll_ts"))
     # The first punctual polls are the live alerts; with the first late ones they hold all due ones.
     contenders = top_rows(eligible, ["feed", "day", "late"], POLL_ORDER, rule.daily_limit)

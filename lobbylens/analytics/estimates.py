@@ -12,15 +12,15 @@ from lobbylens.sources.scratch import materialize
 def approx_distinct_servers(polls: DataFrame, feeds: DataFrame, precision: int = 14) -> DataFrame:
     """How many different names each game had per day, per week and overall.
 
-    One HyperLogLog sketch is built per game and day, and the longer periods merge those. The default
-    ``precision`` has a standard error of 0.8 percent and takes 8 KB a sketch at most.
+    One HyperLogLog sketch is built per game and day, and the longer periods merge those. The
+    default ``precision`` has a standard error of 0.8 percent and takes 8 KB a sketch at most.
     """
     day = F.col("day")
     # Sketches pass over empty strings, so they are fed hashes. Polls repeat the same few names all
     # day, which leaves little to shuffle once each task has dropped its repeats.
-    listed = polls.select("feed", clock.day("poll_ts").alias("day"), F.explode("names").alias("name"))
     daily = (
-        listed.withColumn("name", F.xxhash64("name"))
+        polls.withColumn("name", F.explode("names"))
+        .select("feed", clock.day("poll_ts").alias("day"), F.xxhash64("name").alias("name"))
         .distinct()
         .join(feeds.select("feed", "app_id"), "feed")
         .groupBy("app_id", day)
@@ -58,8 +58,8 @@ def approx_player_quantiles(polls: DataFrame, accuracy: int = 1000) -> DataFrame
 def approx_frequent_leaders(log: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The names that led at least ``min_share`` of all logged polls, over all feeds.
 
-    Lines shipped twice have to be matched up in any case. After that, exact counts cost no more than
-    a sketch would, so the estimate has no error.
+    Lines shipped twice have to be matched up in any case. After that, exact counts cost no more
+    than a sketch would, so the estimate has no error.
     """
     info = F.col("info")
     records = read_records(log.where(F.col("line").contains(log_line.COUNT_SEPARATOR)))

@@ -8,6 +8,7 @@ from lobbylens.operators.activity import filter_occupied, read_activity
 from lobbylens.operators.records import line_block, line_mask, read_records, tally
 from lobbylens.operators.timeline import Timeline
 from lobbylens.rules import DEFAULT_RULE, DEFAULT_WORDING, AlertRule, Wording
+from lobbylens.sources.scratch import materialize
 
 FAILURE_SECONDS = 180
 
@@ -26,7 +27,9 @@ def rebuild_polls_from_log(log: DataFrame, wording: Wording = DEFAULT_WORDING) -
     """One row per logged poll. A poll owns the records from its opening line up to the next one."""
     info = F.col("info")
     players = log_line.message_players(info)
-    records = read_records(log).select(
+    telling = info.isin(wording.idle, wording.active, wording.alert) | info.isNull()
+    records = read_records(log).where(telling | info.contains(log_line.COUNT_SEPARATOR))
+    records = records.select(
         *_FILE,
         "line_no",
         F.when(info.isin(wording.idle, wording.active), F.col("ts")).alias("poll_ts"),
@@ -37,7 +40,7 @@ def rebuild_polls_from_log(log: DataFrame, wording: Wording = DEFAULT_WORDING) -
         info.isNull().alias("failed"),
     )
     opening = F.when(F.col("poll_ts").isNotNull(), F.col("line_no"))
-    in_file = Timeline(records.distinct(), _FILE, ["line_no"], _slices("line_no"))
+    in_file = Timeline(materialize(records.distinct()), _FILE, ["line_no"], _slices("line_no"))
     owned = in_file.with_earlier(owner=(F.max, opening))
     count_line = F.struct("line_no", "top_server", "top_players")
     polls = owned.groupBy(*_FILE, F.coalesce(opening, "owner").alias("start")).agg(
@@ -93,7 +96,7 @@ def log_quota_audit(
         "notices": info == wording.limit_notice(rule),
     }
     keys = [*_FILE, "day"]
-    blocks = (
+    blocks = materialize(
         read_records(log)
         .groupBy(*_FILE, clock.day("ts").alias("day"), line_block().alias("block"))
         .agg(*[line_mask(condition).alias(kind) for kind, condition in kinds.items()])

@@ -69,7 +69,7 @@ def server_list_changes(polls: DataFrame) -> DataFrame:
         server_list.players_of(before, F.col("previous.players"), name),
     )
     return (
-        timeline.with_previous("names", "players")
+        timeline.with_previous("names", "players", where=F.size(changed) > 0)
         .withColumn("name", F.explode(changed))
         .withColumns({"change": change, "players": players})
         .select("poll_id", "name", "feed", "poll_ts", "change", "players")

@@ -45,9 +45,9 @@ def similar_feeds(
     """Each feed's ``count`` nearest feeds of the same game, by the cosine of their weekly heatmaps.
 
     The answer is exact. Most feeds share some busy hour, so a join on cells would list nearly every
-    pair. Instead a game of n feeds is cut into blocks of ``block_factor`` times the root of n, and a
-    task multiplies two blocks as matrices and passes on only each feed's best matches. A large game
-    spreads over many tasks, and its pairs never exist as rows.
+    pair. Instead a game of n feeds is cut into blocks of ``block_factor`` times the root of n, and
+    a task multiplies two blocks as matrices and passes on only each feed's best matches. A large
+    game spreads over many tasks, and its pairs never exist as rows.
     """
 
     def match_tile(tile: pd.DataFrame) -> pd.DataFrame:

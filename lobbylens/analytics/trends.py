@@ -33,7 +33,7 @@ def best_times_to_play(
 
 
 def monthly_averages(readings: DataFrame) -> DataFrame:
-    """Mean, median and peak per feed and calendar month, with the means a month and a year before."""
+    """Mean, median and peak per feed and month, with the means a month and a year before."""
     histogram = (
         tally(readings, ["feed", clock.month_start("ts").alias("month_start"), "players"])
         .groupBy("feed", "month_start", "players")
@@ -45,7 +45,8 @@ def monthly_averages(readings: DataFrame) -> DataFrame:
         F.percentile("players", 0.5, F.col("lines")).alias("median_players"),
         F.max("players").alias("peak"),
     )
-    by_month = Window.partitionBy("feed").orderBy(F.year("month_start") * 12 + F.month("month_start"))
+    month_number = F.year("month_start") * 12 + F.month("month_start")
+    by_month = Window.partitionBy("feed").orderBy(month_number)
     return months.withColumns(
         {
             "previous_month_mean": F.max("mean_players").over(by_month.rangeBetween(-1, -1)),
@@ -92,7 +93,7 @@ def daily_peak_trend(readings: DataFrame) -> DataFrame:
 
 
 def trending_feeds(readings: DataFrame, count: int = 10, min_readings: int = 12) -> DataFrame:
-    """Each week's ``count`` feeds whose peak rose most, among those watched enough in both weeks."""
+    """Each week's ``count`` feeds whose peak rose most, of those well watched in both weeks."""
     week = ["feed", clock.week_start("ts").alias("week_start")]
     weeks = (
         tally(readings, week, F.max("players").alias("peak"))

@@ -1 +1 @@
-"""Models learned from the feeds' histories. Those that predict report on data they have not seen."""
+"""Models learned from the feeds' histories. Predictions are reported for unseen data."""

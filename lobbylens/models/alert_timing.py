@@ -1,8 +1,8 @@
 """When to spend a feed's daily alerts.
 
 The plain rule uses them on the first busy polls, often hours before the crowd arrives. Here a grid
-of policies is replayed over every past day, and each feed takes the one whose alerts came closest to
-its daily peaks. A policy looks only backwards, so a live monitor could follow it.
+of policies is replayed over every past day, and each feed takes the one whose alerts came closest
+to its daily peaks. A policy looks only backwards, so a live monitor could follow it.
 """
 
 from collections.abc import Sequence
@@ -70,7 +70,8 @@ def _best_announced(policy: Column, limit: int) -> Column:
         )
         return F.when(due, alerted).otherwise(so_far)
 
-    at_midnight = state(F.lit(0), policy["start_hour"] * 60, policy["min_players"] * 1.0, F.lit(0.0))
+    first_bar = policy["min_players"].cast("double")
+    at_midnight = state(F.lit(0), policy["start_hour"] * 60, first_bar, F.lit(0.0))
     return F.aggregate("slots", at_midnight, step)["best"]
 
 

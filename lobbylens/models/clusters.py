@@ -49,7 +49,7 @@ def _assign(profiles: DataFrame, count: int) -> DataFrame:
 
 
 def cluster_feed_rhythms(readings: DataFrame, count: int = 4) -> DataFrame:
-    """Put each feed into one of ``count`` clusters and give its distance from the cluster's mean."""
+    """Put each feed into one of ``count`` clusters and give its distance from the centre."""
     members = _assign(materialize(daily_profiles(readings)), count)
     centres = members.groupBy("cluster").agg(
         F.array(*[F.avg(F.col("profile")[hour]) for hour in _HOURS]).alias("centre")

@@ -23,7 +23,7 @@ _HOUR_WEIGHT = 0.5
 
 
 def _signs(rule: AlertRule) -> dict[str, Column]:
-    """Aggregates over one server's hour: whether it shows each sign, null if that cannot be told."""
+    """Aggregates over one server's hour: whether it shows each sign, or null if unknown."""
     players = F.col("players")
     crowded = F.max(players) >= _MIN_CROWD
     watched = F.max("poll_ts") - F.min("poll_ts") >= clock.span(1800)

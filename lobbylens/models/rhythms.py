@@ -21,6 +21,9 @@ _POWER = 0.75
 _SWING = 0.8
 # Pseudo-players on either side of the weekend ratio, which hold it near 1 on little data.
 _WEEKEND_PRIOR = 50
+# How many hours around it a sample bends the wave, and the pseudo-samples that resist the bending.
+_BEND_HOURS = 1.5
+_BEND_PRIOR = 2
 
 
 def _each(first: int, last: int) -> Column:
@@ -69,8 +72,9 @@ def weekly_rhythms(samples: DataFrame) -> DataFrame:
     )
 
     apart = F.abs(F.col("hour") - F.col("seen"))
-    nearness = F.exp(-F.pow(F.least(apart, 24 - apart) / 1.5, 2) / 2)
-    bend = F.sum(nearness * (total - count * F.col("height") * wave)) / (F.sum(nearness * count) + 2)
+    nearness = F.exp(-F.pow(F.least(apart, 24 - apart) / _BEND_HOURS, 2) / 2)
+    unexplained = total - count * F.col("height") * wave
+    bend = F.sum(nearness * unexplained) / (F.sum(nearness * count) + _BEND_PRIOR)
     level = F.greatest(F.col("height") * _wave("hour") + bend, F.lit(0.0))
     estimate = F.pow(F.col("level") * day_factor, 1 / _POWER)
     return (

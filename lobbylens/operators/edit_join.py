@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lobbylens.sources.scratch import materialize
 
 
-def close_pairs(texts: DataFrame, max_edits: int, crowd: int = 64) -> DataFrame:
+def close_pairs(texts: DataFrame, max_edits: int, crowd: int = 32) -> DataFrame:
     """From unique ``scope, item, text`` rows, the pairs of a scope within ``max_edits`` edits.
 
     Gives ``scope, item_a, item_b, distance`` with the smaller item first. A bucket is split further
@@ -81,7 +81,7 @@ def _common_prefix(first: Column, last: Column) -> Column:
 
 
 def _measure(members: DataFrame, max_edits: int, crowd: int) -> DataFrame:
-    """Drop buckets without a pair, flag the ``crowded`` ones and trim their rests to what varies."""
+    """Drop buckets without a pair, and flag the ``crowded`` ones and trim them to what varies."""
     rest = F.col("rest")
     smaller_side = F.least(F.count_if("longer"), F.count_if(~F.col("longer")))
     shortest = F.min(F.length(rest))
@@ -100,10 +100,13 @@ def _measure(members: DataFrame, max_edits: int, crowd: int) -> DataFrame:
 
 
 def _compare(members: DataFrame, max_edits: int) -> DataFrame:
-    columns = ["bucket", "scope", "item", "text"]
-    shorter = members.where(~F.col("longer")).select(*columns)
-    longer = members.where("longer").select(*columns).toDF("bucket", "scope", "other", "other_text")
-    pairs = shorter.join(longer, ["bucket", "scope"]).where(F.col("item") != F.col("other"))
+    shorter = members.where(~F.col("longer"))
+    longer = members.where("longer").select(
+        "bucket", "scope", F.col("item").alias("other"), F.col("text").alias("other_text")
+    )
+    # Texts of equal length meet in both roles, and one is enough.
+    once = (F.col("extra") > 0) | (F.col("item") < F.col("other"))
+    pairs = shorter.hint("merge").join(longer, ["bucket", "scope"]).where(once)
     return pairs.select(
         "scope",
         F.least("item", "other").alias("item_a"),

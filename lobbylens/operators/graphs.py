@@ -62,8 +62,8 @@ def page_rank(
     their errors add up to about ``tolerance`` at most.
 
     The system is solved by block Jacobi iteration. Nodes are hashed into blocks of about
-    ``block_size`` nodes and links. In each pass a task settles the flow inside its block, and a join
-    carries the flow between blocks.
+    ``block_size`` nodes and links. In each pass a task settles the flow inside its block, and a
+    join carries the flow between blocks.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")

@@ -1,8 +1,8 @@
 """Stretches of continuous activity and the gaps between them.
 
-Events are first reduced to one *span* per slot as long as the gap sought. No such gap can lie inside
-a slot, so nothing is lost, and the windows below see a number of rows that the calendar bounds,
-however many events a key has.
+Events are first reduced to one *span* per slot as long as the gap sought. No such gap can lie
+inside a slot, so nothing is lost, and the windows below see a number of rows that the calendar
+bounds, however many events a key has.
 """
 
 from collections.abc import Sequence
@@ -23,7 +23,7 @@ def spans(
 
 
 def _with_reach(rows: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    """Add ``reached``, the end of all earlier spans, and whether this one is ``apart`` from them."""
+    """Add ``reached``, the end of all earlier spans, and whether this one stands ``apart``."""
     ordered = Window.partitionBy(*keys).orderBy("start_ts")
     reached = F.max("end_ts").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.col("start_ts") - F.col("reached") > clock.span(max_gap)

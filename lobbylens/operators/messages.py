@@ -1,6 +1,6 @@
 """What the monitor says about its decisions: log lines and alert mails."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbylens.functions import log_line
@@ -11,23 +11,29 @@ _SUBJECT_FORMAT = "%s: %s... has %s players"
 _SUBJECT_NAME_LENGTH = 30
 
 
-def render_log_lines(
-    decisions: DataFrame, rule: AlertRule = DEFAULT_RULE, wording: Wording = DEFAULT_WORDING
-) -> DataFrame:
-    """One line for an idle poll and three for an active one, numbered by ``seq``.
+def poll_lines(rule: AlertRule = DEFAULT_RULE, wording: Wording = DEFAULT_WORDING) -> Column:
+    """A decision's log lines as an array: one for an idle poll and three for an active one.
 
     The limit notice closes every active poll without an alert, also one below the threshold.
     """
-    alerted = F.col("decision") == "alert"
-    active = F.array(
+
+    def lines(*texts: Column) -> Column:
+        return F.array(*[log_line.render(F.col("poll_ts"), "INFO", text) for text in texts])
+
+    active = lines(
         F.lit(wording.active),
         log_line.count_message(F.col("top_server"), F.col("top_players")),
-        F.when(alerted, wording.alert).otherwise(wording.limit_notice(rule)),
+        F.when(F.col("decision") == "alert", wording.alert).otherwise(wording.limit_notice(rule)),
     )
-    texts = F.when(F.col("top_players") > 0, active).otherwise(F.array(F.lit(wording.idle)))
-    line = log_line.render(F.col("poll_ts"), "INFO", F.col("text"))
-    messages = decisions.select("*", F.posexplode(texts).alias("seq", "text"))
-    return messages.select("poll_id", "seq", "feed", "poll_ts", line.alias("line"))
+    return F.when(F.col("top_players") > 0, active).otherwise(lines(F.lit(wording.idle)))
+
+
+def render_log_lines(
+    decisions: DataFrame, rule: AlertRule = DEFAULT_RULE, wording: Wording = DEFAULT_WORDING
+) -> DataFrame:
+    """One row per log line, numbered within its poll by ``seq``."""
+    lines = F.posexplode(poll_lines(rule, wording)).alias("seq", "line")
+    return decisions.select("poll_id", "feed", lines).select("poll_id", "seq", "feed", "line")
 
 
 def fan_out_alerts(

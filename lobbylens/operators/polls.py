@@ -61,12 +61,16 @@ def check_responses(
     return checked if limit is None else cap_servers(checked, limit)
 
 
+def valid_polls(checked: DataFrame) -> DataFrame:
+    """The responses that :func:`check_responses` accepted. A rejected one is not an idle poll."""
+    return checked.where(F.col("reason").isNull()).drop("body", "reason", "entries")
+
+
 def decode_polls(
     responses: DataFrame, limit: int | None = REQUEST_LIMIT, details: Sequence[str] = ()
 ) -> DataFrame:
-    """The responses that :func:`check_responses` accepts. A rejected one is not an idle poll."""
-    checked = check_responses(responses, limit, details)
-    return checked.where(F.col("reason").isNull()).drop("body", "reason", "entries")
+    """The polls among raw responses, for callers that have no use for the rejected ones."""
+    return valid_polls(check_responses(responses, limit, details))
 
 
 def cap_servers(polls: DataFrame, limit: int = REQUEST_LIMIT) -> DataFrame:

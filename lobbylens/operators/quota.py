@@ -114,7 +114,8 @@ def classify_arrivals(
     """Decide polls in the order they landed, as a live monitor must.
 
     An alert cannot be taken back, so a poll that a newer one has overtaken is ``late`` and changes
-    nothing; its ``sent_after`` is that of the feed's current day. The ledger also needs ``last_ts``.
+    nothing; its ``sent_after`` is that of the feed's current day. The ledger also needs
+    ``last_ts``.
     """
     newest = None
     if ledger is not None:
@@ -135,7 +136,7 @@ def due_alerts(summaries: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFram
 
 
 def quota_ledger(decisions: DataFrame, previous: DataFrame | None = None) -> DataFrame:
-    """``sent`` and the newest poll time, ``last_ts``, per feed and day, merged with ``previous``."""
+    """Per feed and day, ``sent`` and the last poll's ``last_ts``, merged with ``previous``."""
     counts = decisions.where(F.col("decision") != "late").select(
         "feed", "day", F.col("sent_after").alias("sent"), F.col("poll_ts").alias("last_ts")
     )

@@ -53,9 +53,10 @@ def tally(
 ) -> DataFrame:
     """Partial counts of distinct lines per ``keys``, to be finished by a sum.
 
-    ``lines`` counts all lines, and each named condition those that meet it. ``extremes`` are further
-    aggregates that copies cannot change. A line sets one bit in the mask of its block and a copy
-    sets the same bit again, so one row per block is shuffled where ``distinct`` would shuffle all.
+    ``lines`` counts all lines, and each named condition those that meet it. ``extremes`` are
+    further aggregates that copies cannot change. A line sets one bit in the mask of its block and a
+    copy sets the same bit again, so one row per block is shuffled where ``distinct`` would shuffle
+    all.
     """
     counts = [
         F.bit_count(line_mask(condition)).cast("long").alias(name)

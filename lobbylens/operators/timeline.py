@@ -16,10 +16,20 @@ from lobbylens.functions import clock
 SLICE_SETTING = "spark.lobbylens.sliceSeconds"
 
 _SLICE = "_slice"
+_LANE = "_lane"
 
 Merge = Callable[[str], Column]
 
 
+def _lane(at_edge: Column) -> Column:
+    """Where a row goes for the second window.
+
+    Rows at the edge of a slice share one lane per key, in which they meet those of the adjoining
+    slices. The finished rows between them stay spread out, in a lane per slice.
+    """
+    return F.when(~at_edge, F.col(_SLICE))
+
+
 class Timeline:
     """The rows of each key, in an order whose columns are never null and leave no ties.
 
@@ -41,34 +51,38 @@ class Timeline:
         self._keys = keys
         self._order = order
         self._within = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+        self._lanes = Window.partitionBy(*keys, _LANE)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         # Explicit, or Spark would keep an earlier partitioning by the key alone.
         return rows.repartition(*self._keys, _SLICE)
 
-    def with_previous(self, *columns: str) -> DataFrame:
-        """Add the struct ``previous``: these columns of the row before, null for a key's first."""
-        return self._with_neighbour("previous", columns, 1)
+    def with_previous(self, *columns: str, where: Column | None = None) -> DataFrame:
+        """Add the struct ``previous``: these columns of the row before, null for a key's first.
 
-    def with_next(self, *columns: str) -> DataFrame:
-        """Add the struct ``next``: these columns of the row after, null for a key's last."""
-        return self._with_neighbour("next", columns, -1)
+        A condition on the result is best given as ``where``, which then also acts half-way.
+        """
+        return self._with_neighbour("previous", columns, 1, where)
 
-    def _with_neighbour(self, name: str, columns: Sequence[str], step: int) -> DataFrame:
+    def with_next(self, *columns: str, where: Column | None = None) -> DataFrame:
+        """Add the struct ``next``: the counterpart of :meth:`with_previous` for the row after."""
+        return self._with_neighbour("next", columns, -1, where)
+
+    def _with_neighbour(
+        self, name: str, columns: Sequence[str], step: int, where: Column | None
+    ) -> DataFrame:
+        wanted = F.lit(True) if where is None else where
         neighbour = F.lag(F.struct(*columns), step)
-        position = F.col(self._order[0])
-        sliced = self._spread(self._rows).withColumns(
-            {
-                name: neighbour.over(self._within),
-                "_needs": F.lag(position, step).over(self._within).isNull(),
-                "_gives": F.lag(position, -step).over(self._within).isNull(),
-            }
+        opposite = F.lag(self._order[0], -step).over(self._within)
+        return (
+            self._spread(self._rows)
+            .withColumns({name: neighbour.over(self._within), "_opposite": opposite})
+            .withColumn(_LANE, _lane(at_edge=F.col(name).isNull() | F.col("_opposite").isNull()))
+            .where(F.col(_LANE).isNull() | wanted)
+            .withColumn(name, F.coalesce(name, neighbour.over(self._lanes.orderBy(*self._order))))
+            .where(wanted)
+            .drop(_SLICE, _LANE, "_opposite")
         )
-        across = Window.partitionBy(*self._keys).orderBy(*self._order)
-        ends = sliced.where(F.col("_needs") | F.col("_gives"))
-        joined_up = ends.withColumn(name, neighbour.over(across)).where("_needs")
-        complete = sliced.where(~F.col("_needs")).unionByName(joined_up)
-        return complete.drop(_SLICE, "_needs", "_gives")
 
     def with_earlier(
         self, opening: DataFrame | None = None, **totals: tuple[Merge, Column]
@@ -76,7 +90,8 @@ class Timeline:
         """Add, for each ``name=(merge, value)``, the merge of ``value`` over all earlier rows.
 
         ``merge`` is ``F.sum``, ``F.max`` or ``F.min``; the result is null if nothing came before.
-        ``opening`` has the keys and the names, and counts as coming before every row.
+        ``opening`` has the keys and the names, and counts as coming before every row. The rows are
+        read twice, so those that are costly to make should be materialized first.
         """
 
         def over_earlier(rows: DataFrame, window: Window) -> DataFrame:
@@ -129,19 +144,17 @@ class Timeline:
                 *merged,
             )
         )
-        # Only the first and last piece of a slice can reach into another. They share one lane per
-        # key, while the finished pieces between them stay spread over a lane per slice.
         opens = F.col("_piece") == 1
-        lane = Window.partitionBy(*self._keys, "_lane").orderBy(_SLICE, "_piece")
+        lane = self._lanes.orderBy(_SLICE, "_piece")
         return (
-            pieces.withColumn("_lane", F.when(~opens & ~F.col("_closes"), F.col(_SLICE)))
+            pieces.withColumn(_LANE, _lane(at_edge=opens | F.col("_closes")))
             .withColumn("_run", number("start_ts", "end_ts", lane, opens))
-            .groupBy(*self._keys, "_lane", "_run", same)
+            .groupBy(*self._keys, _LANE, "_run", same)
             .agg(
                 F.min("start_ts").alias("start_ts"),
                 F.max("end_ts").alias("end_ts"),
                 F.min(F.struct(_SLICE, "_piece")).alias("place"),
                 *merged,
             )
-            .drop("_lane", "_run")
+            .drop(_LANE, "_run")
         )

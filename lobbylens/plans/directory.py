@@ -14,7 +14,7 @@ _SERVERS = (
 
 
 class ServerDirectory(PollRollup):
-    """``<output_dir>/servers``: when each server was first and last seen, how often and how full."""
+    """``<output_dir>/servers``: when and how often each server was seen, and how full it was."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(

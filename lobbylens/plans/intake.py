@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbylens.functions import clock
-from lobbylens.operators.polls import check_responses
+from lobbylens.operators.polls import check_responses, valid_polls
+from lobbylens.session import run_together
 from lobbylens.sources.landing import scan_responses
 from lobbylens.sources.scratch import materialize
 from lobbylens.sources.stores import AppendOnce
@@ -17,50 +18,58 @@ _POLLS = (
 )
 
 
+def unique_responses(checked: DataFrame) -> DataFrame:
+    """Each checked response once, with its ``day`` and its number of ``copies``.
+
+    The result is materialized, so bodies are parsed once however many tables it goes to.
+    """
+    counted = checked.groupBy(*checked.columns).agg(F.count("*").alias("copies"))
+    return materialize(counted.withColumn("day", clock.day("poll_ts")))
+
+
 class Quarantine:
     """``<output_dir>/rejected_responses``: every unusable response, with its body and reason."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         # A landed line that is too damaged to have an id is known by its text.
-        self.table = AppendOnce(
+        self._table = AppendOnce(
             spark, f"{output_dir}/rejected_responses", _REJECTED, "day", key=["poll_id", "body"]
         )
 
-    def sort_out(self, checked: DataFrame) -> DataFrame:
-        """Store the rejected responses. Returns every response once, with ``day`` and ``copies``.
+    def add(self, responses: DataFrame) -> None:
+        """Store the rejected ones among :func:`unique_responses`."""
+        self._table.add(responses.where(F.col("reason").isNotNull()))
 
-        The result is materialized, so bodies are parsed only once however often it is read.
-        """
-        counted = checked.groupBy(*checked.columns).agg(F.count("*").alias("copies"))
-        unique = materialize(counted.withColumn("day", clock.day("poll_ts")))
-        self.table.add(unique.where(F.col("reason").isNotNull()))
-        return unique
-
-    def admit(self, checked: DataFrame) -> DataFrame:
-        """Store the rejected responses. Returns every poll once, with its ``day``."""
-        polls = self.sort_out(checked.drop("entries")).where(F.col("reason").isNull())
-        return polls.drop("body", "reason", "copies")
+    def read(self) -> DataFrame:
+        """All rejected responses."""
+        return self._table.read()
 
 
 def validate_responses(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Give a verdict on every landed response and quarantine the rejected ones."""
-    checked = check_responses(scan_responses(spark, input_dir)).drop("names", "players")
-    verdicts = Quarantine(spark, output_dir).sort_out(checked)
+    checked = check_responses(scan_responses(spark, input_dir))
+    verdicts = unique_responses(checked.drop("names", "players"))
+    Quarantine(spark, output_dir).add(verdicts)
     valid = F.col("reason").isNull().alias("valid")
     return verdicts.select("poll_id", "feed", "poll_ts", "copies", valid, "entries", "reason")
 
 
 class PollArchive:
-    """``<output_dir>/polls``: decoded polls by poll date, so that later jobs need not parse JSON."""
+    """``<output_dir>/polls``: decoded polls by poll date, so later jobs need not parse JSON."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.quarantine = Quarantine(spark, output_dir)
-        self.polls = AppendOnce(spark, f"{output_dir}/polls", _POLLS, "day", key=["poll_id"])
+        self._table = AppendOnce(spark, f"{output_dir}/polls", _POLLS, "day", key=["poll_id"])
 
     def merge(self, responses: DataFrame) -> None:
         """Load one delivery. A late poll joins its own day, and a known one adds nothing."""
-        self.polls.add(self.quarantine.admit(check_responses(responses)))
+        unique = unique_responses(check_responses(responses))
+        run_together(
+            responses.sparkSession,
+            lambda: self.quarantine.add(unique),
+            lambda: self._table.add(valid_polls(unique)),
+        )
 
     def read(self) -> DataFrame:
         """All archived polls."""
-        return self.polls.read()
+        return self._table.read()

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from lobbylens.functions import clock
 from lobbylens.operators import quota
-from lobbylens.operators.messages import fan_out_alerts, render_log_lines
-from lobbylens.operators.polls import POLL_ORDER, check_responses, summarise
-from lobbylens.plans.intake import Quarantine
+from lobbylens.operators.messages import fan_out_alerts, poll_lines
+from lobbylens.operators.polls import POLL_ORDER, check_responses, summarise, valid_polls
+from lobbylens.plans.intake import Quarantine, unique_responses
 from lobbylens.rules import DEFAULT_RULE, DEFAULT_WORDING, AlertRule, Wording
+from lobbylens.session import run_together
 from lobbylens.sources.landing import scan_responses
 from lobbylens.sources.stores import AppendOnce, Journal, Snapshot
 from lobbylens.sources.text_log import append_log
@@ -42,10 +43,16 @@ class Outbox:
         return self._table.read().drop("day")
 
 
-def write_log(lines: DataFrame, log_dir: str) -> None:
-    """Append rendered lines in poll order. Any line break within a name starts a new line."""
-    unified = lines.withColumn("line", F.regexp_replace("line", r"\r\n?", "\n"))
-    append_log(unified, log_dir, [*POLL_ORDER, "seq"])
+def write_log(
+    decisions: DataFrame,
+    log_dir: str,
+    rule: AlertRule = DEFAULT_RULE,
+    wording: Wording = DEFAULT_WORDING,
+) -> None:
+    """Append the decisions' lines in poll order. A line break within a name starts a new line."""
+    # A poll's lines travel as one row, which keeps them together in one file.
+    text = F.regexp_replace(F.array_join(poll_lines(rule, wording), "\n"), r"\r\n?", "\n")
+    append_log(decisions, log_dir, POLL_ORDER, text)
 
 
 class Monitor:
@@ -68,6 +75,7 @@ class Monitor:
         rule: AlertRule = DEFAULT_RULE,
         wording: Wording = DEFAULT_WORDING,
     ) -> None:
+        self.spark = spark
         self.feeds = feeds
         self.log_dir = log_dir
         self.rule = rule
@@ -86,11 +94,11 @@ class Monitor:
 
     def merge(self, responses: DataFrame) -> None:
         """Run once over ``responses``, passing over the polls that earlier runs have decided."""
-        self.ledger.catch_up(self.decisions, self._publish)
-        checked = summarise(check_responses(responses)).drop("names", "players")
-        undecided = self.decisions.unseen(self.quarantine.admit(checked))
-        self.decisions.append(self.decide(undecided))
-        self.ledger.catch_up(self.decisions, self._publish)
+        checked = summarise(check_responses(responses))
+        unique = unique_responses(checked.drop("names", "players", "entries", "active"))
+        run_together(
+            self.spark, lambda: self.quarantine.add(unique), lambda: self._run(valid_polls(unique))
+        )
 
     def decide(self, summaries: DataFrame) -> DataFrame:
         """Spend what is left of each day's quota on new polls, in the order they were made."""
@@ -100,13 +108,20 @@ class Monitor:
         """The decisions of all runs."""
         return self.decisions.read().drop("day")
 
+    def _run(self, summaries: DataFrame) -> None:
+        self.ledger.catch_up(self.decisions, self._publish)
+        self.decisions.append(self.decide(self.decisions.unseen(summaries)))
+        self.ledger.catch_up(self.decisions, self._publish)
+
     def _publish(self, decisions: DataFrame) -> DataFrame:
         """Write log and outbox for stored decisions, and return the ledger of their days."""
+        writes = []
         if self.log_dir is not None:
-            write_log(render_log_lines(decisions, self.rule, self.wording), self.log_dir)
+            writes.append(lambda: write_log(decisions, self.log_dir, self.rule, self.wording))
         if self.feeds is not None:
             alerts = decisions.where(F.col("decision") == "alert")
-            self.outbox.add(alerts, self.feeds, self.wording)
+            writes.append(lambda: self.outbox.add(alerts, self.feeds, self.wording))
+        run_together(self.spark, *writes)
         return quota.quota_ledger(decisions, self.ledger.read(dates_of=decisions))
 
 

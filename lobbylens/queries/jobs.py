@@ -5,6 +5,9 @@ successive deliveries, lets it work in a new folder of the shared checkpoint dir
 what it stored.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lobbylens.operators import quota
@@ -17,26 +20,28 @@ from lobbylens.plans.monitor import Monitor, Outbox, run_monitor, write_log
 from lobbylens.queries import inputs
 from lobbylens.sources.deliveries import cut_deliveries
 from lobbylens.sources.landing import land_responses
-from lobbylens.sources.scratch import materialize, scratch_folder
+from lobbylens.sources.scratch import materialize, scratch_folder, temporary_folder
 from lobbylens.sources.text_log import append_log
 
 
-def _landed(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark, "landing")
-    land_responses(inputs.responses(spark, data_dir), folder)
-    return folder
+@contextmanager
+def _landed(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    with temporary_folder(spark, "landing") as folder:
+        land_responses(inputs.responses(spark, data_dir), folder)
+        yield folder
 
 
-def _text_log(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark, "log")
-    append_log(inputs.log(spark, data_dir), folder, ["log_id", "line_no"])
-    return folder
+@contextmanager
+def _text_log(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    with temporary_folder(spark, "log") as folder:
+        append_log(inputs.log(spark, data_dir), folder, ["log_id", "line_no"])
+        yield folder
 
 
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every landed response; the rejected ones go to the quarantine."""
-    output_dir = scratch_folder(spark, "validation")
-    return intake.validate_responses(spark, _landed(spark, data_dir), output_dir)
+    with _landed(spark, data_dir) as input_dir:
+        return intake.validate_responses(spark, input_dir, scratch_folder(spark, "validation"))
 
 
 def ingest_response_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +63,8 @@ def server_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions of one full monitor run, which also writes its log, outbox and ledger."""
     output_dir, feeds = scratch_folder(spark, "monitor"), inputs.feeds(spark, data_dir)
-    return run_monitor(spark, _landed(spark, data_dir), output_dir, feeds=feeds)
+    with _landed(spark, data_dir) as input_dir:
+        return run_monitor(spark, input_dir, output_dir, feeds=feeds)
 
 
 def monitor_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +90,9 @@ def monitor_quota_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the archived polls add to the text log."""
-    decisions = quota.classify_polls(poll_activity(inputs.polls(spark, data_dir)))
-    lines = render_log_lines(materialize(decisions))
-    write_log(lines, scratch_folder(spark, "log"))
-    return lines.drop("poll_ts")
+    decisions = materialize(quota.classify_polls(poll_activity(inputs.polls(spark, data_dir))))
+    write_log(decisions, scratch_folder(spark, "log"))
+    return render_log_lines(decisions)
 
 
 def monitor_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +112,8 @@ def rejected_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three stored reports, after a full refresh from the text log."""
     output_dir = scratch_folder(spark, "reports")
-    return label_reports(report.refresh_reports(spark, _text_log(spark, data_dir), output_dir))
+    with _text_log(spark, data_dir) as log_dir:
+        return label_reports(report.refresh_reports(spark, log_dir, output_dir))
 
 
 def report_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +126,6 @@ def report_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three reports over the old log and the lines that the monitor appends to it."""
-    input_dir, log_dir = _landed(spark, data_dir), _text_log(spark, data_dir)
     output_dir = scratch_folder(spark, "reports")
-    return label_reports(report.monitor_and_report(spark, input_dir, log_dir, output_dir))
+    with _landed(spark, data_dir) as input_dir, _text_log(spark, data_dir) as log_dir:
+        return label_reports(report.monitor_and_report(spark, input_dir, log_dir, output_dir))

@@ -1,7 +1,7 @@
 """The queries' results stated in DuckDB SQL, as a second opinion for the tests.
 
-The statements favour plainness over speed: whole-feed windows, all pairs, recursion. They expect the
-four input tables as views and may use the common table expressions of ``common/steps.sql``.
+The statements favour plainness over speed: whole-feed windows, all pairs, recursion. They expect
+the four input tables as views and may use the common table expressions of ``common/steps.sql``.
 """
 
 from importlib.resources import files

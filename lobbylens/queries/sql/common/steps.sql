@@ -3,7 +3,7 @@ decoded AS (
     SELECT *,
         CASE WHEN json_type(document, '$.response.servers') = 'ARRAY'
             THEN json_extract(document, '$.response.servers[*]') END AS list
-    FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END AS document FROM poll_responses)
+    FROM (SELECT DISTINCT *, if(json_valid(body), body, NULL) AS document FROM poll_responses)
 ),
 responses AS (
     SELECT poll_id, feed, poll_ts, landed_ts, poll_ts::DATE AS day, list,
@@ -112,7 +112,8 @@ activity AS (
     SELECT log_id, line_no, feed, date, dayname(date) AS day_of_week,
         strftime(date + to_hours(try_cast(line[12:13] AS INTEGER)), '%-I %p') AS hour,
         monthname(date) AS month,
-        coalesce(try_cast(regexp_extract(line, ':[\s\v]*(\d+)$', 1) AS BIGINT), 0) AS online_players,
+        coalesce(try_cast(regexp_extract(line, ':[\s\v]*(\d+)$', 1) AS BIGINT), 0)
+            AS online_players,
         CASE WHEN online_players > 0
             THEN coalesce(nullif(regexp_extract(line, '- INFO - ([^:]+) :', 1), ''), '0')
             END AS server_name

@@ -1,5 +1,6 @@
 WITH hours AS (
-    SELECT feed, date_trunc('hour', ts) AS hour_start, max(players) AS peak FROM readings GROUP BY ALL
+    SELECT feed, date_trunc('hour', ts) AS hour_start, max(players) AS peak
+    FROM readings GROUP BY ALL
 ),
 compared AS (
     SELECT h.*, count(*) AS history_days, median(p.peak) AS usual_peak

@@ -1,7 +1,8 @@
 """The streaming jobs, run over archived tables.
 
-The archive is replayed into a watched folder delivery by delivery. After each, the stream is started
-from its checkpoint, catches up and stops. Each function returns what its job has stored in the end.
+The archive is replayed into a watched folder delivery by delivery. After each, the stream is
+started from its checkpoint, catches up and stops. Each function returns what its job has stored in
+the end.
 """
 
 from collections.abc import Callable
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lobbylens.queries import inputs
 from lobbylens.sources.deliveries import cut_deliveries
 from lobbylens.sources.landing import land_responses, stream_responses
-from lobbylens.sources.scratch import scratch_folder
+from lobbylens.sources.scratch import scratch_folder, temporary_folder
 from lobbylens.streaming.activity import ServerSessions, SlidingPeaks
 from lobbylens.streaming.alarms import SilentFeeds
 from lobbylens.streaming.logs import DeliveryOutcomes, LiveReports
@@ -37,10 +38,10 @@ def _replay(
     job: Job,
     land: Callable[[DataFrame, str], DataFrame] = _as_parquet,
 ) -> DataFrame:
-    folder = scratch_folder(rows.sparkSession, "replay")
-    for delivery in cut_deliveries(rows, arrival, _DELIVERIES):
-        stream = land(delivery, f"{folder}/landing")
-        follow(stream, job, f"{folder}/checkpoint").awaitTermination()
+    with temporary_folder(rows.sparkSession, "replay") as folder:
+        for delivery in cut_deliveries(rows, arrival, _DELIVERIES):
+            stream = land(delivery, f"{folder}/landing")
+            follow(stream, job, f"{folder}/checkpoint").awaitTermination()
     return job.read()
 
 

@@ -1,15 +1,24 @@
-"""Session set-up."""
+"""Session set-up, and running independent actions side by side."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-# Responses and logs compress about 25-fold and are costly to parse. Spark's default never makes a
-# split smaller than 4 MB, which would leave most cores idle on a modest delivery.
-_PREFERRED = {"spark.sql.files.openCostInBytes": "256k"}
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Fill in the library's preferred settings, leaving alone any that are already set."""
-    for key, value in _PREFERRED.items():
+    """Fill in three partition-size settings, leaving alone any that the session has set.
+
+    Responses and logs compress about 25-fold and are costly to parse. Spark sizes its tasks by
+    bytes, so by default a modest delivery would keep few cores busy. Large inputs are unaffected.
+    """
+    preferred = {
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.files.minPartitionNum": 3 * spark.sparkContext.defaultParallelism,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    }
+    for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -17,6 +26,18 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Return a tuned session. Master and resources come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    defaults = {
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording a call site for every column doubles the time to plan each micro-batch.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     builder = SparkSession.builder.appName("lobbylens").config(map=defaults | (settings or {}))
     return tune(builder.getOrCreate())
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions at once. Waits for all of them, then raises the first error."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()

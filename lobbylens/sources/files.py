@@ -1,4 +1,6 @@
-"""Folder look-ups on whichever file system the session is configured for."""
+"""Folder operations on whichever file system the session is configured for."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -12,3 +14,16 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     """The fully qualified paths that match a glob pattern, sorted."""
     file_system, location = _locate(spark, pattern)
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
+
+
+class OwnFolder:
+    """A folder under a name that nobody else has used: the only kind that the library removes."""
+
+    def __init__(self, spark: SparkSession, prefix: str) -> None:
+        self._spark = spark
+        self.path = f"{prefix}_{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Remove the folder and what this run has written to it."""
+        file_system, location = _locate(self._spark, self.path)
+        file_system.delete(location, True)

@@ -1,10 +1,13 @@
 """Working storage in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lobbylens.sources.files import OwnFolder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -22,7 +25,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return OwnFolder(spark, f"{shared_folder(spark)}/{purpose}").path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """An unused path in the shared folder, for a working copy that is removed after use."""
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/{purpose}")
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

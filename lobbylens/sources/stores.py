@@ -5,20 +5,19 @@
 * :class:`Snapshot` holds rows that change, and can follow a journal batch by batch.
 
 A table may be partitioned by a date column. A write then reads and touches only the dates of its
-own rows, so its cost follows the delivery and not the history. Each table has one writer at a time,
-and nothing here deletes or overwrites a file.
+own rows, so its cost follows the delivery and not the history. A table has one writer at a time.
 """
 
 import posixpath
-import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lobbylens.sources import files
+from lobbylens.sources.files import OwnFolder
 from lobbylens.sources.tables import empty_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -45,7 +44,8 @@ class _Table:
         # Rebalancing gathers a small date into one file and splits a large one over many tasks.
         by = [self.partition] if self.partition else []
         balanced = rows.select(*self.columns).hint("rebalance", *by)
-        balanced.write.mode("append").partitionBy(*by).parquet(folder)
+        writer = balanced.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.mode("append").partitionBy(*by).parquet(folder)
 
     def _partitions(self, parent: str, dates_of: DataFrame | None) -> list[str]:
         """The partition folders below ``parent``: all, or those that ``dates_of`` has rows for."""
@@ -93,8 +93,16 @@ class _Versioned(_Table):
         """The number of the last complete write, 0 before the first."""
         return max(self._versions().values(), default=0)
 
-    def _commit(self, rows: DataFrame, version: int) -> None:
-        self._save(rows, f"{self.path}/version={version:09d}_{uuid.uuid4().hex[:12]}")
+    def _complete(self, dates_of: DataFrame | None) -> list[str]:
+        """The partition folders of all complete versions, oldest version first."""
+        versions = self._versions()
+        folders = self._partitions(f"{self.path}/version=*", dates_of) if versions else []
+        return [folder for folder in folders if posixpath.dirname(folder) in versions]
+
+    def _commit(self, rows: DataFrame, version: int) -> OwnFolder:
+        folder = OwnFolder(self.spark, f"{self.path}/version={version:09d}")
+        self._save(rows, folder.path)
+        return folder
 
 
 @dataclass(kw_only=True)
@@ -109,41 +117,39 @@ class Journal(_Versioned):
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in no batch yet. ``rows`` is read twice."""
-        complete = self._versions()
-        if not complete:
-            return rows
-        folders = self._partitions(f"{self.path}/version=*", rows)
-        stored = self._load([folder for folder in folders if posixpath.dirname(folder) in complete])
-        return _without(rows, stored, self.key)
+        return _without(rows, self._load(self._complete(dates_of=rows)), self.key)
 
     def append(self, rows: DataFrame) -> None:
         """Store rows that came through :meth:`unseen` as the next batch."""
         self._commit(rows, self.version + 1)
 
 
+@dataclass
 class Snapshot(_Versioned):
-    """Rows that change. A write replaces the table or, if partitioned, the dates it has rows for."""
+    """Rows that change. A write replaces the table or, if partitioned, the dates it has rows for.
+
+    So that a long-running stream does not pile up versions, the writer removes those of its own
+    that neither the current state nor the one before it needs.
+    """
+
+    _written: list[OwnFolder] = field(default_factory=list, init=False, repr=False)
 
     def read(self, dates_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those in the partitions that ``dates_of`` has rows for."""
-        complete = self._versions()
-        if not complete or not self.partition:
-            return self._load(list(complete)[-1:])
-        newest = {
-            posixpath.basename(folder): folder
-            for folder in self._partitions(f"{self.path}/version=*", dates_of)
-            if posixpath.dirname(folder) in complete
-        }
-        return self._load(list(newest.values()))
+        return self._load(self._current(dates_of))
 
     def start_from(self, rows: DataFrame) -> None:
         """Give a new table its opening rows. A table that has been written is left as it is."""
         if not self._versions():
-            self._commit(rows, 0)
+            self.replace(rows, version=0)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Store ``rows`` as the next version."""
-        self._commit(rows, self.version + 1)
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Store ``rows`` as the given ``version``, by default the next."""
+        outdated = self._outdated()
+        self._written.append(self._commit(rows, self.version + 1 if version is None else version))
+        for folder in outdated:
+            folder.remove()
+            self._written.remove(folder)
 
     def catch_up(self, journal: Journal, fold: Callable[[DataFrame], DataFrame]) -> None:
         """Store ``fold(rows)`` for the journal's rows that this table has not taken in yet.
@@ -152,4 +158,17 @@ class Snapshot(_Versioned):
         """
         current, target = self.version, journal.version
         if target > current:
-            self._commit(fold(journal.read(after=current)), target)
+            self.replace(fold(journal.read(after=current)), target)
+
+    def _current(self, dates_of: DataFrame | None = None) -> list[str]:
+        """The newest complete version or, if partitioned, the newest complete copy of each date."""
+        if not self.partition:
+            return list(self._versions())[-1:]
+        newest = {posixpath.basename(folder): folder for folder in self._complete(dates_of)}
+        return list(newest.values())
+
+    def _outdated(self) -> list[OwnFolder]:
+        if len(self._written) < 2:
+            return []
+        in_use = {name for folder in self._current() for name in folder.split("/")}
+        return [own for own in self._written if posixpath.basename(own.path) not in in_use]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbylens.sources import files
@@ -35,10 +35,12 @@ def stream_log(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFr
     return _as_lines(spark.readStream.schema(_SCHEMA).text(folder, lineSep=line_end))
 
 
-def append_log(lines: DataFrame, folder: str, order: Sequence[str]) -> None:
-    """Add ``line`` to each ``feed``'s folder, in new files sorted by ``order``.
+def append_log(
+    rows: DataFrame, folder: str, order: Sequence[str], text: Column | str = "line"
+) -> None:
+    """Add each row's ``text`` to its ``feed``'s folder, in new files sorted by ``order``.
 
     Range partitioning gives a small feed one file and spreads a large one over many tasks.
     """
-    ordered = lines.repartitionByRange("feed", *order).sortWithinPartitions("feed", *order)
-    ordered.select("feed", "line").write.mode("append").partitionBy("feed").text(folder)
+    ordered = rows.repartitionByRange("feed", *order).sortWithinPartitions("feed", *order)
+    ordered.select("feed", text).write.mode("append").partitionBy("feed").text(folder)

@@ -21,8 +21,8 @@ def follow(
 ) -> StreamingQuery:
     """Feed ``stream`` to ``job`` every ``interval``; without one, catch up and then stop.
 
-    Started again on the same ``checkpoint_dir``, Spark repeats the batch that was cut short, and the
-    job makes that harmless.
+    Started again on the same ``checkpoint_dir``, Spark repeats the batch that was cut short, and
+    the job makes that harmless.
     """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (

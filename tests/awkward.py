@@ -31,10 +31,10 @@ NAMES = [
     'fast, "fun" \\ 100%',
     "tab\there",
     "Café Nord",
-    "Café Nord",
+    "Cafe\u0301 Nord",
     "\U0001fa81" * 31,
     "～ wide",
-    "para graph\u0085",
+    "para\u2028graph\u0085",
 ]
 BROKEN_NAMES = ["two\nlines", "forged\r\n2021-07-04 05:00:00 - INFO - Ghost"]
 COUNTS = [0, 0, 1, 5, 10, 11, 11, 12, 16, 21, 40]
@@ -91,8 +91,8 @@ BAD_LINES = [
     "2023-03-12 10:20:00 - INFO - Tight:17",
     "2023-03-12 10:20:00 - INFO - Tab :\t18",
     "2023-03-12 10:20:00 - INFO - Ten digits : 0000000019",
-    "2023-03-12 10:20:00 - INFO - Other digits : ١٢",
-    "2023-03-12 10:20:00 - INFO - Separator : 20 ",
+    "2023-03-12 10:20:00 - INFO - Other digits : \u0661\u0662",
+    "2023-03-12 10:20:00 - INFO - Separator : 20\u2028",
     "2023-03-12 10:20:00 - WARNING - Level : 22",
     "2023-03-12 10:20:00 - ERROR - Sending alert",
     "2023-03-12 10:20:00 - INFO - Delivery failed: not an error",
@@ -130,8 +130,8 @@ def _server_list(chance: random.Random, time: datetime) -> str:
         address = chance.choice([None, 5, f"h{len(name) % 5}", f"h{chance.randrange(9)}"])
         listed.append({"addr": address, "name": name, "players": chance.choice([-3, *COUNTS])})
     if chance.random() < 0.9:
-        listed.append({"addr": f"s{time.hour // 2}", "name": "Stuck", "players": 11 * (time.day % 3)})
-        hop = time.hour + time.day
+        stuck, hop = 11 * (time.day % 3), time.hour + time.day
+        listed.append({"addr": f"s{time.hour // 2}", "name": "Stuck", "players": stuck})
         listed.append({"addr": f"r{hop // 2}", "name": f"Rover {(hop + 1) // 2}", "players": 0})
     return body(*listed)
 
@@ -171,7 +171,8 @@ def _poll_lines(chance: random.Random, time: datetime) -> list[str]:
 
 
 def _log(chance: random.Random) -> list[tuple]:
-    days = ["2023-02-12", "2023-02-28", *(f"2023-03-{day:02d}" for day in range(5, 13)), "2024-02-29"]
+    march = [f"2023-03-{day:02d}" for day in range(5, 13)]
+    days = ["2023-02-12", "2023-02-28", *march, "2024-02-29"]
     rows = []
     for log_id, feed in enumerate([*WATCHED, WATCHED[0]]):
         lines = ["2023-02-12 20:00:00 - INFO - Before any poll : 3"]

@@ -16,14 +16,16 @@ EXACT_NAMES = """
     WITH listed AS (FROM entries JOIN feeds USING (feed))
     SELECT app_id, 'day', day, count(DISTINCT name) FROM listed GROUP BY ALL
     UNION ALL
-    SELECT app_id, 'week', date_trunc('week', day)::DATE, count(DISTINCT name) FROM listed GROUP BY ALL
+    SELECT app_id, 'week', date_trunc('week', day)::DATE, count(DISTINCT name)
+    FROM listed GROUP BY ALL
     UNION ALL
     SELECT app_id, 'all', min(day), count(DISTINCT name) FROM listed GROUP BY ALL
 """
 
 
 def assert_distinct_servers_are_close(spark, folder):
-    estimates, exact = rows(servers.approx_distinct_servers(spark, folder)), select(folder, EXACT_NAMES)
+    estimates = rows(servers.approx_distinct_servers(spark, folder))
+    exact = select(folder, EXACT_NAMES)
     assert [row[:3] for row in estimates] == [row[:3] for row in exact]
     for (*_, estimate), (*_, true) in zip(estimates, exact):
         assert abs(estimate - true) <= max(2, 0.05 * true)
@@ -34,17 +36,16 @@ def test_distinct_servers(spark, data_dir):
 
 
 def test_distinct_servers_beyond_the_sketches_exact_range(spark, tmp_path):
-    start = at("2024-01-01")
-    responses = [
-        response(n, start + timedelta(minutes=5 * n), body(*[(f"s{n * 30 + k}", 0) for k in range(50)]))
-        for n in range(3000)
-    ]
+    responses = []
+    for number in range(3000):
+        listed = body(*[(f"s{number * 30 + place}", 0) for place in range(50)])
+        responses.append(response(number, at("2024-01-01") + timedelta(minutes=5 * number), listed))
     folder = write_tables(tmp_path, poll_responses=responses, feeds=[("1/map", 1, "map", None)])
     assert_distinct_servers_are_close(spark, folder)
 
 
 def test_player_quantiles(spark, data_dir):
-    exact = "SELECT feed, list(players ORDER BY players) FROM servers WHERE players > 0 GROUP BY feed"
+    exact = "SELECT feed, list(players ORDER BY players) FROM servers WHERE players > 0 GROUP BY 1"
     values = dict(select(data_dir, exact))
     estimates = rows(servers.approx_player_quantiles(spark, data_dir))
     assert [row[:2] for row in estimates] == [(feed, len(seen)) for feed, seen in values.items()]

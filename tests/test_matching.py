@@ -35,7 +35,7 @@ def all_close_pairs(texts, max_edits) -> list[tuple]:
 def mutated(chance: random.Random, text: str) -> str:
     for _ in range(chance.randrange(4)):
         place = chance.randrange(len(text) + 1)
-        inserted = chance.choice(["", "a", "b", "é", "́", "夜", "\U0001fa81"])
+        inserted = chance.choice(["", "a", "b", "é", "\u0301", "夜", "\U0001fa81"])
         text = text[:place] + inserted + text[place + chance.randrange(2) :]
     return text
 
@@ -46,8 +46,8 @@ def test_close_pairs_do_not_depend_on_how_buckets_are_split(spark, max_edits, cr
     stems = ["", "ab", "aaaaaaa", "abababab", "public server #12 | fast respawn"]
     texts = [(chance.choice("xy"), n, mutated(chance, chance.choice(stems))) for n in range(300)]
     texts += [("z", n, f"public server #{n * 7} | fast respawn") for n in range(80)]
-    found = close_pairs(frame(spark, texts, "scope string, item bigint, text string"), max_edits, crowd)
-    assert rows(found) == all_close_pairs(texts, max_edits)
+    table = frame(spark, texts, "scope string, item bigint, text string")
+    assert rows(close_pairs(table, max_edits, crowd)) == all_close_pairs(texts, max_edits)
 
 
 def test_name_variants_match_all_pairs(spark, data_dir):
@@ -68,5 +68,6 @@ def test_similar_feeds_with_many_ties_do_not_depend_on_the_blocks(spark, tmp_pat
         lines = [f"2024-01-01 {h}:00:00 - INFO - A : {chance.choice([0, 3, 6])}" for h in hours]
         log += log_rows(lines, feed, log_id)
     folder = write_tables(tmp_path, activity_log=log, feeds=feeds[5:])
-    found = similar_feeds(inputs.readings(spark, folder), inputs.feeds(spark, folder), 3, block_factor)
+    readings = inputs.readings(spark, folder)
+    found = similar_feeds(readings, inputs.feeds(spark, folder), block_factor=block_factor)
     assert assert_matches_sql(found, "similar_feeds", folder) > 500

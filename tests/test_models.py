@@ -106,7 +106,8 @@ def test_busy_prediction_covers_the_held_out_cases(spark, data_dir):
 def test_busy_prediction_beats_the_overall_share(spark, typical_dir):
     share = np.mean([busy for *_, busy, held_out in busy_cases(typical_dir) if not held_out])
     cases = models.predict_busy_next_hour(spark, typical_dir).toPandas()
-    assert ((cases.probability - cases.busy) ** 2).mean() <= 0.45 * ((share - cases.busy) ** 2).mean()
+    error = ((cases.probability - cases.busy) ** 2).mean()
+    assert error <= 0.45 * ((share - cases.busy) ** 2).mean()
 
 
 def test_busy_prediction_does_not_see_its_own_hour(spark, sample_dir):
@@ -115,8 +116,8 @@ def test_busy_prediction_does_not_see_its_own_hour(spark, sample_dir):
     cuts = honest.groupBy("feed").agg(F.max("hour_start").alias("cut"))
     players = F.when(F.col("ts") >= F.col("cut"), 77).otherwise(F.col("players"))
     altered = readings.join(cuts, "feed", "left").withColumn("players", players)
-    chances = [[row[3] for row in rows(r)] for r in (honest, busy_hours.predict_busy_next_hour(altered))]
-    assert chances[0] == pytest.approx(chances[1], abs=1e-6)
+    chances = [row[3] for row in rows(busy_hours.predict_busy_next_hour(altered))]
+    assert chances == pytest.approx([row[3] for row in rows(honest)], abs=1e-6)
 
 
 @pytest.mark.parametrize("players, chance", [(0, 0.0), (50, 1.0)])
@@ -128,12 +129,13 @@ def test_busy_prediction_when_history_has_one_outcome(spark, players, chance):
 
 def test_clusters_are_tight_and_feeds_sit_in_their_nearest(spark, typical_dir):
     profiles = {}
-    hourly = "SELECT feed, hour(ts), avg(players) AS mean FROM readings GROUP BY ALL HAVING mean > 0"
+    hourly = "SELECT feed, hour(ts), avg(players) AS m FROM readings GROUP BY ALL HAVING m > 0"
     for feed, hour, mean in select(typical_dir, hourly):
         profiles.setdefault(feed, np.zeros(24))[hour] = mean
     points = np.array([profile / profile.max() for profile in profiles.values()])
 
-    feeds, peak_hours, labels, distances = zip(*rows(models.cluster_feed_rhythms(spark, typical_dir)))
+    clustered = rows(models.cluster_feed_rhythms(spark, typical_dir))
+    feeds, peak_hours, labels, distances = zip(*clustered)
     assert (list(feeds), list(peak_hours)) == (list(profiles), list(points.argmax(axis=1)))
     assert set(labels) == {0, 1, 2, 3}
     centres = np.array([points[np.array(labels) == label].mean(axis=0) for label in range(4)])
@@ -163,7 +165,7 @@ def test_timing_is_learned_for_each_feed(spark):
     # One feed climbs all day; the other starts at its peak and is empty by noon.
     shapes = {"evening": lambda hour: round(11 * 1.32**hour), "night": lambda hour: 40 - 6 * hour}
     times = [at("2024-01-01") + timedelta(hours=hour) for hour in range(24 * 8)]
-    polls = [(feed, time, max(0, shape(time.hour))) for feed, shape in shapes.items() for time in times]
+    polls = [(feed, t, max(0, shape(t.hour))) for feed, shape in shapes.items() for t in times]
     responses = [response(n, t, body(("A", top)), feed) for n, (feed, t, top) in enumerate(polls)]
     decoded = decode_polls(frame(spark, responses, "poll_responses"))
     learned = alert_timing.learn_alert_timing(decoded, prior_days=0)
@@ -191,7 +193,7 @@ def test_planted_cheats_outscore_honest_servers(spark):
             counts = [chance.randrange(6, 20) * (time.hour >= 12) for _ in range(7)]
             listed = [(f"honest {n}", count, 2) for n, count in enumerate(counts[1:])]
             listed += [("always full", 32 * (time.hour >= 12), 0), ("cheat", *trick(counts[0]))]
-            entries = [{"name": n, "players": p, "bots": b, "max_players": 32} for n, p, b in listed]
+            entries = [dict(name=n, players=p, bots=b, max_players=32) for n, p, b in listed]
             responses.append(response(len(responses), time, body(*entries), feed))
     polls = decode_polls(frame(spark, responses, "poll_responses"), details=["capacities", "bots"])
     scores = rows(inflation.inflated_server_scores(polls), "feed", "name", "score", "sign")

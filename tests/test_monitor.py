@@ -57,7 +57,7 @@ def test_a_run_writes_every_table_and_a_rerun_adds_nothing(spark, tmp_path, land
 
     stored = Monitor(spark, output)
     assert rows(stored.ledger.read(), "day", "sent") == LEDGER
-    assert rows(stored.quarantine.table.read(), "poll_id") == [(99,)]
+    assert rows(stored.quarantine.read(), "poll_id") == [(99,)]
     messages = rows(stored.outbox.read(), "poll_id", "recipient_pos", "recipient", "subject")
     assert len(messages) == 10
     assert messages[1] == (3, 1, " b@example.com", "ACTIVITY: B... has 11 players")

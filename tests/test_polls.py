@@ -27,8 +27,8 @@ def test_bad_bodies_are_rejected_with_a_reason_and_kept_whole(spark):
 
 
 def test_layout_escapes_and_other_fields_do_not_matter(spark):
-    text = """ {"cache": {"name": 1, "players": "x"},
-        "response": {"servers": [{"players": 3, "tags": [{"name": null}], "n\\u0061me": "\\u00e9"}]}}
+    text = """ {"cache": {"name": 1, "players": "x"}, "response":
+        {"servers": [{"players": 3, "tags": [{"name": null}], "n\\u0061me": "\\u00e9"}]}}
     """
     decoded = polls.decode_polls(responses_of(spark, [text]))
     assert rows(decoded, "names", "players") == [(["é"], [3])]
@@ -39,7 +39,8 @@ def test_optional_fields_of_the_wrong_type_are_missing_but_harmless(spark):
         {"name": "A", "players": 1, "addr": 7, "max_players": "many", "bots": [1]},
         {"bots": {"players": 9}, "name": "B", "players": 2, "addr": "h:1", "max_players": 8},
     )
-    decoded = polls.decode_polls(responses_of(spark, [text]), details=["addrs", "capacities", "bots"])
+    details = ["addrs", "capacities", "bots"]
+    decoded = polls.decode_polls(responses_of(spark, [text]), details=details)
     assert rows(polls.entries(decoded), "name", "players", "addr", "max_players", "bots") == [
         ("A", 1, None, None, None),
         ("B", 2, "h:1", 8, None),
@@ -96,7 +97,7 @@ def test_damaged_landing_lines_are_quarantined_once(spark, tmp_path):
     (landing / "damaged.json").write_text("\n".join(damaged))
     for _ in range(2):
         assert validate_responses(spark, str(landing), output).where("valid").count() == 1
-    stored = rows(Quarantine(spark, output).table.read(), "body")
+    stored = rows(Quarantine(spark, output).read(), "body")
     assert stored == sorted((text,) for text in [*damaged, "oops"])
 
 
@@ -109,4 +110,4 @@ def test_archive_files_late_polls_under_their_own_day(spark, tmp_path):
     assert [day.name for day in (tmp_path / "polls").glob("day=*")] == ["day=2024-01-01"]
     assert rows(polls.poll_activity(archive.read()), "poll_id", "active") == [(1, True), (3, False)]
     assert archive.read().count() == 2
-    assert rows(archive.quarantine.table.read(), "poll_id", "body") == [(2, "oops")]
+    assert rows(archive.quarantine.read(), "poll_id", "body") == [(2, "oops")]

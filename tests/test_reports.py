@@ -55,7 +55,8 @@ def test_tied_servers_are_cut_by_name(spark):
 def test_unreadable_lines_are_quarantined_once(log, tmp_path):
     for _ in range(2):
         stored = quarantine_log_lines(log, str(tmp_path / "rejected"))
-    assert rows(stored, "line_no", "reason") == [(11, "bad_date"), (12, "bad_date"), (13, "bad_hour")]
+    expected = [(11, "bad_date"), (12, "bad_date"), (13, "bad_hour")]
+    assert rows(stored, "line_no", "reason") == expected
 
 
 def test_text_log_round_trip_keeps_feeds_and_earlier_lines(spark, tmp_path):

@@ -5,8 +5,9 @@ from datetime import date
 
 import pytest
 
+from lobbylens.sources import files
 from lobbylens.sources.deliveries import cut_deliveries
-from lobbylens.sources.scratch import scratch_folder
+from lobbylens.sources.scratch import scratch_folder, temporary_folder
 from lobbylens.sources.stores import AppendOnce, Journal, Snapshot
 from tests.support import frame, rows
 
@@ -64,6 +65,17 @@ def test_a_failed_write_leaves_the_snapshot_readable(spark, tmp_path, partition)
     assert (snapshot.version, rows(snapshot.read())) == (1, [(1, MONDAY)])
 
 
+@pytest.mark.parametrize("partition, kept", [(None, [1, 5, 6]), ("day", [1, 2, 5, 6])])
+def test_a_writer_removes_only_its_own_outdated_versions(spark, tmp_path, partition, kept):
+    Snapshot(spark, str(tmp_path), SCHEMA, partition).replace(frame(spark, [(1, MONDAY)], SCHEMA))
+    snapshot = Snapshot(spark, str(tmp_path), SCHEMA, partition)
+    for row in [(2, TUESDAY), (3, MONDAY), (4, MONDAY), (5, MONDAY), (6, MONDAY)]:
+        before = snapshot.read()
+        snapshot.replace(frame(spark, [row], SCHEMA))
+    assert rows(spark.read.parquet(str(tmp_path)), "id") == [(number,) for number in kept]
+    assert rows(before)[-1] == (5, MONDAY)
+
+
 def test_snapshot_folds_every_journal_batch_once(spark, tmp_path):
     journal = Journal(spark, str(tmp_path / "journal"), SCHEMA, "day", key=["id"])
     snapshot = Snapshot(spark, str(tmp_path / "snapshot"), SCHEMA)
@@ -85,3 +97,10 @@ def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):
     folder = scratch_folder(spark, "test")
     assert folder.startswith(spark.sparkContext.getCheckpointDir())
     assert spark.conf.get("spark.checkpoint.dir", "lobbylens-") in folder
+
+
+def test_a_temporary_folder_is_gone_after_use(spark):
+    with temporary_folder(spark, "test") as folder:
+        spark.range(1).write.parquet(folder)
+        assert files.find(spark, folder)
+    assert not files.find(spark, folder)

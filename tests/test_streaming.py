@@ -71,7 +71,8 @@ def test_an_alarm_is_raised_by_other_feeds_time_and_closed_by_its_own(spark, tmp
     job = SilentFeeds(spark, str(tmp_path))
 
     def land(feed, time):
-        job.merge(frame(spark, [response(1, at(f"2024-01-01 {time}"), None, feed)], "poll_responses"))
+        failed_fetch = response(1, at(f"2024-01-01 {time}"), None, feed)
+        job.merge(frame(spark, [failed_fetch], "poll_responses"))
         return rows(job.read(), "feed", "alarm_ts", "resumed_ts")
 
     assert land("quiet", "10:00") == land("lively", "10:30") == []

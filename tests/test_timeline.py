@@ -41,10 +41,17 @@ def whole_key():
 
 
 def test_neighbours(spark, events, timeline):
-    plain = frame(spark, events, SCHEMA)
-    before, after = F.lag("id").over(whole_key()), F.lead("id").over(whole_key())
-    assert rows(timeline.with_previous("id"), "id", "previous.id") == rows(plain.select("id", before))
-    assert rows(timeline.with_next("id"), "id", "next.id") == rows(plain.select("id", after))
+    plain = frame(spark, events, SCHEMA).withColumns(
+        {"before": F.lag("id").over(whole_key()), "after": F.lead("id").over(whole_key())}
+    )
+    assert rows(timeline.with_previous("id"), "id", "previous.id") == rows(plain, "id", "before")
+    assert rows(timeline.with_next("id"), "id", "next.id") == rows(plain, "id", "after")
+
+
+def test_a_condition_on_neighbours(spark, events, timeline):
+    changes = timeline.with_previous("value", where=F.col("previous.value") != F.col("value"))
+    plain = frame(spark, events, SCHEMA).withColumn("before", F.lag("value").over(whole_key()))
+    assert rows(changes, "id") == rows(plain.where("before != value"), "id")
 
 
 def test_running_totals_start_from_the_opening(spark, events, timeline):
@@ -68,6 +75,4 @@ def test_runs(events, timeline):
                 runs.append((key, value, time, time, 1))
         expected += runs
     found = timeline.runs("value", 120, length=(F.sum, F.lit(1))).orderBy("key", "place")
-    assert [tuple(run) for run in found.drop("place").collect()] == sorted(
-        expected, key=lambda run: run[0]
-    )
+    assert [tuple(run) for run in found.drop("place").collect()] == expected
