@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbylens.operators.graphs import connected_components, page_rank
-from lobbylens.operators.groups import with_share
+from lobbylens.operators.groups import with_share, with_totals
 from lobbylens.operators.polls import POLL_ORDER, entries, once
 from lobbylens.operators.timeline import Timeline
 from lobbylens.sources.scratch import materialize
@@ -100,19 +100,17 @@ def server_identities(polls: DataFrame) -> DataFrame:
         .groupBy("addr", "name")
         .agg(F.max("players").alias("peak"), F.bool_or(ambiguous).alias("ambiguous"))
     )
-    anchors = (
-        known_as.groupBy("name")
-        .agg(F.min("addr").alias("anchor"), F.bool_or("ambiguous").alias("excluded"))
-        .where(~F.col("excluded"))
+    anchored = with_totals(
+        known_as, "name", anchor=(F.min, F.col("addr")), excluded=(F.max, F.col("ambiguous"))
     )
-    roots = connected_components(known_as.join(anchors, "name").select("addr", "anchor"))
-    members = (
+    roots = connected_components(anchored.where(~F.col("excluded")).select("addr", "anchor"))
+    members = materialize(
         known_as.groupBy("addr")
         .agg(F.max("peak").alias("own_peak"))
         .join(roots.withColumnRenamed("node", "addr"), "addr", "left")
         .withColumn("identity", F.coalesce("root", "addr"))
     )
-    identities = members.groupBy("identity").agg(
-        F.count("*").alias("addresses"), F.max("own_peak").alias("peak")
+    identities = with_totals(
+        members, "identity", addresses=(F.sum, F.lit(1)), peak=(F.max, F.col("own_peak"))
     )
-    return members.join(identities, "identity").select("addr", "identity", "addresses", "peak")
+    return identities.select("addr", "identity", "addresses", "peak")

@@ -61,12 +61,10 @@ def space_alerts(candidates: DataFrame, limit: int, cooldown: int) -> DataFrame:
         F.sort_array(F.collect_list("poll")).alias("polls")
     )
 
-    def take_if_due(taken: Column, poll: Column) -> Column:
-        pause = poll["poll_ts"] - F.try_element_at(taken, F.lit(-1))["poll_ts"]
-        due = (F.size(taken) < limit) & (pause.isNull() | (pause >= clock.span(cooldown)))
-        return F.when(due, F.array_append(taken, poll)).otherwise(taken)
+    def rested(poll: Column, last: Column) -> Column:
+        return last.isNull() | (poll["poll_ts"] - last["poll_ts"] >= clock.span(cooldown))
 
-    chosen = F.aggregate("polls", F.slice("polls", 1, 0), take_if_due)
+    chosen = quota.spend_quota(F.col("polls"), limit, rested)
     return days.select("feed", F.posexplode(chosen).alias("pos", "poll")).select(
         "poll.poll_id",
         "feed",
@@ -108,11 +106,11 @@ def alert_follow_through(
     The feed's first poll in the following ``patience`` seconds tells. Alerts and polls are joined
     on slots of that length, so a poll meets only a handful of alerts.
     """
-    summaries = materialize(summarise(polls).drop("landed_ts", "active"))
+    summaries = materialize(_tops(polls, "top_server", "names", "players"))
     alert = ["poll_id", "feed", "poll_ts", "top_server", "top_players"]
     opens = F.col("poll_ts") + clock.span(wait)
     first_slot = clock.slot(opens, patience)
-    alerts = quota.due_alerts(summaries.select(*alert).distinct(), rule).withColumn(
+    alerts = quota.due_alerts(summaries.select(*alert), rule).withColumn(
         "slot", F.explode(F.array(first_slot, first_slot + 1))
     )
     later = summaries.select(

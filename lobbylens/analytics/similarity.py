@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lobbylens.functions import clock
 from lobbylens.functions.kernels import best_matches
-from lobbylens.operators.groups import top_rows
+from lobbylens.operators.groups import spread, top_rows, with_totals
 from lobbylens.sources.scratch import materialize
 
 _CELLS = 7 * 24
@@ -29,13 +29,13 @@ def _weekly_profiles(readings: DataFrame) -> DataFrame:
 
 def _tiles(profiles: DataFrame, block_factor: float) -> DataFrame:
     """Hash a game's feeds into blocks and send each feed to the tiles that pair its block."""
-    blocks = F.ceil(F.sqrt(F.count("*")) / block_factor).alias("blocks")
+    blocks = F.ceil(F.sqrt("game_size") / block_factor)
     return (
-        profiles.join(profiles.groupBy("app_id").agg(blocks), "app_id")
-        .withColumn("block", F.pmod(F.xxhash64("feed"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        with_totals(profiles, "app_id", game_size=(F.sum, F.lit(1)))
+        .withColumn("block", F.pmod(F.xxhash64("feed"), blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("blocks", "partner")
+        .drop("game_size", "partner")
     )
 
 
@@ -69,11 +69,8 @@ def similar_feeds(
         return pd.DataFrame(matches, columns=["feed", "other_feed", "similarity"])
 
     profiles = materialize(_weekly_profiles(readings).join(feeds.select("feed", "app_id"), "feed"))
-    # A tile is small in bytes but heavy in arithmetic, so its tasks must not be merged by size.
-    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     candidates = (
-        _tiles(profiles, block_factor)
-        .repartition(tasks, "app_id", "low", "high")
+        spread(_tiles(profiles, block_factor), "app_id", "low", "high")
         .groupBy("app_id", "low", "high")
         .applyInPandas(match_tile, "feed string, other_feed string, similarity double")
         .where(F.col("feed") != F.col("other_feed"))

@@ -16,10 +16,11 @@ from lobbylens.sources import tables
 from lobbylens.sources.landing import stream_responses
 from lobbylens.sources.text_log import stream_log
 from lobbylens.streaming import follow
-from lobbylens.streaming.activity import ServerSessions, SlidingPeaks
 from lobbylens.streaming.alarms import SilentFeeds
 from lobbylens.streaming.logs import LiveReports
 from lobbylens.streaming.monitor import FeedStatus, LiveMonitor, PollSummaries
+from lobbylens.streaming.sessions import ServerSessions
+from lobbylens.streaming.sliding import SlidingPeaks
 
 _PLAIN_STREAMS = {
     "archive": PollArchive,
@@ -67,7 +68,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         known = tables.empty_table(spark, tables.FEEDS) if feeds is None else feeds
         job = FeedStatus(spark, args.output, known, rule)
     elif args.job == "sliding-peaks":
-        job = SlidingPeaks(spark, args.output, rule)
+        job = SlidingPeaks(spark, args.output, rule, args.lateness)
     else:
         job = _PLAIN_STREAMS[args.job](spark, args.output)
     source = stream_log if args.job == "reports" else stream_responses
@@ -111,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     _add_monitor_arguments(stream)
     stream.add_argument("--every", help='keep running, e.g. "5 minutes" (default: catch up, stop)')
+    stream.add_argument("--lateness", help='sliding-peaks: ignore polls this late, e.g. "7 days"')
     stream.set_defaults(run=_stream)
 
     purposes = "\n".join(f"{name}: {query.__doc__}" for name, query in catalog().items())

@@ -5,24 +5,29 @@ of policies is replayed over every past day, and each feed takes the one whose a
 to its daily peaks. A policy looks only backwards, so a live monitor could follow it.
 """
 
+import json
 from collections.abc import Sequence
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbylens.functions import clock
 from lobbylens.models.holdout import hold_out
-from lobbylens.operators.groups import top_rows
-from lobbylens.operators.polls import filter_over_threshold, summarise
+from lobbylens.operators.groups import spread, top_rows
+from lobbylens.operators.polls import POLL_ORDER, summarise
+from lobbylens.operators.quota import spend_quota
 from lobbylens.rules import DEFAULT_RULE, POLL_SECONDS, AlertRule
 from lobbylens.sources.scratch import materialize
 
 
 class Policy(NamedTuple):
-    """Alert from ``start_hour`` on above ``min_players``; after an alert, wait ``pause_minutes``
-    and for a count above ``growth`` times the one just announced."""
+    """A way of spending a day's alerts.
+
+    The first alert needs more than ``min_players``, from ``start_hour`` on. Each further one needs
+    a pause of ``pause_minutes`` and a count above ``growth`` times the one last announced.
+    """
 
     start_hour: int
     min_players: int
@@ -32,91 +37,91 @@ class Policy(NamedTuple):
 
 def policy_grid(rule: AlertRule = DEFAULT_RULE) -> list[Policy]:
     """The policies to choose from. The first is the plain rule."""
-    bars = (rule.threshold, rule.threshold * 3 // 2, rule.threshold * 5 // 2)
-    choices = product((0, 6, 12, 18), bars, (15, 60), (1.1, 1.3))
+    bars = (rule.threshold, rule.threshold * 2)
+    choices = product((0, 6, 12, 18), bars, (15, 45), (1.05, 1.2, 1.4))
     return [Policy(0, rule.threshold, 0, 0.0), *(Policy(*choice) for choice in choices)]
 
 
-def _busy_days(polls: DataFrame, rule: AlertRule) -> DataFrame:
-    """Per feed and day, the ``peak`` and the top count of each busy poll slot: 288 at most."""
-    minute = F.col("slot") * POLL_SECONDS % clock.DAY_SECONDS / 60
-    slot = F.struct(minute.cast("int").alias("minute"), "players")
-    return (
-        filter_over_threshold(summarise(polls), rule)
-        .withColumns({"day": clock.day("poll_ts"), "slot": clock.slot("poll_ts", POLL_SECONDS)})
-        .groupBy("feed", "day", "slot")
-        .agg(F.max("top_players").cast("double").alias("players"))
+def polled_days(polls: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+    """Per feed and day, the busy ``polls`` in order and their ``peak``, null on a quiet day.
+
+    Where many pollers watch a feed, the best poll of each interval stands for it, so a day has 288
+    at most. The result is materialized.
+    """
+    poll = F.when(rule.busy(), F.struct("poll_ts", "poll_id", "top_players"))
+    slot = F.when(rule.busy(), clock.slot("poll_ts", POLL_SECONDS))
+    return materialize(
+        summarise(polls)
+        .groupBy("feed", clock.day("poll_ts").alias("day"), slot)
+        .agg(F.min_by(poll, F.struct(-F.col("top_players"), *POLL_ORDER)).alias("poll"))
         .groupBy("feed", "day")
-        .agg(F.max("players").alias("peak"), F.sort_array(F.collect_list(slot)).alias("slots"))
+        .agg(
+            F.max("poll.top_players").alias("peak"),
+            F.sort_array(F.collect_list("poll")).alias("polls"),
+        )
     )
 
 
-def _best_announced(policy: Column, limit: int) -> Column:
-    """Replay a day's ``slots`` under a policy; the largest count that an alert announced."""
-
-    def state(sent: Column, opens: Column, bar: Column, best: Column) -> Column:
-        return F.struct(
-            sent.alias("sent"), opens.alias("opens"), bar.alias("bar"), best.alias("best")
-        )
+def _alerts(policy: Column, limit: int) -> Column:
+    """The ones among a day's ``polls`` on which a policy alerts."""
 
-    def step(so_far: Column, slot: Column) -> Column:
-        minute, players = slot["minute"], slot["players"]
-        due = (so_far["sent"] < limit) & (minute >= so_far["opens"]) & (players > so_far["bar"])
-        alerted = state(
-            so_far["sent"] + 1,
-            minute + policy["pause_minutes"],
-            players * policy["growth"],
-            F.greatest(so_far["best"], players),
-        )
-        return F.when(due, alerted).otherwise(so_far)
+    def worthy(poll: Column, last: Column) -> Column:
+        time, players = poll["poll_ts"], poll["top_players"]
+        opens = (players > policy["min_players"]) & (F.hour(time) >= policy["start_hour"])
+        grown = players > last["top_players"] * policy["growth"]
+        rested = time - last["poll_ts"] >= clock.span(60) * policy["pause_minutes"]
+        return F.when(last.isNull(), opens).otherwise(grown & rested)
 
-    first_bar = policy["min_players"].cast("double")
-    at_midnight = state(F.lit(0), policy["start_hour"] * 60, first_bar, F.lit(0.0))
-    return F.aggregate("slots", at_midnight, step)["best"]
+    return spend_quota(F.col("polls"), limit, worthy)
 
 
 def _policy_array(policies: Sequence[Policy]) -> Column:
-    def fields(policy: Policy) -> list[Column]:
-        return [F.lit(value).alias(name) for name, value in policy._asdict().items()]
-
-    return F.array(*[F.struct(*fields(policy)) for policy in policies])
+    fields = "start_hour: int, min_players: int, pause_minutes: int, growth: double"
+    text = json.dumps([policy._asdict() for policy in policies])
+    return F.from_json(F.lit(text), f"array<struct<{fields}>>")
 
 
 def learn_alert_timing(
-    polls: DataFrame, rule: AlertRule = DEFAULT_RULE, prior_days: float = 10
+    days: DataFrame, rule: AlertRule = DEFAULT_RULE, prior_days: float = 10
 ) -> DataFrame:
-    """One :class:`Policy` for each feed that has been busy, and how it did on the latest days.
+    """From :func:`polled_days`, a :class:`Policy` for each feed and how it did on the latest days.
 
-    *Capture* is the largest count announced on a day as a share of that day's peak. A policy is
-    judged by its capture on the feed's earlier days plus ``prior_days`` days at its mean over all
-    feeds, so a feed with a short history gets what works in general. ``capture`` and
-    ``plain_capture`` are measured on the ``test_days``, and are null without any.
+    *Capture* is the largest count announced on a busy day as a share of that day's peak. A policy
+    is judged by its capture on the feed's earlier busy days, ``train_days``, plus ``prior_days`` at
+    its mean over all feeds, so a feed with little history gets what works in general. ``capture``
+    and ``plain_capture`` are measured on the busy ``test_days``, and are null without any.
     """
-    days = materialize(hold_out(_busy_days(polls, rule), "day"))
     tested, capture = F.col("held_out"), F.col("capture")
-    # A day is small in bytes but is replayed many times, so its tasks must not be merged by size.
-    tasks = int(polls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    announced = F.array_max(_alerts(F.col("policy"), rule.daily_limit)["top_players"])
     trials = materialize(
-        days.repartition(tasks, "feed")
+        hold_out(spread(days, "feed"), "day")
         .select("*", F.posexplode(_policy_array(policy_grid(rule))).alias("number", "policy"))
-        .withColumn("capture", _best_announced(F.col("policy"), rule.daily_limit) / F.col("peak"))
+        .withColumn("capture", F.coalesce(announced, F.lit(0)) / F.col("peak"))
         .groupBy("feed", "number", "policy")
         .agg(
-            F.count_if(~tested).alias("train_days"),
+            F.count(F.when(~tested, capture)).alias("train_days"),
             F.sum(F.when(~tested, capture)).alias("train_total"),
-            F.count_if(tested).alias("test_days"),
+            F.count(F.when(tested, capture)).alias("test_days"),
             F.avg(F.when(tested, capture)).alias("capture"),
         )
+        .fillna({"train_total": 0})
     )
     overall = trials.groupBy("number").agg(
-        (F.sum("train_total") / F.sum("train_days")).alias("overall")
+        F.try_divide(F.sum("train_total"), F.sum("train_days")).alias("overall")
     )
-    merit = F.round(F.col("train_total") + F.col("overall") * prior_days, 9)
+    plain = F.max(F.when(F.col("number") == 0, capture)).over(Window.partitionBy("feed"))
     # There is one overall mean per policy.
-    judged = trials.join(F.broadcast(overall), "number")
-    plain = trials.where(F.col("number") == 0).select("feed", capture.alias("plain_capture"))
-    return (
-        top_rows(judged, ["feed"], [merit.desc(), "number"], 1)
-        .join(plain, "feed")
-        .select("feed", "policy.*", "train_days", "test_days", "capture", "plain_capture")
+    judged = trials.join(F.broadcast(overall), "number").withColumn("plain_capture", plain)
+    merit = F.round(F.col("train_total") + F.col("overall") * prior_days, 9)
+    return top_rows(judged, ["feed"], [merit.desc(), "number"], 1).select(
+        "feed", "policy.*", "train_days", "test_days", "capture", "plain_capture"
     )
+
+
+def timed_alerts(days: DataFrame, policies: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+    """The alerts that :func:`polled_days` give when each feed follows its row of ``policies``."""
+    per_feed = policies.select("feed", F.struct(*Policy._fields).alias("policy"))
+    chosen = F.posexplode(_alerts(F.col("policy"), rule.daily_limit)).alias("pos", "poll")
+    alerts = days.join(per_feed, "feed").select("feed", chosen)
+    alert_no = (F.col("pos") + 1).alias("alert_no")
+    return alerts.select("poll.poll_id", "feed", "poll.poll_ts", "poll.top_players", alert_no)

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbylens.functions import clock, server_list
-from lobbylens.operators.polls import entries
+from lobbylens.operators.polls import entries, snapshots
+from lobbylens.operators.quota import due_alerts
 from lobbylens.rules import DEFAULT_RULE, AlertRule
 from lobbylens.sources.scratch import materialize
 
@@ -89,3 +90,21 @@ def inflated_server_scores(
         "listed_hours",
         *[f"{sign}_hours" for sign in signs],
     )
+
+
+def trusted_alerts(
+    polls: DataFrame, scores: DataFrame, rule: AlertRule = DEFAULT_RULE, max_score: float = 0.5
+) -> DataFrame:
+    """The alerts due once the servers that score above ``max_score`` are taken off every list."""
+    suspects = scores.where(F.col("score") > max_score).select("feed", "name")
+    servers = entries(snapshots(polls.select("poll_id", "feed", "poll_ts", "names", "players")))
+    summaries = (
+        servers.where(rule.busy("players"))
+        .join(suspects, ["feed", "name"], "left_anti")
+        .groupBy("poll_id", "feed", "poll_ts")
+        .agg(
+            F.max_by("name", F.struct("players", -F.col("pos"))).alias("top_server"),
+            F.max("players").alias("top_players"),
+        )
+    )
+    return due_alerts(summaries, rule).drop("day")

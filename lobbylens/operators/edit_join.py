@@ -30,13 +30,17 @@ def close_pairs(texts: DataFrame, max_edits: int, crowd: int = 32) -> DataFrame:
         .withColumn("rest", F.col("text"))
         .withColumn("bucket", F.xxhash64("scope", "extra", _shorter_length()))
     )
+    varying = F.substr("rest", F.col("head") + 1, F.length("rest") - F.col("shared"))
     found = []
     while True:
-        members = materialize(_measure(_split(members, max_edits), max_edits, crowd))
-        found.append(_compare(members.where(~F.col("crowded")), max_edits))
-        members = members.where("crowded")
-        if members.isEmpty():
+        members = _split(members, max_edits)
+        # Materialized, so that the join has plain shuffles as inputs and Spark can split hot ones.
+        buckets = materialize(_measure(members, max_edits, crowd))
+        found.append(_compare(members.join(buckets.where(~F.col("crowded")), "bucket"), max_edits))
+        crowded = buckets.where("crowded")
+        if crowded.isEmpty():
             return reduce(DataFrame.union, found).distinct()
+        members = materialize(members.join(crowded, "bucket").withColumn("rest", varying))
 
 
 def _shorter_length() -> Column:
@@ -81,7 +85,7 @@ def _common_prefix(first: Column, last: Column) -> Column:
 
 
 def _measure(members: DataFrame, max_edits: int, crowd: int) -> DataFrame:
-    """Drop buckets without a pair, and flag the ``crowded`` ones and trim them to what varies."""
+    """The buckets that hold a pair and, where ``crowded``, the ends that all their rests share."""
     rest = F.col("rest")
     smaller_side = F.least(F.count_if("longer"), F.count_if(~F.col("longer")))
     shortest = F.min(F.length(rest))
@@ -94,9 +98,7 @@ def _measure(members: DataFrame, max_edits: int, crowd: int) -> DataFrame:
         F.when(crowded, head).alias("head"),
         F.when(crowded, F.least(head + tail, shortest)).alias("shared"),
     )
-    varying = F.substr(rest, F.col("head") + 1, F.length(rest) - F.col("shared"))
-    measured = members.join(buckets.where("has_pair"), "bucket")
-    return measured.withColumn("rest", varying).drop("has_pair", "head", "shared")
+    return buckets.where("has_pair").drop("has_pair")
 
 
 def _compare(members: DataFrame, max_edits: int) -> DataFrame:

@@ -3,10 +3,11 @@
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbylens.functions.kernels import settle
+from lobbylens.operators.groups import with_totals
 from lobbylens.sources.scratch import materialize
 
 
@@ -15,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots and nodes without an edge get no row. This alternates the large-star and small-star steps
     of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which shorten long
-    chains geometrically. A step is a minimum and a join, so no node's neighbours are collected.
+    chains geometrically. A step needs only a minimum per node, so a hub can be salted.
     """
     ends = [F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")]
     links = materialize(edges.select(*ends).where(F.col("node") != F.col("root")).distinct())
@@ -24,28 +25,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links
 
 
-def _lowest(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+def _both_ways(links: DataFrame) -> DataFrame:
+    node, root = F.col("node"), F.col("root")
+    ends = [(node, root), (root, node)]
+    pairs = [F.struct(centre.alias("centre"), other.alias("other")) for centre, other in ends]
+    return links.select(F.inline(F.array(*pairs)))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link on from its lower end to the lowest neighbour of that end."""
-    onward = links.join(_lowest(links).withColumnRenamed("node", "root"), "root", "left")
-    return onward.select("node", F.coalesce("lowest", "root").alias("root"))
+    """Tie each node's higher neighbours to the lowest node around it."""
+    around = with_totals(_both_ways(links), "centre", root=(F.min, F.least("centre", "other")))
+    higher = around.where(F.col("other") > F.col("centre"))
+    return higher.select(F.col("other").alias("node"), "root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
+    below = with_totals(links, "node", lowest=(F.min, F.col("root")))
     tied = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = links.join(_lowest(links), "node")
-    return joined.select(tied.alias("node"), F.col("lowest").alias("root")).distinct()
+    return below.select(tied.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _forms_stars(links: DataFrame) -> bool:
-    """Whether every node that points to a root has no other link."""
-    ends = links.select(F.posexplode(F.array("node", "root")).alias("side", "end"))
-    roles = ends.groupBy("end").agg(F.min("side").alias("side"), F.count("*").alias("links"))
-    return roles.where((F.col("side") == 0) & (F.col("links") > 1)).isEmpty()
+    """Whether every node that has a lower neighbour has no other."""
+    unsettled = F.bool_or(F.col("other") < F.col("centre")) & (F.count("*") > 1)
+    nodes = _both_ways(links).groupBy("centre").agg(unsettled.alias("unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
 def page_rank(
@@ -69,7 +74,7 @@ def page_rank(
         raise ValueError("damping must be at least 0 and below 1")
     blocks = max(1, math.ceil((nodes.count() + links.count()) / block_size))
 
-    def block_of(column: str):
+    def block_of(column: str) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(blocks))
 
     def settle_block(members: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:

@@ -1,12 +1,23 @@
-"""Shares and ranks within groups that may be too large for one task."""
+"""Top rows, totals, shares and ranks within groups that may be too large for one task."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbylens.sources.scratch import materialize
 
+TASK_ROWS_SETTING = "spark.lobbylens.rowsPerTask"
+
+# An aggregate that also merges its own partial results (F.sum, F.min or F.max), and its input.
+Total = tuple[Callable[[str], Column], Column]
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` for work that is heavy for its bytes, which Spark must not coalesce."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
 
 def top_rows(
     rows: DataFrame,
@@ -23,12 +34,30 @@ def top_rows(
     return rows.withColumn(name, place).where(F.col(name) <= count)
 
 
+def with_totals(rows: DataFrame, key: str, **totals: Total) -> DataFrame:
+    """Add to every row, for each ``name=(merge, value)``, the merge of ``value`` over its group.
+
+    The rows are counted, so they should be materialized. If one task could take them all, a plain
+    window does. Otherwise every group is salted into parts, and only the parts' totals meet. Spark
+    would not split a skewed join of rows with their own aggregate by itself.
+    """
+    limit = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, "1000000"))
+    parts = math.ceil(rows.count() / limit)
+    valued = rows.withColumns({name: value for name, (_, value) in totals.items()})
+    merged = {name: merge(name) for name, (merge, _) in totals.items()}
+    overall = {name: total.over(Window.partitionBy(key)) for name, total in merged.items()}
+    if parts <= 1:
+        return valued.withColumns(overall)
+    salted = valued.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(parts)))
+    partial = salted.groupBy(key, "_part").agg(*[merged[name].alias(name) for name in totals])
+    joined = salted.drop(*totals).join(partial.withColumns(overall), [key, "_part"])
+    return joined.select(*valued.columns)
+
+
 def with_share(rows: DataFrame, key: str, amount: str, name: str) -> DataFrame:
     """Add each row's part of its group's total ``amount``."""
-    rows = materialize(rows)
-    totals = rows.groupBy(key).agg(F.sum(amount).alias("group_total"))
-    share = F.col(amount) / F.col("group_total")
-    return rows.join(totals, key).select(*rows.columns, share.alias(name))
+    totalled = with_totals(materialize(rows), key, group_total=(F.sum, F.col(amount)))
+    return totalled.withColumn(name, F.col(amount) / F.col("group_total")).drop("group_total")
 
 
 def with_rank(rows: DataFrame, key: str, amount: str) -> DataFrame:

@@ -4,7 +4,7 @@ The steps here take *summaries*: one row per poll with ``poll_id, feed, poll_ts,
 *ledger* has ``feed, day, sent``, the alerts that earlier runs have used.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -135,6 +135,22 @@ def due_alerts(summaries: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFram
     return top_rows(eligible, ["feed", "day"], POLL_ORDER, rule.daily_limit, "alert_no")
 
 
+def spend_quota(
+    candidates: Column, limit: int, worthy: Callable[[Column, Column], Column]
+) -> Column:
+    """Walk through a day's ordered array of candidates and keep up to ``limit`` of them.
+
+    This serves rules in which each choice depends on the one before: ``worthy(candidate, last)`` is
+    given the last candidate kept, or null before the first.
+    """
+
+    def step(kept: Column, candidate: Column) -> Column:
+        due = (F.size(kept) < limit) & worthy(candidate, F.get(kept, F.size(kept) - 1))
+        return F.when(due, F.array_append(kept, candidate)).otherwise(kept)
+
+    return F.aggregate(candidates, F.slice(candidates, 1, 0), step)
+
+
 def quota_ledger(decisions: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     """Per feed and day, ``sent`` and the last poll's ``last_ts``, merged with ``previous``."""
     counts = decisions.where(F.col("decision") != "late").select(
@@ -151,3 +167,9 @@ def mark_current(ledger: DataFrame) -> DataFrame:
     """Flag each feed's latest day: the row that its poller's counter file would hold."""
     is_current = F.col("day") == F.max("day").over(Window.partitionBy("feed"))
     return ledger.select("feed", "day", "sent", is_current.alias("is_current"))
+
+
+def counter_files(ledger: DataFrame) -> DataFrame:
+    """``feed, content``: the counter file from which a poller could carry on with each feed."""
+    content = F.concat_ws("\n", "sent", "day").alias("content")
+    return mark_current(ledger).where("is_current").select("feed", content)

@@ -6,20 +6,19 @@ within each slice. Only a row or two per slice meet in a second window that join
 answer is that of the plain window, whatever the slice width.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbylens.functions import clock
+from lobbylens.operators.groups import Total
 
 SLICE_SETTING = "spark.lobbylens.sliceSeconds"
 
 _SLICE = "_slice"
 _LANE = "_lane"
 
-Merge = Callable[[str], Column]
-
 
 def _lane(at_edge: Column) -> Column:
     """Where a row goes for the second window.
@@ -84,9 +83,7 @@ class Timeline:
             .drop(_SLICE, _LANE, "_opposite")
         )
 
-    def with_earlier(
-        self, opening: DataFrame | None = None, **totals: tuple[Merge, Column]
-    ) -> DataFrame:
+    def with_earlier(self, opening: DataFrame | None = None, **totals: Total) -> DataFrame:
         """Add, for each ``name=(merge, value)``, the merge of ``value`` over all earlier rows.
 
         ``merge`` is ``F.sum``, ``F.max`` or ``F.min``; the result is null if nothing came before.
@@ -113,9 +110,7 @@ class Timeline:
         totalled = over_earlier(self._spread(seeded), self._within)
         return totalled.where(F.col(self._order[0]).isNotNull()).drop(_SLICE)
 
-    def runs(
-        self, same: str, max_gap: int | None = None, **totals: tuple[Merge, Column]
-    ) -> DataFrame:
+    def runs(self, same: str, max_gap: int | None = None, **totals: Total) -> DataFrame:
         """Collapse neighbours that agree in ``same`` and are at most ``max_gap`` seconds apart.
 
         Gives the keys, ``same``, ``start_ts``, ``end_ts``, the ``totals`` over each run, and

@@ -17,12 +17,8 @@ class ServerDirectory(PollRollup):
     """``<output_dir>/servers``: when and how often each server was seen, and how full it was."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        super().__init__(
-            spark,
-            f"{output_dir}/directory_polls",
-            "names array<string>, players array<bigint>",
-            Snapshot(spark, f"{output_dir}/servers", _SERVERS),
-        )
+        table = Snapshot(spark, f"{output_dir}/servers", _SERVERS)
+        super().__init__(spark, f"{output_dir}/directory_polls", table)
 
     def fold(self, polls: DataFrame) -> DataFrame:
         """Insert and update servers. The newest poll gives ``last_players``, whenever it landed."""

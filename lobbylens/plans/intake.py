@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lobbylens.functions import clock
 from lobbylens.operators.polls import check_responses, valid_polls
+from lobbylens.plans.job import Job
 from lobbylens.session import run_together
 from lobbylens.sources.landing import scan_responses
 from lobbylens.sources.scratch import materialize
@@ -54,7 +55,7 @@ def validate_responses(spark: SparkSession, input_dir: str, output_dir: str) ->
     return verdicts.select("poll_id", "feed", "poll_ts", "copies", valid, "entries", "reason")
 
 
-class PollArchive:
+class PollArchive(Job):
     """``<output_dir>/polls``: decoded polls by poll date, so later jobs need not parse JSON."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:

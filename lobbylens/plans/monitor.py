@@ -8,6 +8,7 @@ from lobbylens.operators import quota
 from lobbylens.operators.messages import fan_out_alerts, poll_lines
 from lobbylens.operators.polls import POLL_ORDER, check_responses, summarise, valid_polls
 from lobbylens.plans.intake import Quarantine, unique_responses
+from lobbylens.plans.job import Job
 from lobbylens.rules import DEFAULT_RULE, DEFAULT_WORDING, AlertRule, Wording
 from lobbylens.session import run_together
 from lobbylens.sources.landing import scan_responses
@@ -55,7 +56,7 @@ def write_log(
     append_log(decisions, log_dir, POLL_ORDER, text)
 
 
-class Monitor:
+class Monitor(Job):
     """A monitor that keeps its state in ``output_dir`` from one run to the next.
 
     A run first stores its decisions as one batch. Log, outbox and ledger are derived from stored

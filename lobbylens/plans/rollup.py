@@ -1,34 +1,31 @@
 """The frame for stored tables that count or sum polls, and so must see each poll exactly once."""
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lobbylens.functions import clock
-from lobbylens.operators.polls import decode_polls, summarise
+from lobbylens.operators.polls import decode_polls, snapshots
+from lobbylens.plans.job import Job
 from lobbylens.sources.scratch import materialize
 from lobbylens.sources.stores import Journal, Snapshot
 
-_POLL = "poll_id bigint, feed string, poll_ts timestamp_ntz, day date"
+_SNAPSHOTS = (
+    "poll_id bigint, feed string, poll_ts timestamp_ntz, names array<string>, "
+    "players array<bigint>, day date"
+)
 
 
-class PollRollup(ABC):
-    """Journals the new polls of each delivery in ``journal_dir`` and folds them into ``table``.
+class PollRollup(Job):
+    """Journals the new polls of each delivery in ``journal_dir`` and folds them into ``table``."""
 
-    ``poll_columns`` is the schema of what :meth:`fold` needs from a summarised poll.
-    """
-
-    def __init__(
-        self, spark: SparkSession, journal_dir: str, poll_columns: str, table: Snapshot
-    ) -> None:
+    def __init__(self, spark: SparkSession, journal_dir: str, table: Snapshot) -> None:
         self.table = table
-        self.journal = Journal(
-            spark, journal_dir, f"{_POLL}, {poll_columns}", "day", key=["poll_id"]
-        )
+        self.journal = Journal(spark, journal_dir, _SNAPSHOTS, "day", key=["poll_id"])
 
     def merge(self, responses: DataFrame) -> None:
         """Take in one delivery. Polls of earlier deliveries change nothing."""
-        polls = summarise(decode_polls(responses)).withColumn("day", clock.day("poll_ts"))
+        polls = snapshots(decode_polls(responses)).withColumn("day", clock.day("poll_ts"))
         delivered = materialize(polls.select(*self.journal.columns).distinct())
         self.journal.append(self.journal.unseen(delivered))
         self.table.catch_up(self.journal, self.fold)

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lobbylens.operators import quota
 from lobbylens.operators.messages import render_log_lines
@@ -34,7 +35,9 @@ def _landed(spark: SparkSession, data_dir: str) -> Iterator[str]:
 @contextmanager
 def _text_log(spark: SparkSession, data_dir: str) -> Iterator[str]:
     with temporary_folder(spark, "log") as folder:
-        append_log(inputs.log(spark, data_dir), folder, ["log_id", "line_no"])
+        # Ordering by the input split last lets many copies of one line spread over tasks.
+        lines = inputs.log(spark, data_dir).withColumn("split", F.spark_partition_id())
+        append_log(lines, folder, ["log_id", "line_no", "split"])
         yield folder
 
 
@@ -88,6 +91,11 @@ def monitor_quota_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return quota.mark_current(monitor.ledger.read())
 
 
+def export_counter_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's current count as a counter file, for handing the feed back to its poller."""
+    return quota.counter_files(monitor_quota_ledger(spark, data_dir))
+
+
 def monitor_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the archived polls add to the text log."""
     decisions = materialize(quota.classify_polls(poll_activity(inputs.polls(spark, data_dir))))

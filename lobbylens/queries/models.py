@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lobbylens.models import alert_timing, busy_hours, clusters, inflation, rhythms
 from lobbylens.queries import inputs
+from lobbylens.sources.scratch import materialize
 
 
 def forecast_hourly_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +29,21 @@ def cluster_feed_rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_alert_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feed, the way of spending its alerts that best catches the day's peak."""
-    return alert_timing.learn_alert_timing(inputs.polls(spark, data_dir))
+    return alert_timing.learn_alert_timing(alert_timing.polled_days(inputs.polls(spark, data_dir)))
+
+
+def timed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that recipients would have had under each feed's learned timing."""
+    days = alert_timing.polled_days(inputs.polls(spark, data_dir))
+    return alert_timing.timed_alerts(days, alert_timing.learn_alert_timing(days))
 
 
 def inflated_server_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each server is to fake its player count."""
     return inflation.inflated_server_scores(inputs.polls(spark, data_dir, "capacities", "bots"))
+
+
+def trusted_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts due when servers that probably fake their counts cannot cause one."""
+    polls = materialize(inputs.polls(spark, data_dir, "capacities", "bots"))
+    return inflation.trusted_alerts(polls, inflation.inflated_server_scores(polls))

@@ -9,15 +9,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lobbylens.plans.job import Job
 from lobbylens.queries import inputs
 from lobbylens.sources.deliveries import cut_deliveries
 from lobbylens.sources.landing import land_responses, stream_responses
 from lobbylens.sources.scratch import scratch_folder, temporary_folder
-from lobbylens.streaming.activity import ServerSessions, SlidingPeaks
 from lobbylens.streaming.alarms import SilentFeeds
 from lobbylens.streaming.logs import DeliveryOutcomes, LiveReports
 from lobbylens.streaming.monitor import FeedStatus, LiveMonitor, PollSummaries
-from lobbylens.streaming.runner import Job, follow
+from lobbylens.streaming.runner import follow
+from lobbylens.streaming.sessions import ServerSessions
+from lobbylens.streaming.sliding import SlidingPeaks, observed_lateness
 
 _DELIVERIES = 2
 
@@ -65,8 +67,9 @@ def stream_feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's activity over an hour, for every quarter of an hour."""
-    job = SlidingPeaks(spark, scratch_folder(spark, "sliding"))
-    return _replay(inputs.responses(spark, data_dir), "landed_ts", job)
+    responses, output_dir = inputs.responses(spark, data_dir), scratch_folder(spark, "sliding")
+    job = SlidingPeaks(spark, output_dir, lateness=observed_lateness(responses))
+    return _replay(responses, "landed_ts", job)
 
 
 def stream_server_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lobbylens.functions import clock
 from lobbylens.operators import intervals
+from lobbylens.plans.job import Job
 from lobbylens.sources.scratch import materialize
 from lobbylens.sources.stores import AppendOnce, Snapshot
 
@@ -12,7 +13,7 @@ _PULSES = "feed string, last_landed_ts timestamp_ntz, silent boolean"
 _CLOSED = "feed string, last_landed_ts timestamp_ntz, resumed_ts timestamp_ntz, day date"
 
 
-class SilentFeeds:
+class SilentFeeds(Job):
     """Raises an alarm after ``patience`` seconds without a response, and closes it on the next.
 
     ``<output_dir>/feed_pulses`` has each feed's last sign of life and whether its alarm is on, and

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lobbylens.analytics.log_audit import FAILURE_SECONDS, delivery_events, delivery_outcomes
 from lobbylens.functions import clock
 from lobbylens.operators.reports import build_reports, label_reports
+from lobbylens.plans.job import Job
 from lobbylens.plans.report import StoredPeaks, read_reports, write_reports
 from lobbylens.rules import DEFAULT_WORDING, Wording
 from lobbylens.sources.scratch import materialize
@@ -18,7 +19,7 @@ _OUTCOMES = (
 )
 
 
-class LiveReports:
+class LiveReports(Job):
     """Replaces the three report tables in ``output_dir`` whenever lines arrive."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
@@ -36,7 +37,7 @@ class LiveReports:
         return label_reports(read_reports(self._spark, self._output_dir))
 
 
-class DeliveryOutcomes:
+class DeliveryOutcomes(Job):
     """``<output_dir>/delivery_outcomes``: every logged alert, with its delivery error if any.
 
     An alert and its error may arrive in either order and far apart. Both are kept, and a batch

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lobbylens.functions import clock
 from lobbylens.operators import quota
 from lobbylens.operators.polls import POLL_ORDER, decode_polls, poll_activity, summarise
+from lobbylens.plans.job import Job
 from lobbylens.plans.monitor import Monitor
 from lobbylens.rules import DEFAULT_RULE, AlertRule
 from lobbylens.sources.scratch import materialize
@@ -31,7 +32,7 @@ class LiveMonitor(Monitor):
         return quota.classify_arrivals(summaries, self.rule, ledger)
 
 
-class PollSummaries:
+class PollSummaries(Job):
     """``<output_dir>/poll_summaries``: for every poll, whether anyone plays and where most."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
@@ -49,7 +50,7 @@ class PollSummaries:
         return self._table.read().drop("day")
 
 
-class FeedStatus:
+class FeedStatus(Job):
     """``<output_dir>/feed_status``: each feed's latest poll and when it was last busy."""
 
     def __init__(

@@ -1,19 +1,9 @@
 """Driving a job from a stream."""
 
-from typing import Protocol
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-
-class Job(Protocol):
-    """Stored tables that take their input in batches. Merging a batch again changes nothing."""
-
-    def merge(self, batch: DataFrame, /) -> None:
-        """Fold one batch into the stored tables."""
-
-    def read(self) -> DataFrame:
-        """The result over all batches so far."""
+from lobbylens.plans.job import Job
 
 
 def follow(
@@ -26,7 +16,9 @@ def follow(
     """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (
-        stream.writeStream.foreachBatch(lambda batch, _: job.merge(batch))
+        job.prepare(stream)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda batch, _: job.merge(batch))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger)
         .start()

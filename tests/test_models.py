@@ -155,8 +155,8 @@ def test_each_of_few_profiles_gets_its_own_cluster(spark, kinds):
 
 def test_learned_timing_catches_more_of_the_peak_on_unseen_days(spark, typical_dir):
     feeds = models.learn_alert_timing(spark, typical_dir).toPandas()
-    busy = select(typical_dir, "SELECT feed, count(DISTINCT day) FROM alerts GROUP BY feed")
-    assert sorted(zip(feeds.feed, feeds.train_days + feeds.test_days)) == busy
+    busy = "SELECT feed, count(DISTINCT day) FILTER (top_players > 10) FROM tops GROUP BY feed"
+    assert sorted(zip(feeds.feed, feeds.train_days + feeds.test_days)) == select(typical_dir, busy)
     assert feeds.capture.max() <= 1
     assert feeds.capture.mean() >= feeds.plain_capture.mean() + 0.05
 
@@ -168,14 +168,55 @@ def test_timing_is_learned_for_each_feed(spark):
     polls = [(feed, t, max(0, shape(t.hour))) for feed, shape in shapes.items() for t in times]
     responses = [response(n, t, body(("A", top)), feed) for n, (feed, t, top) in enumerate(polls)]
     decoded = decode_polls(frame(spark, responses, "poll_responses"))
-    learned = alert_timing.learn_alert_timing(decoded, prior_days=0)
+    learned = alert_timing.learn_alert_timing(alert_timing.polled_days(decoded), prior_days=0)
+    # The plain rule is spent by 3 AM. Waiting for 6 PM and 40 percent growth alerts at 6, 8 and 10.
     climb = shapes["evening"]
     assert_same(
         rows(learned, "feed", "start_hour", "test_days", "capture", "plain_capture"),
-        [("evening", 18, 2, climb(21) / climb(23), climb(3) / climb(23)), ("night", 0, 2, 1, 1)],
+        [("evening", 18, 2, climb(22) / climb(23), climb(3) / climb(23)), ("night", 0, 2, 1, 1)],
     )
 
 
+def test_timed_alerts_follow_the_policy_poll_by_poll(spark, data_dir):
+    learned = rows(models.learn_alert_timing(spark, data_dir))
+    policies = {row[0]: alert_timing.Policy(*row[1:5]) for row in learned}
+    candidates = """
+        SELECT feed, poll_ts, poll_id, top_players FROM tops
+        QUALIFY 1 = row_number() OVER (PARTITION BY feed, time_bucket(INTERVAL 5 MINUTE, poll_ts)
+            ORDER BY top_players DESC, poll_ts, poll_id)
+    """
+    days = {}
+    for feed, time, poll_id, players in select(data_dir, candidates):
+        policy, sent = policies[feed], days.setdefault((feed, time.date()), [])
+        if sent:
+            rested = time - sent[-1][2] >= timedelta(minutes=policy.pause_minutes)
+            due = rested and players > sent[-1][3] * policy.growth
+        else:
+            due = time.hour >= policy.start_hour and players > policy.min_players
+        if due and players > 10 and len(sent) < 4:
+            sent.append((poll_id, feed, time, players, len(sent) + 1))
+    assert rows(models.timed_alerts(spark, data_dir)) == sorted(sum(days.values(), []))
+
+
+def test_a_suspect_neither_causes_an_alert_nor_hides_one(spark):
+    lists = [[("cheat", 50), ("A", 3)], [("cheat", 50), ("B", 12), ("A", 12)]]
+    responses = [response(n, at("2024-01-01"), body(*listed)) for n, listed in enumerate(lists)]
+    responses += [responses[1], response(2, at("2024-01-01"), body(("cheat", 50)), "2/other")]
+    scores = [("1/map", "cheat", 0.9), ("1/map", "B", 0.5)]
+    alerts = inflation.trusted_alerts(
+        decode_polls(frame(spark, responses, "poll_responses")),
+        frame(spark, scores, "feed string, name string, score double"),
+    )
+    assert rows(alerts, "poll_id", "top_server", "alert_no") == [(1, "B", 1), (2, "cheat", 1)]
+
+
+def test_without_suspects_the_trusted_alerts_are_the_plain_ones(spark, data_dir):
+    nobody = frame(spark, [], "feed string, name string, score double")
+    plain = "SELECT poll_id, feed, poll_ts, top_server, top_players, asked FROM alerts"
+    trusted = inflation.trusted_alerts(inputs.polls(spark, data_dir), nobody)
+    assert rows(trusted) == select(data_dir, plain)
+
+
 def test_planted_cheats_outscore_honest_servers(spark):
     chance = random.Random(8)
 

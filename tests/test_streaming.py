@@ -9,10 +9,11 @@ from lobbylens.sources.deliveries import cut_deliveries
 from lobbylens.sources.landing import land_responses, stream_responses
 from lobbylens.sources.text_log import append_log, stream_log
 from lobbylens.streaming import follow
-from lobbylens.streaming.activity import ServerSessions, SlidingPeaks
 from lobbylens.streaming.alarms import SilentFeeds
 from lobbylens.streaming.logs import DeliveryOutcomes, LiveReports
 from lobbylens.streaming.monitor import FeedStatus, LiveMonitor, PollSummaries
+from lobbylens.streaming.sessions import ServerSessions
+from lobbylens.streaming.sliding import SlidingPeaks
 from tests.support import assert_matches_sql, at, body, frame, log_rows, response, rows
 
 SCRAMBLED = (2, 0, 2, 1)
@@ -22,7 +23,6 @@ SCRAMBLED = (2, 0, 2, 1)
     "name, job_type",
     [
         ("stream_polls", PollSummaries),
-        ("stream_sliding_peaks", SlidingPeaks),
         ("stream_server_sessions", ServerSessions),
         ("stream_feed_status", FeedStatus),
         ("server_directory_upsert", ServerDirectory),
@@ -36,6 +36,24 @@ def test_polls_may_arrive_in_any_order_and_again(spark, awkward_dir, tmp_path, n
     assert_matches_sql(job.read(), name, awkward_dir)
 
 
+def test_sliding_windows_count_late_and_repeated_polls_once(spark, awkward_dir, tmp_path):
+    landing, job = str(tmp_path / "in"), SlidingPeaks(spark, str(tmp_path / "out"))
+    for part in SCRAMBLED:
+        land_responses(inputs.responses(spark, awkward_dir).where(f"poll_id % 3 = {part}"), landing)
+        follow(stream_responses(spark, landing), job, str(tmp_path / "progress")).awaitTermination()
+    assert_matches_sql(job.read(), "stream_sliding_peaks", awkward_dir)
+
+
+def test_lateness_bounds_the_state_of_sliding_windows(spark, tmp_path):
+    polls = [response(day, at(f"2024-01-{day} 12:00"), body(("A", 1))) for day in range(10, 30)]
+    land_responses(frame(spark, polls, "poll_responses"), str(tmp_path / "in"))
+    job = SlidingPeaks(spark, str(tmp_path / "out"), lateness="2 hours")
+    query = follow(stream_responses(spark, str(tmp_path / "in")), job, str(tmp_path / "progress"))
+    query.awaitTermination()
+    assert job.read().count() == 20 * 4
+    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [1, 4]
+
+
 def test_alerts_and_errors_may_arrive_in_any_order_and_again(spark, awkward_dir, tmp_path):
     job = DeliveryOutcomes(spark, str(tmp_path))
     for part in SCRAMBLED:

@@ -26,7 +26,7 @@ def events() -> list[tuple]:
             chance.choice([1, 1, 1, 2]),
         )
         for number in range(400)
-    ) + [("alone", start, 400, 1)]
+    ) + [("single", start, 400, 1)]
 
 
 @pytest.fixture(params=[1, 600, 10**7])
