@@ -84,11 +84,17 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.write.parquet(args.output)
 
 
+def _count(text: str) -> int:
+    if not text.isdecimal():
+        raise argparse.ArgumentTypeError(f"{text!r} is not a whole number of 0 or more")
+    return int(text)
+
+
 def _add_monitor_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("input", help="folder in which the input lands")
     command.add_argument("output", help="folder for the job's tables; reuse it to resume")
-    command.add_argument("--threshold", type=int, default=DEFAULT_RULE.threshold)
-    command.add_argument("--daily-limit", type=int, default=DEFAULT_RULE.daily_limit)
+    command.add_argument("--threshold", type=_count, default=DEFAULT_RULE.threshold)
+    command.add_argument("--daily-limit", type=_count, default=DEFAULT_RULE.daily_limit)
     command.add_argument("--feeds", help="Parquet table of feeds and their recipients")
     command.add_argument("--quota-files", help="Parquet table of counter files to start from")
     command.add_argument("--log", help="text log to append to (default: OUTPUT/log)")
@@ -104,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     monitor.set_defaults(run=_monitor)
 
     report = commands.add_parser("report", help="rebuild the three reports from a text log")
-    report.add_argument("input", help="text log, with one feed=<name> folder per feed")
+    report.add_argument("input", help="a folder of feed=<name> folders, or one poller's log")
     report.add_argument("output", help="folder for the report tables")
     report.set_defaults(run=_report)
 

@@ -24,6 +24,9 @@ from lobbylens.sources.landing import land_responses
 from lobbylens.sources.scratch import materialize, scratch_folder, temporary_folder
 from lobbylens.sources.text_log import append_log
 
+# An archived line stays one line when it is read back, even if it holds a carriage return.
+_LINE_END = "\n"
+
 
 @contextmanager
 def _landed(spark: SparkSession, data_dir: str) -> Iterator[str]:
@@ -121,7 +124,7 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three stored reports, after a full refresh from the text log."""
     output_dir = scratch_folder(spark, "reports")
     with _text_log(spark, data_dir) as log_dir:
-        return label_reports(report.refresh_reports(spark, log_dir, output_dir))
+        return label_reports(report.refresh_reports(spark, log_dir, output_dir, _LINE_END))
 
 
 def report_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,4 +139,5 @@ def monitor_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three reports over the old log and the lines that the monitor appends to it."""
     output_dir = scratch_folder(spark, "reports")
     with _landed(spark, data_dir) as input_dir, _text_log(spark, data_dir) as log_dir:
-        return label_reports(report.monitor_and_report(spark, input_dir, log_dir, output_dir))
+        stored = report.monitor_and_report(spark, input_dir, log_dir, output_dir, _LINE_END)
+    return label_reports(stored)

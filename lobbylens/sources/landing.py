@@ -7,6 +7,7 @@ from lobbylens.sources.tables import RESPONSES
 
 _RAW_LINE = "raw_line"
 _SCHEMA = f"{RESPONSES}, {_RAW_LINE} string"
+_OPTIONS = {"columnNameOfCorruptRecord": _RAW_LINE, "recursiveFileLookup": True}
 
 
 def _keep_unreadable(landed: DataFrame) -> DataFrame:
@@ -15,9 +16,8 @@ def _keep_unreadable(landed: DataFrame) -> DataFrame:
 
 
 def scan_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every response that has landed."""
-    reader = spark.read.schema(_SCHEMA)
-    return _keep_unreadable(reader.json(folder, columnNameOfCorruptRecord=_RAW_LINE))
+    """Read every response that has landed in ``folder`` or below it."""
+    return _keep_unreadable(spark.read.schema(_SCHEMA).json(folder, **_OPTIONS))
 
 
 def stream_responses(
@@ -27,7 +27,7 @@ def stream_responses(
     reader = spark.readStream.schema(_SCHEMA)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _keep_unreadable(reader.json(folder, columnNameOfCorruptRecord=_RAW_LINE))
+    return _keep_unreadable(reader.json(folder, **_OPTIONS))
 
 
 def land_responses(responses: DataFrame, folder: str) -> None:

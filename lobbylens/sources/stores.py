@@ -9,6 +9,7 @@ own rows, so its cost follows the delivery and not the history. A table has one
 """
 
 import posixpath
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -30,6 +31,11 @@ class _Table:
     schema: str
     partition: str | None = None
 
+    def __post_init__(self) -> None:
+        # Spark would write to such a path but read it as a pattern, and find the table empty.
+        if set(self.path) & set("*?[]{}"):
+            raise ValueError(f"a table's path must not contain any of *?[]{{}}: {self.path}")
+
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
@@ -44,8 +50,12 @@ class _Table:
         # Rebalancing gathers a small date into one file and splits a large one over many tasks.
         by = [self.partition] if self.partition else []
         balanced = rows.select(*self.columns).hint("rebalance", *by)
-        writer = balanced.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("append").partitionBy(*by).parquet(folder)
+        options = {
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+            # Under the default id, a write would also commit what a killed write had left pending.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
+        balanced.write.options(**options).mode("append").partitionBy(*by).parquet(folder)
 
     def _partitions(self, parent: str, dates_of: DataFrame | None) -> list[str]:
         """The partition folders below ``parent``: all, or those that ``dates_of`` has rows for."""

@@ -1,12 +1,12 @@
 """The text log: UTF-8 files in one ``feed=<name>`` folder per feed."""
 
 from collections.abc import Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbylens.sources import files
-from lobbylens.sources.tables import empty_table
 
 _SCHEMA = "value string, feed string"
 
@@ -20,19 +20,21 @@ def _as_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def scan_log(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
-    """Read the log as ``feed, file, line``. Lines are read whole, so commas are ordinary text."""
-    if not files.find(spark, folder):
-        raise FileNotFoundError(folder)
-    text = spark.read.schema(_SCHEMA).text(folder, lineSep=line_end)
-    if not text.inputFiles():
-        return empty_table(spark, "feed string, file string, line string")
-    return _as_lines(text)
+def scan_log(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """Read the log as ``feed, file, line``. Lines are read whole, so commas are ordinary text.
+
+    A single file, or a folder without feed folders, is one poller's log, and its name is the feed.
+    Any line break ends a line unless ``line_end`` names one.
+    """
+    if files.find(spark, f"{path}/feed=*"):
+        return _as_lines(spark.read.schema(_SCHEMA).text(path, lineSep=line_end))
+    text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
+    return _as_lines(text.withColumn("feed", F.lit(PurePosixPath(path).name)))
 
 
-def stream_log(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
-    """Read ``feed, file, line`` from log files as they are added."""
-    return _as_lines(spark.readStream.schema(_SCHEMA).text(folder, lineSep=line_end))
+def stream_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Read ``feed, file, line`` from the feed folders. Lines must arrive in new files."""
+    return _as_lines(spark.readStream.schema(_SCHEMA).text(folder))
 
 
 def append_log(

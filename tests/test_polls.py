@@ -85,7 +85,7 @@ def test_verdicts_match_sql(spark, data_dir):
 def test_landing_round_trip_is_exact(spark, tmp_path):
     skipped_hour = at("2024-03-10 02:30:00.000001")
     original = [response(n, NOON, text, landed=skipped_hour) for n, text in enumerate(BAD_BODIES)]
-    land_responses(frame(spark, original, "poll_responses"), str(tmp_path))
+    land_responses(frame(spark, original, "poll_responses"), str(tmp_path / "2024" / "03"))
     assert rows(scan_responses(spark, str(tmp_path))) == original
 
 

@@ -1,6 +1,7 @@
 """Reading log lines, and the report jobs."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from lobbylens.operators import activity, reports
 from lobbylens.plans.report import StoredPeaks, quarantine_log_lines, refresh_reports
@@ -67,8 +68,14 @@ def test_text_log_round_trip_keeps_feeds_and_earlier_lines(spark, tmp_path):
     assert rows(scan_log(spark, str(tmp_path)), "feed", "line") == sorted(r[2:] for r in lines * 2)
 
 
+def test_one_pollers_file_with_windows_line_ends(spark, tmp_path):
+    (tmp_path / "poller.txt").write_text(f"{LINES[0][0]}\n{LINES[1][0]}\n", newline="\r\n")
+    stored = refresh_reports(spark, str(tmp_path / "poller.txt"), str(tmp_path / "output"))
+    assert rows(stored.months) == [("poller.txt", "January", 24, 1)]
+
+
 def test_a_missing_log_is_an_error_and_not_an_empty_report(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         refresh_reports(spark, str(tmp_path / "mistyped"), str(tmp_path / "output"))
 
 

@@ -31,6 +31,14 @@ def test_append_once_takes_each_key_once(spark, tmp_path):
     assert rows(spark.read.parquet(table.path)) == [(None, None), (1, MONDAY), (2, TUESDAY)]
 
 
+def test_append_once_does_not_adopt_the_finished_tasks_of_a_killed_write(spark, tmp_path):
+    table = AppendOnce(spark, str(tmp_path), SCHEMA, "day", key=["id"])
+    batch = frame(spark, [(1, MONDAY)], SCHEMA)
+    batch.write.partitionBy("day").parquet(str(tmp_path / "_temporary" / "0" / "task_0"))
+    table.add(batch)
+    assert rows(table.read()) == [(1, MONDAY)]
+
+
 def test_a_read_for_some_dates_opens_no_other_files(spark, tmp_path):
     table = AppendOnce(spark, str(tmp_path), SCHEMA, "day", key=["id"])
     table.add(frame(spark, [(1, MONDAY), (2, TUESDAY)], SCHEMA))
@@ -38,6 +46,11 @@ def test_a_read_for_some_dates_opens_no_other_files(spark, tmp_path):
     assert [file.split("/")[-2] for file in tuesday.inputFiles()] == ["day=2024-01-02"]
 
 
+def test_a_path_that_reads_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError):
+        Snapshot(spark, str(tmp_path / "run [1]"), SCHEMA)
+
+
 def test_journal_ignores_an_unfinished_batch(spark, tmp_path):
     journal = Journal(spark, str(tmp_path), SCHEMA, "day", key=["id"])
     for batch in ([(1, MONDAY)], [(1, MONDAY), (2, MONDAY)]):
