@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lobbylens.functions import clock
@@ -25,7 +25,7 @@ def _cases(readings: DataFrame, rule: AlertRule) -> DataFrame:
     in_order = Window.partitionBy("feed").orderBy("hour_start")
     same_hour = Window.partitionBy("feed", F.hour("hour_start")).orderBy("hour_start")
 
-    def busy_share(window: Window, prior):
+    def busy_share(window: WindowSpec, prior: Column | float) -> Column:
         past = window.rowsBetween(Window.unboundedPreceding, -1)
         return (F.count_if("busy").over(past) + prior) / (F.count("*").over(past) + 1)
 

@@ -8,7 +8,7 @@ answer is that of the plain window, whatever the slice width.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lobbylens.functions import clock
@@ -91,7 +91,7 @@ class Timeline:
         read twice, so those that are costly to make should be materialized first.
         """
 
-        def over_earlier(rows: DataFrame, window: Window) -> DataFrame:
+        def over_earlier(rows: DataFrame, window: WindowSpec) -> DataFrame:
             frame = window.rowsBetween(Window.unboundedPreceding, -1)
             return rows.withColumns(
                 {name: merge(name).over(frame) for name, (merge, _) in totals.items()}
@@ -117,7 +117,7 @@ class Timeline:
         ``place``, by which a key's runs sort in their original order.
         """
 
-        def number(start: str, end: str, window: Window, may_join: Column) -> Column:
+        def number(start: str, end: str, window: WindowSpec, may_join: Column) -> Column:
             joins = may_join & (F.lag(same).over(window) == F.col(same))
             if max_gap is not None:
                 joins &= F.col(start) - F.lag(end).over(window) <= clock.span(max_gap)

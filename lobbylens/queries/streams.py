@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lobbylens.plans.job import Job
 from lobbylens.queries import inputs
+from lobbylens.session import using
 from lobbylens.sources.deliveries import cut_deliveries
 from lobbylens.sources.landing import land_responses, stream_responses
 from lobbylens.sources.scratch import scratch_folder, temporary_folder
@@ -22,6 +23,7 @@ from lobbylens.streaming.sessions import ServerSessions
 from lobbylens.streaming.sliding import SlidingPeaks, observed_lateness
 
 _DELIVERIES = 2
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def _as_json(responses: DataFrame, folder: str) -> DataFrame:
@@ -69,7 +71,11 @@ def stream_sliding_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's activity over an hour, for every quarter of an hour."""
     responses, output_dir = inputs.responses(spark, data_dir), scratch_folder(spark, "sliding")
     job = SlidingPeaks(spark, output_dir, lateness=observed_lateness(responses))
-    return _replay(responses, "landed_ts", job)
+    # Spark opens a state store per shuffle partition and never coalesces them, so a small archive
+    # gets no more of them than it has files or the session has cores.
+    useful = max(len(responses.inputFiles()), spark.sparkContext.defaultParallelism)
+    with using(spark, {_PARTITIONS: min(useful, int(spark.conf.get(_PARTITIONS)))}):
+        return _replay(responses, "landed_ts", job)
 
 
 def stream_server_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Session set-up, and running independent actions side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -38,6 +39,22 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return tune(builder.getOrCreate())
 
 
+@contextmanager
+def using(spark: SparkSession, settings: dict[str, str | int | bool]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block, then put back what the session had."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions at once. Waits for all of them, then raises the first error."""
     with ThreadPoolExecutor() as pool:

@@ -7,6 +7,8 @@ from lobbylens.functions import clock
 from lobbylens.operators.polls import decode_polls, summarise
 from lobbylens.plans.job import Job
 from lobbylens.rules import DEFAULT_RULE, AlertRule
+from lobbylens.sources import files
+from lobbylens.sources.tables import empty_table
 
 _FIGURES = ("polls", "busy_polls", "peak", "mean_top")
 _UPDATES = (
@@ -74,6 +76,8 @@ class SlidingPeaks(Job):
 
         A window only ever gains polls, so its row with the most of them is the current one.
         """
+        if not files.find(self._spark, self._path):
+            return empty_table(self._spark, _UPDATES)
         updates = self._spark.read.schema(_UPDATES).parquet(self._path)
         return (
             updates.groupBy("feed", "window_start")

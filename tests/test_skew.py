@@ -8,6 +8,7 @@ from lobbylens.operators import quota
 from lobbylens.operators.groups import TASK_ROWS_SETTING, with_totals
 from lobbylens.operators.timeline import SLICE_SETTING
 from lobbylens.queries import catalog
+from lobbylens.session import using
 from lobbylens.sources.text_log import append_log, scan_log
 from tests.support import assert_matches_sql, rows
 
@@ -23,11 +24,8 @@ def fine_grained(spark):
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield spark
-    for key in settings:
-        spark.conf.unset(key)
+    with using(spark, settings):
+        yield spark
 
 
 @pytest.fixture

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lobbylens.operators.timeline import SLICE_SETTING, Timeline
+from lobbylens.session import using
 from tests.support import at, frame, rows
 
 SCHEMA = "key string, ts timestamp_ntz, id bigint, value bigint"
@@ -31,9 +32,8 @@ def events() -> list[tuple]:
 
 @pytest.fixture(params=[1, 600, 10**7])
 def timeline(spark, events, request):
-    spark.conf.set(SLICE_SETTING, request.param)
-    yield Timeline(frame(spark, events, SCHEMA), ["key"], ["ts", "id"])
-    spark.conf.unset(SLICE_SETTING)
+    with using(spark, {SLICE_SETTING: request.param}):
+        return Timeline(frame(spark, events, SCHEMA), ["key"], ["ts", "id"])
 
 
 def whole_key():
