@@ -15,6 +15,7 @@ from lobbylens.operators.groups import top_rows
 from lobbylens.operators.polls import ARRIVAL_ORDER, POLL_ORDER, filter_over_threshold
 from lobbylens.operators.timeline import Timeline
 from lobbylens.rules import DEFAULT_RULE, AlertRule
+from lobbylens.sources.scratch import materialize
 
 # A poller's counter file: the alerts used on one line and their date on the next.
 _COUNTER_PATTERN = rf"^(\d{{1,9}})\r?\n({DATE_PATTERN})(?:\r?\n)?\z"
@@ -121,7 +122,8 @@ def classify_arrivals(
     if ledger is not None:
         newest = ledger.groupBy("feed").agg(F.max("last_ts").alias("newest_ts"))
     current_day = clock.day(F.greatest("newest_ts", "poll_ts"))
-    dated = flag_late(summaries, newest).withColumn("day", current_day).drop("newest_ts")
+    flagged = flag_late(summaries, newest)
+    dated = materialize(flagged.withColumn("day", current_day).drop("newest_ts"))
     late = F.col("late")
     counted = daily_quota(dated, rule.busy() & ~late, ARRIVAL_ORDER, rule.daily_limit, ledger)
     return counted.withColumns(
