@@ -100,9 +100,7 @@ def server_identities(polls: DataFrame) -> DataFrame:
         .groupBy("addr", "name")
         .agg(F.max("players").alias("peak"), F.bool_or(ambiguous).alias("ambiguous"))
     )
-    anchored = with_totals(
-        known_as, "name", anchor=(F.min, F.col("addr")), excluded=(F.max, F.col("ambiguous"))
-    )
+    anchored = with_totals(known_as, "name", anchor=F.min("addr"), excluded=F.max("ambiguous"))
     roots = connected_components(anchored.where(~F.col("excluded")).select("addr", "anchor"))
     members = materialize(
         known_as.groupBy("addr")
@@ -110,7 +108,5 @@ def server_identities(polls: DataFrame) -> DataFrame:
         .join(roots.withColumnRenamed("node", "addr"), "addr", "left")
         .withColumn("identity", F.coalesce("root", "addr"))
     )
-    identities = with_totals(
-        members, "identity", addresses=(F.sum, F.lit(1)), peak=(F.max, F.col("own_peak"))
-    )
+    identities = with_totals(members, "identity", addresses=F.count("*"), peak=F.max("own_peak"))
     return identities.select("addr", "identity", "addresses", "peak")

@@ -31,7 +31,7 @@ def _tiles(profiles: DataFrame, block_factor: float) -> DataFrame:
     """Hash a game's feeds into blocks and send each feed to the tiles that pair its block."""
     blocks = F.ceil(F.sqrt("game_size") / block_factor)
     return (
-        with_totals(profiles, "app_id", game_size=(F.sum, F.lit(1)))
+        with_totals(profiles, "app_id", game_size=F.count("*"))
         .withColumn("block", F.pmod(F.xxhash64("feed"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})

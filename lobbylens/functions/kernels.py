@@ -56,14 +56,3 @@ def best_matches(
             found.append((first + rows[hit], best[hit], cosines[rows, best][hit]))
             scores[rows, best] = -1
     return tuple(np.concatenate(part) for part in zip(*found))
-
-
-def settle(
-    inflow: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray
-) -> np.ndarray:
-    """Solve ``x = inflow + W x``, where the weights leaving any node add up to less than 1."""
-    mass, moving = inflow.copy(), inflow
-    while moving.sum() > 1e-14 * mass.sum():
-        moving = np.bincount(targets, weights * moving[sources], minlength=len(mass))
-        mass += moving
-    return mass

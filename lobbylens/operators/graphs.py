@@ -1,22 +1,21 @@
 """Connected components and PageRank over edge tables."""
 
-import math
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lobbylens.functions.kernels import settle
-from lobbylens.operators.groups import with_totals
+from lobbylens.operators.groups import spread, with_totals
+from lobbylens.session import using
 from lobbylens.sources.scratch import materialize
 
+_STEPS_PER_CHECKPOINT = 12
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a table of two node columns, ``node, root``, where root is the component's smallest node.
 
     Roots and nodes without an edge get no row. This alternates the large-star and small-star steps
     of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which shorten long
-    chains geometrically. A step needs only a minimum per node, so a hub can be salted.
+    chains geometrically. A step needs only a minimum per node, so a hub can be split.
     """
     ends = [F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")]
     links = materialize(edges.select(*ends).where(F.col("node") != F.col("root")).distinct())
@@ -34,14 +33,14 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Tie each node's higher neighbours to the lowest node around it."""
-    around = with_totals(_both_ways(links), "centre", root=(F.min, F.least("centre", "other")))
+    around = with_totals(_both_ways(links), "centre", root=F.min(F.least("centre", "other")))
     higher = around.where(F.col("other") > F.col("centre"))
     return higher.select(F.col("other").alias("node"), "root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
-    below = with_totals(links, "node", lowest=(F.min, F.col("root")))
+    below = with_totals(links, "node", lowest=F.min("root"))
     tied = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return below.select(tied.alias("node"), F.col("lowest").alias("root")).distinct()
 
@@ -54,51 +53,43 @@ def _forms_stars(links: DataFrame) -> bool:
 
 
 def page_rank(
-    nodes: DataFrame,
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-9,
-    block_size: int = 1_000_000,
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
-    """``node, score`` for a ``node`` table and ``source, target, share`` links. Both are reread.
+    """``node, score`` for a ``node`` table and ``source, target, share`` links.
 
     The shares that leave a node add up to 1; a node without links hands its score to all alike. The
     scores are the normalised solution of ``x = 1 + damping * (what x hands along the links)``, and
     their errors add up to about ``tolerance`` at most.
 
-    The system is solved by block Jacobi iteration. Nodes are hashed into blocks of about
-    ``block_size`` nodes and links. In each pass a task settles the flow inside its block, and a
-    join carries the flow between blocks.
+    The links are partitioned by source once. A step joins them with the masses where they lie and
+    shuffles only partial sums, so a node with many incoming links costs no task more than another.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    blocks = max(1, math.ceil((nodes.count() + links.count()) / block_size))
-
-    def block_of(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(blocks))
-
-    def settle_block(members: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
-        place = pd.Index(members["node"]).get_indexer
-        sources, targets = place(inside["source"]), place(inside["target"])
-        mass = settle(members["inflow"].to_numpy(), sources, targets, inside["weight"].to_numpy())
-        return pd.DataFrame({"node": members["node"], "mass": mass})
-
     weighted = links.select("source", "target", (F.col("share") * damping).alias("weight"))
-    is_inner = block_of("source") == block_of("target")
-    inner = weighted.where(is_inner).withColumn("block", block_of("source")).groupBy("block")
-    outer = weighted.where(~is_inner).withColumnRenamed("source", "node")
-    schema = f"node {nodes.schema['node'].dataType.simpleString()}, mass double"
-
-    base = nodes.select("node", F.lit(1.0).alias("inflow"))
-    inflow, previous_total = base, 0.0
-    while True:
-        members = inflow.withColumn("block", block_of("node")).groupBy("block")
-        masses = materialize(members.cogroup(inner).applyInPandas(settle_block, schema))
-        total = masses.agg(F.sum("mass")).first()[0] or 1.0
-        # Masses only ever grow, so the growth of their total bounds what is still missing.
-        missing = (total - previous_total) * damping / (1 - damping)
-        if blocks == 1 or missing <= tolerance * total:
-            return masses.select("node", (F.col("mass") / total).alias("score"))
-        handed = outer.join(masses, "node").select("target", F.col("weight") * F.col("mass"))
-        inflow = base.union(handed).groupBy("node").agg(F.sum("inflow").alias("inflow"))
-        previous_total = total
+    # A weightless loop keeps a node that no link leads to in every sum.
+    loops = nodes.select("node", "node", F.lit(0.0))
+
+    # Nothing is left to adapt, and replanning after each of many short stages would take longest.
+    with using(nodes.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        matrix = materialize(spread(weighted.union(loops), "source"))
+        masses, previous_total = nodes.select("node", F.lit(1.0).alias("mass")), 0.0
+        shrinkage = damping**_STEPS_PER_CHECKPOINT
+        while True:
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                masses = _hand_on(matrix, masses)
+            masses = materialize(masses)
+            total = masses.agg(F.sum("mass")).first()[0] or 1.0
+            # Masses only ever grow, so the growth of their total bounds what is still missing.
+            if (total - previous_total) * shrinkage / (1 - shrinkage) <= tolerance * total:
+                return masses.select("node", (F.col("mass") / total).alias("score"))
+            previous_total = total
+
+
+def _hand_on(matrix: DataFrame, masses: DataFrame) -> DataFrame:
+    sources = masses.withColumnRenamed("node", "source").hint("shuffle_hash")
+    return (
+        matrix.join(sources, "source")
+        .groupBy(F.col("target").alias("node"))
+        .agg((1 + F.sum(F.col("weight") * F.col("mass"))).alias("mass"))
+    )

@@ -1,17 +1,19 @@
 """Top rows, totals, shares and ranks within groups that may be too large for one task."""
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbylens.sources.scratch import materialize
 
-TASK_ROWS_SETTING = "spark.lobbylens.rowsPerTask"
 
-# An aggregate that also merges its own partial results (F.sum, F.min or F.max), and its input.
-Total = tuple[Callable[[str], Column], Column]
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of ``rows``."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -34,29 +36,30 @@ def top_rows(
     return rows.withColumn(name, place).where(F.col(name) <= count)
 
 
-def with_totals(rows: DataFrame, key: str, **totals: Total) -> DataFrame:
-    """Add to every row, for each ``name=(merge, value)``, the merge of ``value`` over its group.
+def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` with a ``table`` that has one row per key. Null is a key like any other.
 
-    The rows are counted, so they should be materialized. If one task could take them all, a plain
-    window does. Otherwise every group is salted into parts, and only the parts' totals meet. Spark
-    would not split a skewed join of rows with their own aggregate by itself.
+    Adaptive execution deals a heavy key's rows out over several tasks, but only if both sides were
+    shuffled for this very join. That never holds for a plain join with an aggregate on the same
+    keys. It always holds here, as a null-safe join partitions by expressions of its own.
     """
-    limit = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, "1000000"))
-    parts = math.ceil(rows.count() / limit)
-    valued = rows.withColumns({name: value for name, (_, value) in totals.items()})
-    merged = {name: merge(name) for name, (merge, _) in totals.items()}
-    overall = {name: total.over(Window.partitionBy(key)) for name, total in merged.items()}
-    if parts <= 1:
-        return valued.withColumns(overall)
-    salted = valued.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(parts)))
-    partial = salted.groupBy(key, "_part").agg(*[merged[name].alias(name) for name in totals])
-    joined = salted.drop(*totals).join(partial.withColumns(overall), [key, "_part"])
-    return joined.select(*valued.columns)
+    twins = {key: unused_name(rows, f"_{key}") for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    return rows.join(table.withColumnsRenamed(twins), same, how).drop(*twins.values())
+
+
+def with_totals(rows: DataFrame, *keys: str, **totals: Column) -> DataFrame:
+    """Add to every row the named aggregates of its group, as a window over ``keys`` would.
+
+    Unlike a window, this puts no group into one task. ``rows`` is read twice.
+    """
+    groups = rows.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
+    return look_up(rows, groups, *keys, how="inner")
 
 
 def with_share(rows: DataFrame, key: str, amount: str, name: str) -> DataFrame:
     """Add each row's part of its group's total ``amount``."""
-    totalled = with_totals(materialize(rows), key, group_total=(F.sum, F.col(amount)))
+    totalled = with_totals(materialize(rows), key, group_total=F.sum(amount))
     return totalled.withColumn(name, F.col(amount) / F.col("group_total")).drop("group_total")
 
 

@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from lobbylens.operators.graphs import connected_components, page_rank
 from tests.support import frame, rows
@@ -25,22 +24,18 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
     assert rows(connected_components(frame(spark, edges, "a bigint, b bigint"))) == expected
 
 
-@pytest.mark.parametrize("block_size, damping", [(1000, 0.85), (25, 0.5)])
-def test_page_rank_solves_the_linear_system(spark, block_size, damping):
-    chance, size = np.random.default_rng(2), 15
-    moves = chance.integers(1, 9, (size, size)) * (chance.random((size, size)) < 0.2)
-    moves[:2] = 0
-    moves[:, 0] = 0
+def test_page_rank_solves_the_linear_system(spark):
+    chance, size, damping = np.random.default_rng(2), 3000, 0.85
+    moves = chance.integers(1, 9, (size, size)) * (chance.random((size, size)) < 0.001)
+    hub, dangling, cycle, unreached = 0, slice(1, 200), [200, 201, 202], 203
+    moves[:, hub] = moves[hub, ::2] = 3
+    moves[dangling] = moves[cycle] = moves[:, unreached] = 0
+    moves[cycle, np.roll(cycle, 1)] = 1
     leaving = moves.sum(axis=1, keepdims=True)
     shares = np.where(leaving > 0, moves / np.maximum(leaving, 1), 1 / size)
     exact = np.linalg.solve(np.eye(size) - damping * shares.T, np.full(size, (1 - damping) / size))
 
     links = [(int(a), int(b), shares[a, b]) for a, b in zip(*moves.nonzero())]
-    scores = page_rank(
-        spark.range(size).toDF("node"),
-        frame(spark, links, "source bigint, target bigint, share double"),
-        damping,
-        tolerance=1e-6,
-        block_size=block_size,
-    )
-    assert np.abs([score for _, score in rows(scores)] - exact).sum() <= 2e-6
+    table = frame(spark, links, "source bigint, target bigint, share double")
+    scores = page_rank(spark.range(size).toDF("node"), table, damping)
+    assert np.abs([score for _, score in rows(scores)] - exact).sum() <= 2e-9

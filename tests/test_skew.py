@@ -1,11 +1,13 @@
 """Hot keys are spread over tasks, and spreading them changes no result."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lobbylens.operators import quota
-from lobbylens.operators.groups import TASK_ROWS_SETTING, with_totals
+from lobbylens.operators.groups import with_totals
 from lobbylens.operators.timeline import SLICE_SETTING
 from lobbylens.queries import catalog
 from lobbylens.session import using
@@ -19,10 +21,11 @@ POLLS = 20_000
 def fine_grained(spark):
     """Make small data take the paths of large data."""
     settings = {
-        TASK_ROWS_SETTING: 10,
         SLICE_SETTING: 700,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     }
     with using(spark, settings):
         yield spark
@@ -40,7 +43,8 @@ def one_hot_day(fine_grained):
 
 
 def largest_share(result, part) -> float:
-    return max(count for _, count in rows(result.groupBy(part).count())) / POLLS
+    """Counted on whole rows, since Spark splits partitions by their bytes."""
+    return max(Counter(row[-1] for row in rows(result.select("*", part))).values()) / POLLS
 
 
 def test_one_feeds_day_is_decided_by_many_tasks(one_hot_day):
@@ -50,12 +54,22 @@ def test_one_feeds_day_is_decided_by_many_tasks(one_hot_day):
 
 
 def test_one_groups_total_is_added_by_many_tasks(one_hot_day):
-    totalled = with_totals(one_hot_day, "feed", total=(F.sum, F.col("top_players")))
+    totalled = with_totals(one_hot_day, "feed", total=F.sum("top_players"))
     plain = one_hot_day.withColumn("total", F.sum("top_players").over(Window.partitionBy("feed")))
     assert rows(totalled) == rows(plain)
     assert largest_share(totalled, F.spark_partition_id()) < 0.3
 
 
+def test_totals_of_a_null_key_a_huge_group_and_many_tiny_ones(fine_grained):
+    key = "CASE WHEN id % 10 < 7 THEN 0 WHEN id % 10 < 9 THEN id div 10 END AS key"
+    table = fine_grained.range(POLLS).selectExpr("id", key)
+    totals = {"size": F.count("*"), "first": F.min("id")}
+    plain = {name: total.over(Window.partitionBy("key")) for name, total in totals.items()}
+    totalled = with_totals(table, "key", **totals)
+    assert rows(totalled) == rows(table.withColumns(plain))
+    assert largest_share(totalled, F.spark_partition_id()) < 0.3
+
+
 def test_one_feeds_log_is_written_by_many_tasks(spark, one_hot_day, tmp_path):
     append_log(one_hot_day, str(tmp_path), ["poll_id"], F.col("poll_id").cast("string"))
     assert largest_share(scan_log(spark, str(tmp_path)), "file") < 0.3
@@ -65,5 +79,5 @@ def test_one_feeds_log_is_written_by_many_tasks(spark, one_hot_day, tmp_path):
     "name",
     ["server_identities", "server_lead_share", "map_transitions", "similar_feeds", "busy_spells"],
 )
-def test_salting_and_slicing_change_no_result(fine_grained, awkward_dir, name):
+def test_splitting_and_slicing_change_no_result(fine_grained, awkward_dir, name):
     assert_matches_sql(catalog()[name](fine_grained, awkward_dir), name, awkward_dir)
