@@ -4,9 +4,9 @@ Only the histogram of piece lengths leaves the cluster. The plan made from it sa
 sequences to fill in which pattern, and the n-th piece of a length goes to the n-th slot for it.
 """
 
-from array import array
 from collections import Counter
-from pathlib import Path
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lobbylens.llm import ragged
 from lobbylens.llm.cutting_stock import Pattern, plan_sequences
 from lobbylens.llm.frames import broadcast_if_small, lot
 from lobbylens.llm.texts import NOT_SPACE, Texts, by_slices
@@ -21,7 +22,9 @@ from lobbylens.operators.groups import unused_name
 from lobbylens.sources.scratch import materialize
 
 _ID_BYTES = 4
-_REMEMBERED_WORDS = 400_000
+_PROBE = b" It's  one\ttwo,\r\n3 4\x0b. .\x0cof the\n"
+_REMEMBERED_WORDS = 1_000_000
+_WORDS_AT_ONCE = 128
 _PIECES_PER_LANE = 50_000
 _SLOTS = ["length", "first", "end", "times", "sequence_id", "offset"]
 
@@ -30,39 +33,42 @@ class _Encoder:
     """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
     If the tokenizer splits at white space and drops it, a text's ids are those of its words, and a
-    task needs to tokenize each word only once.
+    word needs to be tokenized only once. ``known`` remembers a bounded number of them.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._definition = definition
-        self._tokenizer = None
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes]) -> None:
+        self._tokenizer, self._known = tokenizer, known
+        self._by_word = self._tokenize(_PROBE) == b"".join(self._tokenize_words(_PROBE.split()))
 
-    def _tokenize(self, texts: list[bytes]) -> list[bytes]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        encode = self._tokenizer.encode
-        encodings = (encode(text.decode(), add_special_tokens=False) for text in texts)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _tokenize(self, text: bytes) -> bytes:
+        encoding = self._tokenizer.encode(text.decode(), add_special_tokens=False)
+        return np.array(encoding.ids, "<u4").tobytes()
 
-    def _works_by_word(self) -> bool:
-        probe = b" It's  one\ttwo,\r\n3 4\x0b. .\x0cof the\n"
-        return self._tokenize([probe]) == [b"".join(self._tokenize(probe.split()))]
+    def _tokenize_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """Many words to a call, which is cheaper; the tokens' offsets tell them apart again."""
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            spaced = [f" {word.decode()}" for word in words[first : first + _WORDS_AT_ONCE]]
+            encoding = self._tokenizer.encode("".join(spaced), add_special_tokens=False)
+            starts = [start for start, _ in encoding.offsets]
+            bounds = np.searchsorted(starts, ragged.bounds_of(list(map(len, spaced)))) * _ID_BYTES
+            ids = np.array(encoding.ids, "<u4").tobytes()
+            yield from [ids[start:end] for start, end in pairwise(bounds.tolist())]
 
     def __call__(self, column: pa.Array) -> list[bytes]:
         texts = Texts(column)
-        if not self._works_by_word():
-            return self._tokenize(texts.cut(texts.bounds))
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+        if not self._by_word:
+            return [self._tokenize(text) for text in texts.cut(texts.bounds)]
+        # The words met last are mostly rare ones.
+        while len(self._known) > _REMEMBERED_WORDS:
+            self._known.popitem()
         spans = texts.words(NOT_SPACE)
         vocabulary, indexes = texts.vocabulary(spans)
-        words = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._tokenize(new)))
-        ids = Texts(pa.array([self._known[word] for word in words], pa.binary()).take(indexes))
+        words = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        found = list(map(self._known.get, words))
+        new = [place for place, ids in enumerate(found) if ids is None]
+        for place, ids in zip(new, self._tokenize_words(words[new].tolist())):
+            found[place] = self._known[words[place]] = ids
+        ids = Texts(pa.array(found, pa.binary()).take(indexes))
         return ids.cut(ids.bounds[spans.bounds])
 
 
@@ -79,11 +85,15 @@ def cut_into_pieces(
     A null or empty text is one piece with ``end_id`` alone. Every row counts, also with a null or
     repeated id. Other columns are ignored.
     """
-    encode = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # A worker keeps a broadcast value from task to task, and with it the words that it knows.
+    memory = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
     end, size = end_id.to_bytes(_ID_BYTES, "little"), capacity * _ID_BYTES
 
     def pieces(column: pa.Array) -> pa.Array:
-        documents = (ids + end for ids in encode(column))
+        documents = (ids + end for ids in _Encoder(*memory.value)(column))
         cut = [[ids[at : at + size] for at in range(0, len(ids), size)] for ids in documents]
         return pa.array(cut, pa.list_(pa.binary()))
 
