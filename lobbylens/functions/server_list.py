@@ -24,12 +24,15 @@ def decode(body: Column, arrays: Sequence[str]) -> Column:
     """Parse a body once, reading only the entry fields behind ``arrays``.
 
     The JSON reader stops after the first value and would overlook text that follows it. Parsing
-    ``[<body>,null]`` makes it read to the end.
+    ``[<body>,{"end":<hash of the body>}]`` makes it read to the end; a body that closes the array
+    itself cannot supply that second element.
     """
     fields = ", ".join("{}: {}".format(*ENTRY_FIELDS[array]) for array in arrays)
-    schema = f"array<struct<response: struct<servers: array<struct<{fields}>>>>>"
-    wrapped = F.concat(F.lit("["), body, F.lit(",null]"))
-    return F.from_json(wrapped, schema, {"allowSingleQuotes": "false"})
+    schema = f"array<struct<response: struct<servers: array<struct<{fields}>>>, end: bigint>>"
+    marker = F.concat(F.lit('{"end":'), F.xxhash64(body).cast("string"), F.lit("}"))
+    wrapped = F.concat(F.lit("["), body, F.lit(","), marker, F.lit("]"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(wrapped, schema, strict)
 
 
 def _entries(decoded: Column) -> Column:
@@ -43,9 +46,10 @@ def _is_text(value: Column) -> Column:
 def defect(body: Column, decoded: Column) -> Column:
     """Why a response is unusable, or null if it is a poll. One bad entry spoils the whole list."""
     entries = _entries(decoded)
+    complete = (F.array_size(decoded) == 2) & (F.get(decoded, 1)["end"] == F.xxhash64(body))
     return (
         F.when(body.isNull(), "no body")
-        .when(~F.array_size(decoded).eqNullSafe(2), "not a complete JSON object")
+        .when(~complete.eqNullSafe(True), "not a complete JSON object")
         .when(entries.isNull(), "no array of servers")
         .when(~F.forall(entries["name"], _is_text), "entry without a text name")
         .when(F.exists(entries["players"], F.isnull), "entry without an integer player count")

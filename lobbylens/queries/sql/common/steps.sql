@@ -3,7 +3,12 @@ decoded AS (
     SELECT *,
         CASE WHEN json_type(document, '$.response.servers') = 'ARRAY'
             THEN json_extract(document, '$.response.servers[*]') END AS list
-    FROM (SELECT DISTINCT *, if(json_valid(body), body, NULL) AS document FROM poll_responses)
+    FROM (
+        -- DuckDB also takes NaN and Infinity for numbers.
+        SELECT DISTINCT *, CASE WHEN json_valid(body) AND NOT regexp_matches(
+            regexp_replace(body, '"([^"\\]|\\.)*"', '', 'g'), '(?i)nan|inf') THEN body END AS document
+        FROM poll_responses
+    )
 ),
 responses AS (
     SELECT poll_id, feed, poll_ts, landed_ts, poll_ts::DATE AS day, list,

@@ -53,6 +53,9 @@ BAD_BODIES = [
     "{'response': {'servers': []}}",
     body(("A", 30))[:-1],
     body(("A", 30)) + " trailing",
+    body(("A", 30)) + ",null] junk",
+    body(("A", 30)) + ",{}]",
+    body(("A", 30))[:-1] + ', "x": NaN}',
     body(("A", 30)) + "," + body(),
     "[" + body(("A", 30)) + "]",
     body(("A", "30")),
