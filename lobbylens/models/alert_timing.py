@@ -7,6 +7,7 @@ to its daily peaks. A policy looks only backwards, so a live monitor could follo
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 from typing import NamedTuple
 
@@ -15,10 +16,9 @@ from pyspark.sql import functions as F
 
 from lobbylens.functions import clock
 from lobbylens.models.holdout import hold_out
-from lobbylens.operators.groups import spread, top_rows
+from lobbylens.operators.groups import look_up, spread, top_rows
 from lobbylens.operators.polls import POLL_ORDER, summarise
-from lobbylens.operators.quota import spend_quota
-from lobbylens.rules import DEFAULT_RULE, POLL_SECONDS, AlertRule
+from lobbylens.rules import DEFAULT_RULE, AlertRule
 from lobbylens.sources.scratch import materialize
 
 
@@ -42,37 +42,38 @@ def policy_grid(rule: AlertRule = DEFAULT_RULE) -> list[Policy]:
     return [Policy(0, rule.threshold, 0, 0.0), *(Policy(*choice) for choice in choices)]
 
 
-def polled_days(polls: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
-    """Per feed and day, the busy ``polls`` in order and their ``peak``, null on a quiet day.
+def alert_candidates(polls: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+    """``feed, day, poll``: every busy poll once, and one null for all other polls of a day.
 
-    Where many pollers watch a feed, the best poll of each interval stands for it, so a day has 288
-    at most. The result is materialized.
+    The result is materialized.
     """
-    poll = F.when(rule.busy(), F.struct("poll_ts", "poll_id", "top_players"))
-    slot = F.when(rule.busy(), clock.slot("poll_ts", POLL_SECONDS))
+    poll = F.when(rule.busy(), F.struct(*POLL_ORDER, "top_players")).alias("poll")
+    day = clock.day("poll_ts").alias("day")
     return materialize(
-        summarise(polls)
-        .groupBy("feed", clock.day("poll_ts").alias("day"), slot)
-        .agg(F.min_by(poll, F.struct(-F.col("top_players"), *POLL_ORDER)).alias("poll"))
-        .groupBy("feed", "day")
-        .agg(
-            F.max("poll.top_players").alias("peak"),
-            F.sort_array(F.collect_list("poll")).alias("polls"),
-        )
+        spread(summarise(polls).select("feed", day, poll), "poll", "feed").distinct()
     )
 
 
-def _alerts(policy: Column, limit: int) -> Column:
-    """The ones among a day's ``polls`` on which a policy alerts."""
-
-    def worthy(poll: Column, last: Column) -> Column:
-        time, players = poll["poll_ts"], poll["top_players"]
-        opens = (players > policy["min_players"]) & (F.hour(time) >= policy["start_hour"])
-        grown = players > last["top_players"] * policy["growth"]
-        rested = time - last["poll_ts"] >= clock.span(60) * policy["pause_minutes"]
-        return F.when(last.isNull(), opens).otherwise(grown & rested)
+def _replay(candidates: DataFrame, trials: DataFrame, limit: int) -> DataFrame:
+    """``trials`` of a policy on a ``feed`` and ``day``, with the ``poll, alert_no`` of each alert.
 
-    return spend_quota(F.col("polls"), limit, worthy)
+    Each alert is the earliest poll that qualifies after the alert before it. That is a minimum,
+    which tasks can work out apart, so a day's polls never have to meet in one place.
+    """
+    poll, last = F.col("poll"), F.col("last")
+    time, players = poll["poll_ts"], poll["top_players"]
+    opens = (players > F.col("min_players")) & (F.hour(time) >= F.col("start_hour"))
+    grown = players > last["top_players"] * F.col("growth")
+    rested = time - last["poll_ts"] >= clock.span(60) * F.col("pause_minutes")
+
+    alerts, pending = [], trials
+    for number in range(1, max(limit, 1) + 1):
+        due = look_up(candidates.where(poll.isNotNull()), pending, "feed", "day", how="inner")
+        due = due.where(opens if number == 1 else (poll > last) & grown & rested)
+        chosen = materialize(due.groupBy(*trials.columns).agg(F.min(poll).alias("poll")))
+        alerts.append(chosen.withColumn("alert_no", F.lit(number)))
+        pending = chosen.withColumnRenamed("poll", "last")
+    return reduce(DataFrame.union, alerts).where(F.col("alert_no") <= limit)
 
 
 def _policy_array(policies: Sequence[Policy]) -> Column:
@@ -82,9 +83,9 @@ def _policy_array(policies: Sequence[Policy]) -> Column:
 
 
 def learn_alert_timing(
-    days: DataFrame, rule: AlertRule = DEFAULT_RULE, prior_days: float = 10
+    candidates: DataFrame, rule: AlertRule = DEFAULT_RULE, prior_days: float = 10
 ) -> DataFrame:
-    """From :func:`polled_days`, a :class:`Policy` for each feed and how it did on the latest days.
+    """From :func:`alert_candidates`, a :class:`Policy` per feed and how it did on the latest days.
 
     *Capture* is the largest count announced on a busy day as a share of that day's peak. A policy
     is judged by its capture on the feed's earlier busy days, ``train_days``, plus ``prior_days`` at
@@ -92,11 +93,18 @@ def learn_alert_timing(
     and ``plain_capture`` are measured on the busy ``test_days``, and are null without any.
     """
     tested, capture = F.col("held_out"), F.col("capture")
-    announced = F.array_max(_alerts(F.col("policy"), rule.daily_limit)["top_players"])
+    days = candidates.groupBy("feed", "day").agg(F.max("poll.top_players").alias("peak"))
+    policies = F.posexplode(_policy_array(policy_grid(rule))).alias("number", "policy")
+    grid = materialize(hold_out(days, "day")).select("*", policies)
+    tried = grid.where(F.col("peak").isNotNull()).select("feed", "day", "number", "policy.*")
+    announced = (
+        _replay(candidates, tried, rule.daily_limit)
+        .groupBy("feed", "day", "number")
+        .agg(F.max("poll.top_players").alias("announced"))
+    )
     trials = materialize(
-        hold_out(spread(days, "feed"), "day")
-        .select("*", F.posexplode(_policy_array(policy_grid(rule))).alias("number", "policy"))
-        .withColumn("capture", F.coalesce(announced, F.lit(0)) / F.col("peak"))
+        grid.join(announced, ["feed", "day", "number"], "left")
+        .withColumn("capture", F.coalesce("announced", F.lit(0)) / F.col("peak"))
         .groupBy("feed", "number", "policy")
         .agg(
             F.count(F.when(~tested, capture)).alias("train_days"),
@@ -118,10 +126,11 @@ def learn_alert_timing(
     )
 
 
-def timed_alerts(days: DataFrame, policies: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
-    """The alerts that :func:`polled_days` give when each feed follows its row of ``policies``."""
-    per_feed = policies.select("feed", F.struct(*Policy._fields).alias("policy"))
-    chosen = F.posexplode(_alerts(F.col("policy"), rule.daily_limit)).alias("pos", "poll")
-    alerts = days.join(per_feed, "feed").select("feed", chosen)
-    alert_no = (F.col("pos") + 1).alias("alert_no")
-    return alerts.select("poll.poll_id", "feed", "poll.poll_ts", "poll.top_players", alert_no)
+def timed_alerts(
+    candidates: DataFrame, policies: DataFrame, rule: AlertRule = DEFAULT_RULE
+) -> DataFrame:
+    """The :func:`alert_candidates` that alert when each feed follows its row of ``policies``."""
+    days = candidates.select("feed", "day").distinct()
+    trials = days.join(policies.select("feed", *Policy._fields), "feed")
+    alerts = _replay(candidates, trials, rule.daily_limit)
+    return alerts.select("poll.poll_id", "feed", "poll.poll_ts", "poll.top_players", "alert_no")

@@ -2,10 +2,11 @@
 
 No server is labelled as a cheat, so the score is a likelihood ratio. Each *sign* is something that
 honest servers show now and then, at a rate measured over all servers, and that a server using the
-matching trick shows in most of the hours in which it can be checked.
+matching trick shows in most of the hours in which it can be checked. Being the only busy server of
+a quiet map is no trick, since that is what alerts are for; it can only strengthen another sign.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbylens.functions import clock, server_list
@@ -21,6 +22,11 @@ _CHEAT_RATE = 0.7
 _MAX_HONEST_RATE = 0.3
 # One evening's hours are alike, so each counts for this much of an independent observation.
 _HOUR_WEIGHT = 0.5
+# A popular server can be full for an evening, but not for so many hours of a day that the quiet
+# ones are among them.
+_FULL_HOURS = 14
+# The most by which being lonely multiplies the odds.
+_MAX_SUPPORT = 5.0
 
 
 def _signs(rule: AlertRule) -> dict[str, Column]:
@@ -28,10 +34,9 @@ def _signs(rule: AlertRule) -> dict[str, Column]:
     players = F.col("players")
     crowded = F.max(players) >= _MIN_CROWD
     watched = F.max("poll_ts") - F.min("poll_ts") >= clock.span(1800)
-    full = F.bool_or(players.eqNullSafe(F.col("max_players")))
     return {
-        # The count never moves, although the server has room.
-        "frozen": F.when(crowded & watched & ~full, F.min(players) == F.max(players)),
+        # The count never moves.
+        "frozen": F.when(crowded & watched, F.min(players) == F.max(players)),
         # The server claims more players than it has places.
         "overfull": F.when(crowded, F.bool_or(players > F.col("max_players"))),
         # Bots account for nearly all of the count, and never exceed it.
@@ -41,6 +46,13 @@ def _signs(rule: AlertRule) -> dict[str, Column]:
     }
 
 
+def _excuse_full_evenings(hours: DataFrame) -> DataFrame:
+    """Leave ``frozen`` unknown in a full hour, unless the server was full nearly all day."""
+    day = Window.partitionBy("feed", "name", F.floor(F.col("hour") / 24))
+    all_day = F.count_if(F.col("full") & F.col("frozen")).over(day) >= _FULL_HOURS
+    return hours.withColumn("frozen", F.when(~F.col("full") | all_day, F.col("frozen")))
+
+
 def inflated_server_scores(
     polls: DataFrame, rule: AlertRule = DEFAULT_RULE, prior: float = 0.02
 ) -> DataFrame:
@@ -51,14 +63,16 @@ def inflated_server_scores(
     above one half; such servers are the ones to keep out of alerts and reports.
     """
     signs = _signs(rule)
+    full = F.bool_or(F.col("players").eqNullSafe(F.col("max_players")))
     lists = polls.withColumns(
         {"total": server_list.total(F.col("players")), "others": F.size("players") - 1}
     )
     servers = materialize(
         entries(lists)
         .withColumn("elsewhere", F.try_divide(F.col("total") - F.col("players"), "others"))
-        .groupBy("feed", "name", clock.slot("poll_ts", clock.HOUR_SECONDS))
-        .agg(*[shown.alias(sign) for sign, shown in signs.items()])
+        .groupBy("feed", "name", clock.slot("poll_ts", clock.HOUR_SECONDS).alias("hour"))
+        .agg(full.alias("full"), *[shown.alias(sign) for sign, shown in signs.items()])
+        .transform(_excuse_full_evenings)
         .groupBy("feed", "name")
         .agg(
             F.count("*").alias("listed_hours"),
@@ -78,7 +92,8 @@ def inflated_server_scores(
         return F.exp(F.least((for_it - against) * _HOUR_WEIGHT, F.lit(500.0)))
 
     ratios = {sign: likelihood_ratio(sign) for sign in signs}
-    odds = sum(ratios.values()) / len(ratios) * prior / (1 - prior)
+    support = F.least(F.greatest(ratios.pop("lonely"), F.lit(1.0)), F.lit(_MAX_SUPPORT))
+    odds = sum(ratios.values()) / len(ratios) * support * prior / (1 - prior)
     strongest = F.greatest(
         *[F.struct(r.alias("ratio"), F.lit(sign).alias("sign")) for sign, r in ratios.items()]
     )

@@ -2,10 +2,13 @@
 
 Most feeds are watched for only some hours on a few days, so a plain mean per weekday and hour would
 be mostly empty. The model starts from what feeds have in common, one wave a day and a weekend lift,
-fits the wave's height and time to each feed, and then bends it towards the feed's own hours.
+fits the wave's height and time to each feed, and then bends it towards the feed's own hours. Its
+settings are chosen on a validation split inside the training rows.
 """
 
 import math
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,15 +18,23 @@ from lobbylens.models.holdout import hold_out
 from lobbylens.operators.records import hourly_peaks
 from lobbylens.sources.scratch import materialize
 
-# Peaks are fitted under this power, so that a rare crowd does not lift the typical value.
-_POWER = 0.75
-# How far the daily wave swings about its mean, as a share of that mean.
-_SWING = 0.8
-# Pseudo-players on either side of the weekend ratio, which hold it near 1 on little data.
-_WEEKEND_PRIOR = 50
-# How many hours around it a sample bends the wave, and the pseudo-samples that resist the bending.
-_BEND_HOURS = 1.5
-_BEND_PRIOR = 2
+
+class Shape(NamedTuple):
+    """The model's settings.
+
+    Peaks are fitted under a ``power``, so that a rare crowd does not lift the typical value. The
+    daily wave moves by the share ``swing`` about its mean. A sample bends the wave for about
+    ``bend_hours`` around it, and ``bend_prior`` pseudo-samples resist the bending.
+    """
+
+    power: float
+    swing: float
+    bend_hours: float
+    bend_prior: float
+
+
+_SHAPES = [Shape(*choice) for choice in product((0.5, 1.0), (0.5, 0.9), (1.0, 3.0), (1.0, 4.0))]
+_NEIGHBOUR_PRIORS = (0.25, 1.0, 4.0, 16.0)
 
 
 def _each(first: int, last: int) -> Column:
@@ -31,32 +42,35 @@ def _each(first: int, last: int) -> Column:
 
 
 def _wave(hour: str) -> Column:
-    return 1 + _SWING * F.cos((F.col(hour) - F.col("crest")) * (2 * math.pi / 24))
+    return 1 + F.col("swing") * F.cos((F.col(hour) - F.col("crest")) * (2 * math.pi / 24))
 
 
 def _day_factor(samples: DataFrame) -> Column:
     """How much busier than its feed's average a ``weekday`` is, learned from all feeds together."""
-    value, weekend = F.col("value"), F.col("weekday") >= 6
+    value, weekend = F.col("peak"), F.col("weekday") >= 6
     kinds = {"weekend": weekend, "workday": ~weekend}
     per_feed = samples.groupBy("feed").agg(
         *[F.sum(F.when(days, value).otherwise(0)).alias(kind) for kind, days in kinds.items()],
         *[(F.count_if(days) * F.avg(value)).alias(f"flat_{kind}") for kind, days in kinds.items()],
     )
-    ratios = [(F.sum(k) + _WEEKEND_PRIOR) / (F.sum(f"flat_{k}") + _WEEKEND_PRIOR) for k in kinds]
+    ratios = [(F.sum(kind) + 1) / (F.sum(f"flat_{kind}") + 1) for kind in kinds]
     on_weekend, on_workday = per_feed.agg(*ratios).first()
     return F.when(weekend, on_weekend or 1.0).otherwise(on_workday or 1.0)
 
 
-def weekly_rhythms(samples: DataFrame) -> DataFrame:
-    """From ``feed, weekday, hour, peak`` samples, an ``estimate`` for all 168 cells of each feed.
-
-    ``samples`` is read three times.
-    """
-    samples = samples.withColumn("value", F.pow("peak", _POWER))
+def _fit(samples: DataFrame, shapes: list[Shape]) -> DataFrame:
+    """An ``estimate`` per feed, shape and cell. ``samples`` is read three times."""
+    model = ["feed", *Shape._fields]
+    listed = F.array(*[F.struct(*map(F.lit, shape)) for shape in shapes])
     day_factor = _day_factor(samples)
     total, count = F.col("total"), F.col("count")
-    hours = samples.groupBy("feed", F.col("hour").alias("seen")).agg(
-        F.sum(F.col("value") / day_factor).alias("total"), F.count("*").alias("count")
+    hours = (
+        samples.select("*", F.inline(listed).alias(*Shape._fields))
+        .groupBy(*model, F.col("hour").alias("seen"))
+        .agg(
+            F.sum(F.pow(F.col("peak") / day_factor, "power")).alias("total"),
+            F.count("*").alias("count"),
+        )
     )
 
     wave = _wave("seen")
@@ -64,29 +78,45 @@ def weekly_rhythms(samples: DataFrame) -> DataFrame:
     misfit = height**2 * F.sum(count * wave**2) - 2 * height * F.sum(total * wave)
     waves = (
         hours.withColumn("crest", _each(0, 23))
-        .groupBy("feed", "crest")
+        .groupBy(*model, "crest")
         .agg(F.round(misfit, 6).alias("misfit"), height.alias("height"))
-        .groupBy("feed")
+        .groupBy(*model)
         .agg(F.min(F.struct("misfit", "height", "crest")).alias("best"))
-        .select("feed", "best.height", "best.crest")
+        .select(*model, "best.height", "best.crest")
     )
 
     apart = F.abs(F.col("hour") - F.col("seen"))
-    nearness = F.exp(-F.pow(F.least(apart, 24 - apart) / _BEND_HOURS, 2) / 2)
+    nearness = F.exp(-F.pow(F.least(apart, 24 - apart) / F.col("bend_hours"), 2) / 2)
     unexplained = total - count * F.col("height") * wave
-    bend = F.sum(nearness * unexplained) / (F.sum(nearness * count) + _BEND_PRIOR)
+    bend = F.sum(nearness * unexplained) / (F.sum(nearness * count) + F.col("bend_prior"))
     level = F.greatest(F.col("height") * _wave("hour") + bend, F.lit(0.0))
-    estimate = F.pow(F.col("level") * day_factor, 1 / _POWER)
+    estimate = F.pow("level", 1 / F.col("power")) * day_factor
     return (
-        hours.join(waves, "feed")
+        hours.join(waves, model)
         .withColumn("hour", _each(0, 23))
-        .groupBy("feed", "hour", "height", "crest")
+        .groupBy(*model, "hour", "height", "crest")
         .agg(level.alias("level"))
         .withColumn("weekday", _each(1, 7))
-        .select("feed", "weekday", "hour", estimate.alias("estimate"))
+        .select(*model, "weekday", "hour", estimate.alias("estimate"))
     )
 
 
+def weekly_rhythms(samples: DataFrame, validation: Column) -> DataFrame:
+    """From ``feed, weekday, hour, peak`` samples, an ``estimate`` for all 168 cells of each feed.
+
+    The :class:`Shape` is the one that predicts the samples marked by ``validation`` best from the
+    others. ``samples`` is read several times.
+    """
+    cell = ["feed", "weekday", "hour"]
+    error = F.round(F.avg(F.abs(F.col("estimate") - F.col("peak"))), 9)
+    tried = _fit(samples.where(~validation), _SHAPES).join(samples.where(validation), cell)
+    errors = {
+        Shape(*row[:-1]): row[-1] for row in tried.groupBy(*Shape._fields).agg(error).collect()
+    }
+    best = min(_SHAPES, key=lambda shape: errors.get(shape, math.inf))
+    return _fit(samples, [best]).select(*cell, "estimate")
+
+
 def _hour_samples(readings: DataFrame) -> DataFrame:
     cell = {"weekday": clock.weekday("hour_start"), "hour": F.hour("hour_start")}
     return hourly_peaks(readings).withColumns(cell)
@@ -101,9 +131,10 @@ def forecast_hourly_peaks(readings: DataFrame) -> DataFrame:
     baseline = F.avg(F.when(~held_out, F.col("peak"))).over(Window.partitionBy("feed"))
     hours = hold_out(_hour_samples(readings), "hour_start").withColumn("baseline", baseline)
     hours = materialize(hours)
+    earlier = materialize(hold_out(hours.where(~held_out), "hour_start"))
     return (
         hours.where(held_out)
-        .join(weekly_rhythms(hours.where(~held_out)), ["feed", "weekday", "hour"])
+        .join(weekly_rhythms(earlier, validation=held_out), ["feed", "weekday", "hour"])
         .withColumnsRenamed({"peak": "actual", "estimate": "predicted"})
         .select("feed", "hour_start", "actual", "baseline", "predicted")
     )
@@ -116,14 +147,16 @@ def fill_heatmap_gaps(readings: DataFrame) -> DataFrame:
     hour, so what the rhythm missed in a ``train`` cell is partly passed on to the hours beside it.
     """
     cell = ["feed", "weekday", "hour"]
-    role = F.when((F.col("weekday") + F.col("hour")) % 5 == 0, "test").otherwise("train")
+    diagonal = (F.col("weekday") + F.col("hour")) % 5
+    role = F.when(diagonal == 0, "test").otherwise("train")
     observed = materialize(
         readings.groupBy("feed", clock.weekday("ts").alias("weekday"), F.hour("ts").alias("hour"))
         .agg(F.max("players").alias("observed"))
         .withColumn("role", role)
     )
     is_train = F.col("role") == "train"
-    rhythms = weekly_rhythms(observed.where(is_train).withColumnRenamed("observed", "peak"))
+    samples = observed.where(is_train).withColumnRenamed("observed", "peak")
+    rhythms = weekly_rhythms(samples, validation=diagonal == 2)
     cells = rhythms.join(observed, cell, "left").fillna({"role": "gap"})
 
     miss = F.when(is_train, F.col("observed") - F.col("estimate"))
@@ -131,5 +164,14 @@ def fill_heatmap_gaps(readings: DataFrame) -> DataFrame:
     nearby = [(F.lag(miss, k).over(week), math.exp(1 - abs(k))) for k in (-3, -2, -1, 1, 2, 3)]
     passed_on = sum(F.coalesce(value, F.lit(0.0)) * weight for value, weight in nearby)
     support = sum(value.isNotNull().cast("int") * weight for value, weight in nearby)
-    estimate = F.greatest(F.col("estimate") + passed_on / (support + 0.5), F.lit(0.0))
+    cells = materialize(cells.withColumns({"passed_on": passed_on, "support": support}))
+
+    # A cell is not its own neighbour, so the train cells can tell how much to pass on.
+    choices = [
+        F.greatest(F.col("estimate") + F.col("passed_on") / (F.col("support") + prior), F.lit(0.0))
+        for prior in _NEIGHBOUR_PRIORS
+    ]
+    errors = [F.round(F.avg(F.abs(choice - F.col("observed"))), 9) for choice in choices]
+    errors = [error or 0 for error in cells.where(is_train).agg(*errors).first()]
+    estimate = choices[errors.index(min(errors))]
     return cells.select(*cell, "observed", "role", estimate.alias("estimate"))

@@ -29,13 +29,14 @@ def cluster_feed_rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_alert_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feed, the way of spending its alerts that best catches the day's peak."""
-    return alert_timing.learn_alert_timing(alert_timing.polled_days(inputs.polls(spark, data_dir)))
+    candidates = alert_timing.alert_candidates(inputs.polls(spark, data_dir))
+    return alert_timing.learn_alert_timing(candidates)
 
 
 def timed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that recipients would have had under each feed's learned timing."""
-    days = alert_timing.polled_days(inputs.polls(spark, data_dir))
-    return alert_timing.timed_alerts(days, alert_timing.learn_alert_timing(days))
+    candidates = alert_timing.alert_candidates(inputs.polls(spark, data_dir))
+    return alert_timing.timed_alerts(candidates, alert_timing.learn_alert_timing(candidates))
 
 
 def inflated_server_scores(spark: SparkSession, data_dir: str) -> DataFrame:

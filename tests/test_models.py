@@ -11,7 +11,7 @@ from lobbylens.functions import clock
 from lobbylens.models import alert_timing, busy_hours, clusters, inflation, rhythms
 from lobbylens.operators.polls import decode_polls
 from lobbylens.queries import inputs, models
-from tests.support import assert_same, at, body, frame, response, rows, select
+from tests.support import assert_same, at, body, frame, response, rows, select, write_tables
 
 READINGS = "log_id bigint, line_no bigint, feed string, ts timestamp_ntz, players bigint"
 HOURS = """
@@ -168,7 +168,7 @@ def test_timing_is_learned_for_each_feed(spark):
     polls = [(feed, t, max(0, shape(t.hour))) for feed, shape in shapes.items() for t in times]
     responses = [response(n, t, body(("A", top)), feed) for n, (feed, t, top) in enumerate(polls)]
     decoded = decode_polls(frame(spark, responses, "poll_responses"))
-    learned = alert_timing.learn_alert_timing(alert_timing.polled_days(decoded), prior_days=0)
+    learned = alert_timing.learn_alert_timing(alert_timing.alert_candidates(decoded), prior_days=0)
     # The plain rule is spent by 3 AM. Waiting for 6 PM and 40 percent growth alerts at 6, 8 and 10.
     climb = shapes["evening"]
     assert_same(
@@ -180,11 +180,7 @@ def test_timing_is_learned_for_each_feed(spark):
 def test_timed_alerts_follow_the_policy_poll_by_poll(spark, data_dir):
     learned = rows(models.learn_alert_timing(spark, data_dir))
     policies = {row[0]: alert_timing.Policy(*row[1:5]) for row in learned}
-    candidates = """
-        SELECT feed, poll_ts, poll_id, top_players FROM tops
-        QUALIFY 1 = row_number() OVER (PARTITION BY feed, time_bucket(INTERVAL 5 MINUTE, poll_ts)
-            ORDER BY top_players DESC, poll_ts, poll_id)
-    """
+    candidates = "SELECT feed, poll_ts, poll_id, top_players FROM tops"
     days = {}
     for feed, time, poll_id, players in select(data_dir, candidates):
         policy, sent = policies[feed], days.setdefault((feed, time.date()), [])
@@ -198,6 +194,36 @@ def test_timed_alerts_follow_the_policy_poll_by_poll(spark, data_dir):
     assert rows(models.timed_alerts(spark, data_dir)) == sorted(sum(days.values(), []))
 
 
+def test_the_plain_policy_gives_the_plain_alerts(spark, data_dir):
+    candidates = alert_timing.alert_candidates(inputs.polls(spark, data_dir))
+    plain = {name: F.lit(value) for name, value in alert_timing.policy_grid()[0]._asdict().items()}
+    policies = candidates.select("feed").distinct().withColumns(plain)
+    expected = "SELECT poll_id, feed, poll_ts, top_players, asked FROM alerts"
+    assert rows(alert_timing.timed_alerts(candidates, policies)) == select(data_dir, expected)
+
+
+def test_a_lone_crowd_keeps_its_alerts_and_a_server_stuck_at_full_gets_none(spark, tmp_path):
+    # Made-up servers, each beside an empty one. Two are honest, and one of those fills up.
+    chance = random.Random(3)
+    counts = {
+        "honest": lambda hour: chance.randint(12, 22) * (hour >= 18),
+        "popular": lambda hour: 24 * (hour >= 16),
+        "stuck": lambda hour: 24,
+    }
+    responses = []
+    for feed, count in counts.items():
+        for step in range(12 * 72):
+            time = at("2024-01-01") + timedelta(minutes=5 * step)
+            listed = [("server", count(time.hour)), ("empty", 0)]
+            entries = [dict(name=n, players=p, bots=0, max_players=24) for n, p in listed]
+            responses.append(response(len(responses), time, body(*entries), feed))
+    folder = write_tables(tmp_path, poll_responses=responses)
+    accused = models.inflated_server_scores(spark, folder).where("score > 0.5")
+    assert rows(accused, "feed", "name", "sign") == [("stuck", "server", "frozen")]
+    alerts = models.trusted_alerts(spark, folder).groupBy("feed").count()
+    assert rows(alerts) == [("honest", 12), ("popular", 12)]
+
+
 def test_a_suspect_neither_causes_an_alert_nor_hides_one(spark):
     lists = [[("cheat", 50), ("A", 3)], [("cheat", 50), ("B", 12), ("A", 12)]]
     responses = [response(n, at("2024-01-01"), body(*listed)) for n, listed in enumerate(lists)]
@@ -225,7 +251,6 @@ def test_planted_cheats_outscore_honest_servers(spark):
         "frozen": lambda honest: (9, 0),
         "overfull": lambda honest: (honest and honest + 32, 0),
         "bot_filled": lambda honest: (honest, honest),
-        "lonely": lambda honest: (chance.randrange(18, 24), 0),
     }
     responses = []
     for feed, trick in tricks.items():
@@ -238,7 +263,7 @@ def test_planted_cheats_outscore_honest_servers(spark):
             responses.append(response(len(responses), time, body(*entries), feed))
     polls = decode_polls(frame(spark, responses, "poll_responses"), details=["capacities", "bots"])
     scores = rows(inflation.inflated_server_scores(polls), "feed", "name", "score", "sign")
-    assert len(scores) == 4 * 8
+    assert len(scores) == len(tricks) * 8
     for feed, name, score, sign in scores:
         assert (score > 0.9 and sign == feed) if name == "cheat" else (score < 0.05 and not sign)
 
