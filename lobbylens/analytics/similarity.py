@@ -2,15 +2,14 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from lobbylens.functions import clock
-from lobbylens.functions.kernels import best_matches
+from lobbylens.functions.kernels import WEEK_CELLS, best_matches, dense_profiles, unit_profiles
 from lobbylens.operators.groups import spread, top_rows, with_totals
 from lobbylens.sources.scratch import materialize
 
-_CELLS = 7 * 24
 _TIE_DECIMALS = 9
 
 
@@ -22,23 +21,66 @@ def _weekly_profiles(readings: DataFrame) -> DataFrame:
         .groupBy("feed", cell.alias("cells"))
         .agg(F.max("players").alias("peaks"))
         .groupBy("feed")
-        .agg(F.collect_list(F.struct("cells", "peaks")).alias("profile"))
+        .agg(F.sort_array(F.collect_list(F.struct("cells", "peaks"))).alias("profile"))
         .select("feed", "profile.cells", "profile.peaks")
     )
 
 
-def _tiles(profiles: DataFrame, block_factor: float) -> DataFrame:
-    """Hash a game's feeds into blocks and send each feed to the tiles that pair its block."""
-    blocks = F.ceil(F.sqrt("game_size") / block_factor)
+def _into_blocks(profiles: DataFrame, block_factor: float) -> DataFrame:
+    """Add ``block``: feeds of one game whose weeks peak at about the same time of day."""
+    size = F.sqrt("game_size") * block_factor
+    peak = F.array_max(F.arrays_zip("peaks", "cells"))["cells"]
+    phase = (peak % 24 * 7 + F.floor(peak / 24)) / WEEK_CELLS
+    directed = with_totals(profiles, "app_id", game_size=F.count("*")).withColumn(
+        "direction", F.floor(phase * F.ceil(F.col("game_size") / size))
+    )
+    counted = with_totals(directed, "app_id", "direction", crowd=F.count("*"))
+    part = F.pmod(F.xxhash64("feed"), F.ceil(F.col("crowd") / size))
+    return counted.select(*profiles.columns, F.xxhash64("app_id", "direction", part).alias("block"))
+
+
+def _envelopes(answers: DataFrame) -> DataFrame:
+    """Per ``target`` block, the largest value that any of its unit profiles has in each cell."""
+    norm = F.sqrt(F.aggregate("peaks", F.lit(0.0), lambda total, peak: total + F.pow(peak, 2)))
     return (
-        with_totals(profiles, "app_id", game_size=F.count("*"))
-        .withColumn("block", F.pmod(F.xxhash64("feed"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("game_size", "partner")
+        answers.select("*", norm.alias("norm"))
+        .select("app_id", "block", "norm", F.inline(F.arrays_zip("cells", "peaks")))
+        .groupBy("app_id", F.col("block").alias("target"), "cells")
+        .agg(F.max(F.col("peaks") / F.col("norm")).alias("peaks"))
+        .groupBy("app_id", "target")
+        .agg(F.collect_list(F.struct("cells", "peaks")).alias("profile"))
+        .select("app_id", "target", "profile.cells", "profile.peaks")
     )
 
 
+def _cogroup(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
+    # Both sides derive from one table, so one of them gets its columns anew.
+    sides = [spread(side, *keys).groupBy(*keys) for side in (left, right.toDF(*right.columns))]
+    return sides[0].cogroup(sides[1])
+
+
+def route(blocks: DataFrame, answers: DataFrame, count: int) -> DataFrame:
+    """Each profile once for every ``target`` block that could hold one of its best matches.
+
+    Its own block gives a feed a floor that its best matches must reach, and its product with a
+    block's envelope is a ceiling for all matches there.
+    """
+
+    def route_block(members: pd.DataFrame, envelopes: pd.DataFrame) -> pd.DataFrame:
+        vectors = unit_profiles(members)
+        asker, _, cosines = best_matches(vectors, vectors, count + 1, _TIE_DECIMALS)
+        found = pd.Series(cosines).groupby(asker)
+        floors = found.min().where(found.size() > count, 0).to_numpy() - 2 * 10**-_TIE_DECIMALS
+        ceilings = vectors @ dense_profiles(envelopes).T
+        rows, targets = np.nonzero((ceilings > 0) & (ceilings >= floors[:, None]))
+        return members.iloc[rows].assign(target=envelopes["target"].to_numpy()[targets])
+
+    offers = blocks.select("app_id", "block").distinct().join(_envelopes(answers), "app_id")
+    members = blocks.drop("app_id")
+    schema = members.withColumn("target", F.col("block")).schema
+    return _cogroup(members, offers, "block").applyInPandas(route_block, schema)
+
+
 def similar_feeds(
     readings: DataFrame, feeds: DataFrame, count: int = 3, block_factor: float = 8
 ) -> DataFrame:
@@ -46,32 +88,31 @@ def similar_feeds(
 
     The answer is exact. Most feeds share some busy hour, so a join on cells would list nearly every
     pair. Instead a game of n feeds is cut into blocks of ``block_factor`` times the root of n, and
-    a task multiplies two blocks as matrices and passes on only each feed's best matches. A large
-    game spreads over many tasks, and its pairs never exist as rows.
+    a feed visits only the blocks that :func:`route` cannot rule out. A task multiplies one block's
+    visitors with another block and passes on only the best matches.
     """
 
-    def match_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.sort_values("feed")
-        vectors = np.zeros((len(tile), _CELLS))
-        owners = np.repeat(np.arange(len(tile)), tile["cells"].map(len))
-        vectors[owners, np.concatenate(list(tile["cells"]))] = np.concatenate(list(tile["peaks"]))
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-
-        names, block = tile["feed"].to_numpy(), tile["block"].to_numpy()
-        low, high = tile["low"].iat[0], tile["high"].iat[0]
-        matches = []
-        for asking, answering in {(low, high), (high, low)}:
-            own, other = block == asking, block == answering
-            if own.any() and other.any():
-                # One match more than needed, since within its own block a feed finds itself.
-                i, j, cosine = best_matches(vectors[own], vectors[other], count + 1, _TIE_DECIMALS)
-                matches += zip(names[own][i], names[other][j], cosine)
-        return pd.DataFrame(matches, columns=["feed", "other_feed", "similarity"])
+    def match_tile(visitors: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
+        hosts = hosts.sort_values("feed")
+        # One match more than needed, since within its own block a feed finds itself.
+        i, j, cosines = best_matches(
+            unit_profiles(visitors), unit_profiles(hosts), count + 1, _TIE_DECIMALS
+        )
+        names = visitors["feed"].to_numpy()[i], hosts["feed"].to_numpy()[j]
+        return pd.DataFrame({"feed": names[0], "other_feed": names[1], "similarity": cosines})
 
     profiles = materialize(_weekly_profiles(readings).join(feeds.select("feed", "app_id"), "feed"))
+    blocks = materialize(_into_blocks(profiles, block_factor))
+    # Of feeds with equal profiles, only the first few by name can be anyone's match.
+    answers = top_rows(blocks, ["app_id", "cells", "peaks"], ["feed"], count + 1)
+    visitors = materialize(route(blocks, answers, count))
+
+    tile = ["block", "target"]
+    hosts = answers.withColumnRenamed("block", "target").join(
+        visitors.select(*tile).distinct(), "target"
+    )
     candidates = (
-        spread(_tiles(profiles, block_factor), "app_id", "low", "high")
-        .groupBy("app_id", "low", "high")
+        _cogroup(visitors, hosts, *tile)
         .applyInPandas(match_tile, "feed string, other_feed string, similarity double")
         .where(F.col("feed") != F.col("other_feed"))
     )

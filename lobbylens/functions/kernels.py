@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 
 # The functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+WEEK_CELLS = 7 * 24
+
 _ROWS_AT_ONCE = 256
 
 
@@ -37,6 +40,21 @@ def period_starts(values: Sequence[int], min_length: int, min_gain: int) -> list
     return starts
 
 
+def dense_profiles(profiles: pd.DataFrame) -> np.ndarray:
+    """A row of the week's cells for each row of occupied ``cells`` and their ``peaks``."""
+    vectors = np.zeros((len(profiles), WEEK_CELLS))
+    owners = np.repeat(np.arange(len(profiles)), profiles["cells"].map(len))
+    cells, peaks = (np.concatenate(list(profiles[name])) for name in ("cells", "peaks"))
+    vectors[owners, cells] = peaks
+    return vectors
+
+
+def unit_profiles(profiles: pd.DataFrame) -> np.ndarray:
+    """:func:`dense_profiles`, scaled to length 1."""
+    vectors = dense_profiles(profiles)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def best_matches(
     queries: np.ndarray, others: np.ndarray, count: int, decimals: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 
+from lobbylens.analytics import similarity
 from lobbylens.analytics.similarity import similar_feeds
 from lobbylens.operators.edit_join import close_pairs
 from lobbylens.queries import inputs, servers
@@ -71,3 +72,25 @@ def test_similar_feeds_with_many_ties_do_not_depend_on_the_blocks(spark, tmp_pat
     readings = inputs.readings(spark, folder)
     found = similar_feeds(readings, inputs.feeds(spark, folder), block_factor=block_factor)
     assert assert_matches_sql(found, "similar_feeds", folder) > 500
+
+
+def test_most_pairs_of_blocks_are_never_formed(spark, tmp_path, monkeypatch):
+    chance, log, routed = random.Random(6), [], []
+    feeds = [(f"feed {n}", 1, "map", None) for n in range(600)]
+    for log_id, (feed, *_) in enumerate(feeds):
+        peaks = [chance.randint(1, 4) + 60 * (hour == log_id % 12 * 2) for hour in range(24)]
+        lines = [f"2024-01-01 {h:02d}:00:00 - INFO - A : {peak}" for h, peak in enumerate(peaks)]
+        log += log_rows(lines, feed, log_id)
+    folder, route = write_tables(tmp_path, activity_log=log, feeds=feeds), similarity.route
+
+    def watched_route(*arguments):
+        routed.append(route(*arguments))
+        return routed[-1]
+
+    monkeypatch.setattr(similarity, "route", watched_route)
+    found = similar_feeds(
+        inputs.readings(spark, folder), inputs.feeds(spark, folder), block_factor=1
+    )
+    assert_matches_sql(found, "similar_feeds", folder)
+    tiles = set(rows(routed[0], "block", "target"))
+    assert len(tiles) < 0.15 * len({block for block, _ in tiles}) ** 2
