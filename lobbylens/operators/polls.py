@@ -16,6 +16,9 @@ from lobbylens.rules import DEFAULT_RULE, REQUEST_LIMIT, AlertRule
 POLL_ORDER = ("poll_ts", "poll_id")
 ARRIVAL_ORDER = ("landed_ts", "poll_id")
 
+# What is kept of a set of polls, in a form that adds up.
+FIGURES = "polls bigint, busy_polls bigint, sum_top bigint, peak bigint"
+
 _ENVELOPE = ("poll_id", "feed", "poll_ts", "landed_ts")
 _MAX_PUSHED_FEEDS = 1000
 
@@ -148,3 +151,16 @@ def busiest_server(polls: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFram
 def filter_over_threshold(summaries: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """Keep the polls whose busiest server passes the threshold. The total plays no part."""
     return summaries.where(rule.busy())
+
+
+def poll_figures(polls: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+    """Add the :data:`FIGURES` of each single poll."""
+    top = F.col("top_players")
+    counts = {"polls": F.lit(1).cast("long"), "busy_polls": rule.busy().cast("long")}
+    return summarise(polls).withColumns(counts | {"sum_top": top, "peak": top})
+
+
+def merge_figures(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Add up the :data:`FIGURES` per key. A sum beyond 64 bits is null."""
+    sums = [F.try_sum(name).alias(name) for name in ("polls", "busy_polls", "sum_top")]
+    return rows.groupBy(*keys).agg(*sums, F.max("peak").alias("peak"))

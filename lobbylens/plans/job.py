@@ -8,10 +8,6 @@ from pyspark.sql import DataFrame
 class Job(ABC):
     """Stored tables that are fed by scheduled runs or by a stream."""
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs on the stream itself and may keep state there."""
-        return stream
-
     @abstractmethod
     def merge(self, batch: DataFrame, /) -> None:
         """Fold one batch into the stored tables. Merging a batch again changes nothing."""

@@ -13,6 +13,7 @@ from lobbylens.rules import DEFAULT_RULE, DEFAULT_WORDING, AlertRule, Wording
 from lobbylens.session import run_together
 from lobbylens.sources.landing import scan_responses
 from lobbylens.sources.stores import AppendOnce, Journal, Snapshot
+from lobbylens.sources.tables import current_feeds
 from lobbylens.sources.text_log import append_log
 
 _DECISIONS = (
@@ -64,14 +65,15 @@ class Monitor(Job):
     decided twice and no quota is spent twice. Only log lines can be repeated by a stop, which
     changes no report.
 
-    Without ``feeds`` no outbox is written, and without ``log_dir`` no log.
+    Given as a path, ``feeds`` is read anew for every run, so that edited recipients take effect in
+    a running stream. Without ``feeds`` no outbox is written, and without ``log_dir`` no log.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         output_dir: str,
-        feeds: DataFrame | None = None,
+        feeds: DataFrame | str | None = None,
         log_dir: str | None = None,
         rule: AlertRule = DEFAULT_RULE,
         wording: Wording = DEFAULT_WORDING,
@@ -121,7 +123,8 @@ class Monitor(Job):
             writes.append(lambda: write_log(decisions, self.log_dir, self.rule, self.wording))
         if self.feeds is not None:
             alerts = decisions.where(F.col("decision") == "alert")
-            writes.append(lambda: self.outbox.add(alerts, self.feeds, self.wording))
+            feeds = current_feeds(self.spark, self.feeds)
+            writes.append(lambda: self.outbox.add(alerts, feeds, self.wording))
         run_together(self.spark, *writes)
         return quota.quota_ledger(decisions, self.ledger.read(dates_of=decisions))
 
@@ -133,7 +136,7 @@ def run_monitor(
     threshold: int = DEFAULT_RULE.threshold,
     daily_limit: int = DEFAULT_RULE.daily_limit,
     *,
-    feeds: DataFrame | None = None,
+    feeds: DataFrame | str | None = None,
     quota_files: DataFrame | None = None,
     log_dir: str | None = None,
     wording: Wording = DEFAULT_WORDING,

@@ -26,7 +26,7 @@ class PollRollup(Job):
     def merge(self, responses: DataFrame) -> None:
         """Take in one delivery. Polls of earlier deliveries change nothing."""
         polls = snapshots(decode_polls(responses)).withColumn("day", clock.day("poll_ts"))
-        delivered = materialize(polls.select(*self.journal.columns).distinct())
+        delivered = materialize(polls.drop("landed_ts").distinct())
         self.journal.append(self.journal.unseen(delivered))
         self.table.catch_up(self.journal, self.fold)
 

@@ -29,9 +29,6 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Return a tuned session. Master and resources come from ``spark-submit`` or ``settings``."""
     defaults = {
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
         # Recording a call site for every column slows the planning of each micro-batch.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -27,3 +27,12 @@ class OwnFolder:
         """Remove the folder and what this run has written to it."""
         file_system, location = _locate(self._spark, self.path)
         file_system.delete(location, True)
+
+    def reveal(self) -> None:
+        """Drop the leading underscore that hides the folder from Spark's readers, in one step."""
+        parent, _, name = self.path.rpartition("/")
+        visible = f"{parent}/{name.removeprefix('_')}"
+        file_system, location = _locate(self._spark, self.path)
+        if not file_system.rename(location, _locate(self._spark, visible)[1]):
+            raise OSError(f"could not rename {self.path}")
+        self.path = visible

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lobbylens.sources.files import OwnFolder
 from lobbylens.sources.tables import RESPONSES
 
 _RAW_LINE = "raw_line"
@@ -34,3 +35,10 @@ def land_responses(responses: DataFrame, folder: str) -> None:
     """Add responses to a landing folder, keeping their times to the microsecond."""
     writer = responses.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     writer.mode("append").json(folder)
+
+
+def land_at_once(responses: DataFrame, folder: str) -> None:
+    """Add responses to a folder that a stream is watching, so that it sees all of them or none."""
+    delivery = OwnFolder(responses.sparkSession, f"{folder}/_delivery")
+    land_responses(responses, delivery.path)
+    delivery.reveal()

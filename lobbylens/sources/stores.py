@@ -8,9 +8,11 @@ A table may be partitioned by a date column. A write then reads and touches only
 own rows, so its cost follows the delivery and not the history. A table has one writer at a time.
 """
 
+import math
 import posixpath
+import re
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +21,11 @@ from pyspark.sql.types import StructType
 
 from lobbylens.sources import files
 from lobbylens.sources.files import OwnFolder
+from lobbylens.sources.scratch import materialize
 from lobbylens.sources.tables import empty_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_BATCH = "batch"
 
 
 @dataclass
@@ -90,8 +94,15 @@ class AppendOnce(_Table):
         self._save(_without(rows, self.read(dates_of=rows), self.key), self.path)
 
 
+@dataclass
 class _Versioned(_Table):
-    """Each write goes to a folder of its own, which counts once Spark has marked it complete."""
+    """Each write goes to a folder of its own, which counts once Spark has marked it complete.
+
+    So that a long-running stream does not pile up versions, the writer removes those of its own
+    that neither the current state nor the one before it needs.
+    """
+
+    _written: list[OwnFolder] = field(default_factory=list, init=False, repr=False)
 
     def _versions(self) -> dict[str, int]:
         markers = files.find(self.spark, f"{self.path}/version=*/_SUCCESS")
@@ -103,46 +114,73 @@ class _Versioned(_Table):
         """The number of the last complete write, 0 before the first."""
         return max(self._versions().values(), default=0)
 
-    def _complete(self, dates_of: DataFrame | None) -> list[str]:
-        """The partition folders of all complete versions, oldest version first."""
-        versions = self._versions()
+    def _complete(self, versions: Collection[str], dates_of: DataFrame | None) -> list[str]:
+        """The partition folders of the given versions, oldest version first."""
         folders = self._partitions(f"{self.path}/version=*", dates_of) if versions else []
         return [folder for folder in folders if posixpath.dirname(folder) in versions]
 
-    def _commit(self, rows: DataFrame, version: int) -> OwnFolder:
-        folder = OwnFolder(self.spark, f"{self.path}/version={version:09d}")
+    def _commit(self, rows: DataFrame, version: int, in_use: Iterable[str], tag: str = "") -> None:
+        """Write a version, then remove this writer's earlier ones that hold nothing ``in_use``."""
+        names = {name for folder in in_use for name in folder.split("/")}
+        outdated = [own for own in self._written if posixpath.basename(own.path) not in names]
+        folder = OwnFolder(self.spark, f"{self.path}/version={version:09d}{tag}")
         self._save(rows, folder.path)
-        return folder
+        self._written.append(folder)
+        for own in outdated:
+            own.remove()
+            self._written.remove(own)
 
 
 @dataclass(kw_only=True)
 class Journal(_Versioned):
-    """Numbered batches in which each ``key`` occurs once. It must be partitioned."""
+    """Numbered batches in which each ``key`` occurs once. It must be partitioned.
+
+    A batch whose number is a multiple of one of the ``spans`` is written together with the batches
+    before it in that span, and its folder replaces theirs. With a batch every five minutes, that
+    leaves about one folder a day, and no row is written more than three times.
+    """
 
     key: Sequence[str]
+    spans: Sequence[int] = (16, 256)
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self.schema = f"{self.schema}, {_BATCH} int"
 
     def read(self, after: int = 0) -> DataFrame:
         """The rows of all batches numbered above ``after``."""
-        return self._load([folder for folder, n in self._versions().items() if n > after])
+        rows = self._folders_after(self._live(), after)
+        return (rows.where(F.col(_BATCH) > after) if after else rows).drop(_BATCH)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is in no batch yet. ``rows`` is read twice."""
-        return _without(rows, self._load(self._complete(dates_of=rows)), self.key)
+        """The rows whose key is in no batch yet, computed once. ``rows`` is read twice."""
+        stored = self._complete(self._live(), dates_of=rows)
+        return materialize(_without(rows, self._load(stored), self.key)) if stored else rows
 
     def append(self, rows: DataFrame) -> None:
         """Store rows that came through :meth:`unseen` as the next batch."""
-        self._commit(rows, self.version + 1)
+        live = self._live()
+        number = max(live.values(), default=0) + 1
+        after = number - max(span for span in (1, *self.spans) if number % span == 0)
+        batch = rows.withColumn(_BATCH, F.lit(number)).select(*self.columns)
+        self._commit(batch.union(self._folders_after(live, after)), number, live, f"_after{after}")
 
+    def _live(self) -> dict[str, int]:
+        """The complete folders that no later one has replaced, each with its last batch."""
+        live, wanted = {}, math.inf
+        for folder, number in reversed(self._versions().items()):
+            if number <= wanted:
+                tag = re.search(r"_after(\d+)_", posixpath.basename(folder))
+                live[folder], wanted = number, int(tag[1]) if tag else number - 1
+        return live
 
-@dataclass
-class Snapshot(_Versioned):
-    """Rows that change. A write replaces the table or, if partitioned, the dates it has rows for.
+    def _folders_after(self, live: dict[str, int], after: int) -> DataFrame:
+        return self._load([folder for folder, number in live.items() if number > after])
 
-    So that a long-running stream does not pile up versions, the writer removes those of its own
-    that neither the current state nor the one before it needs.
-    """
 
-    _written: list[OwnFolder] = field(default_factory=list, init=False, repr=False)
+@dataclass
+class Snapshot(_Versioned):
+    """Rows that change. A write replaces the table or, if partitioned, the dates of its rows."""
 
     def read(self, dates_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those in the partitions that ``dates_of`` has rows for."""
@@ -155,11 +193,8 @@ class Snapshot(_Versioned):
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as the given ``version``, by default the next."""
-        outdated = self._outdated()
-        self._written.append(self._commit(rows, self.version + 1 if version is None else version))
-        for folder in outdated:
-            folder.remove()
-            self._written.remove(folder)
+        in_use = self._current() if self._written else []
+        self._commit(rows, self.version + 1 if version is None else version, in_use)
 
     def catch_up(self, journal: Journal, fold: Callable[[DataFrame], DataFrame]) -> None:
         """Store ``fold(rows)`` for the journal's rows that this table has not taken in yet.
@@ -174,11 +209,5 @@ class Snapshot(_Versioned):
         """The newest complete version or, if partitioned, the newest complete copy of each date."""
         if not self.partition:
             return list(self._versions())[-1:]
-        newest = {posixpath.basename(folder): folder for folder in self._complete(dates_of)}
-        return list(newest.values())
-
-    def _outdated(self) -> list[OwnFolder]:
-        if len(self._written) < 2:
-            return []
-        in_use = {name for folder in self._current() for name in folder.split("/")}
-        return [own for own in self._written if posixpath.basename(own.path) not in in_use]
+        folders = self._complete(self._versions(), dates_of)
+        return list({posixpath.basename(folder): folder for folder in folders}.values())

@@ -29,3 +29,8 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema)
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(0).select(*nulls).limit(0)
+
+
+def current_feeds(spark: SparkSession, feeds: DataFrame | str) -> DataFrame:
+    """The feeds as they are now, if ``feeds`` is the path of a table that may be replaced."""
+    return spark.read.schema(FEEDS).parquet(feeds) if isinstance(feeds, str) else feeds

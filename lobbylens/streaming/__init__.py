@@ -7,8 +7,8 @@ Each job has ``merge(batch)``, which folds one micro-batch into its stored table
     follow(stream_responses(spark, landing_dir), board, checkpoint_dir, interval="5 minutes")
 
 Responses land days late and must still count, and a per-key state function would hand a popular
-feed to a single task. So all jobs but the sliding windows keep their state in their own tables,
-partitioned by date where it grows with time: a micro-batch rewrites only the dates it touches.
+feed to a single task. So the jobs keep their state in their own tables, partitioned by date where
+it grows with time: a micro-batch rewrites only the dates it touches.
 """
 
 from lobbylens.streaming.runner import follow

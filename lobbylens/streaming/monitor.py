@@ -11,6 +11,7 @@ from lobbylens.plans.monitor import Monitor
 from lobbylens.rules import DEFAULT_RULE, AlertRule
 from lobbylens.sources.scratch import materialize
 from lobbylens.sources.stores import AppendOnce, Snapshot
+from lobbylens.sources.tables import current_feeds
 
 _SUMMARIES = (
     "poll_id bigint, feed string, poll_ts timestamp_ntz, active boolean, top_server string, "
@@ -54,10 +55,14 @@ class FeedStatus(Job):
     """``<output_dir>/feed_status``: each feed's latest poll and when it was last busy."""
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, feeds: DataFrame, rule: AlertRule = DEFAULT_RULE
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        feeds: DataFrame | str,
+        rule: AlertRule = DEFAULT_RULE,
     ) -> None:
         self._table = Snapshot(spark, f"{output_dir}/feed_status", _STATUS)
-        self._feeds = feeds.select("feed", "app_id", "map_name")
+        self._feeds = feeds
         self._rule = rule
 
     def merge(self, responses: DataFrame) -> None:
@@ -73,7 +78,8 @@ class FeedStatus(Job):
                 F.max("last_busy_ts").alias("last_busy_ts"),
             )
         )
-        self._table.replace(board.select("*", "latest.*").join(self._feeds, "feed", "left"))
+        feeds = current_feeds(self._table.spark, self._feeds).select("feed", "app_id", "map_name")
+        self._table.replace(board.select("*", "latest.*").join(feeds, "feed", "left"))
 
     def read(self) -> DataFrame:
         """One row per feed with a poll."""

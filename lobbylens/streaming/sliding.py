@@ -4,32 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbylens.functions import clock
-from lobbylens.operators.polls import decode_polls, summarise
-from lobbylens.plans.job import Job
+from lobbylens.operators.polls import FIGURES, merge_figures, poll_figures
+from lobbylens.plans.rollup import PollRollup
 from lobbylens.rules import DEFAULT_RULE, AlertRule
-from lobbylens.sources import files
-from lobbylens.sources.tables import empty_table
+from lobbylens.sources.stores import Snapshot
 
-_FIGURES = ("polls", "busy_polls", "peak", "mean_top")
-_UPDATES = (
-    "feed string, window_start timestamp_ntz, polls bigint, busy_polls bigint, peak bigint, "
-    "mean_top double"
-)
 
+class SlidingPeaks(PollRollup):
+    """``<output_dir>/sliding_peaks``: the figures per feed and slot of ``slide_seconds``.
 
-def observed_lateness(responses: DataFrame) -> str:
-    """A ``lateness`` under which none of these responses is too late, taken in landing order."""
-    delay = clock.seconds_between("poll_ts", "landed_ts")
-    spread = responses.agg(F.max(delay) - F.min(delay)).first()[0] or 0
-    return f"{spread + 60} seconds"
-
-
-class SlidingPeaks(Job):
-    """``<output_dir>/sliding_peaks``: a row for each change to a feed's window of ``length``.
-
-    The windows and the ids of their polls live in Spark's state store, so a micro-batch costs only
-    as much as it has polls. With ``lateness``, such as ``"7 days"``, state older than that is let
-    go and polls that late are ignored. Without it every poll counts, and the state keeps growing.
+    A window is the sum of ``slots`` consecutive slots. A poll counts however late it lands, and a
+    micro-batch rewrites only the days that it has new polls for.
     """
 
     def __init__(
@@ -37,50 +22,32 @@ class SlidingPeaks(Job):
         spark: SparkSession,
         output_dir: str,
         rule: AlertRule = DEFAULT_RULE,
-        lateness: str | None = None,
-        length: str = "1 hour",
-        slide: str = "15 minutes",
+        slide_seconds: int = 900,
+        slots: int = 4,
     ) -> None:
-        self._spark = spark
-        self._path = f"{output_dir}/sliding_peaks"
+        schema = f"feed string, slot bigint, {FIGURES}, day date"
+        table = Snapshot(spark, f"{output_dir}/sliding_peaks", schema, "day")
+        super().__init__(spark, f"{output_dir}/sliding_polls", table)
         self._rule = rule
-        self._lateness = lateness
-        self._window = F.window("instant", length, slide)
+        self._slide_seconds = slide_seconds
+        self._slots = slots
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Aggregate a stream of responses into windows, counting each poll once."""
-        # A watermark needs a zoned time, so the wall clock is read as if it were UTC.
-        instant = F.timestamp_seconds(clock.slot("poll_ts", 1)).alias("instant")
-        polls = summarise(decode_polls(stream)).select("poll_id", "feed", instant, "top_players")
-        if self._lateness is not None:
-            polls = polls.withWatermark("instant", self._lateness)
-        windows = (
-            polls.dropDuplicates(["poll_id", "instant"])
-            .groupBy("feed", self._window)
-            .agg(
-                F.count("*").alias("polls"),
-                F.count_if(self._rule.busy()).alias("busy_polls"),
-                F.max("top_players").alias("peak"),
-                F.avg("top_players").alias("mean_top"),
-            )
-        )
-        start = clock.slot_start(F.unix_seconds("window.start"), 1).alias("window_start")
-        return windows.select("feed", start, *_FIGURES)
-
-    def merge(self, changed_windows: DataFrame) -> None:
-        """Record the new figures of the windows that a micro-batch has changed."""
-        changed_windows.write.mode("append").parquet(self._path)
+    def fold(self, polls: DataFrame) -> DataFrame:
+        """Add new polls to the slots of their days."""
+        stored = self.table.read(dates_of=polls)
+        slot = clock.slot("poll_ts", self._slide_seconds)
+        new = poll_figures(polls, self._rule).withColumn("slot", slot).select(*stored.columns)
+        return merge_figures(new.union(stored), "feed", "slot", "day")
 
     def read(self) -> DataFrame:
-        """One row per feed and window with a poll, those still open included.
-
-        A window only ever gains polls, so its row with the most of them is the current one.
-        """
-        if not files.find(self._spark, self._path):
-            return empty_table(self._spark, _UPDATES)
-        updates = self._spark.read.schema(_UPDATES).parquet(self._path)
-        return (
-            updates.groupBy("feed", "window_start")
-            .agg(F.max(F.struct(*_FIGURES)).alias("current"))
-            .select("feed", "window_start", "current.*")
+        """One row per feed and window with a poll, those still open included."""
+        firsts = F.explode(F.sequence(F.col("slot") - self._slots + 1, "slot"))
+        windows = merge_figures(self.table.read().withColumn("first", firsts), "feed", "first")
+        return windows.select(
+            "feed",
+            clock.slot_start("first", self._slide_seconds).alias("window_start"),
+            "polls",
+            "busy_polls",
+            "peak",
+            (F.col("sum_top") / F.col("polls")).alias("mean_top"),
         )

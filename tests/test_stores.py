@@ -61,6 +61,26 @@ def test_journal_ignores_an_unfinished_batch(spark, tmp_path):
     assert rows(journal.read(after=1)) == [(2, MONDAY)]
 
 
+def test_an_old_journal_has_no_more_folders_than_a_young_one(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path), SCHEMA, "day", key=["id"], spans=(4, 16))
+    folders = []
+    for number in range(1, 19):
+        batch = frame(spark, [(0, MONDAY), (number, TUESDAY)], SCHEMA)
+        journal.append(journal.unseen(batch))
+        folders.append(len(list(tmp_path.glob("version=*"))))
+    assert folders[-1] <= folders[2] and max(folders) < 8
+    assert rows(journal.read(), "id") == [(number,) for number in range(19)]
+    assert rows(journal.read(after=14), "id") == [(15,), (16,), (17,), (18,)]
+
+
+def test_a_journal_passes_over_replaced_folders_of_earlier_runs(spark, tmp_path):
+    for number in range(5):
+        journal = Journal(spark, str(tmp_path), SCHEMA, "day", key=["id"], spans=(2, 4))
+        journal.append(frame(spark, [(number, MONDAY)], SCHEMA))
+    assert len(list(tmp_path.glob("version=*"))) == 5
+    assert rows(journal.read()) == [(number, MONDAY) for number in range(5)]
+
+
 def test_partitioned_snapshot_replaces_only_the_dates_written(spark, tmp_path):
     snapshot = Snapshot(spark, str(tmp_path), SCHEMA, "day")
     snapshot.replace(frame(spark, [(1, MONDAY), (2, TUESDAY)], SCHEMA))

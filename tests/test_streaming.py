@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from lobbylens.plans.directory import ServerDirectory
 from lobbylens.queries import inputs
 from lobbylens.sources.deliveries import cut_deliveries
-from lobbylens.sources.landing import land_responses, stream_responses
+from lobbylens.sources.landing import land_at_once, land_responses, stream_responses
 from lobbylens.sources.text_log import append_log, stream_log
 from lobbylens.streaming import follow
 from lobbylens.streaming.alarms import SilentFeeds
@@ -44,14 +44,42 @@ def test_sliding_windows_count_late_and_repeated_polls_once(spark, awkward_dir,
     assert_matches_sql(job.read(), "stream_sliding_peaks", awkward_dir)
 
 
-def test_lateness_bounds_the_state_of_sliding_windows(spark, tmp_path):
-    polls = [response(day, at(f"2024-01-{day} 12:00"), body(("A", 1))) for day in range(10, 30)]
-    land_responses(frame(spark, polls, "poll_responses"), str(tmp_path / "in"))
-    job = SlidingPeaks(spark, str(tmp_path / "out"), lateness="2 hours")
-    query = follow(stream_responses(spark, str(tmp_path / "in")), job, str(tmp_path / "progress"))
-    query.awaitTermination()
-    assert job.read().count() == 20 * 4
-    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [1, 4]
+def test_sliding_windows_count_polls_that_are_years_late(spark, tmp_path):
+    times = [at("2024-01-10 12:00"), at("2021-05-05 05:05"), at("1970-01-01")]
+    job = SlidingPeaks(spark, str(tmp_path))
+    for number in (0, 1, 2, 2):
+        stored = set(tmp_path.rglob("*.parquet"))
+        job.merge(
+            frame(spark, [response(number, times[number], body(("A", 11)))], "poll_responses")
+        )
+    assert set(tmp_path.rglob("*.parquet")) == stored
+    windows = rows(job.read().drop("feed"))
+    assert [window[1:] for window in windows] == [(1, 1, 11, 11.0)] * 12
+    assert windows[0][0] == at("1969-12-31 23:15")
+
+
+def test_recipients_edited_in_mid_stream_get_the_next_alert(spark, tmp_path):
+    landing, feeds = str(tmp_path / "in"), str(tmp_path / "feeds")
+    polls = [response(n, at(f"2024-01-01 1{n}:00"), body(("A", 11))) for n in range(2)]
+
+    def edit_and_land(recipients: str, responses: list[tuple]) -> None:
+        frame(spark, [("1/map", 1, "map", recipients)], "feeds").write.parquet(feeds, "overwrite")
+        land_at_once(frame(spark, responses, "poll_responses"), landing)
+
+    # The addresses are made up.
+    edit_and_land("a@example.com", polls[:1])
+    job = LiveMonitor(spark, str(tmp_path / "out"), feeds)
+    query = follow(stream_responses(spark, landing), job, str(tmp_path / "progress"), "1 second")
+    try:
+        query.processAllAvailable()
+        edit_and_land("b@example.com,c@example.com", polls)
+        # The first wait can end on a listing that began before the delivery.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    sent = [(0, "a@example.com"), (1, "b@example.com"), (1, "c@example.com")]
+    assert rows(job.outbox.read(), "poll_id", "recipient") == sent
 
 
 def test_alerts_and_errors_may_arrive_in_any_order_and_again(spark, awkward_dir, tmp_path):
