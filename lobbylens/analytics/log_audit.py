@@ -61,6 +61,19 @@ def rebuild_polls_from_log(log: DataFrame, wording: Wording = DEFAULT_WORDING) -
     )
 
 
+def stray_lines(
+    log: DataFrame, rule: AlertRule = DEFAULT_RULE, wording: Wording = DEFAULT_WORDING
+) -> DataFrame:
+    """The non-blank lines that are neither a fixed message, a player count nor an ERROR record."""
+    line = F.col("line")
+    info = log_line.message(line, "INFO")
+    fixed = info.isin(wording.idle, wording.active, wording.alert, wording.limit_notice(rule))
+    fits = log_line.is_record(line) & (
+        info.isNull() | fixed | log_line.message_players(info).isNotNull()
+    )
+    return log.where((F.trim(line) != "") & ~fits)
+
+
 def log_misreads(log: DataFrame) -> DataFrame:
     """The lines whose count the reports invent, or whose server name they cut or lose."""
     reported, true = F.col("reported_name"), F.col("true_name")

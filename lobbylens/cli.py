@@ -2,22 +2,26 @@
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lobbylens.plans.directory import ServerDirectory
+from lobbylens.plans.history import PollHistory, ReportHistory
 from lobbylens.plans.intake import PollArchive
+from lobbylens.plans.log_table import LogTable, recover_polls
 from lobbylens.plans.monitor import run_monitor
 from lobbylens.plans.report import monitor_and_report, refresh_reports
 from lobbylens.queries import catalog
-from lobbylens.rules import DEFAULT_RULE, AlertRule
+from lobbylens.rules import DEFAULT_RULE, DEFAULT_WORDING, AlertRule, Wording
 from lobbylens.session import build_session
 from lobbylens.sources import tables
 from lobbylens.sources.landing import stream_responses
-from lobbylens.sources.text_log import stream_log
+from lobbylens.sources.text_log import scan_log, stream_log
 from lobbylens.streaming import follow
 from lobbylens.streaming.alarms import SilentFeeds
-from lobbylens.streaming.logs import LiveReports
+from lobbylens.streaming.logs import DeliveryOutcomes, LiveReports
 from lobbylens.streaming.monitor import FeedStatus, LiveMonitor, PollSummaries
 from lobbylens.streaming.sessions import ServerSessions
 from lobbylens.streaming.sliding import SlidingPeaks
@@ -25,24 +29,34 @@ from lobbylens.streaming.sliding import SlidingPeaks
 _PLAIN_STREAMS = {
     "archive": PollArchive,
     "directory": ServerDirectory,
+    "history": PollHistory,
     "summaries": PollSummaries,
     "sessions": ServerSessions,
     "silence": SilentFeeds,
 }
-_STREAMS = ["monitor", "reports", "status", "sliding-peaks", *_PLAIN_STREAMS]
+_LOG_SOURCES = {
+    "reports": stream_log,
+    "deliveries": lambda spark, folder: LogTable(spark, folder).stream(),
+}
+_STREAMS = ["monitor", "status", "sliding-peaks", *_PLAIN_STREAMS, *_LOG_SOURCES]
 
 
 def _table(spark: SparkSession, path: str | None, schema: str) -> DataFrame | None:
     return None if path is None else spark.read.schema(schema).parquet(path)
 
 
+def _wording(args: argparse.Namespace) -> Wording:
+    return Wording(**{name: getattr(args, f"{name}_text") for name in asdict(DEFAULT_WORDING)})
+
+
 def _monitor_options(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {
         "threshold": args.threshold,
         "daily_limit": args.daily_limit,
-        "feeds": _table(spark, args.feeds, tables.FEEDS),
+        "feeds": args.feeds,
         "quota_files": _table(spark, args.quota_files, tables.QUOTA_FILES),
         "log_dir": args.log or f"{args.output}/log",
+        "wording": _wording(args),
     }
 
 
@@ -59,7 +73,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     options = _monitor_options(spark, args)
     feeds, rule = options["feeds"], AlertRule(args.threshold, args.daily_limit)
     if args.job == "monitor":
-        job = LiveMonitor(spark, args.output, feeds, options["log_dir"], rule)
+        job = LiveMonitor(spark, args.output, feeds, options["log_dir"], rule, options["wording"])
         if options["quota_files"] is not None:
             job.start_from(options["quota_files"])
     elif args.job == "reports":
@@ -68,14 +82,38 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         known = tables.empty_table(spark, tables.FEEDS) if feeds is None else feeds
         job = FeedStatus(spark, args.output, known, rule)
     elif args.job == "sliding-peaks":
-        job = SlidingPeaks(spark, args.output, rule, args.lateness)
+        job = SlidingPeaks(spark, args.output, rule)
+    elif args.job == "deliveries":
+        job = DeliveryOutcomes(spark, args.output, options["wording"])
     else:
         job = _PLAIN_STREAMS[args.job](spark, args.output)
-    source = stream_log if args.job == "reports" else stream_responses
+    source = _LOG_SOURCES.get(args.job, stream_responses)
     progress_dir = f"{args.output}/progress/{args.job}"
     follow(source(spark, args.input), job, progress_dir, args.every).awaitTermination()
 
 
+def _load_log(spark: SparkSession, args: argparse.Namespace) -> None:
+    LogTable(spark, args.output).load(args.input)
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    rule = AlertRule(daily_limit=args.daily_limit)
+    polls = recover_polls(spark, args.input, args.output, rule, _wording(args))
+    polls.write.parquet(f"{args.output}/recovered_polls")
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    history = ReportHistory(spark, args.output)
+    if args.log is not None:
+        history.refresh(scan_log(spark, args.log))
+    if args.as_of is not None:
+        history.as_of(args.as_of).show(truncate=60)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    PollHistory(spark, args.output).compact(args.cutoff)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = catalog()[args.name](spark, args.data)
     if args.output is None:
@@ -90,6 +128,13 @@ def _count(text: str) -> int:
     return int(text)
 
 
+def _add_wording_arguments(command: argparse.ArgumentParser) -> None:
+    texts = command.add_argument_group("a poller's own wording")
+    for name, text in asdict(DEFAULT_WORDING).items():
+        option = f"--{name.replace('_', '-')}-text"
+        texts.add_argument(option, default=text, metavar="TEXT", help=f"default: {text}")
+
+
 def _add_monitor_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("input", help="folder in which the input lands")
     command.add_argument("output", help="folder for the job's tables; reuse it to resume")
@@ -98,6 +143,7 @@ def _add_monitor_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--feeds", help="Parquet table of feeds and their recipients")
     command.add_argument("--quota-files", help="Parquet table of counter files to start from")
     command.add_argument("--log", help="text log to append to (default: OUTPUT/log)")
+    _add_wording_arguments(command)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -114,13 +160,37 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("output", help="folder for the report tables")
     report.set_defaults(run=_report)
 
-    stream = commands.add_parser("stream", help="follow landed responses, or for reports the log")
+    stream = commands.add_parser(
+        "stream", help="follow landed responses; for reports a text log, for deliveries a log table"
+    )
     stream.add_argument("job", choices=_STREAMS)
     _add_monitor_arguments(stream)
     stream.add_argument("--every", help='keep running, e.g. "5 minutes" (default: catch up, stop)')
-    stream.add_argument("--lateness", help='sliding-peaks: ignore polls this late, e.g. "7 days"')
     stream.set_defaults(run=_stream)
 
+    load = commands.add_parser("load-log", help="add a text log's new lines to a numbered table")
+    load.add_argument("input", help="a folder of feed=<name> folders, or one poller's log")
+    load.add_argument("output", help="Parquet table that can stand in for activity_log")
+    load.set_defaults(run=_load_log)
+
+    recover = commands.add_parser("recover", help="rebuild the polls from a text log")
+    recover.add_argument("input", help="a folder of feed=<name> folders, or one poller's log")
+    recover.add_argument("output", help="new folder for recovered_polls and stray_lines")
+    recover.add_argument("--daily-limit", type=_count, default=DEFAULT_RULE.daily_limit)
+    _add_wording_arguments(recover)
+    recover.set_defaults(run=_recover)
+
+    history = commands.add_parser("report-history", help="keep or show past days' reports")
+    history.add_argument("output", help="folder for the report_history table")
+    history.add_argument("--log", help="text log to refresh the table from")
+    history.add_argument("--as-of", type=date.fromisoformat, help="print this date's first rows")
+    history.set_defaults(run=_history)
+
+    compact = commands.add_parser("compact", help="fold the old polls of a history into hours")
+    compact.add_argument("output", help="output folder of `stream history`")
+    compact.add_argument("cutoff", type=date.fromisoformat, help="first date to keep whole")
+    compact.set_defaults(run=_compact)
+
     purposes = "\n".join(f"{name}: {query.__doc__}" for name, query in catalog().items())
     query = commands.add_parser(
         "query",

@@ -172,6 +172,12 @@ def mark_current(ledger: DataFrame) -> DataFrame:
 
 
 def counter_files(ledger: DataFrame) -> DataFrame:
-    """``feed, content``: the counter file from which a poller could carry on with each feed."""
-    content = F.concat_ws("\n", "sent", "day").alias("content")
-    return mark_current(ledger).where("is_current").select("feed", content)
+    """``feed, content``: the counter file from which a poller could carry on with each feed.
+
+    It holds the day of the feed's last poll. A saved counter can be dated ahead, and a poller that
+    found such a date would start the day's quota afresh; so it counts only for a feed without
+    polls.
+    """
+    latest = F.max(F.struct("last_ts", "day", "sent"))
+    content = F.concat_ws("\n", latest["sent"], latest["day"])
+    return ledger.groupBy("feed").agg(content.alias("content"))

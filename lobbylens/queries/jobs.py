@@ -7,6 +7,7 @@ what it stored.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,12 @@ from lobbylens.operators.polls import poll_activity
 from lobbylens.operators.reports import label_peaks, label_reports
 from lobbylens.plans import intake, report
 from lobbylens.plans.directory import ServerDirectory
+from lobbylens.plans.history import PollHistory, ReportHistory
+from lobbylens.plans.log_table import recover_polls
 from lobbylens.plans.monitor import Monitor, Outbox, run_monitor, write_log
 from lobbylens.queries import inputs
+from lobbylens.rules import Wording
+from lobbylens.sources.counters import scan_counter_files, write_counter_files
 from lobbylens.sources.deliveries import cut_deliveries
 from lobbylens.sources.landing import land_responses
 from lobbylens.sources.scratch import materialize, scratch_folder, temporary_folder
@@ -26,6 +31,7 @@ from lobbylens.sources.text_log import append_log
 
 # An archived line stays one line when it is read back, even if it holds a carriage return.
 _LINE_END = "\n"
+_LAST_CUTOFF = date(2024, 3, 11)
 
 
 @contextmanager
@@ -86,17 +92,52 @@ def monitor_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monitor_quota_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts used per feed and day, after the polls are merged into the saved counters."""
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     monitor = Monitor(spark, scratch_folder(spark, "monitor"))
     monitor.start_from(inputs.quota_files(spark, data_dir))
     monitor.merge(inputs.responses(spark, data_dir))
-    return quota.mark_current(monitor.ledger.read())
+    return monitor.ledger.read()
+
+
+def monitor_quota_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts used per feed and day, after the polls are merged into the saved counters."""
+    return quota.mark_current(_ledger(spark, data_dir))
 
 
 def export_counter_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's current count as a counter file, for handing the feed back to its poller."""
-    return quota.counter_files(monitor_quota_ledger(spark, data_dir))
+    """Each feed's current count as a written counter file, for handing it back to its poller."""
+    folder = scratch_folder(spark, "counters")
+    write_counter_files(quota.counter_files(_ledger(spark, data_dir)), folder)
+    return scan_counter_files(spark, folder).select("feed", "content")
+
+
+def monitor_log_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polls recovered from the text log that the monitor wrote in a poller's own wording."""
+    wording = Wording("All quiet :|", "Crowd spotted", "Mail on its way", "No mail (limit 4).")
+    folder = scratch_folder(spark, "round-trip")
+    decisions = materialize(quota.classify_polls(poll_activity(inputs.polls(spark, data_dir))))
+    write_log(decisions, f"{folder}/log", wording=wording)
+    message = F.when(F.col("active"), wording.active).otherwise(wording.idle).alias("message")
+    return recover_polls(spark, f"{folder}/log", folder, wording=wording).select(
+        "feed", "poll_ts", message, "active", "top_server", "top_players", "alerted"
+    )
+
+
+def compact_poll_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history after three deliveries, with the polls before 11 March 2024 folded."""
+    history = PollHistory(spark, scratch_folder(spark, "history"))
+    deliveries = cut_deliveries(inputs.responses(spark, data_dir), "landed_ts", 3)
+    for number, delivery in enumerate(deliveries, start=1):
+        history.merge(delivery)
+        history.compact(_LAST_CUTOFF - timedelta(weeks=len(deliveries) - number))
+    return history.read()
+
+
+def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that the daily reports have shown, with the dates on which they showed it."""
+    history = ReportHistory(spark, scratch_folder(spark, "reports"))
+    history.refresh(inputs.log(spark, data_dir))
+    return history.read()
 
 
 def monitor_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ class Wording:
 
     def limit_notice(self, rule: AlertRule) -> str:
         """The text logged for an active poll that gives no alert."""
-        return self.no_alert.format(limit=rule.daily_limit)
+        return self.no_alert.replace("{limit}", str(rule.daily_limit))
 
 
 DEFAULT_RULE = AlertRule()

@@ -1,22 +1,32 @@
 """The text log: UTF-8 files in one ``feed=<name>`` folder per feed."""
 
+from codecs import BOM_UTF8
 from collections.abc import Sequence
 from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lobbylens.sources import files
+from lobbylens.sources.scratch import materialize
 
 _SCHEMA = "value string, feed string"
 
 
-def _as_lines(text: DataFrame) -> DataFrame:
+def _scan(spark: SparkSession, path: str, line_end: str | None) -> DataFrame:
+    if files.find(spark, f"{path}/feed=*"):
+        return spark.read.schema(_SCHEMA).text(path, lineSep=line_end)
+    text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
+    return text.withColumn("feed", F.lit(PurePosixPath(path).name))
+
+
+def _as_lines(text: DataFrame, *extra: Column) -> DataFrame:
     # Spark files an empty partition value under its null folder; a feed is never null.
     return text.select(
         F.coalesce("feed", F.lit("")).alias("feed"),
         F.col("_metadata.file_name").alias("file"),
         F.col("value").alias("line"),
+        *extra,
     )
 
 
@@ -26,10 +36,66 @@ def scan_log(spark: SparkSession, path: str, line_end: str | None = None) -> Dat
     A single file, or a folder without feed folders, is one poller's log, and its name is the feed.
     Any line break ends a line unless ``line_end`` names one.
     """
-    if files.find(spark, f"{path}/feed=*"):
-        return _as_lines(spark.read.schema(_SCHEMA).text(path, lineSep=line_end))
-    text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
-    return _as_lines(text.withColumn("feed", F.lit(PurePosixPath(path).name)))
+    return _as_lines(_scan(spark, path, line_end))
+
+
+def scan_numbered_log(spark: SparkSession, path: str) -> DataFrame:
+    """Read the finished lines of a log as ``feed, file, line_no, log_id, line``.
+
+    LF, CRLF and a lone CR end a line, and a last line without a break is left for a later scan.
+    ``log_id`` is a hash of the feed and the file's path within the log, so both numbers stay as
+    they are while the file grows. The files must not be compressed.
+
+    A large file is read in many splits. Each numbers its own lines, and only their counts meet.
+    """
+    depth = len([name for root in files.find(spark, path) for name in root.split("/") if name])
+    names = F.array_remove(F.split("_metadata.file_path", "/"), "")
+    records = materialize(
+        _as_lines(
+            _scan(spark, path, "\n"),
+            F.xxhash64("feed", F.slice(names, depth + 1, F.size(names))).alias("log_id"),
+            F.col("_metadata.file_size").alias("size"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("record"),
+        )
+    )
+    ended = F.split(F.regexp_replace("line", r"\r\z", ""), "\r")
+    whole_file = Window.partitionBy("log_id")
+    # The reader drops a byte order mark, and gives a last record whether or not a break ends it.
+    unread = F.max("size").over(whole_file) - F.sum("bytes").over(whole_file)
+    is_open = ~unread.isin(0, len(BOM_UTF8)) & (F.col("split") == F.max("split").over(whole_file))
+    splits = (
+        records.groupBy("log_id", "split", "size", "feed", "file")
+        .agg(
+            F.sum(F.size(ended)).alias("lines"),
+            F.sum(F.octet_length("line") + 1).alias("bytes"),
+            F.max("record").alias("last"),
+        )
+        .select(
+            "log_id",
+            "split",
+            "feed",
+            F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file"),
+            (F.sum("lines").over(whole_file.orderBy("split")) - F.col("lines")).alias("before"),
+            F.when(is_open, F.col("last")).alias("open_record"),
+        )
+    )
+    pieces = F.split("line", "\r")
+    finished = F.when(
+        F.col("record") == F.col("open_record"), F.slice(pieces, 1, F.size(pieces) - 1)
+    )
+    in_split = Window.partitionBy("log_id", "split").orderBy("record")
+    return (
+        records.drop("feed", "file")
+        .join(splits, ["log_id", "split"])
+        .withColumn("lines", finished.otherwise(ended))
+        .withColumn(
+            "before", F.col("before") + F.sum(F.size("lines")).over(in_split) - F.size("lines")
+        )
+        .select("feed", "file", "before", "log_id", F.posexplode("lines").alias("pos", "line"))
+        .withColumn("line_no", F.col("before") + F.col("pos") + 1)
+        .select("feed", "file", "line_no", "log_id", "line")
+    )
 
 
 def stream_log(spark: SparkSession, folder: str) -> DataFrame:
