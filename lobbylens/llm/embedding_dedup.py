@@ -9,6 +9,8 @@ member.
 
 import math
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from lobbylens.operators.groups import look_up, with_totals
 from lobbylens.sources.scratch import materialize
 
 _CELL_BITS = 32
+# A ball's largest radius as a share of the threshold angle. Under a half, all its members are
+# linked, and so are those of two balls whose centres are no further apart than the remaining fifth.
+_BALL_SHARE = 0.4
 # Radians by which a computed angle may be off. Closer calls are left to the plain cosine.
 _ROUNDING = 1e-6
 
@@ -27,20 +32,23 @@ def _dot(left: str, right: str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def _with_norm(vector: str) -> Column:
+    return F.struct(F.col(vector).alias("vector"), F.sqrt(_dot(vector, vector)).alias("norm"))
+
+
 def _cosine(left: str, right: str) -> Column:
-    """Of two columns of ``vector, norm`` structs."""
+    """Of two columns made by :func:`_with_norm`."""
     norms = F.col(f"{left}.norm") * F.col(f"{right}.norm")
-    return _dot(f"{left}.vector", f"{right}.vector") / norms
+    return F.try_divide(_dot(f"{left}.vector", f"{right}.vector"), norms)
 
 
 def _comparable(vectors: DataFrame) -> DataFrame:
     """``vec_id, scope, own`` for each id that has a label and a direction."""
-    norm = F.sqrt(_dot("embedding", "embedding"))
-    own = F.struct(F.col("embedding").alias("vector"), norm.alias("norm"))
+    own = _with_norm("embedding")
     scope = F.xxhash64("label", F.size("embedding"))
     return (
         vectors.dropna(subset=["vec_id", "label"])
-        .where(norm.between(1e-150, 1e150))
+        .where(own["norm"].between(1e-150, 1e150))
         .groupBy("vec_id")
         .agg(F.min(F.struct(scope.alias("scope"), own.alias("own"))).alias("least"))
         .select("vec_id", "least.*")
@@ -50,18 +58,23 @@ def _comparable(vectors: DataFrame) -> DataFrame:
 def _into_balls(vectors: DataFrame, max_radius: float) -> DataFrame:
     """Add ``ball``, its smallest id, with its ``centre`` and each member's ``offset`` from that.
 
-    One vector of each narrow hyperplane cell, drawn by lot, is the centre for all that lie close to
-    it. Any other vector is the centre for its exact copies.
+    The mean direction of each narrow hyperplane cell is the centre for all its vectors that lie
+    close to it, so a large group of near copies draws the centre into its midst. Any other vector
+    is the centre for its exact copies.
     """
     cells = vectors.withColumn("cell", hyperplane_signs("own.vector", 1, _CELL_BITS, seed=0)[0])
-    led = with_totals(
-        materialize(cells), "scope", "cell", leader=F.min_by("own", F.xxhash64("vec_id"))
-    )
-    close = F.col("angle") <= max_radius
-    centred = led.withColumn("angle", F.acos(F.least(_cosine("own", "leader"), F.lit(1.0)))).select(
-        *vectors.columns,
-        F.when(close, F.col("leader.vector")).otherwise(F.col("own.vector")).alias("centre"),
-        F.when(close, F.col("angle")).otherwise(0.0).alias("offset"),
+    mean = Summarizer.mean(array_to_vector(F.col("own.vector")), weightCol=1 / F.col("own.norm"))
+    mean = vector_to_array(mean).cast(vectors.schema["own"].dataType["vector"].dataType)
+    close = F.col("cosine") >= math.cos(max_radius)
+    centred = (
+        with_totals(materialize(cells), "scope", "cell", mean=mean)
+        .withColumn("middle", _with_norm("mean"))
+        .withColumn("cosine", _cosine("own", "middle"))
+        .select(
+            *vectors.columns,
+            F.when(close, F.col("mean")).otherwise(F.col("own.vector")).alias("centre"),
+            F.when(close, F.acos(F.least("cosine", F.lit(1.0)))).otherwise(0.0).alias("offset"),
+        )
     )
     return with_totals(materialize(centred), "scope", "centre", ball=F.min("vec_id"))
 
@@ -85,8 +98,7 @@ def near_duplicate_vectors(
         raise ValueError("threshold must lie between 0 and 1")
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding", "label")
     reach = math.acos(threshold)
-    # With a third of the reach, a cluster no wider than that is settled without any doubt.
-    members = materialize(_into_balls(_comparable(vectors), reach / 3))
+    members = materialize(_into_balls(_comparable(vectors), reach * _BALL_SHARE))
     balls = materialize(
         members.groupBy(F.col("ball").alias("node"), "scope").agg(
             F.first("centre").alias("vector"),

@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from lobbylens.llm import queries
+from lobbylens.llm import embedding_dedup, queries
 from lobbylens.llm.embedding_dedup import near_duplicate_vectors
-from lobbylens.llm.nn_descent import Descent
+from lobbylens.llm.nn_descent import Descent, find_links
 from tests.llm.support import components, table
 from tests.support import assert_same, rows
 
@@ -59,6 +59,22 @@ def test_descent_and_audit_mend_poor_seeds(clustered):
     assert recall(Descent(bucket_size=48, tables=2, recall=0.95, settled=1)) >= 0.95
 
 
+def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
+    chance, searched = np.random.default_rng(2), []
+    vectors = (chance.standard_normal(64) + 0.1 * chance.standard_normal((20_000, 64))).astype("f")
+
+    def watched_search(balls, *settings):
+        searched.append(balls.count())
+        return find_links(balls, *settings)
+
+    monkeypatch.setattr(embedding_dedup, "find_links", watched_search)
+    found = near_duplicate_vectors(
+        table(spark, [(n, v, 1) for n, v in enumerate(vectors)], COLUMNS)
+    )
+    assert rows(found, *RESULT) == [(n, 19_999, 0, n == 0) for n in range(20_000)]
+    assert searched[0] < 1000
+
+
 def test_odd_vectors(spark):
     same, nan, inf, long = [1.0, 2.0], float("nan"), float("inf"), [1.0] * 50_000
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 2.0]]
