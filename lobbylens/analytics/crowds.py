@@ -32,14 +32,18 @@ def game_concurrency(
 ) -> DataFrame:
     """A game's players across its feeds at marks ``step`` seconds apart.
 
-    At each mark a feed counts with its latest poll that is less than ``max_age`` seconds old. Every
-    poll offers itself to the few marks it could serve, so no grid is built and none is joined.
+    At each mark a feed counts with its latest poll that is less than ``max_age`` seconds old. The
+    last poll up to each mark offers itself to the few marks it could serve, so no grid is joined.
     """
     slot = clock.slot("poll_ts", step)
+    first_mark = slot + (F.col("poll_ts") > clock.slot_start(slot, step)).cast("int")
+    poll = F.struct(*POLL_ORDER, server_list.total(F.col("players")).alias("total"))
     age = F.col("mark_ts") - F.col("poll_ts")
     offers = (
         snapshots(polls)
-        .select("feed", *POLL_ORDER, server_list.total(F.col("players")).alias("total"))
+        .groupBy("feed", first_mark)
+        .agg(F.max(poll).alias("last"))
+        .select("feed", "last.*")
         .withColumn("mark", F.explode(F.sequence(slot, slot + (max_age + step - 1) // step)))
         .withColumn("mark_ts", clock.slot_start("mark", step))
         .where((age >= clock.span(0)) & (age < clock.span(max_age)))

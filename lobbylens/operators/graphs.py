@@ -70,9 +70,12 @@ def page_rank(
     # A weightless loop keeps a node that no link leads to in every sum.
     loops = nodes.select("node", "node", F.lit(0.0))
 
-    # Nothing is left to adapt, and replanning after each of many short stages would take longest.
-    with using(nodes.sparkSession, {"spark.sql.adaptive.enabled": False}):
-        matrix = materialize(spread(weighted.union(loops), "source"))
+    # All steps are of one size, so adaptive execution sizes them once instead of replanning each.
+    spark, sized = nodes.sparkSession, materialize(weighted.union(loops).hint("rebalance"))
+    partitions = max(sized.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions}
+    with using(spark, settings):
+        matrix = materialize(spread(sized, "source"))
         masses, previous_total = nodes.select("node", F.lit(1.0).alias("mass")), 0.0
         shrinkage = damping**_STEPS_PER_CHECKPOINT
         while True:
