@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lobbylens.sources import files
+from lobbylens.sources.tables import QUOTA_FILES, empty_table
+
 
 def write_counter_files(counters: DataFrame, folder: str) -> None:
     """Write each ``feed, content`` row, and a final line break, into a new folder."""
@@ -11,8 +14,10 @@ def write_counter_files(counters: DataFrame, folder: str) -> None:
 
 def scan_counter_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files as a ``quota_files`` table."""
-    files = spark.read.schema("value string, feed string").text(folder, wholetext=True)
-    return files.select(
+    if not files.find(spark, f"{folder}/feed=*"):
+        return empty_table(spark, QUOTA_FILES)
+    texts = spark.read.schema("value string, feed string").text(folder, wholetext=True)
+    return texts.select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.coalesce("feed", F.lit("")).alias("feed"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("saved_ts"),
