@@ -76,23 +76,25 @@ def page_rank(
     settings = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions}
     with using(spark, settings):
         matrix = materialize(spread(sized, "source"))
-        masses, previous_total = nodes.select("node", F.lit(1.0).alias("mass")), 0.0
-        shrinkage = damping**_STEPS_PER_CHECKPOINT
+        # This start gives a closed group of nodes its final total, so only the shares must settle.
+        masses = nodes.select("node", F.lit(1 / (1 - damping)).alias("mass"))
         while True:
             for _ in range(_STEPS_PER_CHECKPOINT):
                 masses = _hand_on(matrix, masses)
             masses = materialize(masses)
-            total = masses.agg(F.sum("mass")).first()[0] or 1.0
-            # Masses only ever grow, so the growth of their total bounds what is still missing.
-            if (total - previous_total) * shrinkage / (1 - shrinkage) <= tolerance * total:
-                return masses.select("node", (F.col("mass") / total).alias("score"))
-            previous_total = total
+            total, change = masses.agg(F.sum("mass"), F.sum("change")).first()
+            # Each step changes at most ``damping`` times what the step before it did.
+            if total is None or change * damping / (1 - damping) <= tolerance * total:
+                return masses.select("node", (F.col("mass") / F.lit(total)).alias("score"))
 
 
 def _hand_on(matrix: DataFrame, masses: DataFrame) -> DataFrame:
-    sources = masses.withColumnRenamed("node", "source").hint("shuffle_hash")
+    """One step: each node's new ``mass``, and its ``change`` from the old one on its own loop."""
+    sources = masses.select(F.col("node").alias("source"), "mass").hint("shuffle_hash")
+    new = 1 + F.sum(F.col("weight") * F.col("mass"))
+    old = F.max(F.when(F.col("source") == F.col("target"), F.col("mass")))
     return (
         matrix.join(sources, "source")
         .groupBy(F.col("target").alias("node"))
-        .agg((1 + F.sum(F.col("weight") * F.col("mass"))).alias("mass"))
+        .agg(new.alias("mass"), F.abs(new - old).alias("change"))
     )
