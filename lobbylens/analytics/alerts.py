@@ -104,15 +104,14 @@ def alert_follow_through(
     """What a recipient would have found on joining the named server ``wait`` seconds later.
 
     The feed's first poll in the following ``patience`` seconds tells. Alerts and polls are joined
-    on slots of that length, so a poll meets only a handful of alerts.
+    on slots of that length, so a poll meets only a handful of alerts. The join is an inner one,
+    which lets adaptive execution deal a crowded slot's polls out over many tasks.
     """
     summaries = materialize(_tops(polls, "top_server", "names", "players"))
     alert = ["poll_id", "feed", "poll_ts", "top_server", "top_players"]
     opens = F.col("poll_ts") + clock.span(wait)
     first_slot = clock.slot(opens, patience)
-    alerts = quota.due_alerts(summaries.select(*alert), rule).withColumn(
-        "slot", F.explode(F.array(first_slot, first_slot + 1))
-    )
+    alerts = quota.due_alerts(summaries.select(*alert), rule).select(*alert)
     later = summaries.select(
         F.col("feed").alias("later_feed"),
         clock.slot("poll_ts", patience).alias("later_slot"),
@@ -129,10 +128,13 @@ def alert_follow_through(
     players = server_list.players_of(F.col("names"), F.col("players"), F.col("top_server"))
     finding = F.struct("later_ts", "later_poll_id", players.alias("later_players"))
     followed = (
-        alerts.hint("shuffle_hash")
-        .join(later, in_time, "left")
+        alerts.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+        .hint("shuffle_hash")
+        .join(later, in_time)
+        .select(*alert, finding.alias("finding"))
+        .unionByName(alerts, allowMissingColumns=True)
         .groupBy(*alert)
-        .agg(F.min(F.when(F.col("later_ts").isNotNull(), finding)).alias("first"))
+        .agg(F.min("finding").alias("first"))
         .select(*alert, "first.later_poll_id", "first.later_players")
     )
     outcome = (

@@ -1,18 +1,21 @@
 """Hot keys are spread over tasks, and spreading them changes no result."""
 
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lobbylens.analytics.alerts import alert_follow_through
 from lobbylens.operators import quota
 from lobbylens.operators.groups import with_totals
+from lobbylens.operators.polls import decode_polls
 from lobbylens.operators.timeline import SLICE_SETTING
 from lobbylens.queries import catalog
 from lobbylens.session import using
 from lobbylens.sources.text_log import append_log, scan_log
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, at, body, frame, response, rows
 
 POLLS = 20_000
 
@@ -75,6 +78,18 @@ def test_one_feeds_log_is_written_by_many_tasks(spark, one_hot_day, tmp_path):
     assert largest_share(scan_log(spark, str(tmp_path)), "file") < 0.3
 
 
+def test_a_crowded_quarter_hour_after_an_alert_is_searched_by_many_tasks(fine_grained, capsys):
+    noon = at("2024-01-01 12:00")
+    responses = [response(0, noon, body(("A", 20)))]
+    for number in range(1, POLLS):
+        time = noon + timedelta(minutes=30, seconds=number % 900)
+        responses.append(response(number, time, body(("A", number % 7))))
+    followed = alert_follow_through(decode_polls(frame(fine_grained, responses, "poll_responses")))
+    assert [tuple(row)[-3:] for row in followed.collect()] == [(900, 4, "faded")]
+    followed.explain()
+    assert "Join(skew=true)" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "name",
     ["server_identities", "server_lead_share", "map_transitions", "similar_feeds", "busy_spells"],
