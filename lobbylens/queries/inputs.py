@@ -5,18 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from lobbylens.operators.activity import read_activity
 from lobbylens.operators.polls import decode_polls
 from lobbylens.operators.records import read_readings
-from lobbylens.session import tune
 from lobbylens.sources.tables import read_table
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of raw responses."""
-    return read_table(tune(spark), data_dir, "poll_responses")
+    return read_table(spark, data_dir, "poll_responses")
 
 
 def log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pollers' log lines."""
-    return read_table(tune(spark), data_dir, "activity_log")
+    return read_table(spark, data_dir, "activity_log")
 
 
 def feeds(spark: SparkSession, data_dir: str) -> DataFrame:

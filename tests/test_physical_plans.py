@@ -43,3 +43,11 @@ def test_reports_read_only_feed_and_line(final_plan):
 @pytest.mark.parametrize("name", ["top_servers", "trending_feeds", "recipient_daily_digest"])
 def test_top_rows_are_limited_before_the_shuffle(final_plan, name):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(name))
+
+
+@pytest.mark.parametrize("name", ["busiest_server", "peak_heatmap"])
+def test_a_query_leaves_the_callers_settings_alone(spark, awkward_dir, name):
+    session = spark.newSession()
+    before = session.conf.getAll
+    catalog()[name](session, awkward_dir).collect()
+    assert session.conf.getAll == before
