@@ -81,9 +81,8 @@ def learn_languages(
     counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(counts) > min(MAX_LANGUAGES, max_rows):
         raise ValueError(f"lang has more than {min(MAX_LANGUAGES, max_rows)} different values")
-    if not counts or not (
-        excerpts := _excerpts(_sample(labelled, counts, max_rows // len(counts)))
-    ):
+    excerpts = _excerpts(_sample(labelled, counts, max_rows // len(counts))) if counts else None
+    if not excerpts:
         return LanguageIdentifier((), None)
 
     languages, numbers = np.unique(excerpts["lang"], return_inverse=True)

@@ -143,14 +143,10 @@ class _Search:
             return F.struct(F.xxhash64(node, F.lit(round_)).alias("lot"), F.col(node).alias("node"))
 
         links = graph.where(self.linked)
-        ballots = links.groupBy("node").agg(
-            F.min(
-                F.least(ticket("node"), ticket("other"))
-            ).alias("hub"), F.count("*").alias("links")
-        )
-        hubs = ballots.where(
-            F.col("links") >= self.descent.neighbours
-        ).select("hub.node").distinct()
+        choice = F.min(F.least(ticket("node"), ticket("other")))
+        ballots = links.groupBy("node").agg(choice.alias("hub"), F.count("*").alias("links"))
+        enlarged = F.col("links") >= self.descent.neighbours
+        hubs = ballots.where(enlarged).select("hub.node").distinct()
         seats = links.join(hubs, "node").select(
             F.xxhash64(F.lit("hub"), "node").alias("meeting"), F.col("other").alias("node")
         )

@@ -144,9 +144,8 @@ def train(
         words, bounds = _pick((indexes, word_bounds), batch)
         features, feature_bounds = _pick(word_bags, words)
         bounds, wanted = feature_bounds[bounds], classes[batch]
-        features[: bounds[unknown]], wanted[:unknown] = chance.integers(
-            buckets, size=bounds[unknown]
-        ), 0
+        features[: bounds[unknown]] = chance.integers(buckets, size=bounds[unknown])
+        wanted[:unknown] = 0
 
         sizes = np.diff(bounds)
         shares = (1 / np.maximum(sizes, 1)).astype(np.float32)
