@@ -5,16 +5,26 @@ vectors that are very close are first gathered into *balls*, small enough for al
 be linked, and the descent runs on the balls. By the triangle inequality, two balls are mostly
 linked in all their members or in none, and only the pairs of balls in doubt are compared member by
 member.
+
+Balls and the descent work on *coarse* vectors of one byte per component. The angle lost to that
+rounding is added to the radii, so it changes no link. Full vectors are read again only for the
+members of the balls in doubt.
 """
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lobbylens.llm import ragged
+from lobbylens.llm.frames import broadcast_if_small
 from lobbylens.llm.nn_descent import Descent, find_links, hyperplane_signs
+from lobbylens.llm.texts import as_struct, by_slices
 from lobbylens.operators.graphs import connected_components
 from lobbylens.operators.groups import look_up, with_totals
 from lobbylens.sources.scratch import materialize
@@ -25,6 +35,8 @@ _CELL_BITS = 32
 _BALL_SHARE = 0.4
 # Radians by which a computed angle may be off. Closer calls are left to the plain cosine.
 _ROUNDING = 1e-6
+# What tells the row that stands for an id from others with that id.
+_ROW = ["vec_id", "scope", "digest"]
 
 
 def _dot(left: str, right: str) -> Column:
@@ -42,41 +54,97 @@ def _cosine(left: str, right: str) -> Column:
     return F.try_divide(_dot(f"{left}.vector", f"{right}.vector"), norms)
 
 
+def round_to_bytes(vectors: pa.Array) -> pa.StructArray:
+    """Each direction as a ``vector`` of bytes, and the ``error`` in radians that rounding makes."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    bounds = ragged.bounds_of(lengths)
+
+    def norms(values: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.add.reduceat(values**2, bounds[:-1]))
+
+    exact = pc.list_flatten(vectors).to_numpy().astype(float)
+    exact *= np.repeat(127 / np.maximum.reduceat(np.abs(exact), bounds[:-1]), lengths)
+    rounded = np.rint(exact)
+    before, after = (values / np.repeat(norms(values), lengths) for values in (exact, rounded))
+    return as_struct(
+        vector=pa.ListArray.from_arrays(bounds.astype(np.int32), rounded.astype(np.int8)),
+        error=2 * np.arcsin(norms(before - after) / 2),
+    )
+
+
+def _coarse(vector: Column | str) -> Column:
+    return by_slices(round_to_bytes, "vector array<tinyint>, error double")(vector)
+
+
 def _comparable(vectors: DataFrame) -> DataFrame:
-    """``vec_id, scope, own`` for each id that has a label and a direction."""
+    """``vec_id, scope, digest, own`` for each row that has an id, a label and a direction."""
     own = _with_norm("embedding")
-    scope = F.xxhash64("label", F.size("embedding"))
+    scope = F.xxhash64("label", F.size("embedding")).alias("scope")
     return (
         vectors.dropna(subset=["vec_id", "label"])
         .where(own["norm"].between(1e-150, 1e150))
+        .select("vec_id", scope, F.xxhash64("embedding").alias("digest"), own.alias("own"))
+    )
+
+
+def _into_cells(comparable: DataFrame) -> DataFrame:
+    """Per id, ``scope, digest``, the coarse ``vector, error`` and a narrow hyperplane ``cell``."""
+    return (
+        comparable.withColumn("coarse", _coarse("own.vector"))
         .groupBy("vec_id")
-        .agg(F.min(F.struct(scope.alias("scope"), own.alias("own"))).alias("least"))
+        .agg(F.min(F.struct("scope", "digest", "coarse.vector", "coarse.error")).alias("least"))
         .select("vec_id", "least.*")
+        .withColumn("cell", hyperplane_signs("vector", 1, _CELL_BITS, seed=0)[0])
+    )
+
+
+def _middles(cells: DataFrame) -> DataFrame:
+    """``scope, cell, middle``: the coarse mean direction of each cell with several vectors."""
+    shared = cells.groupBy("scope", "cell").count().where(F.col("count") > 1).drop("count")
+    weight = 1 / _with_norm("vector")["norm"]
+    mean = Summarizer.mean(array_to_vector(F.col("vector").cast("array<double>")), weightCol=weight)
+    return (
+        look_up(cells, shared, "scope", "cell", how="semi")
+        .groupBy("scope", "cell")
+        .agg(vector_to_array(mean).alias("mean"))
+        .withColumn("mean", _coarse("mean")["vector"])
+        .select("scope", "cell", _with_norm("mean").alias("middle"))
     )
 
 
-def _into_balls(vectors: DataFrame, max_radius: float) -> DataFrame:
-    """Add ``ball``, its smallest id, with its ``centre`` and each member's ``offset`` from that.
+def _into_balls(cells: DataFrame, max_radius: float) -> DataFrame:
+    """Add ``ball``, its smallest id, with its ``centre`` and a bound on each member's ``offset``.
 
-    The mean direction of each narrow hyperplane cell is the centre for all its vectors that lie
-    close to it, so a large group of near copies draws the centre into its midst. Any other vector
-    is the centre for its exact copies.
+    The middle of a cell is the centre for all its vectors that lie close to it, so a large group of
+    near copies draws the centre into its midst. Any other vector is centred on its coarse form. If
+    even that is too far from it, only its exact copies share its ball.
     """
-    cells = vectors.withColumn("cell", hyperplane_signs("own.vector", 1, _CELL_BITS, seed=0)[0])
-    mean = Summarizer.mean(array_to_vector(F.col("own.vector")), weightCol=1 / F.col("own.norm"))
-    mean = vector_to_array(mean).cast(vectors.schema["own"].dataType["vector"].dataType)
-    close = F.col("cosine") >= math.cos(max_radius)
+    cosine = F.coalesce(_cosine("own", "middle"), F.lit(0.0))
+    to_middle = F.acos(F.least(cosine, F.lit(1.0))) + F.col("error")
+    close = F.col("to_middle") <= max_radius
     centred = (
-        with_totals(materialize(cells), "scope", "cell", mean=mean)
-        .withColumn("middle", _with_norm("mean"))
-        .withColumn("cosine", _cosine("own", "middle"))
+        look_up(cells, _middles(cells), "scope", "cell")
+        .withColumn("own", _with_norm("vector"))
+        .withColumn("to_middle", to_middle)
         .select(
-            *vectors.columns,
-            F.when(close, F.col("mean")).otherwise(F.col("own.vector")).alias("centre"),
-            F.when(close, F.acos(F.least("cosine", F.lit(1.0)))).otherwise(0.0).alias("offset"),
+            *_ROW,
+            F.when(close, F.col("middle.vector")).otherwise(F.col("vector")).alias("centre"),
+            F.when(close, F.col("to_middle")).otherwise(F.col("error")).alias("offset"),
+            F.when(F.col("error") > max_radius, F.col("digest")).alias("apart"),
         )
     )
-    return with_totals(materialize(centred), "scope", "centre", ball=F.min("vec_id"))
+    return with_totals(materialize(centred), "scope", "centre", "apart", ball=F.min("vec_id"))
+
+
+def _full_vectors(comparable: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
+    """``ball, vec_id, own`` for the members of the balls at either end of ``links``."""
+    ends = links.select(F.explode(F.array("node", "other")).alias("ball")).distinct()
+    wanted = materialize(look_up(members.select("ball", *_ROW), ends, "ball", how="semi"))
+    return (
+        comparable.join(broadcast_if_small(wanted, wanted.count()), _ROW)
+        .select("ball", "vec_id", "own")
+        .dropDuplicates(["vec_id"])
+    )
 
 
 def near_duplicate_vectors(
@@ -98,7 +166,8 @@ def near_duplicate_vectors(
         raise ValueError("threshold must lie between 0 and 1")
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding", "label")
     reach = math.acos(threshold)
-    members = materialize(_into_balls(_comparable(vectors), reach * _BALL_SHARE))
+    comparable = _comparable(vectors)
+    members = materialize(_into_balls(materialize(_into_cells(comparable)), reach * _BALL_SHARE))
     balls = materialize(
         members.groupBy(F.col("ball").alias("node"), "scope").agg(
             F.first("centre").alias("vector"),
@@ -110,10 +179,10 @@ def near_duplicate_vectors(
 
     in_all_members = 2 * F.col("angle") - F.col("gap") <= reach
     certain = links.where(in_all_members).select("node", "other")
-    seated = members.select("ball", "vec_id", "own")
+    in_doubt = links.where(~in_all_members).select("node", "other")
+    seated = materialize(_full_vectors(comparable, members, in_doubt))
     confirmed = materialize(
-        links.where(~in_all_members)
-        .join(seated.toDF("node", "vec_id", "own"), "node")
+        in_doubt.join(seated.toDF("node", "vec_id", "own"), "node")
         .join(seated.toDF("other", "other_id", "partner"), "other")
         .where(_cosine("own", "partner") >= threshold)
         .groupBy("node", "other", "vec_id")

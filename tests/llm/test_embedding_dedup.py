@@ -1,10 +1,11 @@
 """Near-duplicate vectors against comparing all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lobbylens.llm import embedding_dedup, queries
-from lobbylens.llm.embedding_dedup import near_duplicate_vectors
+from lobbylens.llm.embedding_dedup import near_duplicate_vectors, round_to_bytes
 from lobbylens.llm.nn_descent import Descent, find_links
 from tests.llm.support import components, table
 from tests.support import assert_same, rows
@@ -32,9 +33,8 @@ def clustered(spark):
     ids = np.arange(len(vectors))
     labels = (ids % 9 == 0).astype(int)
     directions = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
-    linked = (
-        directions @ directions.T >= 0.93
-    ) & (labels[:, None] == labels) & (ids[:, None] != ids)
+    comparable = (labels[:, None] == labels) & (ids[:, None] != ids)
+    linked = comparable & (directions @ directions.T >= 0.93)
     roots = components(ids.tolist(), zip(*np.nonzero(linked)))
     expected = [(n, linked[n].sum(), root, n == root) for n, root in roots.items()]
     return table(spark, zip(ids, vectors, labels), COLUMNS, "ball", "scope", "kept"), expected
@@ -75,6 +75,29 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypa
     assert searched[0] < 1000
 
 
+def test_rounding_to_bytes_reports_the_angle_that_it_loses():
+    chance = np.random.default_rng(4)
+    vectors = [scale * chance.standard_normal(n) for n in (1, 3, 900) for scale in (1e-99, 1, 1e99)]
+    for exact, coarse in zip(vectors, round_to_bytes(pa.array(vectors)).to_pylist()):
+        cosine = exact @ coarse["vector"] / np.linalg.norm(exact) / np.linalg.norm(coarse["vector"])
+        assert coarse["error"] == pytest.approx(np.arccos(min(cosine, 1)), abs=1e-7)
+
+
+def test_rounding_to_bytes_changes_no_link(spark):
+    def turned(angle: float) -> list[float]:
+        return [float(np.cos(angle)), float(np.sin(angle))]
+
+    # The vectors on either side of the threshold round to the same bytes, and so do the spiky ones.
+    reach = np.arccos(0.93)
+    inside, outside = turned(reach - 1e-5), turned(reach + 1e-5)
+    spiky, unlike = ([1.0] + [small] * 20_000 for small in (0.003, -0.003))
+    given = [(1, turned(0), 1), (2, inside, 1), (3, turned(0), 2), (4, outside, 2)]
+    given += [(5, spiky, 3), (6, spiky, 3), (7, unlike, 3), given[1]]
+    found = near_duplicate_vectors(table(spark, given, COLUMNS))
+    expected = [(1, 1, 1), (2, 1, 1), (2, 1, 1), (3, 0, 3), (4, 0, 4)]
+    assert rows(found, *RESULT[:3]) == [*expected, (5, 1, 5), (6, 1, 5), (7, 0, 7)]
+
+
 def test_odd_vectors(spark):
     same, nan, inf, long = [1.0, 2.0], float("nan"), float("inf"), [1.0] * 50_000
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 2.0]]
