@@ -7,8 +7,8 @@ trained on from the final text.
 """
 
 import hashlib
-from collections.abc import Callable, Collection, Iterator, Sequence
-from itertools import groupby, islice, pairwise
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -19,14 +19,17 @@ from pyspark.sql.types import StructType
 
 from lobbylens.llm import chat_template
 from lobbylens.llm.chat_template import Turn
+from lobbylens.llm.frames import broadcast_if_small
+from lobbylens.operators.groups import look_up
+from lobbylens.sources.scratch import materialize
 
 Template = Callable[[Sequence[Turn]], str]
 
-_FORMATTED = """conv_id long, stretch long, part int, text string, rewrites_history boolean,
-    turns array<struct<
+_FORMATTED = """conv_id long, stretch long, part int, whole boolean, text string,
+    rewrites_history boolean, turns array<struct<
         role: string, start: int, end: int, text_start: int, text_end: int, loss: boolean>>"""
-_DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
-    formatted_chars long, rewrites_history boolean"""
+_DIGEST = """digest struct<n_turns: long, turns_sha256: string, loss_chars: long,
+    loss_sha256: string, formatted_chars: long, rewrites_history: boolean>"""
 
 _STRETCH_TURNS = 1 << 16
 _ROWS_AT_ONCE = 128
@@ -34,6 +37,8 @@ _ROWS_AT_ONCE = 128
 
 def _shared_length(left: str, right: str) -> int:
     """The length of the longest common prefix, by bisection."""
+    if right.startswith(left):
+        return len(left)
     low, high = 0, min(len(left), len(right))
     while low < high:
         middle = (low + high + 1) // 2
@@ -89,20 +94,28 @@ def _map_records(
 
 
 def _parts(conversations: DataFrame, max_turns: int) -> DataFrame:
-    """``conv_id, stretch, part, turns``, with at most ``max_turns`` turns a row, in order."""
+    """``conv_id, stretch, part, whole, turns``, with at most ``max_turns`` turns a row, in order."""
     turns = conversations.select(
         F.col("conv_id").cast("long"),
         F.expr(f"coalesce(turn div {_STRETCH_TURNS}, 0)").alias("stretch"),
         "turn",
         *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
     )
+    stretched = materialize(
+        turns.where(F.col("stretch") != 0).groupBy("conv_id").agg(F.lit(True).alias("stretched"))
+    )
     order = Window.partitionBy("conv_id", "stretch").orderBy(
         F.asc_nulls_last("turn"), "role", "text"
     )
+    closes = F.lead("stretch").over(order).isNull() & F.col("stretched").isNull()
     return (
-        turns.withColumn("place", F.row_number().over(order) - 1)
+        look_up(turns, broadcast_if_small(stretched, stretched.count()), "conv_id")
+        .withColumns({"place": F.row_number().over(order) - 1, "closes": closes})
         .groupBy("conv_id", "stretch", F.floor(F.col("place") / max_turns).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
+        .agg(
+            ((F.min("place") == 0) & F.bool_or("closes")).alias("whole"),
+            F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"),
+        )
     )
 
 
@@ -114,14 +127,14 @@ def format_conversations(
 ) -> DataFrame:
     """Format a ``conv_id, turn, role, text`` table into training examples.
 
-    Returns ``conv_id, stretch, part, text, rewrites_history`` and ``turns``: each turn's role, its
-    offsets in code points (see :func:`locate_turns`), and whether its text is under the ``loss``
-    mask.
+    Returns ``conv_id, stretch, part, whole, text, rewrites_history`` and ``turns``: each turn's
+    role, its offsets in code points (see :func:`locate_turns`), and whether its text is under the
+    ``loss`` mask.
 
     A conversation is one example unless it is very long. It is cut wherever its turn numbers reach
     a multiple of 65,536, so that each such ``stretch`` can go to another task, and a stretch is cut
     into a new ``part`` after every ``max_turns`` turns. No turn is lost, and each example is
-    formatted on its own.
+    formatted on its own. One that holds all its conversation's turns, in stretch 0, is ``whole``.
 
     A null role or text is empty. Turns without a number come last in stretch 0. Ties are ordered by
     role and text, and repeated rows are repeated turns. Rows without a ``conv_id`` are one
@@ -141,30 +154,47 @@ def format_conversations(
     return _map_records(_parts(conversations, max_turns), format_parts, _FORMATTED)
 
 
-def _digest(examples: Iterator[dict]) -> Iterator[dict]:
+def _digest(examples: Iterable[dict]) -> dict:
+    """The counts and digests of one conversation, from its examples in order."""
+    all_turns, loss_text = hashlib.sha256(), hashlib.sha256()
+    totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}
+    for example in examples:
+        for role, text in chat_template.parse(example["text"]):
+            all_turns.update(f"{role}\n{text}\n".encode())
+            totals["n_turns"] += 1
+        for turn in filter(itemgetter("loss"), example["turns"]):
+            text = chat_template.unescape(example["text"][turn["text_start"] : turn["text_end"]])
+            loss_text.update(text.encode())
+            totals["loss_chars"] += len(text)
+        totals["formatted_chars"] += len(example["text"])
+        totals["rewrites_history"] |= example["rewrites_history"]
+    return totals | {"turns_sha256": all_turns.hexdigest(), "loss_sha256": loss_text.hexdigest()}
+
+
+def _digest_whole(examples: Iterator[dict]) -> Iterator[dict]:
+    """Put its digest in the place of each example that is a whole conversation."""
+    for example in examples:
+        if example["whole"]:
+            yield {"conv_id": example["conv_id"], "digest": _digest([example])}
+        else:
+            yield example
+
+
+def _digest_rest(examples: Iterator[dict]) -> Iterator[dict]:
     for conv_id, parts in groupby(examples, itemgetter("conv_id")):
-        all_turns, loss_text = hashlib.sha256(), hashlib.sha256()
-        totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}
-        for part in parts:
-            for role, text in chat_template.parse(part["text"]):
-                all_turns.update(f"{role}\n{text}\n".encode())
-                totals["n_turns"] += 1
-            for turn in filter(itemgetter("loss"), part["turns"]):
-                text = chat_template.unescape(part["text"][turn["text_start"] : turn["text_end"]])
-                loss_text.update(text.encode())
-                totals["loss_chars"] += len(text)
-            totals["formatted_chars"] += len(part["text"])
-            totals["rewrites_history"] |= part["rewrites_history"]
-        digests = {"turns_sha256": all_turns.hexdigest(), "loss_sha256": loss_text.hexdigest()}
-        yield {"conv_id": conv_id} | totals | digests
+        first = next(parts)
+        yield {"conv_id": conv_id, "digest": first["digest"] or _digest(chain([first], parts))}
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
     """Per conversation, what a reader gets out of examples in the default template.
 
     ``turns_sha256`` covers role, line break, text and line break of each turn parsed from the text,
-    and ``loss_sha256`` the unescaped text under the loss mask. A digest cannot be split, so a
-    conversation's examples stream past it in order; they are never held together.
+    and ``loss_sha256`` the unescaped text under the loss mask. A whole conversation is read where
+    it lies, so its text is not shuffled. A digest cannot be split, so the examples of any other
+    stream past it in order; they are never held together.
     """
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "stretch", "part")
-    return _map_records(ordered, _digest, _DIGESTS)
+    reduced = _map_records(formatted, _digest_whole, f"{_FORMATTED}, {_DIGEST}")
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "stretch", "part")
+    digests = _map_records(ordered, _digest_rest, f"conv_id long, {_DIGEST}")
+    return digests.select("conv_id", "digest.*")

@@ -26,6 +26,9 @@ _AMBIGUOUS = re.compile("|".join(map(re.escape, [*_CONTROLS, *_CHARACTERS])))
 
 def escape(text: str) -> str:
     """Replace the first character of each control string, and of what looks like an escape."""
+    # Three searches for a character cost far less than the pattern, and most texts have none.
+    if "&" not in text and "<" not in text and "[" not in text:
+        return text
     return _AMBIGUOUS.sub(lambda found: _ESCAPES[found[0][0]] + found[0][1:], text)
 
 

@@ -95,5 +95,14 @@ def test_odd_and_long_conversations_are_read_back(spark):
         assert found[conv_id][1:5] == (len(turns), digests[0], len(answers), digests[1])
 
 
+def test_only_an_uncut_conversation_is_whole(spark):
+    numbers = {1: [0, 1], 2: [0, 1, 2], 3: [0, 70_000], 4: [-70_000, 0], None: [0, 70_000]}
+    records = [(conv_id, n, "user", "hi") for conv_id, turns in numbers.items() for n in turns]
+    formatted = format_conversations(table(spark, records, COLUMNS, "whole"), max_turns=2)
+    assert [example.conv_id for example in formatted.where("whole").collect()] == [1]
+    counts = {conv_id: row.n_turns for conv_id, row in by_id(read_back(formatted)).items()}
+    assert counts == {conv_id: len(turns) for conv_id, turns in numbers.items()}
+
+
 def test_empty_table(spark):
     assert read_back(format_conversations(table(spark, [], COLUMNS))).isEmpty()
