@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbylens.llm import ragged
-from lobbylens.llm.frames import broadcast_if_small
+from lobbylens.llm.frames import broadcast_if_small, freeing_shuffles
 from lobbylens.llm.nn_descent import Descent, find_links, hyperplane_signs
 from lobbylens.llm.texts import as_struct, by_slices
 from lobbylens.operators.graphs import connected_components
@@ -136,6 +136,15 @@ def _into_balls(cells: DataFrame, max_radius: float) -> DataFrame:
     return with_totals(materialize(centred), "scope", "centre", "apart", ball=F.min("vec_id"))
 
 
+def _as_points(members: DataFrame) -> DataFrame:
+    """A point of the descent for each ball, with the ball's ``size``."""
+    return members.groupBy(F.col("ball").alias("node"), "scope").agg(
+        F.first("centre").alias("vector"),
+        (F.max("offset") + _ROUNDING).alias("radius"),
+        F.count("*").alias("size"),
+    )
+
+
 def _full_vectors(comparable: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
     """``ball, vec_id, own`` for the members of the balls at either end of ``links``."""
     ends = links.select(F.explode(F.array("node", "other")).alias("ball")).distinct()
@@ -167,14 +176,10 @@ def near_duplicate_vectors(
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding", "label")
     reach = math.acos(threshold)
     comparable = _comparable(vectors)
-    members = materialize(_into_balls(materialize(_into_cells(comparable)), reach * _BALL_SHARE))
-    balls = materialize(
-        members.groupBy(F.col("ball").alias("node"), "scope").agg(
-            F.first("centre").alias("vector"),
-            (F.max("offset") + _ROUNDING).alias("radius"),
-            F.count("*").alias("size"),
-        )
-    )
+    with freeing_shuffles(vectors.sparkSession):
+        cells = materialize(_into_cells(comparable))
+        members = materialize(_into_balls(cells, reach * _BALL_SHARE))
+        balls = materialize(_as_points(members))
     links, recall = find_links(balls, reach, descent)
 
     in_all_members = 2 * F.col("angle") - F.col("gap") <= reach

@@ -1,10 +1,13 @@
 """DataFrame steps that several corpus operators share."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lobbylens.session import using
+
 BROADCAST_ROWS = 1_000_000
 
 
@@ -13,6 +16,15 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(table) if row_count <= BROADCAST_ROWS else table
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark frees each action's shuffle files as soon as the action has ended.
+
+    It is meant for a chain of materialized steps, which never need those files again. Otherwise
+    they pile up on the executors' disks until a garbage collection happens to find them unused.
+    """
+    return using(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
+
+
 def lot(parts: Column, *columns: Column | str) -> Column:
     """A number from 0 to ``parts - 1`` drawn from the columns, so that retries agree on it."""
     return F.pmod(F.xxhash64(*columns), parts)

@@ -13,9 +13,9 @@ Points are compared only in *meetings*, which come from three sources:
 
 import math
 import warnings
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import Iterator, Tuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +24,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbylens.llm import ragged
-from lobbylens.llm.frames import into_tiles, lot
+from lobbylens.llm.frames import broadcast_if_small, freeing_shuffles, into_tiles, lot
 from lobbylens.llm.texts import by_slices, slices
 from lobbylens.operators.groups import look_up, spread, top_rows, with_totals
 from lobbylens.sources.scratch import materialize
 
 _SEAT = ["meeting", "node"]
+# The chance that a pair at full reach shares no bucket, at which a scope needs no further table.
+_SEED_MISS_CHANCE = 1e-4
+_POINTS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -38,8 +41,9 @@ class Descent:
 
     A list starts with room for ``neighbours`` entries and doubles whenever links fill it. Other
     neighbours are listed only from a cosine of ``horizon`` on, as more distant ones lead nowhere.
-    Seed buckets hold about ``bucket_size`` points, and a round draws up to ``tables`` sets of them.
-    One side of a tile holds about ``tile_size`` points.
+    Seed buckets hold up to about ``bucket_size`` points, and a round draws up to ``tables`` sets of
+    them. Each set shuffles the points once, and larger buckets need fewer sets. A hub's list is
+    compared in tiles with about ``tile_size`` points a side.
 
     The search ends when a round adds no more than the share ``settled`` to the links, and
     ``audit_points`` sampled points have on average the share ``recall`` of their true links. After
@@ -48,7 +52,7 @@ class Descent:
 
     neighbours: int = 8
     horizon: float = 0.5
-    bucket_size: int = 192
+    bucket_size: int = 2048
     tables: int = 16
     tile_size: int = 768
     settled: float = 1e-4
@@ -78,12 +82,15 @@ def _directions(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _close_pairs(left: pa.Table, right: pa.Table, limit: float) -> dict[str, np.ndarray]:
+def _close_pairs(
+    left: pa.RecordBatch, right: pa.RecordBatch, limit: float
+) -> dict[str, np.ndarray]:
     """``node, other, angle, gap`` for the pairs of different points with a gap within ``limit``."""
     radii = left["radius"].to_numpy(), right["radius"].to_numpy()
     widest = limit + radii[0].max() + radii[1].max()
     cosines = _directions(left["vector"]) @ _directions(right["vector"]).T
-    rows, columns = np.nonzero(cosines >= math.cos(min(widest, math.pi)) - 1e-9)
+    within = np.flatnonzero(cosines >= math.cos(min(widest, math.pi)) - 1e-9)
+    rows, columns = np.divmod(within, len(right))
     angles = np.arccos(cosines[rows, columns].clip(-1, 1))
     gaps = angles - (radii[0][rows] + radii[1][columns])
     nodes, others = left["node"].to_numpy()[rows], right["node"].to_numpy()[columns]
@@ -96,27 +103,60 @@ def _close_pairs(left: pa.Table, right: pa.Table, limit: float) -> dict[str, np.
     }
 
 
+def _proposals(
+    left: pa.RecordBatch, right: pa.RecordBatch, reach: float, descent: Descent
+) -> Iterator[pa.RecordBatch]:
+    """Each left point's links and nearest others on the right, a block of points at a time."""
+    limit = max(reach, math.acos(descent.horizon))
+    for first in range(0, len(left), _POINTS_AT_ONCE):
+        pairs = pa.record_batch(_close_pairs(left.slice(first, _POINTS_AT_ONCE), right, limit))
+        pairs = pairs.sort_by([(name, "ascending") for name in ("node", "gap", "other")])
+        bounds = np.append(np.flatnonzero(ragged.changes(pairs["node"].to_numpy())), len(pairs))
+        nearest = ragged.places(bounds) < descent.neighbours
+        yield pairs.filter((pairs["gap"].to_numpy() <= reach) | nearest)
+
+
+def _with_parts(seats: DataFrame, part_size: int) -> DataFrame:
+    """Add the number of ``parts`` that each seat's meeting is dealt into."""
+    return with_totals(materialize(seats), "meeting", parts=F.ceil(F.count("*") / part_size))
+
+
+def _seed_plans(points: DataFrame, reach: float, descent: Descent) -> DataFrame:
+    """``scope, bits, tables``: how finely and how often each scope is cut into buckets."""
+    bits = F.greatest(F.ceil(F.log2(F.count("*") / descent.bucket_size)), F.lit(0))
+    apart = 1 - F.pow(F.lit(1 - reach / math.pi), bits)
+    enough = F.when(bits > 0, F.ceil(math.log(_SEED_MISS_CHANCE) / F.log(apart))).otherwise(1)
+    tables = F.least(enough, F.lit(descent.tables))
+    return points.groupBy("scope").agg(
+        bits.cast("int").alias("bits"), tables.cast("int").alias("tables")
+    )
+
+
 class _Search:
     """The steps of one search. A graph has a row ``node, other, angle, gap, round`` per entry."""
 
     def __init__(self, points: DataFrame, reach: float, descent: Descent) -> None:
         self.points, self.reach, self.descent = points, reach, descent
         self.linked = F.col("gap") <= reach
-        largest_scope = points.groupBy("scope").count().agg(F.max("count")).first()[0] or 1
-        self.bits = max(0, math.ceil(math.log2(largest_scope / descent.bucket_size)))
-        # Enough tables that a pair at full reach is very likely to share a bucket in one of them.
-        apart = 1 - (1 - reach / math.pi) ** self.bits
-        self.tables = min(descent.tables, math.ceil(math.log(1e-4, apart))) if apart else 1
+        plans = materialize(_seed_plans(points, reach, descent))
+        scopes, bits, tables = plans.agg(F.count("*"), F.max("bits"), F.max("tables")).first()
+        self.plans = broadcast_if_small(plans, scopes)
+        self.bits, self.tables = bits or 0, tables or 1
 
     def seed_meetings(self, round_: int) -> DataFrame:
         """Hyperplane buckets. A crowded one is dealt into parts, differently in every table."""
         signs = hyperplane_signs("vector", self.tables, self.bits, seed=round_ + 1)
-        coded = self.points.select("node", "scope", signs.alias("signs"))
-        seats = coded.select("node", "scope", F.posexplode("signs")).select(
-            F.xxhash64(F.lit("bucket"), "scope", "pos", "col").alias("meeting"), "node"
+        own_bits = F.expr("code % shiftleft(1L, bits)")
+        meeting = F.xxhash64(F.lit("bucket"), "scope", "table", own_bits)
+        seats = (
+            self.points.select("node", "scope", signs.alias("signs"))
+            .join(self.plans, "scope")
+            .select("*", F.posexplode(F.slice("signs", 1, "tables")).alias("table", "code"))
+            .select(meeting.alias("meeting"), "node")
         )
         part = lot(F.col("parts"), *_SEAT, F.lit(round_))
-        return into_tiles(self._with_parts(seats), _SEAT, part, F.array(part))
+        crowd = 2 * self.descent.bucket_size
+        return into_tiles(_with_parts(seats, crowd), _SEAT, part, F.array(part))
 
     def neighbour_meetings(self, graph: DataFrame, round_: int) -> DataFrame:
         """Each point's nearest listed or listing neighbours, if one of them is new."""
@@ -151,25 +191,22 @@ class _Search:
             F.xxhash64(F.lit("hub"), "node").alias("meeting"), F.col("other").alias("node")
         )
         all_parts = F.sequence(F.lit(0), F.col("parts") - 1)
-        return into_tiles(self._with_parts(seats), _SEAT, lot(F.col("parts"), "node"), all_parts)
-
-    def _with_parts(self, seats: DataFrame) -> DataFrame:
-        parts = F.ceil(F.count("*") / self.descent.tile_size)
-        return with_totals(materialize(seats), "meeting", parts=parts)
+        part = lot(F.col("parts"), "node")
+        return into_tiles(_with_parts(seats, self.descent.tile_size), _SEAT, part, all_parts)
 
     def compare(self, tiles: DataFrame, round_: int) -> DataFrame:
         """The entries that the meetings propose: all links, and each point's nearest others."""
-        reach, room = self.reach, self.descent.neighbours
-        limit = max(reach, math.acos(self.descent.horizon))
+        reach, descent = self.reach, self.descent
 
-        def compare_tile(key: tuple, tile: pa.Table) -> pa.Table:
+        def compare_tile(
+            key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
             _, low, high = key
+            tile = pa.concat_batches(list(batches))
             sides = [tile.filter(pc.equal(tile["part"], part)) for part in (low, high)]
             pairings = [sides, sides[::-1]] if low != high and all(sides) else [[tile, tile]]
-            pairs = pa.concat_tables(pa.table(_close_pairs(*both, limit)) for both in pairings)
-            pairs = pairs.sort_by([(name, "ascending") for name in ("node", "gap", "other")])
-            bounds = np.append(np.flatnonzero(ragged.changes(pairs["node"].to_numpy())), len(pairs))
-            return pairs.filter((pairs["gap"].to_numpy() <= reach) | (ragged.places(bounds) < room))
+            for left, right in pairings:
+                yield from _proposals(left, right, reach, descent)
 
         tile = ["meeting", "low", "high"]
         return (
@@ -220,12 +257,8 @@ class _Search:
         return sum(found.values()), float(np.mean(shares or [1]))
 
 
-def find_links(points: DataFrame, reach: float, descent: Descent) -> tuple[DataFrame, float]:
-    """``node, other, angle, gap`` for the links found, in both directions, and the audited recall.
-
-    ``points`` is read many times, so it should be materialized.
-    """
-    search = _Search(points, reach, descent)
+def _descend(search: _Search, descent: Descent) -> tuple[DataFrame, float]:
+    """The graph after the last round, and its audited recall."""
     true_counts = search.true_link_counts()
     graph = materialize(search.keep_nearest(search.compare(search.seed_meetings(0), 0)))
     links, recall = search.audit(graph, true_counts)
@@ -240,6 +273,17 @@ def find_links(points: DataFrame, reach: float, descent: Descent) -> tuple[DataF
             break
     else:
         warnings.warn(
-            f"the neighbour graph has not settled; its recall is {recall:.3f}", stacklevel=2
+            f"the neighbour graph has not settled; its recall is {recall:.3f}", stacklevel=3
         )
+    return graph, recall
+
+
+def find_links(points: DataFrame, reach: float, descent: Descent) -> tuple[DataFrame, float]:
+    """``node, other, angle, gap`` for the links found, in both directions, and the audited recall.
+
+    ``points`` is read many times, so it should be materialized.
+    """
+    with freeing_shuffles(points.sparkSession):
+        search = _Search(points, reach, descent)
+        graph, recall = _descend(search, descent)
     return graph.where(search.linked).drop("round"), recall

@@ -40,10 +40,12 @@ def clustered(spark):
     return table(spark, zip(ids, vectors, labels), COLUMNS, "ball", "scope", "kept"), expected
 
 
-def test_links_and_components_are_those_of_all_pairs(clustered):
+@pytest.mark.parametrize("descent", [Descent(), Descent(bucket_size=50, tile_size=100)])
+def test_links_and_components_are_those_of_all_pairs(spark, clustered, descent):
     vectors, expected = clustered
-    found = near_duplicate_vectors(vectors, descent=Descent(tile_size=100))
-    assert_same(rows(found, *RESULT), expected)
+    settings = spark.conf.getAll
+    assert_same(rows(near_duplicate_vectors(vectors, descent=descent), *RESULT), expected)
+    assert spark.conf.getAll == settings
 
 
 def test_descent_and_audit_mend_poor_seeds(clustered):
