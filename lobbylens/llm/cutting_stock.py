@@ -16,6 +16,8 @@ Pattern = tuple[int, ...]
 
 _SETTLED = 1e-9
 _ROOMS_AT_ONCE = 128
+_HEAD_START = 1.02
+_ROUND_UP_FROM = (0, 0.25, 0.5, 1)
 
 
 def best_pattern(prices: np.ndarray) -> Pattern:
@@ -51,14 +53,15 @@ def best_pattern(prices: np.ndarray) -> Pattern:
 def fractional_cover(demand: np.ndarray, effort: int, rate: float = 0.02) -> dict[Pattern, float]:
     """An approximate solution of the configuration program, by multiplicative weights.
 
-    A length's price starts at the room that it takes. Each step buys the best pattern, as often as
-    covers one portion of some length's demand, and lowers each price in it by the factor
+    A length's price starts at about the room that it takes. Long ones get a head start, so that the
+    pieces left at the end are short and fit together easily. Each step buys the best pattern, as
+    often as covers one portion of some length's demand, and lowers each price in it by the factor
     ``exp(-rate)`` per portion covered. Lengths that lag behind thus become the most attractive.
     All demand is cut into about ``effort`` portions, which bounds the number of steps.
     """
     portion = demand / max(1, effort // max(1, np.count_nonzero(demand)))
     missing = demand.astype(float)
-    prices = np.arange(len(demand)) * (missing > 0).astype(float)
+    prices = np.arange(len(demand)) ** _HEAD_START * (missing > 0)
     cover = Counter()
     while prices.any():
         pattern = best_pattern(prices / prices.max())
@@ -85,18 +88,27 @@ def _best_fit(demand: np.ndarray) -> Counter[Pattern]:
     return Counter(tuple(sorted(lengths)) for lengths in sequences)
 
 
-def plan_sequences(demand: np.ndarray, effort: int = 4096) -> Counter[Pattern]:
-    """How often to use each pattern to hold exactly ``demand[n]`` pieces of each length n.
-
-    The capacity is ``len(demand) - 1``. The fractional cover is rounded down, then up where its
-    pieces are still to be had, largest fractions first. The few pieces left over go by best fit.
-    """
-    cover, left, plan = fractional_cover(demand, effort), demand.copy(), Counter()
-    whole = [(pattern, math.floor(copies)) for pattern, copies in cover.items()]
-    extra = [(pattern, 1) for pattern in sorted(cover, key=lambda p: -(cover[p] % 1))]
+def _rounded(cover: dict[Pattern, float], demand: np.ndarray, up_from: float) -> Counter[Pattern]:
+    """A plan in whole numbers, in which fractions of ``up_from`` and more may be rounded up."""
+    left, plan = demand.copy(), Counter()
+    whole = [(pattern, math.floor(copies)) for pattern, copies in cover.items() if copies >= 1]
+    ranked = sorted(cover, key=lambda pattern: -(cover[pattern] % 1))
+    extra = [(pattern, 1) for pattern in ranked if cover[pattern] % 1 >= up_from]
     for pattern, wanted in whole + extra:
         lengths, times = np.unique(pattern, return_counts=True)
         copies = min(wanted, int((left[lengths] // times).min()))
         plan[pattern] += copies
         left[lengths] -= copies * times
     return plan + _best_fit(left)
+
+
+def plan_sequences(demand: np.ndarray, effort: int = 4096) -> Counter[Pattern]:
+    """How often to use each pattern to hold exactly ``demand[n]`` pieces of each length n.
+
+    The capacity is ``len(demand) - 1``. The fractional cover is rounded down, then up where its
+    pieces are still to be had, largest fractions first. The few pieces left over go by best fit.
+    Rounding up too eagerly can use up the short pieces that would have filled their gaps, so
+    several cut-offs are tried, and the plan with the fewest sequences wins.
+    """
+    cover = fractional_cover(demand, effort)
+    return min((_rounded(cover, demand, up_from) for up_from in _ROUND_UP_FROM), key=Counter.total)

@@ -63,6 +63,12 @@ def test_plan_beats_best_fit_on_its_worst_case():
     assert plan.total() <= 1.005 * 9 * 10**9
 
 
+def test_plan_wastes_almost_nothing_without_short_pieces_to_fill_gaps():
+    lengths = np.random.default_rng(7).integers(300, 1200, 100_000)
+    plan = plan_sequences(np.bincount(lengths, minlength=2049))
+    assert plan.total() <= 1.0005 * lengths.sum() / 2048
+
+
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_documents_come_back_from_their_sequences(spark, vocabulary):
     texts = [None, "", " \n", "It'S  a\u00a0b\x1cc \u0301e\u0301 ΟΔΟΣ 12,5 夜🪁", "x<|endoftext|>y ."]
