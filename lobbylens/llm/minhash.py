@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbylens.llm import ragged
-from lobbylens.llm.frames import broadcast_if_small, into_tiles, lot
+from lobbylens.llm.frames import broadcast_if_small, freeing_shuffles, into_tiles, lot
 from lobbylens.llm.hashing import hash_sequences, hash_windows, mix
 from lobbylens.llm.texts import NOT_SPACE, Texts, as_struct, by_slices
 from lobbylens.operators.graphs import connected_components
@@ -258,19 +258,8 @@ def _links_between_stars(circles: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
-def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for each row of a ``doc_id, text`` table.
-
-    ``component_id`` is the smallest id that a chain of alike documents leads to, and the document
-    with that id is ``kept``. Words lie between ASCII white space and have A-Z lower-cased. A text
-    with too few words for a shingle has its whole word sequence as its only one.
-
-    A null or wordless text has no shingles and is like nothing. A row without an id takes no part:
-    it is kept, in the component null. Rows with the same id get the same component. Other columns
-    are ignored, and an empty table gives an empty result.
-    """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = materialize(_sketches(docs, minhash))
+def _links(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
+    """``doc_id, centre``: enough links to connect all alike documents that share a bucket."""
     usable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     originals = materialize(
         usable.groupBy("digest").agg(
@@ -285,8 +274,24 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     stars = materialize(_confirmed_stars(members, sets, minhash))
     circles = materialize(_divided_circles(members, stars).join(sets, "doc_id"))
     bridges = _links_between_stars(materialize(_without_loners(circles, minhash)), minhash)
+    return copies.union(stars).union(bridges)
+
 
-    roots = connected_components(copies.union(stars).union(bridges)).toDF("doc_id", "root")
+def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for each row of a ``doc_id, text`` table.
+
+    ``component_id`` is the smallest id that a chain of alike documents leads to, and the document
+    with that id is ``kept``. Words lie between ASCII white space and have A-Z lower-cased. A text
+    with too few words for a shingle has its whole word sequence as its only one.
+
+    A null or wordless text has no shingles and is like nothing. A row without an id takes no part:
+    it is kept, in the component null. Rows with the same id get the same component. Other columns
+    are ignored, and an empty table gives an empty result.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    with freeing_shuffles(docs.sparkSession):
+        sketches = materialize(_sketches(docs, minhash))
+        roots = connected_components(_links(docs, sketches, minhash)).toDF("doc_id", "root")
     return look_up(sketches.select("doc_id", "n_shingles"), roots, "doc_id").select(
         "doc_id",
         "n_shingles",
