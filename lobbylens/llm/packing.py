@@ -23,7 +23,6 @@ from lobbylens.sources.scratch import materialize
 
 _ID_BYTES = 4
 _PROBE = b" It's  one\ttwo,\r\n3 4\x0b. .\x0cof the\n"
-_REMEMBERED_WORDS = 1_000_000
 _WORDS_AT_ONCE = 128
 _PIECES_PER_LANE = 50_000
 _SLOTS = ["length", "first", "end", "times", "sequence_id", "offset"]
@@ -33,11 +32,11 @@ class _Encoder:
     """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
     If the tokenizer splits at white space and drops it, a text's ids are those of its words, and a
-    word needs to be tokenized only once. ``known`` remembers a bounded number of them.
+    word needs to be tokenized only once. ``known`` remembers about ``room`` of them.
     """
 
-    def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes]) -> None:
-        self._tokenizer, self._known = tokenizer, known
+    def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes], room: int) -> None:
+        self._tokenizer, self._known, self._room = tokenizer, known, room
         self._by_word = self._tokenize(_PROBE) == b"".join(self._tokenize_words(_PROBE.split()))
 
     def _tokenize(self, text: bytes) -> bytes:
@@ -59,7 +58,7 @@ class _Encoder:
         if not self._by_word:
             return [self._tokenize(text) for text in texts.cut(texts.bounds)]
         # The words met last are mostly rare ones.
-        while len(self._known) > _REMEMBERED_WORDS:
+        while len(self._known) > self._room:
             self._known.popitem()
         spans = texts.words(NOT_SPACE)
         vocabulary, indexes = texts.vocabulary(spans)
@@ -73,14 +72,19 @@ class _Encoder:
 
 
 def cut_into_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    cached_words: int = 1_000_000,
 ) -> DataFrame:
     """``doc_id, piece, start, length, ids`` for the pieces of each row of a ``doc_id, text`` table.
 
     A document is its token ids and then ``end_id``. Only one longer than ``capacity`` is cut, into
     full pieces and a rest. ``ids`` holds little-endian unsigned 32-bit numbers, and ``start``
     counts the document's ids before them. ``tokenizer_file`` is a JSON file of the ``tokenizers``
-    library.
+    library. A Python worker remembers the ids of ``cached_words`` words, at about 200 bytes each;
+    fewer save memory at the cost of time and change no result.
 
     A null or empty text is one piece with ``end_id`` alone. Every row counts, also with a null or
     repeated id. Other columns are ignored.
@@ -93,7 +97,7 @@ def cut_into_pieces(
     end, size = end_id.to_bytes(_ID_BYTES, "little"), capacity * _ID_BYTES
 
     def pieces(column: pa.Array) -> pa.Array:
-        documents = (ids + end for ids in _Encoder(*memory.value)(column))
+        documents = (ids + end for ids in _Encoder(*memory.value, cached_words)(column))
         cut = [[ids[at : at + size] for at in range(0, len(ids), size)] for ids in documents]
         return pa.array(cut, pa.list_(pa.binary()))
 
