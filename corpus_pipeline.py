@@ -46,7 +46,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed, and a null or empty text is the end id alone.
     """
-    return pack(cut_into_pieces(docs, vocabulary_file(PACKING_VOCABULARY)))
+    # The earlier stages have grown the executors' heaps, which leaves less room for Python.
+    return pack(cut_into_pieces(docs, vocabulary_file(PACKING_VOCABULARY), cached_words=300_000))
 
 
 STAGES = [
