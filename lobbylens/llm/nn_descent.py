@@ -116,9 +116,11 @@ def _proposals(
         yield pairs.filter((pairs["gap"].to_numpy() <= reach) | nearest)
 
 
-def _with_parts(seats: DataFrame, part_size: int) -> DataFrame:
-    """Add the number of ``parts`` that each seat's meeting is dealt into."""
-    return with_totals(materialize(seats), "meeting", parts=F.ceil(F.count("*") / part_size))
+def _tiled(seats: DataFrame, part_size: int) -> DataFrame:
+    """Deal each meeting into parts and pair them all, so that any two of its points share a tile."""
+    dealt = with_totals(materialize(seats), "meeting", parts=F.ceil(F.count("*") / part_size))
+    all_parts = F.sequence(F.lit(0), F.col("parts") - 1)
+    return into_tiles(dealt, _SEAT, lot(F.col("parts"), "node"), all_parts)
 
 
 def _seed_plans(points: DataFrame, reach: float, descent: Descent) -> DataFrame:
@@ -144,7 +146,7 @@ class _Search:
         self.bits, self.tables = bits or 0, tables or 1
 
     def seed_meetings(self, round_: int) -> DataFrame:
-        """Hyperplane buckets. A crowded one is dealt into parts, differently in every table."""
+        """Hyperplane buckets. A crowded one is compared in full, a tile at a time."""
         signs = hyperplane_signs("vector", self.tables, self.bits, seed=round_ + 1)
         own_bits = F.expr("code % shiftleft(1L, bits)")
         meeting = F.xxhash64(F.lit("bucket"), "scope", "table", own_bits)
@@ -154,9 +156,7 @@ class _Search:
             .select("*", F.posexplode(F.slice("signs", 1, "tables")).alias("table", "code"))
             .select(meeting.alias("meeting"), "node")
         )
-        part = lot(F.col("parts"), *_SEAT, F.lit(round_))
-        crowd = 2 * self.descent.bucket_size
-        return into_tiles(_with_parts(seats, crowd), _SEAT, part, F.array(part))
+        return _tiled(seats, 2 * self.descent.bucket_size)
 
     def neighbour_meetings(self, graph: DataFrame, round_: int) -> DataFrame:
         """Each point's nearest listed or listing neighbours, if one of them is new."""
@@ -190,9 +190,7 @@ class _Search:
         seats = links.join(hubs, "node").select(
             F.xxhash64(F.lit("hub"), "node").alias("meeting"), F.col("other").alias("node")
         )
-        all_parts = F.sequence(F.lit(0), F.col("parts") - 1)
-        part = lot(F.col("parts"), "node")
-        return into_tiles(_with_parts(seats, self.descent.tile_size), _SEAT, part, all_parts)
+        return _tiled(seats, self.descent.tile_size)
 
     def compare(self, tiles: DataFrame, round_: int) -> DataFrame:
         """The entries that the meetings propose: all links, and each point's nearest others."""

@@ -3,10 +3,12 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from lobbylens.llm import embedding_dedup, queries
+from lobbylens.llm import embedding_dedup, nn_descent, queries
 from lobbylens.llm.embedding_dedup import near_duplicate_vectors, round_to_bytes
 from lobbylens.llm.nn_descent import Descent, find_links
+from lobbylens.sources.scratch import materialize
 from tests.llm.support import components, table
 from tests.support import assert_same, rows
 
@@ -122,3 +124,30 @@ def test_query_returns_every_vector(spark, sample_dir):
     assert rows(found, "vec_id") == rows(
         queries.read_corpus(spark, sample_dir, "embeddings"), "vec_id"
     )
+
+
+def couples_among(vectors: np.ndarray, couples: int, cosine: float) -> np.ndarray:
+    """The vectors' directions, and for the first ``couples`` of them a partner at ``cosine``."""
+    own = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    aside = np.random.default_rng(0).standard_normal(own[:couples].shape)
+    aside -= (aside * own[:couples]).sum(axis=1, keepdims=True) * own[:couples]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return np.concatenate([own, cosine * own[:couples] + np.sqrt(1 - cosine**2) * aside])
+
+
+def search(spark, vectors: np.ndarray, descent: Descent) -> tuple[int, float | None]:
+    """The number of linked pairs found at a cosine of 0.93, and the audited recall."""
+    records = [(n, 0, vector, 0.0) for n, vector in enumerate(vectors)]
+    points = table(spark, records, "node long, scope long, vector array<double>, radius double")
+    links, recall = find_links(materialize(points), float(np.arccos(0.93)), descent)
+    return links.count() // 2, recall
+
+
+def test_all_pairs_of_a_crowded_bucket_meet(spark, monkeypatch):
+    def one_bucket(vectors, tables, bits, seed):
+        return F.array_repeat(F.lit(0).cast("long"), tables)
+
+    monkeypatch.setattr(nn_descent, "hyperplane_signs", one_bucket)
+    vectors = couples_among(np.random.default_rng(5).standard_normal((100, 64)), 100, 0.945)
+    with pytest.warns(UserWarning, match="not settled"):
+        assert search(spark, vectors, Descent(bucket_size=20, tables=1, max_rounds=0)) == (100, 1)
