@@ -163,8 +163,8 @@ def near_duplicate_vectors(
 
     Returns per row ``vec_id``, ``n_links`` (the other vectors linked with it), ``component_id``
     (the smallest id that links lead to), ``kept`` (whether that is its own) and ``audit_recall``,
-    the share of true links found for a sample. No link lies below the threshold in double
-    precision.
+    the share of true links found for a sample, or null if the audited labels have no link between
+    balls. No link lies below the threshold in double precision.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Nor does a null label, nor do vectors of different lengths. A row without an id is kept, in the
@@ -211,6 +211,6 @@ def near_duplicate_vectors(
             (F.col("shared_links") + F.col("own_links")).alias("n_links"),
             component.alias("component_id"),
             component.eqNullSafe(F.col("vec_id")).alias("kept"),
-            F.lit(recall).alias("audit_recall"),
+            F.lit(recall).cast("double").alias("audit_recall"),
         )
     )

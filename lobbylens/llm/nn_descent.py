@@ -33,6 +33,7 @@ _SEAT = ["meeting", "node"]
 # The chance that a pair at full reach shares no bucket, at which a scope needs no further table.
 _SEED_MISS_CHANCE = 1e-4
 _POINTS_AT_ONCE = 256
+_AUDITED_AT_ONCE = 16_384
 
 
 @dataclass(frozen=True)
@@ -41,13 +42,15 @@ class Descent:
 
     A list starts with room for ``neighbours`` entries and doubles whenever links fill it. Other
     neighbours are listed only from a cosine of ``horizon`` on, as more distant ones lead nowhere.
-    Seed buckets hold up to about ``bucket_size`` points, and a round draws up to ``tables`` sets of
-    them. Each set shuffles the points once, and larger buckets need fewer sets. A hub's list is
+    Seed buckets hold about ``bucket_size`` points. A scope gets so many sets of them that two
+    points at an angle of ``reach`` share none with a chance of 1e-4, up to ``tables`` sets a
+    round. Each set shuffles the points once, and larger buckets need fewer sets. A hub's list is
     compared in tiles with about ``tile_size`` points a side.
 
-    The search ends when a round adds no more than the share ``settled`` to the links, and
-    ``audit_points`` sampled points have on average the share ``recall`` of their true links. After
-    ``max_rounds`` it ends with a warning.
+    The audit starts with about ``audit_points`` points, and grows until ``audit_linked`` of them
+    have a link or none is left. The search ends when all sets are drawn, a round adds no more than
+    the share ``settled`` to the links, and the audited points have on average the share ``recall``
+    of their true links. After ``max_rounds`` it ends with a warning.
     """
 
     neighbours: int = 8
@@ -59,6 +62,7 @@ class Descent:
     audit_points: int = 1000
     recall: float = 0.99
     max_rounds: int = 30
+    audit_linked: int = 300
 
 
 def hyperplane_signs(vectors: Column | str, tables: int, bits: int, seed: int) -> Column:
@@ -116,21 +120,40 @@ def _proposals(
         yield pairs.filter((pairs["gap"].to_numpy() <= reach) | nearest)
 
 
+def _count_links(sample: pa.Table, points: DataFrame, reach: float) -> dict[int, int]:
+    """For the points of ``sample`` that have links among ``points``, how many."""
+
+    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch[rows] for batch in batches for rows in slices(batch["vector"])):
+            for scope in np.intersect1d(block["scope"], sample["scope"]):
+                left, right = (
+                    side.filter(pc.equal(side["scope"], scope)) for side in (sample, block)
+                )
+                for first in range(0, len(left), _POINTS_AT_ONCE):
+                    pairs = _close_pairs(left.slice(first, _POINTS_AT_ONCE), right, reach)
+                    nodes, links = np.unique(pairs["node"], return_counts=True)
+                    yield pa.record_batch({"node": nodes, "links": links})
+
+    counts = points.mapInArrow(count_links, "node long, links long")
+    return dict(counts.groupBy("node").sum("links").collect())
+
+
 def _tiled(seats: DataFrame, part_size: int) -> DataFrame:
-    """Deal each meeting into parts and pair them all, so that any two of its points share a tile."""
+    """Deal each meeting into parts and pair them all, so any two of its points share a tile."""
     dealt = with_totals(materialize(seats), "meeting", parts=F.ceil(F.count("*") / part_size))
     all_parts = F.sequence(F.lit(0), F.col("parts") - 1)
     return into_tiles(dealt, _SEAT, lot(F.col("parts"), "node"), all_parts)
 
 
 def _seed_plans(points: DataFrame, reach: float, descent: Descent) -> DataFrame:
-    """``scope, bits, tables``: how finely and how often each scope is cut into buckets."""
+    """``scope, size, bits, tables``: how finely and how often each scope is cut into buckets."""
     bits = F.greatest(F.ceil(F.log2(F.count("*") / descent.bucket_size)), F.lit(0))
     apart = 1 - F.pow(F.lit(1 - reach / math.pi), bits)
     enough = F.when(bits > 0, F.ceil(math.log(_SEED_MISS_CHANCE) / F.log(apart))).otherwise(1)
-    tables = F.least(enough, F.lit(descent.tables))
     return points.groupBy("scope").agg(
-        bits.cast("int").alias("bits"), tables.cast("int").alias("tables")
+        F.count("*").alias("size"),
+        bits.cast("int").alias("bits"),
+        enough.cast("int").alias("tables"),
     )
 
 
@@ -145,15 +168,25 @@ class _Search:
         self.plans = broadcast_if_small(plans, scopes)
         self.bits, self.tables = bits or 0, tables or 1
 
-    def seed_meetings(self, round_: int) -> DataFrame:
-        """Hyperplane buckets. A crowded one is compared in full, a tile at a time."""
-        signs = hyperplane_signs("vector", self.tables, self.bits, seed=round_ + 1)
+    def tables_left(self, rounds: int) -> int:
+        """How many planned tables the largest scope still lacks after so many rounds."""
+        return max(0, self.tables - rounds * self.descent.tables)
+
+    def seed_meetings(self, round_: int, beyond_plan: bool = False) -> DataFrame:
+        """Hyperplane buckets. A crowded one is compared in full, a tile at a time.
+
+        A scope that has had all its planned tables gets more only with ``beyond_plan``.
+        """
+        drawn = 0 if beyond_plan else round_ * self.descent.tables
+        tables = min(self.tables - drawn, self.descent.tables)
+        signs = hyperplane_signs("vector", tables, self.bits, seed=round_ + 1)
+        own_signs = F.slice("signs", 1, F.greatest(F.col("tables") - drawn, F.lit(0)))
         own_bits = F.expr("code % shiftleft(1L, bits)")
         meeting = F.xxhash64(F.lit("bucket"), "scope", "table", own_bits)
         seats = (
             self.points.select("node", "scope", signs.alias("signs"))
             .join(self.plans, "scope")
-            .select("*", F.posexplode(F.slice("signs", 1, "tables")).alias("table", "code"))
+            .select("*", F.posexplode(own_signs).alias("table", "code"))
             .select(meeting.alias("meeting"), "node")
         )
         return _tiled(seats, 2 * self.descent.bucket_size)
@@ -229,57 +262,63 @@ class _Search:
         )
 
     def true_link_counts(self) -> dict[int, int]:
-        """For the audited points that have links, how many, by comparing them with all points."""
-        sample = self.points.orderBy(F.xxhash64("node")).limit(self.descent.audit_points).toArrow()
-        reach = self.reach
-
-        def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (batch[rows] for batch in batches for rows in slices(batch["vector"])):
-                for scope in np.intersect1d(block["scope"], sample["scope"]):
-                    sides = [
-                        side.filter(pc.equal(side["scope"], scope)) for side in (sample, block)
-                    ]
-                    nodes, links = np.unique(
-                        _close_pairs(*sides, reach)["node"], return_counts=True
-                    )
-                    yield pa.record_batch({"node": nodes, "links": links})
-
-        counts = self.points.mapInArrow(count_links, "node long, links long")
-        return dict(counts.groupBy("node").sum("links").collect())
+        """For the audited points that have links, how many, by comparing them with all points.
 
-    def audit(self, graph: DataFrame, true_counts: dict[int, int]) -> tuple[int, float]:
-        """The number of links in the graph, and the audited points' mean share of their links."""
+        A scope that is a single bucket misses no link and would only dilute the evidence on the
+        others, so it is left out if there are others.
+        """
+        plans = self.plans.where(F.col("bits") >= min(self.bits, 1))
+        points = self.points.join(plans, "scope", "semi")
+        total = plans.agg(F.sum("size")).first()[0] or 0
+        counts, first, size = {}, 0, max(1, self.descent.audit_points)
+        while first < total and len(counts) < self.descent.audit_linked:
+            sample = points.where(lot(F.lit(total), "node").between(first, first + size - 1))
+            counts |= _count_links(sample.toArrow(), points, self.reach)
+            first, size = first + size, min(4 * size, _AUDITED_AT_ONCE)
+        return counts
+
+    def audit(self, graph: DataFrame, true_counts: dict[int, int]) -> tuple[int, float | None]:
+        """The number of links in the graph, and any audited points' mean share of theirs."""
         audited = F.when(F.col("node").isin(list(true_counts)), F.col("node"))
         found = dict(graph.where(self.linked).groupBy(audited).count().collect())
         shares = [min(1, found.get(node, 0) / count) for node, count in true_counts.items()]
-        return sum(found.values()), float(np.mean(shares or [1]))
+        return sum(found.values()), float(np.mean(shares)) if shares else None
 
 
-def _descend(search: _Search, descent: Descent) -> tuple[DataFrame, float]:
+def _descend(search: _Search, descent: Descent) -> tuple[DataFrame, float | None]:
     """The graph after the last round, and its audited recall."""
+
+    def too_low(recall: float | None) -> bool:
+        return recall is not None and recall < descent.recall
+
     true_counts = search.true_link_counts()
     graph = materialize(search.keep_nearest(search.compare(search.seed_meetings(0), 0)))
     links, recall = search.audit(graph, true_counts)
     for round_ in range(1, descent.max_rounds + 1):
         meetings = [search.neighbour_meetings(graph, round_), search.hub_meetings(graph, round_)]
-        if recall < descent.recall:
-            meetings.append(search.seed_meetings(round_))
+        if too_low(recall) or search.tables_left(round_):
+            meetings.append(search.seed_meetings(round_, beyond_plan=too_low(recall)))
         proposed = search.compare(reduce(DataFrame.union, meetings), round_)
         graph, before = materialize(search.keep_nearest(graph.union(proposed))), links
         links, recall = search.audit(graph, true_counts)
-        if recall >= descent.recall and links - before <= descent.settled * links:
+        settled = links - before <= descent.settled * links
+        if settled and not too_low(recall) and not search.tables_left(round_ + 1):
             break
     else:
+        audited = "unknown" if recall is None else f"{recall:.3f}"
         warnings.warn(
-            f"the neighbour graph has not settled; its recall is {recall:.3f}", stacklevel=3
+            f"the neighbour graph has not settled; its recall is {audited}, and "
+            f"{search.tables_left(descent.max_rounds + 1)} planned seed tables were not drawn",
+            stacklevel=3,
         )
     return graph, recall
 
 
-def find_links(points: DataFrame, reach: float, descent: Descent) -> tuple[DataFrame, float]:
+def find_links(points: DataFrame, reach: float, descent: Descent) -> tuple[DataFrame, float | None]:
     """``node, other, angle, gap`` for the links found, in both directions, and the audited recall.
 
-    ``points`` is read many times, so it should be materialized.
+    The recall is None if the audited scopes hold no link at all. ``points`` is read many times, so
+    it should be materialized.
     """
     with freeing_shuffles(points.sparkSession):
         search = _Search(points, reach, descent)

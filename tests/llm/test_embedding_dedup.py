@@ -151,3 +151,23 @@ def test_all_pairs_of_a_crowded_bucket_meet(spark, monkeypatch):
     vectors = couples_among(np.random.default_rng(5).standard_normal((100, 64)), 100, 0.945)
     with pytest.warns(UserWarning, match="not settled"):
         assert search(spark, vectors, Descent(bucket_size=20, tables=1, max_rounds=0)) == (100, 1)
+
+
+def test_all_planned_tables_are_drawn_though_the_audit_is_content(spark):
+    vectors = couples_among(np.random.default_rng(6).standard_normal((200, 64)), 200, 0.931)
+    descent = Descent(bucket_size=50, tables=2, recall=0, settled=1)
+    assert search(spark, vectors, descent) == (200, 1)
+
+
+def test_the_audit_grows_until_it_sees_rare_links(spark):
+    vectors = couples_among(np.random.default_rng(7).standard_normal((2000, 64)), 20, 0.931)
+    descent = Descent(bucket_size=64, tables=1, audit_points=5, max_rounds=0)
+    with pytest.warns(UserWarning, match="not settled"):
+        pairs, recall = search(spark, vectors, descent)
+    assert pairs < 20 and recall == pytest.approx(pairs / 20)
+
+
+def test_recall_is_null_without_a_link_to_audit(spark):
+    found = near_duplicate_vectors(table(spark, [(1, [1.0, 0.0], 1), (2, [0.0, 1.0], 1)], COLUMNS))
+    assert rows(found, "vec_id", "audit_recall") == [(1, None), (2, None)]
+    assert dict(found.dtypes)["audit_recall"] == "double"
