@@ -6,11 +6,12 @@ occurrence but the earliest is cut out of its text.
 Lines alone would miss a passage that was pasted into the middle of one. So a text also gets units
 whose edges its words decide, not its line breaks: among the stretches of 32 words within any 50,
 the one with the lowest digest (winnowing; Schleimer et al., 2003). Two copies of a passage get the
-same such units wherever they stand.
+same such *anchors* wherever they stand. A second pass compares every stretch within 18 words of an
+anchor that occurs twice, which follows the passage to its very ends.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,12 +21,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbylens.llm import ragged
+from lobbylens.llm.frames import freeing_shuffles
 from lobbylens.llm.hashing import hash_sequences, hash_spans, hash_windows, mix
 from lobbylens.llm.texts import NOT_SPACE, Spans, Texts, as_struct, by_slices, slices
 from lobbylens.operators.groups import look_up, unused_name
+from lobbylens.sources.scratch import materialize
 
-_UNITS = "digest long, checksum int, rank long, text_hash long, start int, end int, repeat boolean"
-_ORDER = ["rank", "text_hash", "start"]
+_UNITS = """digest long, checksum int, rank long, text_hash long, start int, end int,
+    anchor boolean, repeat boolean, recurs boolean"""
+_TEXT = ["rank", "text_hash"]
+_ORDER = [*_TEXT, "start"]
 _UNITS_AT_ONCE = 500_000
 
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -39,7 +44,7 @@ class Units:
 
     Lines count from ``min_words`` words on, as shorter ones repeat by chance. With ``paragraphs``,
     only a blank line ends a unit. Any repeated passage of ``passage_words`` words is found whatever
-    its line breaks, and removed but for a few words at its ends; None compares lines only.
+    its line breaks, and removed from its first word to its last; None compares lines only.
     """
 
     min_words: int = 5
@@ -83,8 +88,27 @@ def _anchors(digests: np.ndarray, words: Spans, units: Units) -> np.ndarray:
     return lowest[ragged.changes(lowest)].astype(np.uint32).astype(np.intp)
 
 
-def _cut_into_units(docs: pa.RecordBatch, units: Units) -> Iterator[pa.RecordBatch]:
+def _unit_rows(
+    docs: pa.RecordBatch, texts: Texts, words: Spans, found: tuple, anchor: bool = False
+) -> pa.RecordBatch:
     """A row for each unit: its 96-bit digest, its document's place in the order, and its bytes."""
+    firsts, ends, digests, checksums = found
+    rows = np.searchsorted(words.bounds, firsts, side="right") - 1
+    return pa.record_batch(
+        {
+            "digest": digests.view(np.int64),
+            "checksum": checksums.astype(np.int32),
+            "rank": docs["rank"].take(rows),
+            "text_hash": docs["text_hash"].take(rows),
+            "start": (words.starts[firsts] - texts.bounds[rows]).astype(np.int32),
+            "end": (words.ends[ends - 1] - texts.bounds[rows]).astype(np.int32),
+            "anchor": np.full(len(rows), anchor),
+        }
+    )
+
+
+def _lines_and_anchors(docs: pa.RecordBatch, units: Units) -> Iterator[pa.RecordBatch]:
+    """The units that show where a text repeats another."""
     texts = Texts(docs["text"])
     words = texts.words(NOT_SPACE)
     hashes = _normalised_hashes(texts, words)
@@ -92,37 +116,45 @@ def _cut_into_units(docs: pa.RecordBatch, units: Units) -> Iterator[pa.RecordBat
 
     bounds = _line_bounds(texts, words, units)
     lines = np.flatnonzero(np.diff(bounds) >= units.min_words)
-    kinds = [(bounds[lines], bounds[lines + 1], *[hash_sequences(h, bounds)[lines] for h in lanes])]
+    found = bounds[lines], bounds[lines + 1], *[hash_sequences(h, bounds)[lines] for h in lanes]
+    yield _unit_rows(docs, texts, words, found)
     if units.passage_words:
         digests, checksums = (hash_windows(lane, units.stretch_words) for lane in lanes)
         firsts = _anchors(digests, words, units)
-        kinds.append((firsts, firsts + units.stretch_words, digests[firsts], checksums[firsts]))
-
-    for firsts, ends, digests, checksums in kinds:
-        rows = np.searchsorted(words.bounds, firsts, side="right") - 1
-        yield pa.record_batch(
-            {
-                "digest": digests.view(np.int64),
-                "checksum": checksums.astype(np.int32),
-                "rank": docs["rank"].take(rows),
-                "text_hash": docs["text_hash"].take(rows),
-                "start": (words.starts[firsts] - texts.bounds[rows]).astype(np.int32),
-                "end": (words.ends[ends - 1] - texts.bounds[rows]).astype(np.int32),
-            }
-        )
+        found = firsts, firsts + units.stretch_words, digests[firsts], checksums[firsts]
+        yield _unit_rows(docs, texts, words, found, anchor=True)
+
+
+def _around_anchors(docs: pa.RecordBatch, units: Units) -> Iterator[pa.RecordBatch]:
+    """Every stretch that fits into one passage with an anchor at one of the bytes ``anchors``."""
+    texts = Texts(docs["text"])
+    words = texts.words(NOT_SPACE)
+    hashes = _normalised_hashes(texts, words)
+
+    offsets = np.repeat(texts.bounds[:-1], pc.list_value_length(docs["anchors"]).to_numpy())
+    starts = np.sort(offsets + pc.list_flatten(docs["anchors"]).to_numpy())
+    anchors = np.searchsorted(words.starts, starts)
+    slack = units.passage_words - units.stretch_words
+    firsts, _ = ragged.window_starts(words.bounds, units.stretch_words)
+    firsts = firsts[anchors.searchsorted(firsts - slack) < anchors.searchsorted(firsts + slack + 1)]
+    digests = [hash_windows(lane, units.stretch_words)[firsts] for lane in (hashes, mix(hashes))]
+    yield _unit_rows(docs, texts, words, (firsts, firsts + units.stretch_words, *digests))
 
 
 def _mark_repeats(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """Add ``repeat``: whether an earlier occurrence is among these very units."""
+    """Add ``repeat`` and ``recurs``: whether these very units hold an earlier or a later copy."""
     keys = ["digest", "checksum", *_ORDER]
     found = pa.concat_batches(batches).sort_by([(key, "ascending") for key in keys])
-    columns = [found[key].to_numpy() for key in keys]
-    marked = found.append_column("repeat", pa.array(~ragged.changes(*columns[:2])))
-    return marked.filter(ragged.changes(*columns))
+    found = found.filter(ragged.changes(*[found[key].to_numpy() for key in keys]))
+    repeat = ~ragged.changes(*[found[key].to_numpy() for key in keys[:2]])
+    marked = found.append_column("repeat", pa.array(repeat))
+    return marked.append_column("recurs", pa.array(np.roll(repeat, -1)))
 
 
-def _repeated_spans(docs: DataFrame, units: Units) -> DataFrame:
-    """``rank, text_hash, spans``: each text's byte ranges that occur earlier in the corpus.
+def _compare(
+    docs: DataFrame, units: Units, cut_into_units: Callable[..., Iterator[pa.RecordBatch]]
+) -> DataFrame:
+    """Per text with either, the ``spans`` that occur earlier and the ``anchors`` that occur twice.
 
     A task settles the repeats among its own units and sends on only the earliest of each digest to
     compete. So a line that every document has adds a row per task to its group, not per document.
@@ -132,7 +164,7 @@ def _repeated_spans(docs: DataFrame, units: Units) -> DataFrame:
         pending = []
         for batch in batches:
             for rows in slices(batch["text"]):
-                pending += _cut_into_units(batch[rows], units)
+                pending += cut_into_units(batch[rows], units)
                 if sum(map(len, pending)) >= _UNITS_AT_ONCE:
                     yield _mark_repeats(pending)
                     pending = []
@@ -140,20 +172,43 @@ def _repeated_spans(docs: DataFrame, units: Units) -> DataFrame:
             yield _mark_repeats(pending)
 
     salt = F.when(F.col("repeat"), F.col("rank").bitwiseXOR(F.col("text_hash")))
-    place = F.rank().over(Window.partitionBy("digest", "checksum", salt).orderBy(*_ORDER))
+    copies = Window.partitionBy("digest", "checksum", salt).orderBy(*_ORDER)
+    repeat = F.col("repeat") | (F.col("place") > 1)
+    matched = F.col("anchor") & (repeat | F.col("recurs") | F.col("next").isNotNull())
+    spans = F.collect_set(F.when(repeat, F.array("start", "end")))
     return (
         docs.mapInArrow(occurrences, _UNITS)
-        .withColumn("place", place)
-        .where(F.col("repeat") | (F.col("place") > 1))
-        .groupBy("rank", "text_hash")
-        .agg(F.flatten(F.sort_array(F.collect_set(F.array("start", "end")))).alias("spans"))
+        .withColumns({"place": F.rank().over(copies), "next": F.lead("start").over(copies)})
+        .where(repeat | matched)
+        .groupBy(*_TEXT)
+        .agg(
+            F.flatten(F.sort_array(spans)).alias("spans"),
+            F.collect_set(F.when(matched, F.col("start"))).alias("anchors"),
+        )
     )
 
 
+def _repeated_spans(docs: DataFrame, units: Units) -> DataFrame:
+    """``rank, text_hash, spans``: each text's byte ranges that occur earlier in the corpus."""
+    found = _compare(docs, units, _lines_and_anchors)
+    if not units.passage_words:
+        return found.drop("anchors")
+    with freeing_shuffles(docs.sparkSession):
+        found = materialize(found)
+        anchors = found.where(F.size("anchors") > 0).drop("spans")
+        extended = _compare(look_up(docs, anchors, *_TEXT, how="inner"), units, _around_anchors)
+        return materialize(
+            found.union(extended)
+            .where(F.size("spans") > 0)
+            .groupBy(*_TEXT)
+            .agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        )
+
+
 def _cut(text: bytes, spans: np.ndarray) -> tuple[bytes, list[tuple[int, int]]]:
-    """Cut sorted byte ranges out of a text. Returns the rest, and the gaps in code points."""
+    """Cut byte ranges out of a text. Returns the rest, and the gaps in code points."""
     merged = []
-    for start, end in spans.reshape(-1, 2).tolist():
+    for start, end in sorted(spans.reshape(-1, 2).tolist()):
         if merged and not text[merged[-1][1] : start].strip():
             merged[-1][1] = max(merged[-1][1], end)
         else:

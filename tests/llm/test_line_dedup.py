@@ -105,3 +105,25 @@ def test_query_touches_every_document_with_an_earlier_passage(spark, sample_dir)
             assert found[doc_id].removed
         seen |= passages
     assert repeating > 50
+
+
+def test_passages_are_cut_to_their_very_ends(spark):
+    chance = random.Random(4)
+    source = prose(chance, 1500).split()
+    docs, expected, seen = [], [], set()
+    for n in range(60):
+        first, length = chance.randrange(1300), chance.choice([50, 51, 68, 200])
+        own = [prose(chance, size, "0123456789").split() for size in (n % 3 * 9, n % 4 * 9)]
+        # Excerpts come in twos, and those of different twos share no word.
+        if n % 2 == 0:
+            excerpt = [f"{word}é{n}" for word in source[first : first + length]]
+        split = own[0] + excerpt + own[1]
+        passages = [tuple(split[at : at + 50]) for at in range(len(split) - 49)]
+        cut = {at + k for at, passage in enumerate(passages) if passage in seen for k in range(50)}
+        seen.update(passages)
+        docs.append((n, " ".join(split)))
+        expected.append([word for at, word in enumerate(split) if at not in cut])
+    found = by_id(remove_repeats(documents(spark, docs)))
+    left = [found[n].text.split() for n, _ in docs]
+    assert sum(map(len, left)) == sum(map(len, expected))
+    assert left == expected
