@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbylens.llm.language_id import drop_rejected, learn_languages
+from lobbylens.llm.license_templates import TEMPLATES
 from lobbylens.llm.line_dedup import Units, remove_repeats
 from lobbylens.llm.minhash import MinHash, drop_near_duplicates
 from lobbylens.llm.packing import cut_into_pieces, pack
@@ -30,13 +31,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long lines and passages that occur earlier, and drop the documents that this empties.
+    """Cut out lines and passages that occur earlier, and drop the documents that this empties.
 
-    Short shared lines stay, since a licence notice or a heading belongs to each of its documents.
+    Lines with a known licence wording stay, since a notice belongs to each of its documents.
     ``n_chars`` follows the text.
     """
     gaps = unused_name(docs, "gaps")
-    cleaned = remove_repeats(docs, Units(min_words=25), gaps=gaps)
+    units = Units(protected=tuple(wording for _, wording in TEMPLATES))
+    cleaned = remove_repeats(docs, units, gaps=gaps)
     emptied = (F.size(gaps) > 0) & ~F.col("text").rlike(r"\S")
     return cleaned.where(~emptied).withColumn("n_chars", F.length("text").cast("long")).drop(gaps)
 

@@ -45,11 +45,15 @@ class Units:
     Lines count from ``min_words`` words on, as shorter ones repeat by chance. With ``paragraphs``,
     only a blank line ends a unit. Any repeated passage of ``passage_words`` words is found whatever
     its line breaks, and removed from its first word to its last; None compares lines only.
+
+    Lines that hold one of the ``protected`` wordings, or over which one is wrapped, are not compared
+    as lines. The wording's case and punctuation do not matter. They still go as part of a passage.
     """
 
     min_words: int = 5
     paragraphs: bool = False
     passage_words: int | None = 50
+    protected: tuple[str, ...] = ()
 
     @property
     def stretch_words(self) -> int:
@@ -72,6 +76,21 @@ def _line_bounds(texts: Texts, words: Spans, units: Units) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def _protected_words(column: pa.Array, texts: Texts, words: Spans, units: Units) -> np.ndarray:
+    """Whether each word is part of a protected wording."""
+    spelled = (re.findall(r"\w+", wording) for wording in units.protected)
+    pattern = r"(?i)\b(?:%s)\b" % "|".join(map(r"\W+".join, spelled))
+    wordings = re.compile(pattern.encode())
+    protected = np.zeros(len(words.starts), bool)
+    # Arrow's search is far faster than Python's, but does not say where the matches are.
+    for row in np.flatnonzero(pc.match_substring_regex(column, pattern).fill_null(False)):
+        start, end = texts.bounds[row : row + 2]
+        for match in wordings.finditer(texts.data[start:end].tobytes()):
+            first = words.ends.searchsorted(start + match.start(), side="right")
+            protected[first : words.starts.searchsorted(start + match.end())] = True
+    return protected
+
+
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     if width == 1:
         return values
@@ -116,6 +135,9 @@ def _lines_and_anchors(docs: pa.RecordBatch, units: Units) -> Iterator[pa.Record
 
     bounds = _line_bounds(texts, words, units)
     lines = np.flatnonzero(np.diff(bounds) >= units.min_words)
+    if units.protected:
+        protected = _protected_words(docs["text"], texts, words, units)
+        lines = lines[~ragged.sums(protected, bounds)[lines]]
     found = bounds[lines], bounds[lines + 1], *[hash_sequences(h, bounds)[lines] for h in lanes]
     yield _unit_rows(docs, texts, words, found)
     if units.passage_words:

@@ -57,3 +57,15 @@ def test_run_on_an_empty_table(spark, tmp_path):
     table(spark, [], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.columns[-2:] == ["sequence_id", "offset"] and packed.isEmpty()
+
+
+def test_short_repeated_lines_are_cut_but_licence_lines_stay(spark):
+    notices = (
+        "Released under the MIT License.\n"
+        "This wörk is licensed under the GNU General\npublic license, version 3, like all others.\n"
+        "A short heading\n"
+    )
+    text = f"Sign up for our newsletter\n{notices}Share this page with all of your friends\n"
+    docs = table(spark, [(n, text, "aa", None, None) for n in range(9)], COLUMNS)
+    found = corpus_pipeline.cut_repeated_text(spark, docs, "")
+    assert rows(found, "doc_id", "text") == [(0, text), *[(n, notices) for n in range(1, 9)]]
