@@ -1,10 +1,12 @@
 """URL filtering by a hand-kept list and by association rules, in Spark's own functions only.
 
 FP-growth finds the combinations of URL tokens that go with the label "blocked" often and reliably.
+Where URLs have too many tokens for it, the same combinations are counted a length at a time.
 An inverted index from tokens to those rules then finds the rules that a URL satisfies.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
@@ -28,8 +30,8 @@ class Mining:
     ``min_urls`` of them, and be right for the share ``min_confidence`` of those that it applies to.
 
     FP-growth lists every subset of a frequent set, so it could not finish if many URLs shared
-    dozens of tokens. In mining, a URL therefore stands for its ``basket_size`` frequent tokens that
-    point most strongly to blocking. Matching always sees all tokens.
+    dozens of tokens. If a URL has more than ``basket_size`` frequent tokens, the rules are
+    therefore grown a token at a time. They are the same either way.
     """
 
     min_support: float = 0.005
@@ -67,49 +69,97 @@ def _key(url: str) -> Column:
     return F.unhex(F.md5(F.coalesce(url, F.lit("")))).alias("key")
 
 
-def _baskets(labelled: DataFrame, least_urls: float, size: int) -> DataFrame:
-    """Each labelled URL's ``items``: its frequent tokens, and the label if it is blocked."""
+def _baskets(labelled: DataFrame, least_urls: float) -> DataFrame:
+    """``blocked, items`` for each labelled URL, with all its frequent tokens in order."""
     entries = labelled.select(_key("url"), "blocked", F.explode_outer(tokens("url")).alias("token"))
-    counts = entries.groupBy("token").agg(
-        F.count_if("blocked").alias("hits"), F.count("*").alias("urls")
-    )
-    item = F.struct((F.col("hits") / F.col("urls")).alias("confidence"), "token")
-    frequent = counts.where(F.col("hits") >= least_urls).select("token", item.alias("item"))
-    strongest = F.slice(F.sort_array(F.collect_set("item"), asc=False), 1, size)["token"]
-    label = F.array_compact(F.array(F.when(F.col("blocked"), _BLOCKED)))
+    counts = entries.groupBy("token").agg(F.count_if("blocked").alias("hits"))
+    frequent = counts.where(F.col("hits") >= least_urls).selectExpr("token", "token AS item")
     return (
         look_up(entries, frequent, "token")
         .groupBy("key", "blocked")
-        .agg(strongest.alias("items"))
-        .select(F.concat("items", label).alias("items"))
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .drop("key")
     )
 
 
-def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """``tokens, confidence, support`` of the rules for blocking in a ``url, blocked`` table.
+def _shorter() -> Column:
+    """A row for each way to leave out one of ``tokens``."""
+    each = F.transform("tokens", lambda token: F.array_except("tokens", F.array(token)))
+    return F.explode(each).alias("shorter")
 
-    A rule is left out if it still qualifies without one of its tokens. Repeated rows count once,
-    and rows with a null do not count. Without blocked URLs there are no rules.
-    """
-    labelled = materialize(labelled.select("url", "blocked").dropna().distinct())
-    urls = max(1, labelled.count())
-    least_urls = max(mining.min_support * urls, mining.min_urls - 0.5)
-    baskets = materialize(_baskets(labelled, least_urls, mining.basket_size))
+
+def _rules_by_growth(baskets: DataFrame, urls: int, least_urls: float, mining: Mining) -> DataFrame:
+    """The rules, out of all frequent sets of tokens and label."""
+    label = F.array_compact(F.array(F.when(F.col("blocked"), _BLOCKED)))
     growth = FPGrowth(minSupport=min(1.0, least_urls / urls), minConfidence=mining.min_confidence)
     rules = materialize(
-        growth.fit(baskets)
+        growth.fit(baskets.select(F.concat("items", label).alias("items")))
         .associationRules.where(F.array_contains("consequent", _BLOCKED))
         .select(F.sort_array("antecedent").alias("tokens"), "confidence", "support")
     )
-    shorter = F.explode(
-        F.transform("tokens", lambda token: F.array_except("tokens", F.array(token)))
-    )
-    needless = rules.select("tokens", shorter.alias("shorter")).join(
+    needless = rules.select("tokens", _shorter()).join(
         rules.select(F.col("tokens").alias("shorter")), "shorter", "semi"
     )
     return rules.join(needless, "tokens", "anti")
 
 
+def _rules_by_length(baskets: DataFrame, urls: int, least_urls: float, mining: Mining) -> DataFrame:
+    """The rules, by counting ever longer frequent sets in which every token is of use.
+
+    A token is of use if the set fits more allowed URLs, or ``misses``, without it. One that is not
+    is needless in every larger set too, so no rule is lost by growing only the other sets.
+    """
+    allowed = baskets.where(~F.col("blocked")).count()
+    held = baskets.groupBy("items").agg(
+        F.count_if("blocked").alias("hits"), F.count_if(~F.col("blocked")).alias("misses")
+    )
+    held = held.withColumn("tokens", F.array().cast("array<string>"))
+    confidence = F.col("hits") / (F.col("hits") + F.col("misses"))
+    qualifies = confidence >= mining.min_confidence
+    stems, rules = None, []
+    while stems is None or not stems.isEmpty():
+        grown = held.select("*", F.posexplode("items").alias("place", "token")).select(
+            F.array_append("tokens", F.col("token")).alias("tokens"),
+            F.slice("items", F.col("place") + 2, F.size("items")).alias("items"),
+            "hits",
+            "misses",
+        )
+        sets = grown.groupBy("tokens").agg(*[F.sum(n).alias(n) for n in ("hits", "misses")])
+        sets = sets.where(F.col("hits") >= least_urls)
+        if stems is None:
+            sets = sets.withColumn("needless", F.lit(False))
+        else:
+            sets = (
+                sets.select("*", _shorter())
+                .join(stems.toDF("shorter", "stem_misses", "stem_qualifies"), "shorter")
+                .where(F.col("stem_misses") > F.col("misses"))
+                .groupBy("tokens", "hits", "misses")
+                .agg(F.count("*").alias("of_use"), F.bool_or("stem_qualifies").alias("needless"))
+                .where(F.col("of_use") == F.size("tokens"))
+            )
+        sets = materialize(sets)
+        kept = sets.where(qualifies & ~F.col("needless"))
+        rules.append(kept.select("tokens", confidence, F.col("hits") / urls))
+        stems = sets.where(F.col("misses").between(1, allowed - 1))
+        stems = stems.select("tokens", "misses", qualifies)
+        held = materialize(look_up(grown, stems.select("tokens"), "tokens", how="semi"))
+    return reduce(DataFrame.union, rules).toDF("tokens", "confidence", "support")
+
+
+def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
+    """``tokens, confidence, support`` of the rules for blocking in a ``url, blocked`` table.
+
+    A rule is left out if it still qualifies without one of its tokens. Repeated rows count once,
+    and rows with a null do not count. Without blocked URLs there are no rules.
+    """
+    labelled = materialize(labelled.select("url", "blocked").dropna().distinct())
+    urls = max(1, labelled.count())
+    least_urls = max(mining.min_support * urls, mining.min_urls - 0.5)
+    baskets = materialize(_baskets(labelled, least_urls))
+    all_short = baskets.where(F.size("items") > mining.basket_size).isEmpty()
+    return (_rules_by_growth if all_short else _rules_by_length)(baskets, urls, least_urls, mining)
+
+
 def _best_mined_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """``key, mined``: the most confident rule that the URL has every token of."""
     name = F.array_join("tokens", " & ").alias("name")

@@ -106,3 +106,29 @@ def test_query_extends_the_list_without_python(spark, sample_dir, capsys):
             verdict, host, path = fitting[-1]
             assert (found[page_id].rule, found[page_id].verdict) == (host + path, verdict)
     assert {page.verdict for page in found.values() if page.rule is None} == {"allow", "block"}
+
+
+def test_long_urls_give_the_rules_of_counting_all_combinations(spark):
+    chance, labelled, urls, blocked = random.Random(2), [], Counter(), Counter()
+    hints = [f"hint{n}" for n in range(13)]
+    for number in range(400):
+        words = {word for word in ("free", "pills", "now", "win") if chance.random() < 0.6}
+        bad = {"free", "pills", "now"} <= words
+        # Each hint alone points to blocking more strongly than the words that decide it.
+        words |= set(hints * (bad or chance.random() < 0.15))
+        labelled.append((f"https://site{number}/{'-'.join(words)}", bad))
+        for size in (1, 2, 3, 4):
+            found = list(combinations(sorted(f"path:{word}" for word in words), size))
+            urls.update(found)
+            blocked.update(found * bad)
+    good = {rule for rule, hits in blocked.items() if hits >= 10 and hits / urls[rule] >= 0.95}
+    expected = [
+        (" ".join(rule), blocked[rule] / urls[rule], blocked[rule] / 400)
+        for rule in good
+        if not good & set(combinations(rule, len(rule) - 1))
+    ]
+    rules = mine_rules(table(spark, labelled, LABELLED))
+    found = rows(rules.selectExpr("array_join(tokens, ' ')", "confidence", "support"))
+    assert len(found) == len(expected)
+    assert_same(found, expected)
+    assert "path:free path:now path:pills" in {rule[0] for rule in expected}
