@@ -33,6 +33,7 @@ _DIGEST = """digest struct<n_turns: long, turns_sha256: string, loss_chars: long
 
 _STRETCH_TURNS = 1 << 16
 _ROWS_AT_ONCE = 128
+_TURNS_AT_ONCE = 16
 
 
 def _shared_length(left: str, right: str) -> int:
@@ -74,6 +75,21 @@ def locate_turns(template: Template, turns: Sequence[Turn]) -> tuple[str, list[d
     return final, located, rewrites
 
 
+def _locate_in_default_template(turns: Sequence[Turn]) -> tuple[str, list[dict], bool]:
+    """What :func:`locate_turns` gives for the default template, in linear time.
+
+    That template only ever appends, and what it appends does not depend on the earlier turns. So a
+    few turns at a time are located after the one before them, and moved to where that one ends.
+    """
+    _, located, _ = locate_turns(chat_template.render, turns[:_TURNS_AT_ONCE])
+    for first in range(_TURNS_AT_ONCE, len(turns), _TURNS_AT_ONCE):
+        overlapping = turns[first - 1 : first + _TURNS_AT_ONCE]
+        _, (context, *spans), _ = locate_turns(chat_template.render, overlapping)
+        shift = located[-1]["end"] - context["end"]
+        located += [{name: offset + shift for name, offset in span.items()} for span in spans]
+    return chat_template.render(turns), located, False
+
+
 def _map_records(
     rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], columns: str
 ) -> DataFrame:
@@ -93,7 +109,7 @@ def _map_records(
     return rows.mapInArrow(apply, columns)
 
 
-def _parts(conversations: DataFrame, max_turns: int) -> DataFrame:
+def _parts(conversations: DataFrame, max_turns: int | None) -> DataFrame:
     """``conv_id, stretch, part, whole, turns``, with at most ``max_turns`` turns a row, in order."""
     turns = conversations.select(
         F.col("conv_id").cast("long"),
@@ -101,6 +117,13 @@ def _parts(conversations: DataFrame, max_turns: int) -> DataFrame:
         "turn",
         *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
     )
+    if max_turns is None:
+        turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
+        return (
+            turns.groupBy("conv_id")
+            .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+            .withColumns({"stretch": F.lit(0), "part": F.lit(0), "whole": F.lit(True)})
+        )
     stretched = materialize(
         turns.where(F.col("stretch") != 0).groupBy("conv_id").agg(F.lit(True).alias("stretched"))
     )
@@ -123,7 +146,7 @@ def format_conversations(
     conversations: DataFrame,
     template: Template = chat_template.render,
     loss_roles: Collection[str] = ("assistant",),
-    max_turns: int = 256,
+    max_turns: int | None = None,
 ) -> DataFrame:
     """Format a ``conv_id, turn, role, text`` table into training examples.
 
@@ -131,10 +154,13 @@ def format_conversations(
     role, its offsets in code points (see :func:`locate_turns`), and whether its text is under the
     ``loss`` mask.
 
-    A conversation is one example unless it is very long. It is cut wherever its turn numbers reach
-    a multiple of 65,536, so that each such ``stretch`` can go to another task, and a stretch is cut
-    into a new ``part`` after every ``max_turns`` turns. No turn is lost, and each example is
-    formatted on its own. One that holds all its conversation's turns, in stretch 0, is ``whole``.
+    A conversation is one example, so it has to fit into one row. The default template takes linear
+    time; any other is run on every prefix, which is quadratic in a conversation's turns.
+
+    With ``max_turns``, a conversation is cut wherever its turn numbers reach a multiple of 65,536,
+    so that each such ``stretch`` can go to another task, and a stretch is cut into a new ``part``
+    after every ``max_turns`` turns. No turn is lost, and each example is formatted on its own. One
+    that holds all its conversation's turns, in stretch 0, is ``whole``.
 
     A null role or text is empty. Turns without a number come last in stretch 0. Ties are ordered by
     role and text, and repeated rows are repeated turns. Rows without a ``conv_id`` are one
@@ -144,7 +170,10 @@ def format_conversations(
     def format_parts(parts: Iterator[dict]) -> Iterator[dict]:
         for part in parts:
             turns = [(turn["role"], turn["text"]) for turn in part["turns"]]
-            text, located, rewrites = locate_turns(template, turns)
+            if template is chat_template.render and len(turns) > _TURNS_AT_ONCE:
+                text, located, rewrites = _locate_in_default_template(turns)
+            else:
+                text, located, rewrites = locate_turns(template, turns)
             spans = [
                 offsets | {"role": role, "loss": bool(offsets) and role in loss_roles}
                 for (role, _), offsets in zip(turns, located)

@@ -106,3 +106,23 @@ def test_only_an_uncut_conversation_is_whole(spark):
 
 def test_empty_table(spark):
     assert read_back(format_conversations(table(spark, [], COLUMNS))).isEmpty()
+
+
+def test_a_long_conversation_is_one_example(spark):
+    roles = ["user", "assistant", "tool"]
+    turns = [("system", "be brief"), *[(roles[n % 3], f"{n} </s>" * (n % 5)) for n in range(599)]]
+    records = [(1, n * 200, *turn) for n, turn in enumerate(turns)]
+    examples = format_conversations(table(spark, records, COLUMNS)).collect()
+    assert len(examples) == 1
+    text, spans, _ = locate_turns(render, turns)
+    assert examples[0].whole and examples[0].text == text
+    assert [{name: turn[name] for name in spans[0]} for turn in examples[0].turns] == spans
+
+
+def test_history_that_is_rewritten_late_is_detected(spark):
+    def last_turns(turns):
+        return render(turns[-280:])
+
+    records = [(1, n, "user", f"turn {n}") for n in range(300)]
+    formatted = format_conversations(table(spark, records, COLUMNS), last_turns)
+    assert [example.rewrites_history for example in formatted.collect()] == [True]
