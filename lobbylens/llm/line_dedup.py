@@ -46,7 +46,7 @@ class Units:
     only a blank line ends a unit. Any repeated passage of ``passage_words`` words is found whatever
     its line breaks, and removed from its first word to its last; None compares lines only.
 
-    Lines that hold one of the ``protected`` wordings, or over which one is wrapped, are not compared
+    Lines that hold a ``protected`` wording, or over which one is wrapped, are not compared
     as lines. The wording's case and punctuation do not matter. They still go as part of a passage.
     """
 
