@@ -1,5 +1,6 @@
 """Top rows, totals, shares and ranks within groups that may be too large for one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from lobbylens.sources.scratch import materialize
 
+ROWS_PER_TASK = 1_000_000
+
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of ``rows``."""
@@ -21,6 +24,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks that keeps every core busy and each task near :data:`ROWS_PER_TASK`.
+
+    Spark sizes tasks by compressed bytes, which for a log says little about the memory they need.
+    ``rows`` is counted, so give the table as it was read. A stream gets one task per core.
+    """
+    needed = 0 if rows.isStreaming else math.ceil(rows.count() / ROWS_PER_TASK)
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def top_rows(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,6 +1,7 @@
 """From the pollers' growing text logs to a table that every log analysis can read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lobbylens.analytics.log_audit import rebuild_polls_from_log, stray_lines
 from lobbylens.rules import DEFAULT_RULE, DEFAULT_WORDING, AlertRule, Wording
@@ -16,14 +17,21 @@ class LogTable:
     """A plain Parquet table of numbered lines, with all the columns of ``activity_log``."""
 
     def __init__(self, spark: SparkSession, table_dir: str) -> None:
-        self._table = AppendOnce(spark, table_dir, _LINES, key=_KEY)
+        self._table = AppendOnce(spark, table_dir, _LINES, key=_KEY, together=["log_id"])
 
     def load(self, log_dir: str) -> None:
         """Add the finished lines that the table lacks. A repeated or stopped load does no harm.
 
         Every file in ``log_dir`` is read again, so move rotated files out once they are loaded.
+        A file is taken up after its last stored line. Only one in which a stopped load has left
+        gaps is compared with the table line by line.
         """
-        self._table.add(scan_numbered_log(self._table.spark, log_dir))
+        stored, last = self.read(), F.max("line_no")
+        gaps = (F.count("*") != last).alias("gaps")
+        progress = materialize(stored.groupBy("log_id").agg(last.alias("line_no"), gaps))
+        whole, gapped = progress.where(~F.col("gaps")), progress.where("gaps")
+        recurring = stored.limit(0) if gapped.isEmpty() else stored.join(gapped, "log_id", "semi")
+        self._table.add(scan_numbered_log(self._table.spark, log_dir, after=whole), recurring)
 
     def read(self) -> DataFrame:
         """All loaded lines."""

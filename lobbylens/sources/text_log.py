@@ -39,61 +39,67 @@ def scan_log(spark: SparkSession, path: str, line_end: str | None = None) -> Dat
     return _as_lines(_scan(spark, path, line_end))
 
 
-def scan_numbered_log(spark: SparkSession, path: str) -> DataFrame:
+def scan_numbered_log(spark: SparkSession, path: str, after: DataFrame | None = None) -> DataFrame:
     """Read the finished lines of a log as ``feed, file, line_no, log_id, line``.
 
     LF, CRLF and a lone CR end a line, and a last line without a break is left for a later scan.
     ``log_id`` is a hash of the feed and the file's path within the log, so both numbers stay as
-    they are while the file grows. The files must not be compressed.
+    they are while the file grows. The files must not be compressed. A file that has a
+    ``log_id, line_no`` row in ``after`` gives only the lines after that one.
 
-    A large file is read in many splits. Each numbers its own lines, and only their counts meet.
+    A large file is read in many splits. Each numbers its own lines, and only their counts meet, so
+    no line is shuffled.
     """
     depth = len([name for root in files.find(spark, path) for name in root.split("/") if name])
     names = F.array_remove(F.split("_metadata.file_path", "/"), "")
-    records = materialize(
-        _as_lines(
-            _scan(spark, path, "\n"),
-            F.xxhash64("feed", F.slice(names, depth + 1, F.size(names))).alias("log_id"),
-            F.col("_metadata.file_size").alias("size"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("record"),
+    records = _as_lines(
+        _scan(spark, path, "\n"),
+        F.xxhash64("feed", F.slice(names, depth + 1, F.size(names))).alias("log_id"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("split"),
+    ).withColumnRenamed("line", "record")
+    origin = ["log_id", "split", "size", "feed", "file"]
+    pieces = F.split(F.regexp_replace("record", r"\r\z", ""), "\r")
+    # One task reads a split from start to end, so its lines get consecutive places.
+    lines = materialize(
+        records.select("*", F.posexplode(pieces).alias("pos", "line")).select(
+            *origin,
+            "line",
+            F.when(F.col("pos") == 0, F.octet_length("record") + 1).alias("bytes"),
+            F.col("record").endswith("\r").alias("ended"),
+            F.monotonically_increasing_id().alias("place"),
         )
     )
-    ended = F.split(F.regexp_replace("line", r"\r\z", ""), "\r")
+    splits = lines.groupBy(*origin).agg(
+        F.count("*").alias("lines"),
+        F.sum("bytes").alias("bytes"),
+        F.max("place").alias("last"),
+        F.max_by("ended", "place").alias("ended"),
+    )
+    if after is None:
+        splits = splits.withColumn("known", F.lit(0))
+    else:
+        known = after.select("log_id", F.col("line_no").alias("known"))
+        splits = splits.join(known, "log_id", "left").fillna({"known": 0})
+
     whole_file = Window.partitionBy("log_id")
     # The reader drops a byte order mark, and gives a last record whether or not a break ends it.
     unread = F.max("size").over(whole_file) - F.sum("bytes").over(whole_file)
     is_open = ~unread.isin(0, len(BOM_UTF8)) & (F.col("split") == F.max("split").over(whole_file))
-    splits = (
-        records.groupBy("log_id", "split", "size", "feed", "file")
-        .agg(
-            F.sum(F.size(ended)).alias("lines"),
-            F.sum(F.octet_length("line") + 1).alias("bytes"),
-            F.max("record").alias("last"),
-        )
-        .select(
-            "log_id",
-            "split",
-            "feed",
-            F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file"),
-            (F.sum("lines").over(whole_file.orderBy("split")) - F.col("lines")).alias("before"),
-            F.when(is_open, F.col("last")).alias("open_record"),
-        )
-    )
-    pieces = F.split("line", "\r")
-    finished = F.when(
-        F.col("record") == F.col("open_record"), F.slice(pieces, 1, F.size(pieces) - 1)
+    so_far = F.sum("lines").over(whole_file.orderBy("split"))
+    numbering = splits.select(
+        "log_id",
+        "split",
+        "known",
+        F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file"),
+        (so_far - F.col("last")).alias("shift"),
+        (so_far - (is_open & ~F.col("ended")).cast("long")).alias("finished"),
     )
-    in_split = Window.partitionBy("log_id", "split").orderBy("record")
+    # One row per split: no more than the list of splits from which Spark planned the scan.
+    numbered = lines.drop("file").join(F.broadcast(materialize(numbering)), ["log_id", "split"])
     return (
-        records.drop("feed", "file")
-        .join(splits, ["log_id", "split"])
-        .withColumn("lines", finished.otherwise(ended))
-        .withColumn(
-            "before", F.col("before") + F.sum(F.size("lines")).over(in_split) - F.size("lines")
-        )
-        .select("feed", "file", "before", "log_id", F.posexplode("lines").alias("pos", "line"))
-        .withColumn("line_no", F.col("before") + F.col("pos") + 1)
+        numbered.withColumn("line_no", F.col("place") + F.col("shift"))
+        .where(F.col("line_no").between(F.col("known") + 1, F.col("finished")))
         .select("feed", "file", "line_no", "log_id", "line")
     )
 

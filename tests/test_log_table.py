@@ -14,6 +14,7 @@ from lobbylens.plans.monitor import Monitor
 from lobbylens.session import using
 from lobbylens.sources.counters import scan_counter_files, write_counter_files
 from lobbylens.sources.landing import land_responses
+from lobbylens.sources.text_log import scan_numbered_log
 from lobbylens.streaming.logs import DeliveryOutcomes
 from tests.support import at, body, frame, response, rows
 
@@ -37,6 +38,30 @@ def test_a_growing_file_is_numbered_across_splits_and_loads(spark, tmp_path, mar
     assert (feed, name) == ("1/map", file.name)
 
 
+def test_lines_are_numbered_without_being_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "poller.log").write_bytes(b"a\rb\r\nc\n" * 50 + b"half")
+    with using(spark, {"spark.sql.files.maxPartitionBytes": 64}):
+        lines = scan_numbered_log(spark, str(tmp_path))
+    assert rows(lines, "line_no", "line") == list(enumerate("abc" * 50, start=1))
+    lines.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_a_load_fills_the_gaps_that_a_stopped_load_has_left(spark, tmp_path):
+    log, table_dir = tmp_path / "log", str(tmp_path / "table")
+    log.mkdir()
+    names = ["gapped", "new", "whole"]
+    for name in names:
+        (log / name).write_text("".join(f"{n}\n" for n in range(1, 10)))
+    stored = "file = 'gapped' AND line_no IN (2, 3, 7) OR file = 'whole' AND line_no < 5"
+    scan_numbered_log(spark, str(log)).where(stored).write.parquet(table_dir)
+    table = LogTable(spark, table_dir)
+    for _ in range(2):
+        table.load(str(log))
+        expected = [(name, n, str(n)) for name in names for n in range(1, 10)]
+        assert rows(table.read(), "file", "line_no", "line") == expected
+
+
 def test_a_loaded_log_feeds_the_stream_of_delivery_outcomes(spark, tmp_path):
     log, table, output = tmp_path / "poller.log", str(tmp_path / "table"), str(tmp_path / "out")
     log.write_text("2024-01-01 10:00:00 - INFO - Mailing\n2024-01-01 10:00:05 - ERROR - Oops: no\n")
