@@ -1,14 +1,15 @@
-"""The landing folder, in which pollers leave their responses as JSON lines."""
+"""The landing folder, in which pollers leave their responses as JSON lines, plain or gzipped."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbylens.sources.files import OwnFolder
+from lobbylens.sources.files import OwnFolder, gzipped
 from lobbylens.sources.tables import RESPONSES
 
 _RAW_LINE = "raw_line"
 _SCHEMA = f"{RESPONSES}, {_RAW_LINE} string"
 _OPTIONS = {"columnNameOfCorruptRecord": _RAW_LINE, "recursiveFileLookup": True}
+_RESPONSES_PER_FILE = 20_000
 
 
 def _keep_unreadable(landed: DataFrame) -> DataFrame:
@@ -32,9 +33,9 @@ def stream_responses(
 
 
 def land_responses(responses: DataFrame, folder: str) -> None:
-    """Add responses to a landing folder, keeping their times to the microsecond."""
+    """Add responses to a landing folder, gzipped, keeping their times to the microsecond."""
     writer = responses.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    writer.mode("append").json(folder)
+    writer.options(**gzipped(_RESPONSES_PER_FILE)).mode("append").json(folder)
 
 
 def land_at_once(responses: DataFrame, folder: str) -> None:

@@ -11,6 +11,7 @@ from lobbylens.sources import files
 from lobbylens.sources.scratch import materialize
 
 _SCHEMA = "value string, feed string"
+_ROWS_PER_COMPRESSED_FILE = 500_000
 
 
 def _scan(spark: SparkSession, path: str, line_end: str | None) -> DataFrame:
@@ -110,11 +111,18 @@ def stream_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_log(
-    rows: DataFrame, folder: str, order: Sequence[str], text: Column | str = "line"
+    rows: DataFrame,
+    folder: str,
+    order: Sequence[str],
+    text: Column | str = "line",
+    compress: bool = False,
 ) -> None:
     """Add each row's ``text`` to its ``feed``'s folder, in new files sorted by ``order``.
 
-    Range partitioning gives a small feed one file and spreads a large one over many tasks.
+    Range partitioning gives a small feed one file and spreads a large one over many tasks. With
+    ``compress`` the files are gzipped, as rotated logs are; :func:`scan_log` reads both kinds.
     """
     ordered = rows.repartitionByRange("feed", *order).sortWithinPartitions("feed", *order)
-    ordered.select("feed", text).write.mode("append").partitionBy("feed").text(folder)
+    options = files.gzipped(_ROWS_PER_COMPRESSED_FILE) if compress else {}
+    writer = ordered.select("feed", text).write.options(**options)
+    writer.mode("append").partitionBy("feed").text(folder)

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import gzip
 import json
 import math
 from datetime import datetime
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from lobbylens.queries import sql
+from lobbylens.sources.files import OwnFolder
 from lobbylens.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -63,6 +65,24 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def working_copy_shares(monkeypatch) -> dict[str, float]:
+    """Per kind of file, bytes on disk over bytes of text. It fills as own folders are removed."""
+    shares, remove = {}, OwnFolder.remove
+
+    def text(file: Path) -> bytes:
+        return gzip.decompress(file.read_bytes()) if file.suffix == ".gz" else file.read_bytes()
+
+    def measure_and_remove(folder: OwnFolder) -> None:
+        for kind in (".json", ".txt"):
+            if found := list(Path(folder.path.removeprefix("file:")).rglob(f"part-*{kind}*")):
+                on_disk = sum(file.stat().st_size for file in found)
+                shares[kind] = on_disk / sum(len(text(file)) for file in found)
+        remove(folder)
+
+    monkeypatch.setattr(OwnFolder, "remove", measure_and_remove)
+    return shares
+
+
 def _sorted(records) -> list[tuple]:
     def key(record):
         return [(v is not None, round(v, 6) if isinstance(v, float) else v) for v in record]
