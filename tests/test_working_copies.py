@@ -13,6 +13,7 @@ from tests.support import at, body, frame, response, rows, working_copy_shares
         # The lines that the monitor adds to the old log stay plain text.
         ("monitor_to_reports", {".json": 0.25, ".txt": 0.5}),
         ("monitor_polls", {".json": 0.25}),
+        ("monitor_stream", {".json": 0.25}),
     ],
 )
 def test_working_copies_are_small(spark, sample_dir, monkeypatch, name, limits):
