@@ -2,8 +2,9 @@
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from lobbylens.operators import activity, reports
+from lobbylens.operators import activity, groups, reports
 from lobbylens.plans.report import StoredPeaks, quarantine_log_lines, refresh_reports
 from lobbylens.queries import inputs
 from lobbylens.sources.text_log import append_log, scan_log
@@ -96,3 +97,15 @@ def test_increments_may_come_in_any_order_and_again(spark, awkward_dir, tmp_path
         StoredPeaks(spark, str(tmp_path)).merge(log.where(f"line_no % 4 = {part}"))
     stored = reports.label_peaks(StoredPeaks(spark, str(tmp_path)).read())
     assert_matches_sql(stored, "report_incremental_merge", awkward_dir)
+
+
+@pytest.mark.parametrize("count", [20_000, 60_000])
+def test_a_longer_log_is_parsed_by_more_tasks_not_larger_ones(spark, monkeypatch, capsys, count):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 1000)
+    lines = log_rows([LINES[1][0]] * count)
+    parsed = activity.parse_activity(frame(spark, lines + lines[:500], "activity_log"))
+    sizes = [size for _, size in rows(parsed.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == count and max(sizes) < 2000
+    parsed.explain()
+    _, before_the_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "Aggregate" not in before_the_shuffle
