@@ -9,14 +9,18 @@ from lobbylens.sources.tables import QUOTA_FILES, empty_table
 
 def write_counter_files(counters: DataFrame, folder: str) -> None:
     """Write each ``feed, content`` row, and a final line break, into a new folder."""
-    counters.select("feed", "content").write.partitionBy("feed").text(folder)
+    # The cost lies in making the files. Going by their few bytes, Spark would use a single task.
+    tasks = 2 * counters.sparkSession.sparkContext.defaultParallelism
+    spread = counters.select("feed", "content").repartition(tasks, F.xxhash64("feed"))
+    spread.write.partitionBy("feed").text(folder)
 
 
 def scan_counter_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files as a ``quota_files`` table."""
-    if not files.find(spark, f"{folder}/feed=*"):
+    if not files.exists(spark, f"{folder}/feed=*"):
         return empty_table(spark, QUOTA_FILES)
-    texts = spark.read.schema("value string, feed string").text(folder, wholetext=True)
+    with files.listing_in_batches(spark):
+        texts = spark.read.schema("value string, feed string").text(folder, wholetext=True)
     return texts.select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.coalesce("feed", F.lit("")).alias("feed"),

@@ -3,6 +3,8 @@
 import gzip
 import json
 import math
+import uuid
+from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
 
@@ -83,6 +85,20 @@ def working_copy_shares(monkeypatch) -> dict[str, float]:
     return shares
 
 
+def widest_stage(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The largest number of tasks among the stages that ``action`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    return max(stage.numTasks for stage in stages if stage)
+
+
 def _sorted(records) -> list[tuple]:
     def key(record):
         return [(v is not None, round(v, 6) if isinstance(v, float) else v) for v in record]

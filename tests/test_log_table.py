@@ -16,7 +16,7 @@ from lobbylens.sources.counters import scan_counter_files, write_counter_files
 from lobbylens.sources.landing import land_responses
 from lobbylens.sources.text_log import scan_numbered_log
 from lobbylens.streaming.logs import DeliveryOutcomes
-from tests.support import at, body, frame, response, rows
+from tests.support import at, body, frame, response, rows, widest_stage
 
 
 @pytest.mark.parametrize("mark", [b"", BOM_UTF8])
@@ -99,3 +99,14 @@ def test_exported_counters_keep_todays_count_beside_one_dated_tomorrow(spark, tm
     state = quota.read_quota_state(scan_counter_files(spark, folder))
     expected = [("1/map", 4, date(2024, 1, 1)), ("idle", 0, date(2024, 1, 2))]
     assert rows(state, "feed", "sent", "day") == expected
+
+
+def test_counter_files_are_written_by_many_tasks_and_listed_by_few(spark, tmp_path):
+    count = 16 * spark.sparkContext.defaultParallelism
+    days = [(f"{n}/map", date(2024, 1, 1), n, at("2024-01-01")) for n in range(count)]
+    ledger = frame(spark, days, "feed string, day date, sent bigint, last_ts timestamp_ntz")
+    write_counter_files(quota.counter_files(ledger), str(folder := tmp_path / "counters"))
+    assert len({file.name.split("-")[1] for file in folder.glob("feed=*/part-*")}) > 1
+    expected = sorted((feed, f"{sent}\n{day}\n") for feed, day, sent, _ in days)
+    assert rows(scan_counter_files(spark, str(folder)), "feed", "content") == expected
+    assert widest_stage(spark, lambda: rows(scan_counter_files(spark, str(folder)))) < count / 2
