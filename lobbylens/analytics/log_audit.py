@@ -23,8 +23,14 @@ def _slices(position: str) -> Column:
     return F.floor(F.col(position) / _ROWS_PER_SLICE)
 
 
-def rebuild_polls_from_log(log: DataFrame, wording: Wording = DEFAULT_WORDING) -> DataFrame:
-    """One row per logged poll. A poll owns the records from its opening line up to the next one."""
+def rebuild_polls_from_log(
+    log: DataFrame, wording: Wording = DEFAULT_WORDING, copies: bool = True
+) -> DataFrame:
+    """One row per logged poll. A poll owns the records from its opening line up to the next one.
+
+    Copies of a line change no poll, but many would crowd one task, so they are removed first.
+    ``copies=False`` saves that shuffle for lines that were numbered as they were read.
+    """
     info = F.col("info")
     players = log_line.message_players(info)
     telling = info.isin(wording.idle, wording.active, wording.alert) | info.isNull()
@@ -40,7 +46,8 @@ def rebuild_polls_from_log(log: DataFrame, wording: Wording = DEFAULT_WORDING) -
         info.isNull().alias("failed"),
     )
     opening = F.when(F.col("poll_ts").isNotNull(), F.col("line_no"))
-    in_file = Timeline(materialize(records.distinct()), _FILE, ["line_no"], _slices("line_no"))
+    records = materialize(records.distinct() if copies else records)
+    in_file = Timeline(records, _FILE, ["line_no"], _slices("line_no"))
     owned = in_file.with_earlier(owner=(F.max, opening))
     count_line = F.struct("line_no", "top_server", "top_players")
     polls = owned.groupBy(*_FILE, F.coalesce(opening, "owner").alias("start")).agg(

@@ -50,7 +50,7 @@ def recover_polls(
     wording: Wording = DEFAULT_WORDING,
 ) -> DataFrame:
     """The polls in a text log of this wording; other lines go to ``<output_dir>/stray_lines``."""
-    lines = materialize(scan_numbered_log(spark, log_dir))
+    lines = scan_numbered_log(spark, log_dir)
     quarantine = AppendOnce(spark, f"{output_dir}/stray_lines", _LINES, key=_KEY)
     quarantine.add(stray_lines(lines, rule, wording))
-    return rebuild_polls_from_log(lines, wording)
+    return rebuild_polls_from_log(lines, wording, copies=False)

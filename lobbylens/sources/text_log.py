@@ -15,8 +15,9 @@ _ROWS_PER_COMPRESSED_FILE = 500_000
 
 
 def _scan(spark: SparkSession, path: str, line_end: str | None) -> DataFrame:
-    if files.find(spark, f"{path}/feed=*"):
-        return spark.read.schema(_SCHEMA).text(path, lineSep=line_end)
+    if files.exists(spark, f"{path}/feed=*"):
+        with files.listing_in_batches(spark):
+            return spark.read.schema(_SCHEMA).text(path, lineSep=line_end)
     text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
     return text.withColumn("feed", F.lit(PurePosixPath(path).name))
 

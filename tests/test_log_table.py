@@ -9,7 +9,7 @@ import pytest
 
 from lobbylens.cli import main
 from lobbylens.operators import quota
-from lobbylens.plans.log_table import LogTable
+from lobbylens.plans.log_table import LogTable, recover_polls
 from lobbylens.plans.monitor import Monitor
 from lobbylens.session import using
 from lobbylens.sources.counters import scan_counter_files, write_counter_files
@@ -87,6 +87,19 @@ def test_polls_come_back_from_a_log_in_another_wording(spark, tmp_path):
     assert strays == [("2024-01-01 12:00:00 - INFO - two",), ("lines : 3",)]
 
 
+def test_recovering_many_feeds_takes_no_task_per_feed(spark, tmp_path):
+    count, log = 16 * spark.sparkContext.defaultParallelism, tmp_path / "log"
+    for n in range(count):
+        (log / f"feed={n}").mkdir(parents=True)
+        (log / f"feed={n}" / "log").write_text("2024-01-01 10:00:00 - INFO - No activity\n" * 2)
+
+    def recover() -> None:
+        polls = rows(recover_polls(spark, str(log), str(tmp_path / "out")), "feed", "line_no")
+        assert polls == sorted((str(n), line_no) for n in range(count) for line_no in (1, 2))
+
+    assert widest_stage(spark, recover) <= count / 2
+
+
 def test_exported_counters_keep_todays_count_beside_one_dated_tomorrow(spark, tmp_path):
     saved = [
         (n, feed, at("2024-01-01"), "0\n2024-01-02") for n, feed in enumerate(["1/map", "idle"])
