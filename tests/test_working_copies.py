@@ -14,6 +14,7 @@ from tests.support import at, body, frame, response, rows, working_copy_shares
         ("monitor_to_reports", {".json": 0.25, ".txt": 0.5}),
         ("monitor_polls", {".json": 0.25}),
         ("monitor_stream", {".json": 0.25}),
+        ("stream_polls", {".json": 0.25}),
     ],
 )
 def test_working_copies_are_small(spark, sample_dir, monkeypatch, name, limits):
