@@ -15,6 +15,7 @@ from tests.support import at, body, frame, response, rows, working_copy_shares
         ("monitor_polls", {".json": 0.25}),
         ("monitor_stream", {".json": 0.25}),
         ("stream_polls", {".json": 0.25}),
+        ("validate_responses", {".json": 0.25}),
     ],
 )
 def test_working_copies_are_small(spark, sample_dir, monkeypatch, name, limits):
