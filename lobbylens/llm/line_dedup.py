@@ -7,7 +7,8 @@ Lines alone would miss a passage that was pasted into the middle of one. So a te
 whose edges its words decide, not its line breaks: among the stretches of 32 words within any 50,
 the one with the lowest digest (winnowing; Schleimer et al., 2003). Two copies of a passage get the
 same such *anchors* wherever they stand. A second pass compares every stretch within 18 words of an
-anchor that occurs twice, which follows the passage to its very ends.
+anchor that occurs twice, which follows the passage to its very ends. Where all those words equal
+the ones around an earlier copy, the anchor is *settled*: its stretches go without being compared.
 """
 
 import re
@@ -28,7 +29,7 @@ from lobbylens.operators.groups import look_up, unused_name
 from lobbylens.sources.scratch import materialize
 
 _UNITS = """digest long, checksum int, rank long, text_hash long, start int, end int,
-    anchor boolean, repeat boolean, recurs boolean"""
+    anchor boolean, context long, settled boolean, repeat boolean, recurs boolean"""
 _TEXT = ["rank", "text_hash"]
 _ORDER = [*_TEXT, "start"]
 _UNITS_AT_ONCE = 500_000
@@ -60,6 +61,11 @@ class Units:
         """The length of a unit within a passage."""
         return max(1, self.passage_words * 16 // 25)
 
+    @property
+    def slack_words(self) -> int:
+        """How far apart two stretches of one passage can start."""
+        return self.passage_words - self.stretch_words
+
 
 def _normalised_hashes(texts: Texts, words: Spans) -> np.ndarray:
     """The hash of each word in Unicode compatibility form and lower case."""
@@ -103,12 +109,28 @@ def _anchors(digests: np.ndarray, words: Spans, units: Units) -> np.ndarray:
     """The first word of each stretch that has the lowest digest within some passage."""
     passages, _ = ragged.window_starts(words.bounds, units.passage_words)
     with_place = digests >> 32 << 32 | np.arange(len(digests), dtype=np.uint64)
-    lowest = _sliding_minima(with_place, units.passage_words - units.stretch_words + 1)[passages]
+    lowest = _sliding_minima(with_place, units.slack_words + 1)[passages]
     return lowest[ragged.changes(lowest)].astype(np.uint32).astype(np.intp)
 
 
+def _contexts(digests: np.ndarray, anchors: np.ndarray, words: Spans, units: Units) -> np.ndarray:
+    """For each anchor, a hash of the words that fit into a passage with it, and their places."""
+    rows = np.searchsorted(words.bounds, anchors, side="right") - 1
+    lowest, highest = words.bounds[rows], words.bounds[rows + 1] - units.stretch_words
+    hashes, slack = np.zeros(len(anchors), np.uint64), units.slack_words
+    for step in (*range(-slack, slack, units.stretch_words), slack):
+        firsts = np.clip(anchors + step, lowest, highest)
+        hashes = mix(mix(hashes + digests[firsts]) + (firsts - anchors).astype(np.uint64))
+    return hashes
+
+
 def _unit_rows(
-    docs: pa.RecordBatch, texts: Texts, words: Spans, found: tuple, anchor: bool = False
+    docs: pa.RecordBatch,
+    texts: Texts,
+    words: Spans,
+    found: tuple,
+    contexts: np.ndarray | None = None,
+    settled: bool = False,
 ) -> pa.RecordBatch:
     """A row for each unit: its 96-bit digest, its document's place in the order, and its bytes."""
     firsts, ends, digests, checksums = found
@@ -121,7 +143,9 @@ def _unit_rows(
             "text_hash": docs["text_hash"].take(rows),
             "start": (words.starts[firsts] - texts.bounds[rows]).astype(np.int32),
             "end": (words.ends[ends - 1] - texts.bounds[rows]).astype(np.int32),
-            "anchor": np.full(len(rows), anchor),
+            "anchor": np.full(len(rows), contexts is not None),
+            "context": (np.zeros_like(digests) if contexts is None else contexts).view(np.int64),
+            "settled": np.full(len(rows), settled),
         }
     )
 
@@ -144,33 +168,51 @@ def _lines_and_anchors(docs: pa.RecordBatch, units: Units) -> Iterator[pa.Record
         digests, checksums = (hash_windows(lane, units.stretch_words) for lane in lanes)
         firsts = _anchors(digests, words, units)
         found = firsts, firsts + units.stretch_words, digests[firsts], checksums[firsts]
-        yield _unit_rows(docs, texts, words, found, anchor=True)
+        yield _unit_rows(docs, texts, words, found, _contexts(digests, firsts, words, units))
 
 
 def _around_anchors(docs: pa.RecordBatch, units: Units) -> Iterator[pa.RecordBatch]:
-    """Every stretch that fits into one passage with an anchor at one of the bytes ``anchors``."""
+    """Every stretch that fits into one passage with an anchor at one of the bytes ``anchors``.
+
+    Those around a ``settled`` anchor are known repeats, and their earlier copy stands in for them
+    in every comparison. So a whole run of them is one unit.
+    """
     texts = Texts(docs["text"])
     words = texts.words(NOT_SPACE)
     hashes = _normalised_hashes(texts, words)
+    lanes = [hash_windows(lane, units.stretch_words) for lane in (hashes, mix(hashes))]
+    stretches, bounds = ragged.window_starts(words.bounds, units.stretch_words)
 
-    offsets = np.repeat(texts.bounds[:-1], pc.list_value_length(docs["anchors"]).to_numpy())
-    starts = np.sort(offsets + pc.list_flatten(docs["anchors"]).to_numpy())
-    anchors = np.searchsorted(words.starts, starts)
-    slack = units.passage_words - units.stretch_words
-    firsts, _ = ragged.window_starts(words.bounds, units.stretch_words)
-    firsts = firsts[anchors.searchsorted(firsts - slack) < anchors.searchsorted(firsts + slack + 1)]
-    digests = [hash_windows(lane, units.stretch_words)[firsts] for lane in (hashes, mix(hashes))]
-    yield _unit_rows(docs, texts, words, (firsts, firsts + units.stretch_words, *digests))
+    def near(column: pa.Array) -> np.ndarray:
+        offsets = np.repeat(texts.bounds[:-1], pc.list_value_length(column).to_numpy())
+        starts = np.sort(offsets + pc.list_flatten(column).to_numpy())
+        anchors, slack = np.searchsorted(words.starts, starts), units.slack_words
+        return anchors.searchsorted(stretches - slack) < anchors.searchsorted(stretches + slack + 1)
+
+    def unit_rows(firsts: np.ndarray, lasts: np.ndarray, settled: bool) -> pa.RecordBatch:
+        found = firsts, lasts + units.stretch_words, *[lane[firsts] for lane in lanes]
+        return _unit_rows(docs, texts, words, found, settled=settled)
+
+    is_known = near(docs["settled"])
+    known, doubtful = stretches[is_known], stretches[near(docs["anchors"]) & ~is_known]
+    opens = ragged.changes(known - np.arange(len(known)), ragged.owners(bounds)[is_known])
+    yield unit_rows(known[opens], known[np.roll(opens, -1)], settled=True)
+    yield unit_rows(doubtful, doubtful, settled=False)
 
 
 def _mark_repeats(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """Add ``repeat`` and ``recurs``: whether these very units hold an earlier or a later copy."""
+    """Add ``repeat`` and ``recurs``: whether these very units hold an earlier or a later copy.
+
+    An anchor that has the context of the copy before it becomes ``settled``.
+    """
     keys = ["digest", "checksum", *_ORDER]
     found = pa.concat_batches(batches).sort_by([(key, "ascending") for key in keys])
     found = found.filter(ragged.changes(*[found[key].to_numpy() for key in keys]))
     repeat = ~ragged.changes(*[found[key].to_numpy() for key in keys[:2]])
-    marked = found.append_column("repeat", pa.array(repeat))
-    return marked.append_column("recurs", pa.array(np.roll(repeat, -1)))
+    alike = repeat & np.array(found["anchor"]) & ~ragged.changes(found["context"].to_numpy())
+    settled = np.array(found["settled"]) | alike
+    marks = {"settled": settled, "repeat": repeat | settled, "recurs": np.roll(repeat, -1)}
+    return pa.record_batch(dict(zip(found.column_names, found.columns)) | marks)
 
 
 def _compare(
@@ -178,7 +220,9 @@ def _compare(
 ) -> DataFrame:
     """Per text with either, the ``spans`` that occur earlier and the ``anchors`` that occur twice.
 
-    A task settles the repeats among its own units and sends on only the earliest of each digest to
+    The anchors that an earlier copy settles are listed apart, in ``settled``.
+
+    A task decides the repeats among its own units and sends on only the earliest of each digest to
     compete. So a line that every document has adds a row per task to its group, not per document.
     """
 
@@ -197,27 +241,31 @@ def _compare(
     copies = Window.partitionBy("digest", "checksum", salt).orderBy(*_ORDER)
     repeat = F.col("repeat") | (F.col("place") > 1)
     matched = F.col("anchor") & (repeat | F.col("recurs") | F.col("next").isNotNull())
+    alike = F.col("anchor") & (F.col("place") > 1) & (F.col("context") == F.col("earliest"))
+    settled = F.col("settled") | alike
     spans = F.collect_set(F.when(repeat, F.array("start", "end")))
+    neighbours = {"place": F.rank(), "next": F.lead("start"), "earliest": F.first("context")}
     return (
         docs.mapInArrow(occurrences, _UNITS)
-        .withColumns({"place": F.rank().over(copies), "next": F.lead("start").over(copies)})
+        .withColumns({name: value.over(copies) for name, value in neighbours.items()})
         .where(repeat | matched)
         .groupBy(*_TEXT)
         .agg(
             F.flatten(F.sort_array(spans)).alias("spans"),
-            F.collect_set(F.when(matched, F.col("start"))).alias("anchors"),
+            F.collect_set(F.when(matched & ~settled, F.col("start"))).alias("anchors"),
+            F.collect_set(F.when(matched & settled, F.col("start"))).alias("settled"),
         )
     )
 
 
 def _repeated_spans(docs: DataFrame, units: Units) -> DataFrame:
     """``rank, text_hash, spans``: each text's byte ranges that occur earlier in the corpus."""
-    found = _compare(docs, units, _lines_and_anchors)
     if not units.passage_words:
-        return found.drop("anchors")
+        return _compare(docs, units, _lines_and_anchors).select(*_TEXT, "spans")
+    # A step's shuffle files are freed only if it is also built within the block.
     with freeing_shuffles(docs.sparkSession):
-        found = materialize(found)
-        anchors = found.where(F.size("anchors") > 0).drop("spans")
+        found = materialize(_compare(docs, units, _lines_and_anchors))
+        anchors = found.where(F.size("anchors") + F.size("settled") > 0).drop("spans")
         extended = _compare(look_up(docs, anchors, *_TEXT, how="inner"), units, _around_anchors)
         return materialize(
             found.union(extended)

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from lobbylens.llm import line_dedup, queries
 from lobbylens.llm.line_dedup import Units, remove_repeats
 from tests.llm.support import by_id, documents, prose, select, table
@@ -127,3 +129,28 @@ def test_passages_are_cut_to_their_very_ends(spark):
     left = [found[n].text.split() for n, _ in docs]
     assert sum(map(len, left)) == sum(map(len, expected))
     assert left == expected
+
+
+@pytest.mark.parametrize("tasks", [1, 8])
+def test_a_long_copy_is_not_compared_stretch_by_stretch(spark, monkeypatch, tasks):
+    sent, around_anchors = spark.sparkContext.accumulator(0), line_dedup._around_anchors
+
+    def counted(docs, units):
+        for batch in around_anchors(docs, units):
+            sent.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(line_dedup, "_around_anchors", counted)
+    passage = prose(random.Random(5), 2000)
+    docs = [(n, f"start{n} {passage} end{n}") for n in range(8)]
+    found = remove_repeats(documents(spark, docs).repartition(tasks))
+    expected = [docs[0], *[(n, f"start{n} end{n}") for n in range(1, 8)]]
+    assert rows(found, "doc_id", "text") == expected
+    assert 0 < sent.value < 2500
+
+
+@pytest.mark.parametrize("period", [1, 2, 7, 40])
+def test_a_text_that_repeats_itself_keeps_its_first_words(spark, period):
+    words = [f"word{n}" for n in range(period)]
+    text = " ".join((words * 100)[: period + 51])
+    assert by_id(remove_repeats(documents(spark, [(1, text)])))[1].text.split() == words
