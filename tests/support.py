@@ -85,6 +85,18 @@ def working_copy_shares(monkeypatch) -> dict[str, float]:
     return shares
 
 
+def materialized(monkeypatch, module) -> list[DataFrame]:
+    """The tables that ``module`` materializes, each with its plan. It fills as the module runs."""
+    tables, materialize = [], module.materialize
+
+    def note_and_materialize(table: DataFrame) -> DataFrame:
+        tables.append(table)
+        return materialize(table)
+
+    monkeypatch.setattr(module, "materialize", note_and_materialize)
+    return tables
+
+
 def widest_stage(spark: SparkSession, action: Callable[[], object]) -> int:
     """The largest number of tasks among the stages that ``action`` runs."""
     context, group = spark.sparkContext, uuid.uuid4().hex

@@ -1,14 +1,17 @@
 """Reading log lines, and the report jobs."""
 
+from datetime import date, timedelta
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lobbylens.operators import activity, groups, reports
+from lobbylens.plans import report as report_module
 from lobbylens.plans.report import StoredPeaks, quarantine_log_lines, refresh_reports
 from lobbylens.queries import inputs
 from lobbylens.sources.text_log import append_log, scan_log
-from tests.support import assert_matches_sql, frame, log_rows, rows
+from tests.support import assert_matches_sql, frame, log_rows, materialized, rows
 
 # A line, and its expected weekday, hour, month, players and server.
 LINES = [
@@ -91,6 +94,29 @@ def test_refresh_leaves_no_rows_of_earlier_runs(spark, log, tmp_path):
     assert set(rejected) == {(line,) for line in DAMAGED[2:]}
 
 
+def test_a_refresh_keeps_a_row_per_peak_and_not_per_date_and_server(spark, tmp_path, monkeypatch):
+    mondays = [date(2020, 1, 6) + timedelta(weeks=n) for n in range(200)]
+    lines = [f"{day} 10:00:00 - INFO - {name} : {day.day}\n" for day in mondays for name in "ABC"]
+    (tmp_path / "poller.txt").write_text("".join(lines))
+    kept = materialized(monkeypatch, report_module)
+    refresh_reports(spark, str(tmp_path / "poller.txt"), str(tmp_path / "output"))
+    assert [table.count() for table in kept] == [12 + 3]
+
+
+def test_a_refresh_reads_odd_lines_as_the_plain_reports_do(spark, tmp_path):
+    # The damaged lines are made up for the test.
+    damaged = ["2024-02-30 10:00:00 - INFO - Ghost : 99", "2024-02-01 24:00:00 - INFO - Ghost : 98"]
+    lines = [*[line for line, *_ in LINES], *damaged, None, "", " "] * 2
+    records = log_rows(lines) + log_rows(lines, feed=None) + log_rows(damaged, feed="2/damaged")
+    log_dir, output = str(tmp_path / "log"), str(tmp_path / "output")
+    append_log(frame(spark, records, "activity_log"), log_dir, ["line_no"])
+    plain = reports.build_reports(activity.read_activity(scan_log(spark, log_dir)))
+    assert list(map(rows, refresh_reports(spark, log_dir, output))) == list(map(rows, plain))
+    rejected = rows(spark.read.parquet(f"{output}/rejected_lines"), "feed", "file", "line")
+    unreadable = scan_log(spark, log_dir).where(F.col("line").isin(damaged))
+    assert rejected == rows(unreadable.distinct())
+
+
 def test_increments_may_come_in_any_order_and_again(spark, awkward_dir, tmp_path):
     log = inputs.log(spark, awkward_dir)
     for part in (2, 0, 2, 3, 1, 0):
