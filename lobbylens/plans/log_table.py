ingest_text_logs: carry on from the last load instead of rereading

Symptom: Every load parsed all log files again and scanned the whole stored table to learn where each file had stopped, so its cost followed the history.
Evidence: Three loads of 8.8 M lines (0.05 GB) read 51.6 M rows in 4,306 tasks: 16.9 M from the text files and 8.0 M to find the stopping points.
Fix: A LogTable reuses the line counts of its last load and opens no file older than every changed one. A new loader, or one whose table was written by another or a stopped load, still reads everything.
Effect: at 1 GB of input CPU 2359 -> 1961 s, shuffle 3.14 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 10.24 -> 7.03 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 10846 -> 9350 s, shuffle 18.69 -> 18.66 GB, spill 2.48 -> 2.27 GB, read 60.76 -> 41.81 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2441 -> 2102 s, shuffle 3.36 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 10.31 -> 7.13 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -7,31 +7,63 @@ from lobbylens.analytics.log_audit import rebuild_polls_from_log, stray_lines
 from lobbylens.rules import DEFAULT_RULE, DEFAULT_WORDING, AlertRule, Wording
 from lobbylens.sources.scratch import materialize
 from lobbylens.sources.stores import AppendOnce
-from lobbylens.sources.text_log import scan_numbered_log
+from lobbylens.sources.text_log import oldest_change, scan_numbered_log
 
 _LINES = "feed string, file string, line_no bigint, log_id bigint, line string"
 _KEY = ["log_id", "line_no"]
 
 
+def _file_digest(table: DataFrame) -> int:
+    """A hash of the table's file names, which every write changes, finished or not."""
+    return hash(frozenset(table.inputFiles()))
+
+
 class LogTable:
     """A plain Parquet table of numbered lines, with all the columns of ``activity_log``."""
 
     def __init__(self, spark: SparkSession, table_dir: str) -> None:
         self._table = AppendOnce(spark, table_dir, _LINES, key=_KEY, together=["log_id"])
+        # How far this loader has got in each log file. It holds while the table has this digest.
+        self._progress: DataFrame | None = None
+        self._digest: int | None = None
 
     def load(self, log_dir: str) -> None:
         """Add the finished lines that the table lacks. A repeated or stopped load does no harm.
 
-        Every file in ``log_dir`` is read again, so move rotated files out once they are loaded.
         A file is taken up after its last stored line. Only one in which a stopped load has left
         gaps is compared with the table line by line.
+
+        A loader that finds the table as it left it reads neither the table nor the log files that
+        are older than every changed one. Any other load reads both in full, so keep one loader for
+        successive loads, or move rotated files out once they are loaded.
         """
-        stored, last = self.read(), F.max("line_no")
+        spark, stored = self._table.spark, self.read()
+        if _file_digest(stored) == self._digest:
+            progress = materialize(self._progress)
+            since = oldest_change(spark, log_dir, progress)
+            if since is not None:
+                self._carry_on(log_dir, progress, since)
+            return
+        last = F.max("line_no")
         gaps = (F.count("*") != last).alias("gaps")
         progress = materialize(stored.groupBy("log_id").agg(last.alias("line_no"), gaps))
         whole, gapped = progress.where(~F.col("gaps")), progress.where("gaps")
-        recurring = stored.limit(0) if gapped.isEmpty() else stored.join(gapped, "log_id", "semi")
-        self._table.add(scan_numbered_log(self._table.spark, log_dir, after=whole), recurring)
+        if gapped.isEmpty():
+            self._carry_on(log_dir, whole.withColumn("stamp", F.lit(None).cast("long")))
+        else:
+            recurring = stored.join(gapped, "log_id", "semi")
+            self._table.add(scan_numbered_log(spark, log_dir, after=whole), recurring)
+
+    def _carry_on(self, log_dir: str, progress: DataFrame, since: int | None = None) -> None:
+        """Add the lines after ``progress`` to a table without gaps, and note how far that got."""
+        scanned = []
+        lines = scan_numbered_log(self._table.spark, log_dir, progress, since, scanned.append)
+        self._table.add(lines, stored=lines.limit(0))
+        earlier = progress.select("log_id", "line_no", F.col("stamp").alias("earlier"))
+        per_file = earlier.unionByName(scanned[0], allowMissingColumns=True).groupBy("log_id")
+        stamp = F.coalesce(F.max("stamp"), F.max("earlier")).alias("stamp")
+        self._progress = per_file.agg(F.max("line_no").alias("line_no"), stamp)
+        self._digest = _file_digest(self.read())
 
     def read(self) -> DataFrame:
         """All loaded lines."""

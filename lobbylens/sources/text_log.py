@@ -1,7 +1,7 @@
 """The text log: UTF-8 files in one ``feed=<name>`` folder per feed."""
 
 from codecs import BOM_UTF8
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -41,7 +41,37 @@ def scan_log(spark: SparkSession, path: str, line_end: str | None = None) -> Dat
     return _as_lines(_scan(spark, path, line_end))
 
 
-def scan_numbered_log(spark: SparkSession, path: str, after: DataFrame | None = None) -> DataFrame:
+def _modified() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")
+
+
+def _stamp() -> Column:
+    """A hash that tells a file from all others, and from itself before it was last written to."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", _modified()).alias("stamp")
+
+
+def oldest_change(spark: SparkSession, path: str, seen: DataFrame) -> int | None:
+    """The earliest modification time among the files whose ``stamp`` is not in ``seen``, if any.
+
+    The time is in microseconds. The files are only listed, and none is opened.
+    """
+    with files.listing_in_batches(spark):
+        found = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    listed = found.select(_stamp(), _modified().alias("modified"), F.lit(False).alias("seen"))
+    known = seen.select("stamp", F.lit(None).alias("modified"), F.lit(True).alias("seen"))
+    # Spark sizes the tasks by the files' bytes, but each file gives just one row here.
+    both = listed.union(known).coalesce(spark.sparkContext.defaultParallelism)
+    stamps = both.groupBy("stamp").agg(F.min("modified").alias("time"), F.max("seen").alias("seen"))
+    return stamps.where(~F.col("seen")).agg(F.min("time")).first()[0]
+
+
+def scan_numbered_log(
+    spark: SparkSession,
+    path: str,
+    after: DataFrame | None = None,
+    since: int | None = None,
+    on_progress: Callable[[DataFrame], object] | None = None,
+) -> DataFrame:
     """Read the finished lines of a log as ``feed, file, line_no, log_id, line``.
 
     LF, CRLF and a lone CR end a line, and a last line without a break is left for a later scan.
@@ -49,18 +79,23 @@ def scan_numbered_log(spark: SparkSession, path: str, after: DataFrame | None =
     they are while the file grows. The files must not be compressed. A file that has a
     ``log_id, line_no`` row in ``after`` gives only the lines after that one.
 
+    Files last modified before ``since``, a time from :func:`oldest_change`, are not opened.
+    ``on_progress`` is given ``log_id, line_no, stamp``: how far each split read is finished.
+
     A large file is read in many splits. Each numbers its own lines, and only their counts meet, so
     no line is shuffled.
     """
     depth = len([name for root in files.find(spark, path) for name in root.split("/") if name])
     names = F.array_remove(F.split("_metadata.file_path", "/"), "")
+    text = _scan(spark, path, "\n")
     records = _as_lines(
-        _scan(spark, path, "\n"),
+        text if since is None else text.where(_modified() >= since),
         F.xxhash64("feed", F.slice(names, depth + 1, F.size(names))).alias("log_id"),
         F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_block_start").alias("split"),
+        _stamp(),
     ).withColumnRenamed("line", "record")
-    origin = ["log_id", "split", "size", "feed", "file"]
+    origin = ["log_id", "split", "size", "stamp", "feed", "file"]
     pieces = F.split(F.regexp_replace("record", r"\r\z", ""), "\r")
     # One task reads a split from start to end, so its lines get consecutive places.
     lines = materialize(
@@ -93,12 +128,16 @@ def scan_numbered_log(spark: SparkSession, path: str, after: DataFrame | None =
         "log_id",
         "split",
         "known",
+        "stamp",
         F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file"),
         (so_far - F.col("last")).alias("shift"),
         (so_far - (is_open & ~F.col("ended")).cast("long")).alias("finished"),
     )
+    numbering = materialize(numbering)
+    if on_progress is not None:
+        on_progress(numbering.select("log_id", F.col("finished").alias("line_no"), "stamp"))
     # One row per split: no more than the list of splits from which Spark planned the scan.
-    numbered = lines.drop("file").join(F.broadcast(materialize(numbering)), ["log_id", "split"])
+    numbered = lines.drop("file").join(F.broadcast(numbering), ["log_id", "split"])
     return (
         numbered.withColumn("line_no", F.col("place") + F.col("shift"))
         .where(F.col("line_no").between(F.col("known") + 1, F.col("finished")))

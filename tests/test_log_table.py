@@ -1,5 +1,6 @@
 """Text logs become numbered lines and polls, and counter files survive a round trip."""
 
+import os
 import random
 import re
 from codecs import BOM_UTF8
@@ -9,14 +10,17 @@ import pytest
 
 from lobbylens.cli import main
 from lobbylens.operators import quota
+from lobbylens.plans import log_table
 from lobbylens.plans.log_table import LogTable, recover_polls
 from lobbylens.plans.monitor import Monitor
 from lobbylens.session import using
+from lobbylens.sources import text_log
 from lobbylens.sources.counters import scan_counter_files, write_counter_files
 from lobbylens.sources.landing import land_responses
+from lobbylens.sources.stores import AppendOnce
 from lobbylens.sources.text_log import scan_numbered_log
 from lobbylens.streaming.logs import DeliveryOutcomes
-from tests.support import at, body, frame, response, rows, widest_stage
+from tests.support import at, body, frame, materialized, response, rows, widest_stage
 
 
 @pytest.mark.parametrize("mark", [b"", BOM_UTF8])
@@ -62,6 +66,67 @@ def test_a_load_fills_the_gaps_that_a_stopped_load_has_left(spark, tmp_path):
         assert rows(table.read(), "file", "line_no", "line") == expected
 
 
+def test_a_further_load_reads_neither_the_table_nor_old_files(spark, tmp_path, monkeypatch):
+    (log := tmp_path / "log").mkdir()
+    (log / "rotated").write_text("old\n" * 100)
+    os.utime(log / "rotated", (1000, 1000))
+    table = LogTable(spark, str(tmp_path / "table"))
+    table.load(str(log))
+    scanned, tallied = materialized(monkeypatch, text_log), materialized(monkeypatch, log_table)
+    for count in (1, 2):
+        (log / "current").write_text("new\n" * count)
+        table.load(str(log))
+        assert rows(scanned[0], "line") == [("new",)] * count
+        scanned.clear()
+    table.load(str(log))
+    assert not scanned and not any(progress.inputFiles() for progress in tallied)
+    assert table.read().count() == 102
+
+
+def test_a_kept_loader_stores_what_a_new_one_does(spark, tmp_path):
+    # Files arrive with old times, grow within one second, shrink, and are rewritten at one size.
+    steps = [
+        {"a": (b"1\n1\n\n", 50), "half": (b"ha", 50), "empty": (b"", 50), "mark": (BOM_UTF8, 90)},
+        {"a": (b"1\n", 60), "moved in": (b"old\n", 10)},
+        {"half": (b"half\r", 50), "a": (b"1\n1\n\n4\n", 70)},
+        {"moved in": (b"x\ny\n", 80), "empty": (b"\n", 80), "half": (b"half\r\n", 80)},
+    ]
+    log = tmp_path / "log"
+    (folder := log / "feed=__HIVE_DEFAULT_PARTITION__").mkdir(parents=True)
+    kept = LogTable(spark, str(tmp_path / "kept"))
+    for step in steps:
+        for name, (content, time) in step.items():
+            (folder / name).write_bytes(content)
+            os.utime(folder / name, (time, time))
+        new = LogTable(spark, str(tmp_path / "new"))
+        for table in (kept, new):
+            table.load(str(log))
+        assert rows(kept.read()) == rows(new.read())
+    assert kept.read().count() == 8
+
+
+def test_a_loader_notices_other_and_stopped_loads(spark, tmp_path, monkeypatch):
+    log, table_dir, add = tmp_path / "poller.log", str(tmp_path / "table"), AppendOnce.add
+
+    def load(table: LogTable, count: int) -> None:
+        log.write_text("same\n" * count)
+        table.load(str(log))
+
+    def add_some_and_stop(table, lines, stored):
+        add(table, lines.where("line_no % 2 = 0"), stored)
+        raise InterruptedError
+
+    load(kept := LogTable(spark, table_dir), 2)
+    load(LogTable(spark, table_dir), 4)
+    load(kept, 6)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(AppendOnce, "add", add_some_and_stop)
+        load(kept, 10)
+    for count in (10, 12):
+        load(kept, count)
+        assert rows(kept.read(), "line_no") == [(n,) for n in range(1, count + 1)]
+
+
 def test_a_loaded_log_feeds_the_stream_of_delivery_outcomes(spark, tmp_path):
     log, table, output = tmp_path / "poller.log", str(tmp_path / "table"), str(tmp_path / "out")
     log.write_text("2024-01-01 10:00:00 - INFO - Mailing\n2024-01-01 10:00:05 - ERROR - Oops: no\n")
