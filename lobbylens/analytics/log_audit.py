rebuild_polls_from_log: bound the lines that one task holds

Symptom: Rebuilding polls from a large log spilled to disk.
Evidence: Removing copies held a whole input split in a hash table, and two more shuffles fed sorts whose size was not tied to the line count. On 0.05 GB the largest task held 218 MB and 377 MB were shuffled.
Fix: Shuffle once by short stretches of lines into a task count that follows the log's length, merge polls there, and join up only the stretches' edges. Copies are removed first only where they crowd a stretch.
Effect: at 1 GB of input CPU 1362 -> 889 s, shuffle 5.52 -> 1.18 GB, spill 1.54 -> 0.00 GB, read 0.50 -> 0.67 GB, longest task 43 -> 24 s, peak JVM execution memory of a task 906 -> 168 MB; at 6 GB of input CPU 6901 -> 3820 s, shuffle 35.14 -> 7.02 GB, spill 11.63 -> 0.00 GB, read 2.97 -> 3.99 GB, longest task 43 -> 27 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 1338 -> 897 s, shuffle 5.65 -> 1.26 GB, spill 1.64 -> 0.00 GB, read 0.52 -> 0.71 GB, longest task 37 -> 23 s, peak JVM execution memory of a task 906 -> 168 MB.

@@ -1,10 +1,13 @@
 """What old text logs say about the monitors that wrote them, and where the reports misread them."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbylens.functions import clock, log_line
 from lobbylens.operators.activity import filter_occupied, read_activity
+from lobbylens.operators.groups import ROWS_PER_TASK, look_up
 from lobbylens.operators.records import line_block, line_mask, read_records, tally
 from lobbylens.operators.timeline import Timeline
 from lobbylens.rules import DEFAULT_RULE, DEFAULT_WORDING, AlertRule, Wording
@@ -18,46 +21,94 @@ _ADDRESS_PATTERN = "[a-z0-9._+-]+@[a-z0-9.-]+"
 _FILE = ["feed", "log_id"]
 _ROWS_PER_SLICE = 16384
 
+_STRETCH = ["log_id", "stretch", "feed"]
+_LINES_PER_STRETCH = 1024
+# A task sorts its lines twice: by number and then by poll.
+_LINES_PER_TASK = ROWS_PER_TASK // 2
+
 
 def _slices(position: str) -> Column:
     return F.floor(F.col(position) / _ROWS_PER_SLICE)
 
 
+def _stretch() -> Column:
+    return F.floor(F.col("line_no") / _LINES_PER_STRETCH).alias("stretch")
+
+
+def _in_stretches(log: DataFrame, copies: bool) -> tuple[DataFrame, int]:
+    """The log cut into stretches of consecutive lines, and the number of tasks that they need.
+
+    Looking for copies among all lines would hold a whole input split in memory, so it is done only
+    in a ``stretch`` that they have swollen to a tenth of a task.
+    """
+    lines = log.select(*_FILE, _stretch(), "line_no", "line")
+    sizes = lines.groupBy(*_STRETCH).count()
+    is_crowded = F.col("count") > _LINES_PER_TASK // 10
+    total, any_crowded = sizes.agg(F.sum("count"), F.bool_or(is_crowded)).first()
+    if copies and any_crowded:
+        crowded = F.broadcast(sizes.where(is_crowded))
+        thinned = look_up(lines, crowded, *_STRETCH, how="semi").distinct()
+        lines = look_up(lines, crowded, *_STRETCH, how="anti").union(thinned)
+    needed = math.ceil((total or 0) / _LINES_PER_TASK)
+    return lines, max(needed, 2 * log.sparkSession.sparkContext.defaultParallelism)
+
+
+def _merge_parts(parts: DataFrame, *keys: Column | str) -> DataFrame:
+    """Merge a poll's records into one row. Rows merged from some of them can be merged again."""
+    return parts.groupBy(*keys).agg(
+        F.min("line_no").alias("line_no"),
+        F.max("poll_ts").alias("poll_ts"),
+        F.min("top").alias("top"),
+        *[F.bool_or(flag).alias(flag) for flag in ("active", "alerted", "failed", "at_edge")],
+    )
+
+
 def rebuild_polls_from_log(
     log: DataFrame, wording: Wording = DEFAULT_WORDING, copies: bool = True
 ) -> DataFrame:
     """One row per logged poll. A poll owns the records from its opening line up to the next one.
 
-    Copies of a line change no poll, but many would crowd one task, so they are removed first.
-    ``copies=False`` saves that shuffle for lines that were numbered as they were read.
+    Records are shuffled once, and merged into polls within each stretch of lines. Only the first
+    and last part of a stretch go on to meet the parts of other stretches.
+
+    Copies of a line change no poll, but many would crowd one task, so those are removed first.
+    ``copies=False`` leaves that out for lines that were numbered as they were read.
     """
+    lines, tasks = _in_stretches(log, copies)
     info = F.col("info")
     players = log_line.message_players(info)
+    count_line = F.struct(
+        "line_no", log_line.message_server(info).alias("top_server"), players.alias("top_players")
+    )
     telling = info.isin(wording.idle, wording.active, wording.alert) | info.isNull()
-    records = read_records(log).where(telling | info.contains(log_line.COUNT_SEPARATOR))
+    records = read_records(lines).where(telling | info.contains(log_line.COUNT_SEPARATOR))
     records = records.select(
         *_FILE,
+        _stretch(),
         "line_no",
         F.when(info.isin(wording.idle, wording.active), F.col("ts")).alias("poll_ts"),
         info.eqNullSafe(wording.active).alias("active"),
-        F.when(players.isNotNull(), log_line.message_server(info)).alias("top_server"),
-        players.alias("top_players"),
+        F.when(players.isNotNull(), count_line).alias("top"),
         info.eqNullSafe(wording.alert).alias("alerted"),
         info.isNull().alias("failed"),
     )
     opening = F.when(F.col("poll_ts").isNotNull(), F.col("line_no"))
-    records = materialize(records.distinct() if copies else records)
-    in_file = Timeline(records, _FILE, ["line_no"], _slices("line_no"))
-    owned = in_file.with_earlier(owner=(F.max, opening))
-    count_line = F.struct("line_no", "top_server", "top_players")
-    polls = owned.groupBy(*_FILE, F.coalesce(opening, "owner").alias("start")).agg(
-        F.max("poll_ts").alias("poll_ts"),
-        F.min(F.when(F.col("top_players").isNotNull(), count_line)).alias("top"),
-        *[F.bool_or(flag).alias(flag) for flag in ("active", "alerted", "failed")],
+    in_stretch = Window.partitionBy(*_STRETCH).orderBy("line_no")
+    is_last = F.lead("line_no").over(in_stretch).isNull()
+    marked = (
+        records.repartition(tasks, *_STRETCH)
+        .withColumns({"start": F.max(opening).over(in_stretch), "last": is_last})
+        .withColumn("at_edge", F.col("start").isNull() | F.col("last"))
     )
+    parts = materialize(_merge_parts(marked, *_STRETCH, "start").drop("stretch", "start"))
+
+    edges = Timeline(materialize(parts.where("at_edge")), _FILE, ["line_no"], _slices("line_no"))
+    owned = edges.with_earlier(owner=(F.max, opening))
+    joined = _merge_parts(owned, *_FILE, F.coalesce(opening, "owner")).select(*parts.columns)
+    polls = parts.where(~F.col("at_edge")).union(joined)
     return polls.where(F.col("poll_ts").isNotNull()).select(
         "log_id",
-        F.col("start").alias("line_no"),
+        "line_no",
         "feed",
         "poll_ts",
         "active",
